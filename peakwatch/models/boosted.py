@@ -92,14 +92,20 @@ class BoostedTrees(Forecaster):
         """The inputs of the trees, in order."""
         return [*self._known_ahead_names(), *history_feature_names(self.lags, self.windows)]
 
+    @property
+    def trees(self) -> TreeEnsemble:
+        """The fitted ensemble, which maps standardised features to a standardised value."""
+        self.require_fitted()
+        return self._trees
+
     def training_errors(self, series: DataFrame) -> DataFrame:
         """Per series, the one-step MAE over its training rows next to the weekly baseline's."""
-        self.require_fitted()
+        one_step = self.trees.sum_of_leaves(self.feature_names)
         last_week = F.lag("y", utc.HOURS_PER_WEEK).over(in_series_order(*self.keys))
         compared = series.withColumns({"actual": F.col("y"), "last_week": last_week})
         rows = self._training_rows(self._standardise(at_least(compared, self.min_history)))
         return (
-            rows.withColumn("forecast", self._in_gbps(self._trees.sum_of_leaves(self.feature_names)))
+            rows.withColumn("forecast", self._in_gbps(one_step))
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_train"),

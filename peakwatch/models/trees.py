@@ -83,10 +83,9 @@ class TreeEnsemble:
         own = np.arange(len(self.nodes))
         root = own - self.nodes["node"].to_numpy(int)
         is_leaf = self.nodes["left"].to_numpy(int) < 0
+        children = root[:, None] + self.nodes[["left", "right"]].to_numpy(int)
         # A leaf is its own child, so all trees can take the same number of steps.
-        children = np.where(
-            is_leaf[:, None], own[:, None], root[:, None] + self.nodes[["left", "right"]].to_numpy(int)
-        )
+        children = np.ascontiguousarray(np.where(is_leaf[:, None], own[:, None], children))
         feature = np.where(is_leaf, 0, self.nodes["feature"].to_numpy(int))
         threshold, value = (self.nodes[name].to_numpy(float) for name in ("threshold", "value"))
         roots = np.unique(root)

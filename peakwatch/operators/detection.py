@@ -18,6 +18,7 @@ from peakwatch.functions import utc
 from peakwatch.functions.numeric import NOISE, finite_or_null, is_finite
 from peakwatch.models import Forecaster, NotFittedError, SeasonalNaive
 from peakwatch.operators.folds import WalkForward
+from peakwatch.operators.lookup import join_by_site
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import SITE, at_least, head, period_means, seasonal_residuals
 from peakwatch.sources.workspace import materialize
@@ -46,7 +47,8 @@ def _scale_columns(mad: Column, deviation: Column) -> dict[str, Column]:
 
 
 def _with_residual(observations: DataFrame) -> DataFrame:
-    return observations.withColumn("residual", finite_or_null(F.col("observed") - F.col("expected")))
+    residual = F.col("observed") - F.col("expected")
+    return observations.withColumn("residual", finite_or_null(residual))
 
 
 def calibrate(
@@ -200,7 +202,13 @@ def episodes(scored: DataFrame) -> DataFrame:
             F.sum("residual").alias("excess_gbps_hours"),
         )
         .select(
-            "pop", "start_ts", "end_ts", "anomaly_type", "n_hours", "peak_abs_z", "excess_gbps_hours"
+            "pop",
+            "start_ts",
+            "end_ts",
+            "anomaly_type",
+            "n_hours",
+            "peak_abs_z",
+            "excess_gbps_hours",
         )
     )
 
@@ -258,31 +266,29 @@ def calibrate_iteratively(residuals: DataFrame, threshold: float = DEFAULT_THRES
 def approx_calibrate(readings: DataFrame) -> DataFrame:
     """Calibrate on every raw reading's distance from its hour's mean a week earlier.
 
-    Medians come from mergeable sketches, so no site's readings are sorted or gathered. Each site's
-    median travels back on its hourly means, so readings are only ever joined by site and hour.
+    Medians come from mergeable sketches, so no site's readings are sorted or gathered.
     """
-    raw = usable(readings).select(
-        "pop", utc.floor_to("timestamp", utc.HOUR).alias("hour"), "traffic_gbps"
+    last_week = period_means(readings).withColumn("timestamp", utc.shift("timestamp", 1, utc.WEEK))
+    residuals = materialize(
+        usable(readings)
+        .withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
+        .join(last_week, ["pop", "timestamp"])
+        .select("pop", (F.col("traffic_gbps") - F.col("y")).alias("residual"))
     )
-    last_week = period_means(readings).select(
-        "pop", utc.shift("timestamp", 1, utc.WEEK).alias("hour"), "y"
-    )
-    residual = F.col("traffic_gbps") - F.col("y")
     centres = materialize(
-        raw.join(last_week, ["pop", "hour"])
-        .groupBy("pop")
+        residuals.groupBy("pop")
         .agg(
             F.count("*").alias("n_residuals"),
-            F.percentile_approx(residual, 0.5, _SKETCH_ACCURACY).alias("median"),
-            F.stddev_pop(residual).alias("deviation"),
+            F.percentile_approx("residual", 0.5, _SKETCH_ACCURACY).alias("median"),
+            F.stddev_pop("residual").alias("deviation"),
         )
         .where(F.col("n_residuals") >= MIN_RESIDUALS)
     )
-    mad = F.percentile_approx(F.abs(residual - F.col("median")), 0.5, _SKETCH_ACCURACY)
+    distance = F.abs(F.col("residual") - F.col("median"))
     spreads = (
-        raw.join(last_week.join(centres.select("pop", "median"), "pop"), ["pop", "hour"])
+        join_by_site(residuals, centres.select("pop", "median"))
         .groupBy("pop")
-        .agg(mad.alias("mad"))
+        .agg(F.percentile_approx(distance, 0.5, _SKETCH_ACCURACY).alias("mad"))
     )
     scale = _scale_columns(F.col("mad"), F.col("deviation"))["scale"]
     return centres.join(spreads, "pop").select(

@@ -1,9 +1,4 @@
-"""Joins that attach what is known about a site or a date: holidays, subscribers and events.
-
-The site register and the subscriber counts grow with the network, so they carry no broadcast
-hint. Spark broadcasts them while their measured size allows and otherwise shuffles, splitting a
-hot site's partition adaptively.
-"""
+"""Joins that attach what is known about a site or a date: holidays, subscribers and events."""
 
 from dataclasses import dataclass
 
@@ -11,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.functions import load_factors, utc
+from peakwatch.operators.lookup import join_by_site
 from peakwatch.operators.readings import usable
 from peakwatch.operators.summaries import daily_peak
 
 
 def with_site_columns(rows: DataFrame, sites: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the site register; they are null for a site that is not listed."""
+    """Add columns of the site register to hourly or coarser rows; null for an unlisted site.
+
+    Such rows cannot be skewed by site, and a plain join keeps their partitioning.
+    """
     return rows.join(sites.select("pop", *columns), "pop", "left")
 
 
@@ -46,7 +45,7 @@ def remove_calendar_effects(
     readings: DataFrame, sites: DataFrame, holidays: DataFrame
 ) -> DataFrame:
     """Add the calendar factors to each usable reading, and ``adjusted_gbps`` with them removed."""
-    rows = with_site_columns(usable(readings), sites, "weekend_uplift")
+    rows = join_by_site(usable(readings), sites.select("pop", "weekend_uplift"), "left")
     adjusted = F.try_divide("traffic_gbps", "load_factor")
     return with_calendar_factors(rows, holidays).withColumn("adjusted_gbps", adjusted)
 
@@ -85,17 +84,23 @@ def with_subscribers(
     return carried.where("_is_row").drop("_date", "_is_row")
 
 
-def with_event_counts(hours: DataFrame, sites: DataFrame, events: DataFrame) -> DataFrame:
+def with_event_counts(
+    hours: DataFrame, sites: DataFrame, events: DataFrame, spanned_by: DataFrame | None = None
+) -> DataFrame:
     """Add ``n_events``: the scheduled events that overlap each hour, everywhere or in its region.
 
-    Events are expanded to the hours they touch, which turns the overlap test into an equi-join.
+    Events are cut to the time span of the rows and expanded to the hours they touch, which turns
+    the overlap test into an equi-join. ``spanned_by`` may give a table of at least the same span
+    that is cheaper to scan.
     """
     hour = utc.period_number("timestamp", utc.HOUR)
-    span = hours.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
+    ends = F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    span = (hours if spanned_by is None else spanned_by).agg(ends).scalar()
     last_instant = F.timestamp_micros(F.unix_micros("end_ts") - 1)
     running = (
         events.where(F.isnotnull("end_ts"))
         .withColumn("span", span)
+        .where(F.isnotnull("span.first"))
         .select(
             "region_name",
             F.greatest(utc.period_number("start_ts", utc.HOUR), "span.first").alias("first"),
@@ -126,13 +131,18 @@ class ExogenousTables:
     holidays: DataFrame
     demand_events: DataFrame
 
-    def attach(self, hours: DataFrame, counted_on: Column | None = None) -> DataFrame:
+    def attach(
+        self,
+        hours: DataFrame,
+        counted_on: Column | None = None,
+        spanned_by: DataFrame | None = None,
+    ) -> DataFrame:
         """Add ``subscribers``, ``is_holiday`` and ``n_events`` to site hours.
 
         Subscribers are as counted on each hour's own date, unless ``counted_on`` gives another.
         """
         on_date = utc.date_of("timestamp") if counted_on is None else counted_on
-        with_events = with_event_counts(hours, self.sites, self.demand_events)
+        with_events = with_event_counts(hours, self.sites, self.demand_events, spanned_by)
         counted = with_subscribers(with_events, self.subscriber_counts, on_date)
         return with_holiday_flag(counted, self.holidays)
 

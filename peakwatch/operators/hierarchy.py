@@ -54,7 +54,8 @@ def bottom_up(
     """
     active = ending_since(series, utc.shift(origin, -max_lag_hours))
     forecasts = model.fit(active).predict(horizon + max_lag_hours)
-    ahead = forecasts.where(F.col("timestamp").between(utc.shift(origin, 1), utc.shift(origin, horizon)))
+    first, last = utc.shift(origin, 1), utc.shift(origin, horizon)
+    ahead = forecasts.where(F.col("timestamp").between(first, last))
     totals = [F.sum("forecast").alias("forecast"), F.count("*").alias("n_pops")]
     return roll_up(with_region(ahead, sites), "timestamp", *totals).select(
         "level", "node", "timestamp", "forecast", "n_pops"
@@ -101,19 +102,20 @@ def reconcile_weighted(series: DataFrame, origin: Column, horizon: int) -> DataF
     national = national_hours.where("is_ahead").withColumn(
         "gap_per_variance", F.zeroifnull(F.try_divide(gap, total_variance))
     )
-
-    def as_nodes(rows: DataFrame, level: str, node: Column, base: str, forecast: Column) -> DataFrame:
-        return rows.select(
-            F.lit(level).alias("level"),
-            node.alias("node"),
-            "timestamp",
-            F.col(base).alias("base_forecast"),
-            forecast.alias("forecast"),
-        )
-
     share = F.col("gap_per_variance")
     site_rows = site_hours.join(F.broadcast(national.select("timestamp", share)), "timestamp")
-    summed = F.col("sites_base") + share * F.col("sites_variance")
-    return as_nodes(site_rows, "site", F.col("pop"), "y", y + share * F.col("variance")).unionByName(
-        as_nodes(national, "national", F.lit(NATIONAL_NODE), "national_base", summed)
+    return site_rows.select(
+        F.lit("site").alias("level"),
+        F.col("pop").alias("node"),
+        "timestamp",
+        y.alias("base_forecast"),
+        (y + share * F.col("variance")).alias("forecast"),
+    ).unionByName(
+        national.select(
+            F.lit("national").alias("level"),
+            F.lit(NATIONAL_NODE).alias("node"),
+            "timestamp",
+            F.col("national_base").alias("base_forecast"),
+            (F.col("sites_base") + share * F.col("sites_variance")).alias("forecast"),
+        )
     )

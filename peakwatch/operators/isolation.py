@@ -32,8 +32,9 @@ def hour_features(series: DataFrame) -> DataFrame:
     units of the site's mean such distance. ``jump`` is its change since the hour before and
     ``persistence`` its mean over the last three hours.
     """
-    like_hours = Window.partitionBy("pop", utc.is_weekend("timestamp"), utc.hour_of_day("timestamp"))
-    in_time = in_series_order()
+    kind_of_hour = [utc.is_weekend("timestamp"), utc.hour_of_day("timestamp")]
+    like_hours, in_time = Window.partitionBy("pop", *kind_of_hour), in_series_order()
+    lately = in_time.rowsBetween(1 - _PERSISTENCE_HOURS, 0)
     distance, usual, deviation = F.col("distance"), F.col("usual"), F.col("deviation")
     return (
         series.withColumn("distance", F.col("y") - F.percentile("y", 0.5).over(like_hours))
@@ -45,7 +46,7 @@ def hour_features(series: DataFrame) -> DataFrame:
             F.col("y").alias("observed"),
             deviation,
             F.zeroifnull(deviation - F.lag(deviation).over(in_time)).alias("jump"),
-            F.avg(deviation).over(in_time.rowsBetween(1 - _PERSISTENCE_HOURS, 0)).alias("persistence"),
+            F.avg(deviation).over(lately).alias("persistence"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peakwatch.functions import utc
 from peakwatch.functions.metrics import coverage, error_metrics, mae
 from peakwatch.functions.numeric import finite_or_null, is_finite
 from peakwatch.operators.readings import newest_per_key
@@ -25,6 +26,14 @@ def current_forecasts(issued: DataFrame) -> DataFrame:
     return newest_per_key(finite, FORECAST_KEYS, ["issued_at", "run_id"])
 
 
+def within_span_of(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The readings from the first forecast hour to the last, as a filter that reaches the scan."""
+    elapsed = F.unix_micros("timestamp")
+    bounds = forecasts.agg(F.min(elapsed), F.max(elapsed)).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return readings.where(F.col("timestamp").between(first, utc.shift(last, 1)))
+
+
 def with_observed(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``observed``, the mean traffic of each forecast's hour, and the ``residual``."""
     observed = period_means(readings).select("pop", "timestamp", F.col("y").alias("observed"))
@@ -40,7 +49,7 @@ def align(issued: DataFrame, readings: DataFrame) -> DataFrame:
         .when(F.isnull("observed"), "no_actual")
         .otherwise("matched")
     )
-    return with_observed(distinct, readings).withColumn("status", status)
+    return with_observed(distinct, within_span_of(readings, issued)).withColumn("status", status)
 
 
 def matched(aligned: DataFrame) -> DataFrame:
@@ -64,9 +73,10 @@ def accuracy_by_lead_time(aligned: DataFrame) -> DataFrame:
     """
     lower, upper = F.col("lower_80"), F.col("upper_80")
     is_interval = is_finite(lower) & is_finite(upper) & (lower <= upper)
+    intervals = {"lower_80": F.when(is_interval, lower), "upper_80": F.when(is_interval, upper)}
     return (
         matched(aligned)
-        .withColumns({"lower_80": F.when(is_interval, lower), "upper_80": F.when(is_interval, upper)})
+        .withColumns(intervals)
         .groupBy("forecaster_name", "step")
         .agg(
             F.count("*").alias("n_pairs"),

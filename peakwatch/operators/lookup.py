@@ -1,0 +1,40 @@
+"""Joining raw readings to a table that has one row per site.
+
+Such a table grows with the network, and one site may hold a third of the readings. So the table is
+broadcast only after it has been measured, and is otherwise joined with a salt.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Each site's readings are spread over this many join keys; Spark splits further where needed.
+_SALTS = 32
+# What a hash table spends on each value, apart from the bytes of a string.
+_BYTES_PER_VALUE = 16
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of strings and fixed-width values is within the session's broadcast limit."""
+    strings = [name for name, kind in table.dtypes if kind == "string"]
+    text_bytes = (F.zeroifnull(F.octet_length(name)) for name in strings)
+    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_VALUE * len(table.columns)))
+    measured = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return measured <= _broadcast_limit(table.sparkSession)
+
+
+def join_by_site(rows: DataFrame, per_site: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner, left or left semi join on ``pop`` in which no task gets all of a site's rows."""
+    if fits_broadcast(per_site):
+        return rows.join(F.broadcast(per_site), "pop", how)
+    # The input partition as salt also spreads exact copies, and is the same for a retried task.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    repeated = per_site.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, ["pop", "_salt"], how).drop("_salt")

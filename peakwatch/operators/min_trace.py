@@ -40,24 +40,16 @@ def node_forecasts(
     its ``errors`` in time order and its ``base`` forecast for one horizon.
     """
     active = ending_since(at_least(series, plan.required_length(model.min_history)), origin)
-    site_hours = with_region(active, sites).withColumns({"level": F.lit("site"), "node": F.col("pop")})
-    total_hours = (
-        roll_up(site_hours, "timestamp", F.sum("y").alias("y"), F.count("*").alias("n_sites"))
-        .withColumn("all_sites", F.max("n_sites").over(Window.partitionBy(*_NODE)))
-        .where(F.col("n_sites") == F.col("all_sites"))
-    )
-    # Models tell series apart by ``pop`` alone, and a region may be named like a site.
-    as_readings = [F.concat_ws(":", *_NODE).alias("pop"), "timestamp", F.col("y").alias("traffic_gbps")]
-    nodes = materialize(
-        regular_series(site_hours.select(as_readings).unionByName(total_hours.select(as_readings)))
-    )
+    nodes = materialize(_node_series(with_region(active, sites)))
     error = F.col("actual") - F.col("forecast")
-    errors = model.backtest(nodes, plan).groupBy("pop").agg(in_order("timestamp", error).alias("errors"))
-    bases = model.fit(nodes).predict(plan.horizon).groupBy("pop").agg(
-        in_order("step", "forecast").alias("base"), F.min("timestamp").alias("first_ts")
-    )
+    tested = model.backtest(nodes, plan).groupBy("pop")
+    ahead = model.fit(nodes).predict(plan.horizon).groupBy("pop")
     level, node = (F.split("pop", ":", 2)[part] for part in (0, 1))
-    named = errors.join(bases, "pop").withColumns({"level": level, "node": node, "pop": node})
+    named = (
+        ahead.agg(in_order("step", "forecast").alias("base"), F.min("timestamp").alias("first_ts"))
+        .join(tested.agg(in_order("timestamp", error).alias("errors")), "pop")
+        .withColumns({"level": level, "node": node, "pop": node})
+    )
     return with_region(named, sites).drop("pop")
 
 
@@ -65,11 +57,9 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     """Turn the rows of ``node_forecasts`` into ``base_forecast`` and a coherent ``forecast``."""
     variance = F.greatest(_mean_power(F.col("errors"), 2), F.lit(NOISE))
     nodes = materialize(forecasts.withColumn("variance", variance))
-    sites = _with_adjustment(nodes)
-    site_hours = sites.select(
-        *_NODE,
-        "region_name",
-        F.posexplode(F.zip_with("base", "adjustment", lambda a, b: a + b)).alias("ahead", "forecast"),
+    adjusted = F.zip_with("base", "adjustment", lambda base, adjustment: base + adjustment)
+    site_hours = _with_adjustment(nodes).select(
+        *_NODE, "region_name", F.posexplode(adjusted).alias("ahead", "forecast")
     )
     totals = roll_up(site_hours, "ahead", F.sum("forecast").alias("forecast"))
     return (
@@ -84,6 +74,20 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _node_series(site_hours: DataFrame) -> DataFrame:
+    """Sites and their totals as one series table. A total covers the hours all its sites share."""
+    totals = (
+        roll_up(site_hours, "timestamp", F.sum("y").alias("y"), F.count("*").alias("n_sites"))
+        .withColumn("all_sites", F.max("n_sites").over(Window.partitionBy(*_NODE)))
+        .where(F.col("n_sites") == F.col("all_sites"))
+    )
+    sites = site_hours.withColumns({"level": F.lit("site"), "node": F.col("pop")})
+    # Models tell series apart by ``pop`` alone, and a region may be named like a site.
+    name = F.concat_ws(":", *_NODE).alias("pop")
+    as_readings = [name, "timestamp", F.col("y").alias("traffic_gbps")]
+    return regular_series(sites.select(as_readings).unionByName(totals.select(as_readings)))
+
+
 def _mean_power(vector: Column, power: int) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x**power) / F.size(vector)
 
@@ -148,10 +152,8 @@ def _with_adjustment(nodes: DataFrame) -> DataFrame:
     targets[-1] -= nation.gaps[n_errors:]
     shared = np.linalg.solve(system, targets)
 
-    multipliers = regions.select(
-        F.col("node").alias("region_name"),
-        times(scaled(links_and_gap, 1 / pivot), np.vstack([-shared, np.eye(horizon)])).alias("regional"),
-    )
+    multiplier = times(scaled(links_and_gap, 1 / pivot), np.vstack([-shared, np.eye(horizon)]))
+    multipliers = regions.select(F.col("node").alias("region_name"), multiplier.alias("regional"))
     own_weight = shrinkage * F.col("variance")
     site_links = F.concat(scaled("errors", -loading), F.array(own_weight))
     return (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import finite_or_null, is_finite
+from peakwatch.operators.lookup import fits_broadcast
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.readings import usable
 
@@ -46,7 +47,8 @@ def period_means(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFrame
 def regular_series(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFrame:
     """The series table of the readings, from each site's first period with a value to its last."""
     window = Window.partitionBy("pop").orderBy("seen")
-    means = period_means(readings, period).withColumn("seen", utc.period_number("timestamp", period))
+    seen = utc.period_number("timestamp", period)
+    means = period_means(readings, period).withColumn("seen", seen)
     stretches = means.withColumns(
         {
             "held_until": F.coalesce(F.lead("seen").over(window) - 1, "seen"),
@@ -85,6 +87,41 @@ def series_extents(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFra
     )
 
 
+def recent_extents(readings: DataFrame, n_hours: int) -> DataFrame:
+    """Each site's length ``n_obs``, and ``needed_from``, before which its readings are old.
+
+    Old readings have no bearing on the last ``n_hours`` of the series, not even by filling a gap.
+    """
+    hour = F.when(is_finite("traffic_gbps"), utc.period_number("timestamp", utc.HOUR))
+    first, last = F.col("first"), F.col("last")
+    early_enough = F.when(first <= last - n_hours + 1, first)
+    return (
+        readings.where(F.isnotnull("pop"))
+        .groupBy("pop", utc.period_number("timestamp", utc.WEEK))
+        .agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+        .withColumn("last", F.max(last).over(Window.partitionBy("pop")))
+        .groupBy("pop")
+        .agg(
+            F.zeroifnull(F.max(last) - F.min(first) + 1).alias("n_obs"),
+            F.coalesce(F.max(early_enough), F.min(first)).alias("from"),
+        )
+        .select("pop", "n_obs", utc.period_start(F.col("from"), utc.HOUR).alias("needed_from"))
+    )
+
+
+def recent_series(readings: DataFrame, extents: DataFrame) -> DataFrame:
+    """Hourly series that may lack the hours which ``recent_extents`` found to be old.
+
+    Old readings are dropped before the first shuffle if the extents are small enough to broadcast.
+    Otherwise that join would cost more than it saves, and the series stay whole.
+    """
+    starts = extents.select("pop", "needed_from")
+    if fits_broadcast(starts):
+        is_needed = F.col("timestamp") >= F.col("needed_from")
+        readings = readings.join(F.broadcast(starts), "pop").where(is_needed)
+    return regular_series(readings)
+
+
 def latest_hour(readings: DataFrame) -> Column:
     """The last hour of any site's series, as a scalar subquery."""
     return usable(readings).agg(utc.floor_to(F.max("timestamp"), utc.HOUR)).scalar()

@@ -16,8 +16,9 @@ from peakwatch.operators.detection import (
     score_holdout,
 )
 from peakwatch.operators.enrichment import with_weekly_growth
+from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.series import seasonal_residuals
-from peakwatch.plans.inputs import all_series, load_series
+from peakwatch.plans.inputs import all_series, load_series, load_series_for
 from peakwatch.sources.reports import for_display, write_csv
 from peakwatch.sources.tables import read_table, read_traffic
 from peakwatch.sources.workspace import materialize, output_folder
@@ -66,7 +67,7 @@ def _self_calibrated(
     spark: SparkSession, data_dir: str, output_dir: str | None, model: Forecaster, threshold: float
 ) -> DataFrame:
     require_between(MIN_THRESHOLD, MAX_THRESHOLD, threshold=threshold)
-    series = load_series(spark, data_dir, model.min_history + FORTNIGHT, output_dir)
+    series = load_series_for(spark, data_dir, output_dir, model, WalkForward.holdout(FORTNIGHT))
     expectations = detection.holdout_expectations(series, model, FORTNIGHT)
     return ResidualDetector(threshold).fit_detect(expectations)
 
@@ -113,7 +114,11 @@ def anomaly_gbt_baseline(
 
 
 def anomaly_trend_adjusted(
-    spark: SparkSession, data_dir: str, *, holdout: int = MONTH, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout: int = MONTH,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Flag hours against a growing baseline, so that steady growth raises fewer false alarms."""
     sites = read_table(spark, data_dir, "sites", "pop", "growth_rate_per_year")
@@ -126,15 +131,20 @@ def anomaly_issued_baseline(
     spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Score hours with each outside forecaster's newest values as the expected traffic."""
-    forecasts = issued.current_forecasts(read_table(spark, data_dir, "issued_forecasts"))
-    paired = issued.matched(issued.with_observed(forecasts, read_traffic(spark, data_dir)))
+    delivered = read_table(spark, data_dir, "issued_forecasts")
+    traffic = issued.within_span_of(read_traffic(spark, data_dir), delivered)
+    paired = issued.matched(issued.with_observed(issued.current_forecasts(delivered), traffic))
     detector = ResidualDetector(threshold, keys=("pop", "forecaster_name"))
     scored = detector.fit_detect(paired.withColumnRenamed("forecast", "expected"))
     return scored.select(*issued.FORECAST_KEYS, *SCORE_COLUMNS)
 
 
 def anomaly_episodes(
-    spark: SparkSession, data_dir: str, *, holdout: int = MONTH, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout: int = MONTH,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Consecutive flagged hours merged into episodes, with their length and impact."""
     return detection.episodes(score_holdout(all_series(spark, data_dir), holdout, threshold))

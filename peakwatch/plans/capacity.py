@@ -30,7 +30,8 @@ def demand_projection(
 def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity each site needs next week, and whether the installed capacity falls short."""
     next_week = ConformalNaive().fit(all_series(spark, data_dir)).predict(utc.HOURS_PER_WEEK)
-    return capacity.headroom(next_week, read_table(spark, data_dir, "sites", "pop", "capacity_gbps"))
+    sites = read_table(spark, data_dir, "sites", "pop", "capacity_gbps")
+    return capacity.headroom(next_week, sites)
 
 
 def capacity_upgrade_timing(

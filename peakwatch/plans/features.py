@@ -81,6 +81,7 @@ def calendar_load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exogenous_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site hour with its subscribers as then counted, holidays and scheduled events."""
-    hours = all_series(spark, data_dir).select("pop", "timestamp", "y")
-    attached = load_exogenous(spark, data_dir).attach(hours)
+    traffic = readings.usable(read_traffic(spark, data_dir))
+    hours = series.regular_series(traffic).select("pop", "timestamp", "y")
+    attached = load_exogenous(spark, data_dir).attach(hours, spanned_by=traffic)
     return attached.select(*hours.columns, "subscribers", "is_holiday", "n_events")

@@ -48,7 +48,11 @@ def detect_anomalies(
 
 
 def match_incidents(
-    spark: SparkSession, data_dir: str, *, holdout: int = MONTH, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout: int = MONTH,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Whether the detector caught each labelled incident, and when it first fired."""
     incidents = read_table(spark, data_dir, "incidents", "incident_id", *_LABEL).distinct()
@@ -56,7 +60,11 @@ def match_incidents(
 
 
 def false_alarm_report(
-    spark: SparkSession, data_dir: str, *, holdout: int = MONTH, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout: int = MONTH,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Each site's alert precision, and how many unexplained alerts fall on holidays."""
     return _review(spark, data_dir, holdout, threshold).precision(

@@ -5,32 +5,38 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from peakwatch.models import Forecaster
 from peakwatch.operators.enrichment import ExogenousTables
-from peakwatch.operators.series import at_least, regular_series, series_extents
+from peakwatch.operators.folds import WalkForward
+from peakwatch.operators.series import (
+    at_least,
+    recent_extents,
+    recent_series,
+    regular_series,
+    series_extents,
+)
 from peakwatch.sources.reports import write_csv
 from peakwatch.sources.tables import read_table, read_traffic
-from peakwatch.sources.workspace import output_folder
+from peakwatch.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
 
-def report_short_series(readings: DataFrame, min_hours: int, path: str) -> None:
-    """Write the sites with fewer series hours than needed as CSV, and warn if there are any."""
-    tally = Observation()
-    short = (
-        series_extents(readings)
-        .where(F.col("n_obs") < min_hours)
-        .select("pop", F.col("n_obs").alias("n_hours"), F.lit(min_hours).alias("required_hours"))
+def report_short_series(extents: DataFrame, min_hours: int, output_dir: str | None) -> None:
+    """List the sites with too few series hours in ``skipped_series``, and warn if there are any."""
+    path = f"{output_folder(extents.sparkSession, output_dir)}/skipped_series"
+    short = extents.where(F.col("n_obs") < min_hours).select(
+        "pop", F.col("n_obs").alias("n_hours"), F.lit(min_hours).alias("required_hours")
     )
+    tally = Observation()
     write_csv(short.observe(tally, F.count("*").alias("n_short")), path)
     if n_short := tally.get["n_short"]:
         logger.warning("Skipped %d series shorter than %d hours; see %s", n_short, min_hours, path)
 
 
 def long_enough_series(readings: DataFrame, min_hours: int, output_dir: str | None) -> DataFrame:
-    """The hourly series of at least ``min_hours``; the others are listed in ``skipped_series``."""
-    folder = output_folder(readings.sparkSession, output_dir)
-    report_short_series(readings, min_hours, f"{folder}/skipped_series")
+    """The hourly series of at least ``min_hours``, with a report of the others."""
+    report_short_series(series_extents(readings), min_hours, output_dir)
     return at_least(regular_series(readings), min_hours)
 
 
@@ -41,6 +47,30 @@ def load_series(
     return long_enough_series(read_traffic(spark, data_dir), min_hours, output_dir)
 
 
+def load_recent_series(
+    spark: SparkSession, data_dir: str, n_hours: int, output_dir: str | None
+) -> DataFrame:
+    """A cheaper ``load_series`` for jobs that look no further back than ``n_hours``."""
+    readings = read_traffic(spark, data_dir)
+    extents = materialize(recent_extents(readings, n_hours))
+    report_short_series(extents, n_hours, output_dir)
+    return at_least(recent_series(readings, extents), n_hours)
+
+
+def load_series_for(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model: Forecaster,
+    plan: WalkForward | None = None,
+) -> DataFrame:
+    """As much of each series as a model needs for a forecast or, given a plan, for a back-test."""
+    n_hours = plan.required_length(model.min_history) if plan else model.min_history
+    counts_from_start = plan is not None and plan.initial_train_size is not None
+    load = load_series if model.learns_from_all_history or counts_from_start else load_recent_series
+    return load(spark, data_dir, n_hours, output_dir)
+
+
 def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly series of every site in a data folder."""
     return regular_series(read_traffic(spark, data_dir))

@@ -17,7 +17,8 @@ hourly AS (
 
 SERIES = f"""{READINGS},
 grid AS (
-    SELECT pop, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 HOUR)) AS timestamp
+    SELECT pop,
+           unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 HOUR)) AS timestamp
     FROM hourly GROUP BY pop
 ),
 series AS MATERIALIZED (

@@ -16,9 +16,9 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers, creating it or replacing its earlier contents."""
-    frame.write.mode("overwrite").options(header=True, **CSV_DIALECT).csv(str(path))
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files with headers; by default it replaces an earlier report."""
+    frame.write.mode(mode).options(header=True, **CSV_DIALECT).csv(str(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -125,4 +125,5 @@ class AppendTable:
 
     def _stored(self) -> DataFrame:
         part = self.partitioning
-        return _read(self.spark, self.path, f"{self.schema}, {part.name} {part.type}, batch_id long")
+        schema = f"{self.schema}, {part.name} {part.type}, batch_id long"
+        return _read(self.spark, self.path, schema)

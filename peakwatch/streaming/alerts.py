@@ -18,6 +18,7 @@ from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series, seasonal_residuals, tail
 from peakwatch.sources.folders import Folder
 from peakwatch.sources.store import AppendTable, MergeTable
+from peakwatch.sources.workspace import materialize
 from peakwatch.streaming.layout import by_site, by_week
 
 
@@ -56,15 +57,16 @@ class AnomalyAlerts:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if not self._baseline.is_complete():
             raise NotFittedError("calibrate the alerts first")
+        baseline = batch.sparkSession.read.parquet(self._baseline.path)
         observations = (
             usable(batch)
+            .where(F.col("timestamp") >= baseline.agg(F.max("live_from")).scalar())
             .withColumnRenamed("traffic_gbps", "observed")
             .withColumn("hour_of_week", utc.hour_of_week("timestamp"))
-            .join(batch.sparkSession.read.parquet(self._baseline.path), ["pop", "hour_of_week"])
-            .where(F.col("timestamp") >= F.col("live_from"))
+            .join(baseline, ["pop", "hour_of_week"])
         )
         alerts = self._detector.classify(observations).where("is_anomaly")
-        self._table.append(batch_id, alerts.select("reading_id", *FLAG_COLUMNS))
+        self._table.append(batch_id, materialize(alerts.select("reading_id", *FLAG_COLUMNS)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -84,21 +86,20 @@ class SilentPeriods:
         self._table = MergeTable(spark, f"{folder}/silences", schema, by_site())
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # No silence fits inside a period as long as the gap, so each period is one stretch.
-        stretches = (
-            usable(batch)
-            .groupBy("pop", utc.floor_to("timestamp", self._max_gap).alias("period"))
-            .agg(F.min("timestamp").alias("since_ts"), F.max("timestamp").alias("last_seen_ts"))
-            .drop("period")
-        )
-        self._table.merge(batch_id, stretches, self._join_stretches)
+        self._table.merge(batch_id, usable(batch), self._join_stretches)
 
     def read(self) -> DataFrame:
         gap = utc.seconds_between("last_seen_ts", "resumed_ts").alias("gap_seconds")
         ended = self._table.read().where(F.isnotnull("resumed_ts"))
         return ended.select("pop", "last_seen_ts", "resumed_ts", gap)
 
-    def _join_stretches(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _join_stretches(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
+        # No silence fits inside a period as long as the gap, so each period is one stretch.
+        new = (
+            readings.groupBy("pop", utc.floor_to("timestamp", self._max_gap).alias("period"))
+            .agg(F.min("timestamp").alias("since_ts"), F.max("timestamp").alias("last_seen_ts"))
+            .drop("period")
+        )
         in_time = Window.partitionBy("pop").orderBy("since_ts")
         heard_until = F.max("last_seen_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         follows_silence = F.col("since_ts") > utc.shift(heard_until, 1, self._max_gap)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.models import SeasonalNaive
-from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts
+from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts, within_span_of
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series
 from peakwatch.sources.store import MergeTable
@@ -59,9 +59,6 @@ class BaselineForecast:
 class ForecastErrors:
     """MAE, RMSE and bias per site, forecaster and UTC date, over every single reading."""
 
-    _KEYS = ("pop", "forecaster_name", "day")
-    _SUMS = ("n_pairs", "error", "absolute_error", "squared_error")
-
     def __init__(self, spark: SparkSession, folder: str, issued: DataFrame):
         schema = (
             "pop string, forecaster_name string, day timestamp, n_pairs long, error double, "
@@ -71,22 +68,8 @@ class ForecastErrors:
         self._table = MergeTable(spark, f"{folder}/errors", schema, by_week("day"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        error = F.col("traffic_gbps") - F.col("forecast")
-        pairs = (
-            usable(batch)
-            .withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
-            .join(self._forecasts, ["pop", "timestamp"])
-            .select(
-                "pop",
-                "forecaster_name",
-                utc.floor_to("timestamp", utc.DAY).alias("day"),
-                F.lit(1).alias("n_pairs"),
-                error.alias("error"),
-                F.abs(error).alias("absolute_error"),
-                (error**2).alias("squared_error"),
-            )
-        )
-        self._table.merge(batch_id, pairs, self._add)
+        readings = usable(batch).withColumn("day", utc.floor_to("timestamp", utc.DAY))
+        self._table.merge(batch_id, within_span_of(readings, self._forecasts), self._add)
 
     def read(self) -> DataFrame:
         n_pairs = F.col("n_pairs")
@@ -100,6 +83,20 @@ class ForecastErrors:
             (F.col("error") / n_pairs).alias("bias"),
         )
 
-    def _add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self._SUMS)
-        return stored.unionByName(new).groupBy(*self._KEYS).agg(*sums)
+    def _add(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
+        error = F.col("traffic_gbps") - F.col("forecast")
+        terms = {
+            "n_pairs": F.lit(1),
+            "error": error,
+            "absolute_error": F.abs(error),
+            "squared_error": error**2,
+        }
+        return (
+            readings.withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
+            .join(self._forecasts, ["pop", "timestamp"])
+            .withColumns(terms)
+            .select(*stored.columns)
+            .unionByName(stored)
+            .groupBy("pop", "forecaster_name", "day")
+            .agg(*(F.sum(name).alias(name) for name in terms))
+        )

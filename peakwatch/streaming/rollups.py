@@ -54,7 +54,8 @@ class HourlyRollup:
         self._table.merge(batch_id, as_hourly_totals(batch), add)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("pop", "hour_start", "n_readings", "mean_gbps", "peak_gbps")
+        hours = self._table.read()
+        return hours.select("pop", "hour_start", "n_readings", "mean_gbps", "peak_gbps")
 
 
 class DailyAggregates:
@@ -81,7 +82,8 @@ class DailyAggregates:
             return stored.join(touched, site_day, "left_anti").unionByName(refreshed)
 
         self._readings.update(batch, batch_id)
-        self._table.merge(batch_id, usable(batch).select("pop", day.alias("day")).distinct(), refresh)
+        site_days = usable(batch).select("pop", day.alias("day")).distinct()
+        self._table.merge(batch_id, site_days, refresh)
 
     def read(self) -> DataFrame:
         return self._table.read()

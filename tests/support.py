@@ -11,24 +11,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.operators.series import regular_series
-from peakwatch.sources.tables import SCHEMAS, declared_schema
+from peakwatch.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 1, 1, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
 
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def at(hours: float) -> datetime:
     """The instant so many hours after Monday 2024-01-01 00:00 UTC."""
     return MONDAY + timedelta(hours=hours)
 
 
+def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as an input table with its declared schema."""
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items())
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def input_table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def telemetry(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Telemetry from ``(pop, hours, value)`` rows, which arrive in the order given."""
     numbered = [
         (number, None if hours is None else at(hours), pop, value, at(number))
         for number, (pop, hours, value) in enumerate(rows)
     ]
-    return spark.createDataFrame(numbered, declared_schema("telemetry"))
+    return input_table(spark, "telemetry", numbered)
 
 
 def hourly_readings(spark: SparkSession, values: Mapping[str, Iterable[float]]) -> DataFrame:
@@ -42,7 +62,7 @@ def series_of(spark: SparkSession, **values: Iterable[float]) -> DataFrame:
     return regular_series(hourly_readings(spark, values))
 
 
-def daily_wave(n_hours: int, level: float = 100.0, noise: float = 0.02, seed: int = 0) -> np.ndarray:
+def daily_wave(n_hours: int, level: float = 100, noise: float = 0.02, seed: int = 0) -> np.ndarray:
     """Traffic that peaks at 06:00 and is a tenth higher at weekends."""
     hours = np.arange(n_hours)
     shape = 1 + 0.3 * np.sin(2 * np.pi * hours / 24) + 0.1 * (hours // 24 % 7 >= 5)
@@ -61,6 +81,12 @@ def table_of(frame: DataFrame, *order: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def read_report(folder: Path) -> pd.DataFrame:
+    """A CSV report as pandas reads it."""
+    parts = [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
