@@ -18,9 +18,9 @@ from peakwatch.functions import utc
 from peakwatch.functions.numeric import NOISE, finite_or_null, is_finite
 from peakwatch.models import Forecaster, NotFittedError, SeasonalNaive
 from peakwatch.operators.folds import WalkForward
-from peakwatch.operators.lookup import join_by_site
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import SITE, at_least, head, period_means, seasonal_residuals
+from peakwatch.operators.skew import lookup_join, salted_join
 from peakwatch.sources.workspace import materialize
 
 # Detector constants: the factor that makes the MAD of normal noise its standard deviation, the
@@ -269,12 +269,10 @@ def approx_calibrate(readings: DataFrame) -> DataFrame:
     Medians come from mergeable sketches, so no site's readings are sorted or gathered.
     """
     last_week = period_means(readings).withColumn("timestamp", utc.shift("timestamp", 1, utc.WEEK))
-    residuals = materialize(
-        usable(readings)
-        .withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
-        .join(last_week, ["pop", "timestamp"])
-        .select("pop", (F.col("traffic_gbps") - F.col("y")).alias("residual"))
-    )
+    by_hour = usable(readings).withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
+    paired = salted_join(by_hour, last_week, ["pop", "timestamp"])
+    residual = F.col("traffic_gbps") - F.col("y")
+    residuals = materialize(paired.select("pop", residual.alias("residual")))
     centres = materialize(
         residuals.groupBy("pop")
         .agg(
@@ -286,7 +284,7 @@ def approx_calibrate(readings: DataFrame) -> DataFrame:
     )
     distance = F.abs(F.col("residual") - F.col("median"))
     spreads = (
-        join_by_site(residuals, centres.select("pop", "median"))
+        lookup_join(residuals, centres.select("pop", "median"), ["pop"])
         .groupBy("pop")
         .agg(F.percentile_approx(distance, 0.5, _SKETCH_ACCURACY).alias("mad"))
     )

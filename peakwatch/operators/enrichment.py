@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.functions import load_factors, utc
-from peakwatch.operators.lookup import join_by_site
 from peakwatch.operators.readings import usable
+from peakwatch.operators.skew import lookup_join
 from peakwatch.operators.summaries import daily_peak
 
 
@@ -45,7 +45,7 @@ def remove_calendar_effects(
     readings: DataFrame, sites: DataFrame, holidays: DataFrame
 ) -> DataFrame:
     """Add the calendar factors to each usable reading, and ``adjusted_gbps`` with them removed."""
-    rows = join_by_site(usable(readings), sites.select("pop", "weekend_uplift"), "left")
+    rows = lookup_join(usable(readings), sites.select("pop", "weekend_uplift"), ["pop"], "left")
     adjusted = F.try_divide("traffic_gbps", "load_factor")
     return with_calendar_factors(rows, holidays).withColumn("adjusted_gbps", adjusted)
 

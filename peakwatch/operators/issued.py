@@ -8,6 +8,7 @@ from peakwatch.functions.metrics import coverage, error_metrics, mae
 from peakwatch.functions.numeric import finite_or_null, is_finite
 from peakwatch.operators.readings import newest_per_key
 from peakwatch.operators.series import period_means
+from peakwatch.operators.skew import salted_join
 
 FORECAST_KEYS = ("pop", "forecaster_name", "timestamp")
 CURRENT_FORECAST_COLUMNS = (
@@ -37,19 +38,20 @@ def within_span_of(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 def with_observed(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``observed``, the mean traffic of each forecast's hour, and the ``residual``."""
     observed = period_means(readings).select("pop", "timestamp", F.col("y").alias("observed"))
-    paired = forecasts.join(observed, ["pop", "timestamp"], "left")
+    paired = salted_join(forecasts, observed, ["pop", "timestamp"], "left")
     return paired.withColumn("residual", F.col("observed") - F.col("forecast"))
 
 
 def align(issued: DataFrame, readings: DataFrame) -> DataFrame:
     """Every distinct delivered row with its residual and a ``status`` saying if it was scored."""
-    distinct = issued.distinct().withColumn("forecast", finite_or_null("forecast"))
+    cleaned = issued.withColumn("forecast", finite_or_null("forecast"))
     status = (
         F.when(F.isnull("forecast"), "no_forecast")
         .when(F.isnull("observed"), "no_actual")
         .otherwise("matched")
     )
-    return with_observed(distinct, within_span_of(readings, issued)).withColumn("status", status)
+    paired = with_observed(cleaned, within_span_of(readings, issued))
+    return paired.distinct().withColumn("status", status)
 
 
 def matched(aligned: DataFrame) -> DataFrame:

@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between
 from peakwatch.functions.numeric import quotient
+from peakwatch.operators.skew import heavy_groups, max_group_rows
 from peakwatch.sources.workspace import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.peakwatch.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# Bounds both the number of heavy groups and the number of tasks that sort them, and with these
-# the two tables that are broadcast below.
-MAX_SPLITS = 100_000
+# With the bound on heavy groups, this bounds the broadcast table of offsets.
+_MAX_SORT_TASKS = 100_000
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -51,7 +48,7 @@ def over_preceding_rows(
     result = step(ordinary, Window.partitionBy(*keys).orderBy(*order))
     if heavy is None:
         return result
-    block_rows = max(_max_group_rows(rows) // 10, lookback, 1)
+    block_rows = max(max_group_rows(rows.sparkSession) // 10, lookback, 1)
     own_block = quotient("pos", block_rows)
     last_reader = quotient(F.col("pos") + lookback, block_rows)
     blocks = heavy.withColumn("_block", F.explode(F.sequence(own_block, last_reader)))
@@ -74,7 +71,7 @@ def with_previous(
 
 def with_overall_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``pos`` and ``n_rows`` over the whole table, without gathering it in one task."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SPLITS)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     one_group = rows.withColumn("_group", F.lit(0))
     return _number_across_tasks(one_group, ["_group"], order, tasks).drop("_group")
 
@@ -89,24 +86,14 @@ def interpolated_quantile(value: str, quantile: float) -> Column:
     return below + (above - below) * F.max(F.when(is_below, target - F.col("pos")))
 
 
-def _max_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def _number_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The numbered rows of the ordinary groups, and of the heavy groups if there are any."""
-    limit = _max_group_rows(rows)
-    size = F.col("count")
-    large = materialize(rows.groupBy(*keys).count().where(size > limit))
-    rows_in_large = large.agg(F.sum(size)).first()[0]
-
     ordinary, heavy = rows, None
-    if rows_in_large:
-        # Fewer than MAX_SPLITS groups can each hold more than that share of the rows.
-        heavy_keys = F.broadcast(large.where(size > rows_in_large / MAX_SPLITS).select(*keys))
-        tasks = min(math.ceil(rows_in_large / limit), MAX_SPLITS)
+    if found := heavy_groups(rows, keys):
+        heavy_keys = F.broadcast(found.sizes.select(*keys))
+        tasks = math.ceil(found.n_rows / max_group_rows(rows.sparkSession))
         ordinary = rows.join(heavy_keys, list(keys), "left_anti")
         heavy_rows = rows.join(heavy_keys, list(keys), "left_semi")
         heavy = _number_across_tasks(heavy_rows, keys, order, tasks)
@@ -129,7 +116,7 @@ def _number_across_tasks(
     )
     # Range bounds come from a sample, so the layout is fixed in storage before it is read twice.
     laid_out = materialize(
-        distinguished.repartitionByRange(tasks, *keys, *order, "_serial")
+        distinguished.repartitionByRange(min(tasks, _MAX_SORT_TASKS), *keys, *order, "_serial")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import finite_or_null, is_finite
-from peakwatch.operators.lookup import join_by_site
 from peakwatch.operators.ordering import with_position
+from peakwatch.operators.skew import lookup_join
 
 # Up to this many rows per group, Spark trims a ranked window in the map tasks, before the shuffle.
 _RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -49,7 +49,7 @@ def time_order(readings: DataFrame) -> list[str]:
 def select_sites(readings: DataFrame, pops: DataFrame | Iterable[str] | None = None) -> DataFrame:
     """Keep the sites given by name or as a table with a ``pop`` column; with none, keep all."""
     if isinstance(pops, DataFrame):
-        return join_by_site(readings, pops.select("pop").distinct(), "left_semi")
+        return lookup_join(readings, pops.select("pop").distinct(), ["pop"], "left_semi")
     names = [pops] if isinstance(pops, str) else list(pops or ())
     return readings.where(F.col("pop").isin(names)) if names else readings
 

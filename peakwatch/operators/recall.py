@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from peakwatch.functions import utc
 from peakwatch.operators.detection import ANOMALY_TYPES
 from peakwatch.operators.enrichment import with_holiday_flag
+from peakwatch.operators.skew import lookup_join
 from peakwatch.sources.workspace import materialize
 
 # A flag answers an incident from two hours before its reported start to twelve hours after.
@@ -55,12 +56,12 @@ class AlertReview:
 
     def in_scope(self, incidents: DataFrame) -> DataFrame:
         """The incidents of scored sites that start at or after the site's first scored hour."""
-        paired = incidents.join(self._sites, "pop")
+        paired = lookup_join(incidents, self._sites.select("pop", "first_ts"), ["pop"])
         return paired.where(F.col("start_ts") >= F.col("first_ts")).select(*incidents.columns)
 
     def match(self, incidents: DataFrame) -> DataFrame:
         """Each outage and surge in scope, with ``n_flags``, ``caught`` and ``first_flag_ts``."""
-        answered = self._with_answers(self.in_scope(_faults(incidents)))
+        answered = self._with_answers(self.in_scope(self._with_window(_faults(incidents))))
         return answered.select(*incidents.columns, "n_flags", "caught", "first_flag_ts")
 
     def recall(self, incidents: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ class AlertReview:
         )
 
     def _answered_label_counts(self, incidents: DataFrame) -> DataFrame:
-        labels = incidents.groupBy("pop", "type", "start_ts").count()
+        start_hour = utc.floor_to("start_ts", utc.HOUR).alias("start_ts")
+        labels = self._with_window(incidents).groupBy(*_WINDOW, "type", start_hour).count()
         return self._with_answers(self.in_scope(labels))
 
     def _with_window(self, incidents: DataFrame) -> DataFrame:
@@ -145,8 +147,7 @@ class AlertReview:
         windows = windowed.select(*_WINDOW).distinct()
         return windows.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
 
-    def _with_answers(self, incidents: DataFrame) -> DataFrame:
-        windowed = self._with_window(incidents)
+    def _with_answers(self, windowed: DataFrame) -> DataFrame:
         answers = (
             self._window_hours(windowed)
             .join(self._flags, ["pop", "hour"])
@@ -157,5 +158,5 @@ class AlertReview:
                 F.max("abs_z").alias("peak_abs_z"),
             )
         )
-        answered = windowed.join(materialize(answers), _WINDOW, "left").fillna({"n_flags": 0})
-        return answered.withColumn("caught", F.col("n_flags") > 0)
+        answered = lookup_join(windowed, materialize(answers), _WINDOW, "left")
+        return answered.fillna({"n_flags": 0}).withColumn("caught", F.col("n_flags") > 0)

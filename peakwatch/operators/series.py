@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import finite_or_null, is_finite
-from peakwatch.operators.lookup import fits_broadcast
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.readings import usable
+from peakwatch.operators.skew import fits_broadcast
 
 SITE = ("pop",)
 SERIES_COLUMNS = ("timestamp", "y", "pos", "n_obs", "period_us")

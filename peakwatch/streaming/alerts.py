@@ -16,6 +16,7 @@ from peakwatch.operators.detection import (
 )
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series, seasonal_residuals, tail
+from peakwatch.operators.skew import salted_join
 from peakwatch.sources.folders import Folder
 from peakwatch.sources.store import AppendTable, MergeTable
 from peakwatch.sources.workspace import materialize
@@ -58,13 +59,13 @@ class AnomalyAlerts:
         if not self._baseline.is_complete():
             raise NotFittedError("calibrate the alerts first")
         baseline = batch.sparkSession.read.parquet(self._baseline.path)
-        observations = (
+        live = (
             usable(batch)
             .where(F.col("timestamp") >= baseline.agg(F.max("live_from")).scalar())
             .withColumnRenamed("traffic_gbps", "observed")
             .withColumn("hour_of_week", utc.hour_of_week("timestamp"))
-            .join(baseline, ["pop", "hour_of_week"])
         )
+        observations = salted_join(live, baseline, ["pop", "hour_of_week"])
         alerts = self._detector.classify(observations).where("is_anomaly")
         self._table.append(batch_id, materialize(alerts.select("reading_id", *FLAG_COLUMNS)))
 

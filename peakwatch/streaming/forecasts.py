@@ -9,6 +9,7 @@ from peakwatch.models import SeasonalNaive
 from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts, within_span_of
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series
+from peakwatch.operators.skew import salted_join
 from peakwatch.sources.store import MergeTable
 from peakwatch.sources.workspace import materialize
 from peakwatch.streaming.layout import by_site, by_week
@@ -91,9 +92,9 @@ class ForecastErrors:
             "absolute_error": F.abs(error),
             "squared_error": error**2,
         }
+        by_hour = readings.withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
         return (
-            readings.withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
-            .join(self._forecasts, ["pop", "timestamp"])
+            salted_join(by_hour, self._forecasts, ["pop", "timestamp"])
             .withColumns(terms)
             .select(*stored.columns)
             .unionByName(stored)

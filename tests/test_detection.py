@@ -5,7 +5,6 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from peakwatch.models import NotFittedError
 from peakwatch.operators import detection, isolation, scenarios

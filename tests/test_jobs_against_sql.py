@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from peakwatch.catalog import JOBS
-from peakwatch.operators.ordering import MAX_GROUP_ROWS_SETTING
+from peakwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {

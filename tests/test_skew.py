@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.catalog import JOBS
 from peakwatch.operators import features, ordering, readings
-from peakwatch.operators.lookup import fits_broadcast, join_by_site
+from peakwatch.operators.skew import MAX_GROUP_ROWS_SETTING, fits_broadcast, lookup_join
 from tests.support import rows_of, table_of, telemetry
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -22,7 +22,7 @@ HOT_SITES = {
 def skewed(request, spark, configure):
     configure(
         {
-            ordering.MAX_GROUP_ROWS_SETTING: 300,
+            MAX_GROUP_ROWS_SETTING: 300,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
@@ -78,15 +78,16 @@ def test_a_long_tail_equals_a_short_one_by_the_other_route(skewed, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_table_too_large_to_broadcast_is_joined_with_a_salt(spark, configure, how):
     rows = spark.range(0, 4000, numPartitions=16).withColumn(
-        "pop", F.when(F.col("id") % 100 > 1, "hot").when(F.col("id") % 100 == 1, "unlisted")
+        "pop", F.when(F.col("id") % 100 > 40, "hot").when(F.col("id") % 100 == 1, "unlisted")
     )
     per_site = spark.createDataFrame([("hot", 1), ("idle", 2)], "pop string, tier int")
     assert fits_broadcast(per_site)
-    configure({BROADCAST_LIMIT: "50b", "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.adaptive.enabled": False})
+    configure({BROADCAST_LIMIT: "50b", MAX_GROUP_ROWS_SETTING: 100})
     assert not fits_broadcast(per_site)
-    joined = join_by_site(rows, per_site, how)
+    joined = lookup_join(rows, per_site, ["pop"], how)
     assert rows_of(joined) == rows_of(rows.join(per_site, "pop", how))
-    assert largest_task(joined) < 2000
+    assert largest_task(joined) < 1500
 
 
 def test_tails_are_trimmed_before_the_shuffle(spark, sample_dir):
