@@ -29,6 +29,11 @@ def quotient(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def snap(value: ColumnOrName, step: float) -> Column:
+    """The nearest multiple of the step."""
+    return F.rint(as_column(value) / step) * step
+
+
 def uniform_draw(seed: int, *identity: ColumnOrName) -> Column:
     """A number in [0, 1) fixed by the seed and the identity columns.
 

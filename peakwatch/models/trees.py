@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.functions.numeric import ColumnOrName
-from peakwatch.sources.workspace import new_folder
+from peakwatch.sources.workspace import materialize, new_folder
 
 # A node sends a row left when its feature is at most the threshold. Leaves have no children (-1).
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value double"
 
+MIN_ROWS_PER_LEAF = 20
+
 # Rows walked through all trees at once; small enough for the node numbers to stay in cache.
 _ROWS_PER_WALK = 256
 
@@ -108,17 +110,28 @@ class TreeEnsemble:
         return predict
 
 
-def boost(
-    booster: GBTRegressor, rows: DataFrame, features: Sequence[str], n_rows: int
-) -> TreeEnsemble:
-    """Train on about ``n_rows`` rows across the cluster. No rows give an ensemble without trees."""
-    spark = rows.sparkSession
-    if not n_rows:
+def boost(booster: GBTRegressor, rows: DataFrame, features: Sequence[str]) -> TreeEnsemble:
+    """Train across the cluster on rows of the features, a label ``y`` and a ``weight``.
+
+    Rows that the loss cannot tell apart are first merged into one weighted cell. Every row still
+    counts, but with features on a grid the many passes of boosting run over the occupied cells,
+    whose number levels off as the data grows. No rows give an ensemble without trees.
+    """
+    spark, weight = rows.sparkSession, F.col("weight")
+    cell = [*features] if booster.getLossType() == "squared" else [*features, "y"]
+    mean_label = F.sum(weight * F.col("y")) / F.sum(weight)
+    cells = materialize(
+        rows.groupBy(*cell).agg(mean_label.alias("label"), F.sum(weight).alias("weight"))
+    )
+    n_cells, total_weight = cells.agg(F.count("*"), F.sum(weight)).first()
+    if not n_cells:
         return TreeEnsemble.from_table(spark.createDataFrame([], NODE_SCHEMA))
-    worthwhile = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    worthwhile = min(math.ceil(n_cells / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(worthwhile, math.ceil(n_cells / _MAX_ROWS_PER_TASK))
     # MLlib samples by position, so a fixed layout is what makes a recomputed partition, or a
-    # second run, draw the same rows.
-    laid_out = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    # second run, draw the same cells.
+    laid_out = cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
     assembler = VectorAssembler(inputCols=list(features), outputCol=booster.getFeaturesCol())
-    return TreeEnsemble.from_mllib(spark, booster.fit(assembler.transform(laid_out)))
+    leaf_share = min(MIN_ROWS_PER_LEAF / total_weight, 0.49)
+    weighted = booster.copy().setParams(weightCol="weight", minWeightFractionPerNode=leaf_share)
+    return TreeEnsemble.from_mllib(spark, weighted.fit(assembler.transform(laid_out)))

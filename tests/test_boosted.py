@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from peakwatch.models import BoostedQuantiles, BoostedTrees, load_forecaster
-from peakwatch.models.trees import TreeEnsemble
+from peakwatch.models.trees import TreeEnsemble, boost
 from peakwatch.operators.enrichment import ExogenousTables
 from peakwatch.operators.features import model_features
 from peakwatch.operators.folds import WalkForward
@@ -45,6 +45,18 @@ def test_exported_trees_predict_what_mllib_does(spark):
     np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-12)
 
 
+def test_merging_equal_rows_into_cells_changes_no_tree(spark):
+    rows = spark.range(2000).select(
+        F.floor(F.rand(1) ** 2 * 6).alias("a"), F.floor(F.rand(2) * 4).alias("b")
+    )
+    rows = rows.withColumns({"y": F.sin("a") * F.col("b") + F.randn(3), "weight": F.lit(1.0)})
+    merged = boost(GBTRegressor(maxIter=3, maxDepth=2), rows, ["a", "b"]).sum_of_leaves(["a", "b"])
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    plain = GBTRegressor(maxIter=3, maxDepth=2, labelCol="y").fit(assembled).transform(assembled)
+    both = table_of(plain.select("prediction", merged.alias("merged")), "merged")
+    np.testing.assert_allclose(both["merged"], both["prediction"], atol=1e-9)
+
+
 @pytest.mark.parametrize("pop", TRAFFIC)
 def test_sites_of_any_size_are_forecast_well_and_on_time(forecast, pop):
     def error(delay):
