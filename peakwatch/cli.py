@@ -16,7 +16,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.catalog import JOBS
-from peakwatch.sources.reports import write_csv
+from peakwatch.sources.folders import Folder
+from peakwatch.sources.outputs import write_csv, write_parquet
 
 
 class _NamedValues(argparse.Action):
@@ -77,9 +78,9 @@ def _deliver(result: DataFrame, path: str | None, file_format: str) -> None:
     if path is None:
         result.show(truncate=40)
     elif file_format == "csv":
-        write_csv(result, path, mode="errorifexists")
+        write_csv(result, path)
     else:
-        result.write.parquet(path, mode="errorifexists")
+        write_parquet(result, path)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -93,4 +94,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+    if path is not None and Folder(spark, path).exists():
+        raise SystemExit(f"{path} exists already; --result must name a new folder")
     _deliver(JOBS[name](spark, data_dir, **options), path, file_format)

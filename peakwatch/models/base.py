@@ -14,6 +14,7 @@ from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.series import SERIES_COLUMNS, SITE, at_least
+from peakwatch.sources.outputs import write_parquet
 
 BOUNDS = ("lower_80", "upper_80")
 FORECAST_COLUMNS = ("step", "timestamp", "forecast", *BOUNDS)
@@ -85,11 +86,11 @@ class Forecaster(ABC):
 
     def save(self, path: str) -> None:
         """Write the settings and fitted state to a folder, for ``load_forecaster``."""
-        self.state.write.parquet(f"{path}/state", mode="overwrite")
+        write_parquet(self.state, f"{path}/state")
         description = {"name": self.name, "keys": self.keys, "settings": self._settings()}
         spark = self.state.sparkSession
         as_row = spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
-        as_row.write.mode("overwrite").text(f"{path}/model")
+        write_parquet(as_row.toDF("description"), f"{path}/model")
 
     def restore(self, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
         """Take up the fitted state that ``save`` wrote."""

@@ -31,6 +31,7 @@ from peakwatch.operators.features import (
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.series import at_least, head, in_series_order, tail
+from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.workspace import materialize
 
 # Each tree sees this share of the rows, and each split this share of the features.
@@ -133,7 +134,7 @@ class BoostedTrees(Forecaster):
         super().save(path)
         spark = self.state.sparkSession
         nodes = self._trees.to_table(spark).withMetadata("feature", {"names": self.feature_names})
-        nodes.write.parquet(f"{path}/trees", mode="overwrite")
+        write_parquet(nodes, f"{path}/trees")
 
     def restore(self, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
         nodes = spark.read.parquet(f"{path}/trees")

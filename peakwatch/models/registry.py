@@ -32,6 +32,6 @@ def load_forecaster(spark: SparkSession, path: str, **tables: object) -> Forecas
 
     Settings that are tables, such as ``exogenous``, are not saved and must be given again.
     """
-    saved = json.loads(spark.read.text(f"{path}/model").first()[0])
+    saved = json.loads(spark.read.parquet(f"{path}/model").first()[0])
     model = build_forecaster(saved["name"], **saved["settings"], **tables)
     return model.restore(spark, path, saved["keys"])

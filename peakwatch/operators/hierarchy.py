@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between
 from peakwatch.functions import utc
+from peakwatch.functions.numeric import quotient
 from peakwatch.models import Forecaster
 from peakwatch.operators.enrichment import with_site_columns
 from peakwatch.operators.series import at_least, in_series_order, tail
@@ -23,12 +24,34 @@ def with_region(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return with_site_columns(rows, sites, "region_name").fillna({"region_name": UNKNOWN_REGION})
 
 
-def ending_since(series: DataFrame, instant: Column) -> DataFrame:
+def _ending_since(series: DataFrame, instant: Column) -> DataFrame:
     """The series whose last row is at or after the instant."""
     last_ts = utc.shift("timestamp", F.col("n_obs") - 1 - F.col("pos"), F.col("period_us"))
     return series.where(last_ts >= instant)
 
 
+def held_until(series: DataFrame, origin: Column, max_lag_hours: int) -> DataFrame:
+    """The hourly series that end at most so long before ``origin``, their last value held to it."""
+    rows_after = F.col("n_obs") - 1 - F.col("pos")
+    hours_to_origin = quotient(utc.micros_between("timestamp", origin), utc.micros(utc.HOUR))
+    lag, held = F.col("lag"), F.col("held")
+    extra_hours = F.when(rows_after == 0, lag).otherwise(0)
+    return (
+        series.withColumn("lag", hours_to_origin - rows_after)
+        .where(lag <= max_lag_hours)
+        .withColumn("held", F.explode(F.sequence(F.lit(0), extra_hours)))
+        .withColumns(
+            {
+                "timestamp": utc.shift("timestamp", held),
+                "pos": F.col("pos") + held,
+                "n_obs": F.col("n_obs") + lag,
+                "n_readings": F.when(held == 0, F.col("n_readings")).otherwise(0),
+            }
+        )
+        .drop("lag", "held")
+    )
+
+
 def roll_up(site_rows: DataFrame, by: str, *aggregates: Column) -> DataFrame:
     """Aggregate site rows per ``by`` for each region and, with a null region, for the nation."""
     is_national = F.isnull("region_name")
@@ -52,7 +75,7 @@ def bottom_up(
 
     A site that has been silent for more than ``max_lag_hours`` counts as retired.
     """
-    active = ending_since(series, utc.shift(origin, -max_lag_hours))
+    active = _ending_since(series, utc.shift(origin, -max_lag_hours))
     forecasts = model.fit(active).predict(horizon + max_lag_hours)
     first, last = utc.shift(origin, 1), utc.shift(origin, horizon)
     ahead = forecasts.where(F.col("timestamp").between(first, last))
@@ -71,7 +94,7 @@ def reconcile_weighted(series: DataFrame, origin: Column, horizon: int) -> DataF
     """
     week = utc.HOURS_PER_WEEK
     require_between(1, week, horizon=horizon)
-    recent = tail(ending_since(at_least(series, WEIGHTED_MIN_HOURS), origin), WEIGHTED_MIN_HOURS)
+    recent = tail(_ending_since(at_least(series, WEIGHTED_MIN_HOURS), origin), WEIGHTED_MIN_HOURS)
     y, week_ago, fortnight_ago = F.col("y"), F.col("week_ago"), F.col("fortnight_ago")
     lagged = recent.withColumns(
         {

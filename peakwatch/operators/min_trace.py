@@ -21,7 +21,8 @@ from peakwatch.functions.numeric import NOISE, in_order
 from peakwatch.functions.vectors import gram_matrix, scaled, times
 from peakwatch.models import Forecaster
 from peakwatch.operators.folds import WalkForward
-from peakwatch.operators.hierarchy import ending_since, roll_up, with_region
+from peakwatch.operators.hierarchy import roll_up, with_region
+from peakwatch.operators.readings import as_readings
 from peakwatch.operators.series import at_least, regular_series
 from peakwatch.sources.workspace import materialize
 
@@ -32,14 +33,14 @@ _NODE = ["level", "node"]
 
 
 def node_forecasts(
-    series: DataFrame, sites: DataFrame, model: Forecaster, origin: Column, plan: WalkForward
+    series: DataFrame, sites: DataFrame, model: Forecaster, plan: WalkForward
 ) -> DataFrame:
     """Back-test and forecast every site, region and the nation independently.
 
-    Series that reach ``origin`` and are long enough for the plan take part. Each node's row has
-    its ``errors`` in time order and its ``base`` forecast for one horizon.
+    The series must end at the same hour, as ``hierarchy.held_until`` leaves them. Each node's row
+    has its ``errors`` in time order and its ``base`` forecast for one horizon.
     """
-    active = ending_since(at_least(series, plan.required_length(model.min_history)), origin)
+    active = at_least(series, plan.required_length(model.min_history))
     nodes = materialize(_node_series(with_region(active, sites)))
     error = F.col("actual") - F.col("forecast")
     tested = model.backtest(nodes, plan).groupBy("pop")
@@ -83,9 +84,9 @@ def _node_series(site_hours: DataFrame) -> DataFrame:
     )
     sites = site_hours.withColumns({"level": F.lit("site"), "node": F.col("pop")})
     # Models tell series apart by ``pop`` alone, and a region may be named like a site.
-    name = F.concat_ws(":", *_NODE).alias("pop")
-    as_readings = [name, "timestamp", F.col("y").alias("traffic_gbps")]
-    return regular_series(sites.select(as_readings).unionByName(totals.select(as_readings)))
+    name = F.concat_ws(":", *_NODE)
+    readings = as_readings(sites, "y", key=name).unionByName(as_readings(totals, "y", key=name))
+    return regular_series(readings)
 
 
 def _mean_power(vector: Column, power: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import finite_or_null, is_finite
+from peakwatch.functions.numeric import ColumnOrName, as_column, finite_or_null, is_finite
 from peakwatch.operators.ordering import with_position
 from peakwatch.operators.skew import lookup_join
 
@@ -20,6 +20,20 @@ from peakwatch.operators.skew import lookup_join
 _RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def as_readings(
+    rows: DataFrame,
+    value: ColumnOrName,
+    time: ColumnOrName = "timestamp",
+    key: ColumnOrName = "pop",
+) -> DataFrame:
+    """Any keyed measurements as a readings table, so that every operator applies to them."""
+    return rows.select(
+        as_column(key).cast("string").alias("pop"),
+        as_column(time).alias("timestamp"),
+        as_column(value).cast("double").alias("traffic_gbps"),
+    )
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The rows that name a site and a time, with non-finite traffic turned into null."""
     placed = readings.where(F.isnotnull("pop") & F.isnotnull("timestamp"))

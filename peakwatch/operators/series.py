@@ -22,7 +22,7 @@ from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import finite_or_null, is_finite
 from peakwatch.operators.ordering import whole_partition
-from peakwatch.operators.readings import usable
+from peakwatch.operators.readings import as_readings, usable
 from peakwatch.operators.skew import fits_broadcast
 
 SITE = ("pop",)
@@ -164,14 +164,9 @@ def seasonal_residuals(
 
 def append_forecast(series: DataFrame, forecast: DataFrame) -> DataFrame:
     """History and forecast as one readings table, told apart by ``kind``."""
-
-    def as_readings(frame: DataFrame, value: str, kind: str) -> DataFrame:
-        return frame.select(
-            "pop", "timestamp", F.col(value).alias("traffic_gbps"), F.lit(kind).alias("kind")
-        )
-
-    history = as_readings(series, "y", "history")
-    return history.unionByName(as_readings(forecast, "forecast", "forecast"))
+    history = as_readings(series, "y").withColumn("kind", F.lit("history"))
+    future = as_readings(forecast, "forecast").withColumn("kind", F.lit("forecast"))
+    return history.unionByName(future)
 
 
 def event_totals(

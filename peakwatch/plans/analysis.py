@@ -12,7 +12,7 @@ from peakwatch.operators.series import regular_series
 from peakwatch.plans.anomalies import FORTNIGHT
 from peakwatch.plans.loading import telemetry_store_load
 from peakwatch.sources.folders import Folder
-from peakwatch.sources.reports import read_csv, write_csv
+from peakwatch.sources.outputs import read_csv, write_csv, write_parquet
 from peakwatch.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -40,17 +40,17 @@ def full_analysis_run(
         telemetry_store_load(spark, data_dir, output_dir=folder)
 
     def write_series(path: str) -> None:
-        regular_series(written("telemetry.parquet")).write.parquet(path, mode="overwrite")
+        write_parquet(regular_series(written("telemetry.parquet")), path)
 
     def write_busy_hours(path: str) -> None:
-        summaries.busy_hours(written("telemetry.parquet")).write.parquet(path, mode="overwrite")
+        write_parquet(summaries.busy_hours(written("telemetry.parquet")), path)
 
     def write_fold_metrics(path: str) -> None:
         write_csv(evaluation.walk_forward(written("series"), SeasonalNaive(), WalkForward()), path)
 
     def write_flagged_hours(path: str) -> None:
         scored = detection.score_holdout(written("series"), FORTNIGHT)
-        detection.flagged(scored).write.parquet(path, mode="overwrite")
+        write_parquet(detection.flagged(scored), path)
 
     stages = {
         "telemetry.parquet": load_store,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.arguments import require_between
+from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions import utc
 from peakwatch.models import BoostedTrees, Forecaster, SeasonalNaive
 from peakwatch.operators import detection, drift, isolation, issued
@@ -19,7 +19,7 @@ from peakwatch.operators.enrichment import with_weekly_growth
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.series import seasonal_residuals
 from peakwatch.plans.inputs import all_series, load_series, load_series_for
-from peakwatch.sources.reports import for_display, write_csv
+from peakwatch.sources.outputs import for_display, write_csv
 from peakwatch.sources.tables import read_table, read_traffic
 from peakwatch.sources.workspace import materialize, output_folder
 
@@ -59,6 +59,7 @@ def anomaly_scores(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score each site's last hours with a baseline and detector learned from the earlier ones."""
+    require_positive(holdout=holdout, threshold=threshold)
     series = load_series(spark, data_dir, required_length(holdout), output_dir)
     return score_holdout(series, holdout, threshold).select("pop", "timestamp", *SCORE_COLUMNS)
 

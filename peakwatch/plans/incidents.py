@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakwatch.arguments import require_positive
 from peakwatch.operators import scenarios
 from peakwatch.operators.detection import DEFAULT_THRESHOLD, required_length, score_holdout
 from peakwatch.operators.recall import AlertReview
 from peakwatch.operators.series import series_extents
 from peakwatch.plans.anomalies import FORTNIGHT, MAX_THRESHOLD, MIN_THRESHOLD, MONTH
-from peakwatch.plans.inputs import all_series, load_series, long_enough_series
+from peakwatch.plans.inputs import all_series, load_series, validated_series
 from peakwatch.plans.loading import incident_labels_load
-from peakwatch.sources.reports import publish_csv
+from peakwatch.sources.outputs import publish_csv
 from peakwatch.sources.tables import read_table, read_traffic
 from peakwatch.sources.workspace import output_folder
 
@@ -37,6 +38,7 @@ def detect_anomalies(
     Labels come from the CSV files at ``label_files`` or else from the ``incidents`` table. The
     report is also written to ``detection_summary`` as CSV.
     """
+    require_positive(holdout=holdout, threshold=threshold)
     folder = output_folder(spark, output_dir)
     if label_files is None:
         labels = read_table(spark, data_dir, "incidents", *_LABEL)
@@ -124,7 +126,7 @@ def detector_rehearsal(
     """
     traffic = read_traffic(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    series = long_enough_series(traffic, required_length(holdout), folder)
+    series = validated_series(traffic, required_length(holdout), folder)
     drawn = scenarios.plan_incidents(series_extents(traffic), seed, within_last=holdout)
     plan = publish_csv(drawn, f"{folder}/planned_incidents")
     stressed = scenarios.apply_incidents(series, plan).withColumn("y", F.col("stressed_gbps"))

@@ -15,7 +15,7 @@ from peakwatch.operators.series import (
     regular_series,
     series_extents,
 )
-from peakwatch.sources.reports import write_csv
+from peakwatch.sources.outputs import write_csv
 from peakwatch.sources.tables import read_table, read_traffic
 from peakwatch.sources.workspace import materialize, output_folder
 
@@ -25,8 +25,12 @@ logger = logging.getLogger(__name__)
 def report_short_series(extents: DataFrame, min_hours: int, output_dir: str | None) -> None:
     """List the sites with too few series hours in ``skipped_series``, and warn if there are any."""
     path = f"{output_folder(extents.sparkSession, output_dir)}/skipped_series"
-    short = extents.where(F.col("n_obs") < min_hours).select(
-        "pop", F.col("n_obs").alias("n_hours"), F.lit(min_hours).alias("required_hours")
+    n_hours = F.col("n_obs")
+    short = extents.where(n_hours < min_hours).select(
+        "pop",
+        F.when(n_hours == 0, "no_usable_readings").otherwise("too_short").alias("reason"),
+        n_hours.alias("n_hours"),
+        F.lit(min_hours).alias("required_hours"),
     )
     tally = Observation()
     write_csv(short.observe(tally, F.count("*").alias("n_short")), path)
@@ -34,8 +38,11 @@ def report_short_series(extents: DataFrame, min_hours: int, output_dir: str | No
         logger.warning("Skipped %d series shorter than %d hours; see %s", n_short, min_hours, path)
 
 
-def long_enough_series(readings: DataFrame, min_hours: int, output_dir: str | None) -> DataFrame:
-    """The hourly series of at least ``min_hours``, with a report of the others."""
+def validated_series(readings: DataFrame, min_hours: int, output_dir: str | None) -> DataFrame:
+    """The series that are fit for a model: hourly, finite, gap-free and of ``min_hours`` or more.
+
+    Sites that cannot give such a series are reported rather than allowed to stop the run.
+    """
     report_short_series(series_extents(readings), min_hours, output_dir)
     return at_least(regular_series(readings), min_hours)
 
@@ -43,8 +50,8 @@ def long_enough_series(readings: DataFrame, min_hours: int, output_dir: str | No
 def load_series(
     spark: SparkSession, data_dir: str, min_hours: int, output_dir: str | None
 ) -> DataFrame:
-    """``long_enough_series`` of all the telemetry in a data folder."""
-    return long_enough_series(read_traffic(spark, data_dir), min_hours, output_dir)
+    """``validated_series`` of all the telemetry in a data folder."""
+    return validated_series(read_traffic(spark, data_dir), min_hours, output_dir)
 
 
 def load_recent_series(

@@ -1,4 +1,8 @@
-"""Jobs that bring raw deliveries into the stores."""
+"""Jobs that bring raw deliveries into the stores.
+
+The merging jobs can be run on one delivery after another with the same ``output_dir``. Batches that
+are already in the store are skipped, so an interrupted run resumes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +11,7 @@ from peakwatch.operators.readings import unusable, usable
 from peakwatch.sources.batches import arrival_batches
 from peakwatch.sources.folders import Folder
 from peakwatch.sources.labels import load_labels, read_label_lines
+from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.tables import TRAFFIC_COLUMNS, read_table, table_path
 from peakwatch.sources.workspace import output_folder
 from peakwatch.streaming.ingest import CurrentForecasts, CurrentReadings
@@ -14,6 +19,12 @@ from peakwatch.streaming.rollups import DailyAggregates
 from peakwatch.streaming.runner import View
 
 
+def _require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    for target in targets:
+        if Folder(spark, target).contains(source):
+            raise ValueError(f"writing {target} would replace the job's own input")
+
+
 def telemetry_store_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, by_date: bool = False
 ) -> DataFrame:
@@ -23,17 +34,16 @@ def telemetry_store_load(
     ``by_date`` partitions it by UTC date, at the price of one shuffle.
     """
     folder = output_folder(spark, output_dir)
-    store = f"{folder}/telemetry.parquet"
-    if Folder(spark, store).contains(table_path(data_dir, "telemetry")):
-        raise ValueError(f"the store at {store} would replace its own input")
+    store, quarantine = f"{folder}/telemetry.parquet", f"{folder}/quarantine"
+    _require_apart(spark, table_path(spark, data_dir, "telemetry"), store, quarantine)
     arrival = ("reading_id", "received_at")
     raw = read_table(spark, data_dir, "telemetry", *TRAFFIC_COLUMNS, optional=arrival)
-    unusable(raw).write.parquet(f"{folder}/quarantine", mode="overwrite")
-    writer = usable(raw).write
+    write_parquet(unusable(raw), quarantine)
     if by_date:
         dated = usable(raw).withColumn("date", utc.date_of("timestamp"))
-        writer = dated.hint("rebalance", "date").write.partitionBy("date")
-    writer.parquet(store, mode="overwrite")
+        write_parquet(dated.hint("rebalance", "date"), store, "date")
+    else:
+        write_parquet(usable(raw), store)
     return spark.read.schema(raw.schema).parquet(store).select(*TRAFFIC_COLUMNS)
 
 
@@ -52,13 +62,12 @@ def incident_labels_load(
     targets = f"{folder}/labels", f"{folder}/malformed_labels"
     if label_files is None:
         return load_labels(read_table(spark, data_dir, "incident_lines"), *targets)
-    if any(Folder(spark, target).contains(label_files) for target in targets):
-        raise ValueError(f"the labels in {folder} would replace their own input")
+    _require_apart(spark, label_files, *targets)
     return load_labels(read_label_lines(spark, label_files), *targets)
 
 
 def _apply_batches(view: View, rows: DataFrame, arrival: str, n_batches: int) -> DataFrame:
-    for batch_id, batch in enumerate(arrival_batches(rows, arrival, n_batches)):
+    for batch_id, batch in arrival_batches(rows, arrival, n_batches).items():
         view.update(batch, batch_id)
     return view.read()
 

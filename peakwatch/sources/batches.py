@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 
 
-def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> list[DataFrame]:
-    """Split the rows into equally long spans of the ``arrival`` time, oldest first.
+def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> dict[str, DataFrame]:
+    """Split the rows into equally long spans of the ``arrival`` time, oldest first, by name.
 
-    The same rows always give the same batches, which lets an interrupted backfill resume. Rows
-    without an arrival time go first.
+    The same rows always give the same batches under the same names, which lets an interrupted
+    backfill resume; a later delivery gets other names. Rows without an arrival time go first.
     """
     require_positive(n_batches=n_batches)
-    elapsed = F.unix_micros(arrival)
-    first, last = rows.agg(F.zeroifnull(F.min(elapsed)), F.zeroifnull(F.max(elapsed))).first()
+    bounds = (F.zeroifnull(bound(F.unix_micros(arrival))) for bound in (F.min, F.max))
+    n_rows, first, last = rows.agg(F.count("*"), *bounds).first()
     batches, remaining = [], rows
     for number in range(1, n_batches):
         cut = F.timestamp_micros(F.lit(first + (last - first) * number // n_batches))
         batches.append(remaining.where(F.isnull(arrival) | (F.col(arrival) < cut)))
         remaining = rows.where(F.col(arrival) >= cut)
-    return [*batches, remaining]
+    return {
+        f"{n_rows}-rows-from-{first}-to-{last}-part-{number}-of-{n_batches}": batch
+        for number, batch in enumerate([*batches, remaining], start=1)
+    }

@@ -1,5 +1,7 @@
 """Folder housekeeping on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str | int) -> "Folder":
+    def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
@@ -41,9 +43,21 @@ class Folder:
         """Leave an empty marker file at this path."""
         self._files.createNewFile(self._location)
 
-    def remove(self) -> None:
-        """Delete a scratch folder that the caller has itself just written."""
-        self._files.delete(self._location, True)
-
     def _address(self) -> str:
         return f"{self._files.makeQualified(self._location).toString()}/"
+
+
+class ScratchFolder(Folder):
+    """A folder of a fresh, unique name, ``<label>.<random>``. Only such folders can be removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent._spark, f"{parent.path}/{label}.{uuid.uuid4().hex}")
+
+    @staticmethod
+    def label_of(name: str) -> str:
+        """The label that a scratch folder of this name was made with."""
+        return name.rpartition(".")[0]
+
+    def remove(self) -> None:
+        """Delete the folder and what has been written into it."""
+        self._files.delete(self._location, True)

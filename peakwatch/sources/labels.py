@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.sources.reports import CSV_DIALECT, read_csv, write_csv
+from peakwatch.sources.outputs import CSV_DIALECT, read_csv, write_csv, write_parquet
 from peakwatch.sources.tables import SCHEMAS
 
 # The fields of a label record, in file order. Joined by commas they are the header line.
@@ -68,9 +68,7 @@ def load_labels(lines: DataFrame, labels_path: str, quarantine_path: str) -> Dat
     parsed = parse_label_lines(lines).persist()
     try:
         malformed = parsed.where(F.col("status") == "malformed")
-        malformed.select("file_name", "line_id", "line").write.parquet(
-            str(quarantine_path), mode="overwrite"
-        )
+        write_parquet(malformed.select("file_name", "line_id", "line"), quarantine_path)
         labels = parsed.where(F.col("status") == "loaded").select("line_id", *LABEL_FIELDS)
         write_csv(labels, labels_path)
     finally:

@@ -1,7 +1,7 @@
-"""Parquet tables that take numbered batches exactly once.
+"""Parquet tables that take each batch exactly once.
 
 Both kinds stay plain partitioned Parquet that any engine can read. Each expects one writer at a
-time, which after a stop may repeat any batch under its old number.
+time, which after a stop may repeat any batch under its old id.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.sources.folders import Folder
+from peakwatch.sources.folders import Folder, ScratchFolder
+
+BatchId = int | str
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -62,7 +64,7 @@ class MergeTable:
 
     def merge(
         self,
-        batch_id: int,
+        batch_id: BatchId,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
@@ -70,26 +72,27 @@ class MergeTable:
 
         ``combine`` must leave at least one row in each of those partitions that had any.
         """
-        for interrupted in self._folder("_staged").names():
-            self._publish(interrupted)
-        if self._is_applied(batch_id):
+        staging = self._folder("_staged")
+        for left_over in staging.names():
+            self._publish(staging / left_over, ScratchFolder.label_of(left_over))
+        if self._marker(batch_id).exists():
             return
-        staged = self._folder("_staged") / batch_id
-        combine(self.read(touched_by=changes), changes).write.parquet(staged.path, mode="overwrite")
+        staged = ScratchFolder(staging, str(batch_id))
+        combine(self.read(touched_by=changes), changes).write.parquet(staged.path)
         if not staged.is_complete():
             raise RuntimeError("merging needs an output committer that writes _SUCCESS files")
-        self._publish(batch_id)
+        self._publish(staged, batch_id)
         staged.remove()
 
-    def _publish(self, batch_id: int | str) -> None:
-        staged, part = self._folder("_staged") / batch_id, self.partitioning
-        if staged.is_complete() and not self._is_applied(batch_id):
+    def _publish(self, staged: Folder, batch_id: BatchId) -> None:
+        part, marker = self.partitioning, self._marker(batch_id)
+        if staged.is_complete() and not marker.exists():
             rows = _read(self.spark, staged.path, self.schema).withColumn(part.name, part.value)
             _replace_partitions(rows, self.path, [part.name])
-            (self._folder("_applied") / batch_id).touch()
+            marker.touch()
 
-    def _is_applied(self, batch_id: int | str) -> bool:
-        return (self._folder("_applied") / batch_id).exists()
+    def _marker(self, batch_id: BatchId) -> Folder:
+        return self._folder("_applied") / str(batch_id)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

@@ -1,6 +1,11 @@
 """The input tables, their declared schemas and checked readers for them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peakwatch.functions.numeric import quotient
+from peakwatch.sources.folders import Folder
 
 SCHEMAS = {
     "telemetry": {
@@ -64,6 +69,9 @@ TRAFFIC_COLUMNS = ("timestamp", "pop", "traffic_gbps")
 # Stored types that read without loss as a declared type. Times without a zone are taken as UTC.
 _READS_AS = {"timestamp_ntz": "timestamp", "int": "bigint", "float": "double"}
 
+# pandas stores times in nanoseconds, which Spark reads only as whole numbers and with this setting.
+_NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or stores it with another type."""
@@ -75,22 +83,21 @@ def declared_schema(table: str, *columns: str) -> str:
     return ", ".join(f"`{name}` {types[name]}" for name in columns or types)
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies: ``<data_dir>/<table>.parquet``.
 
-    The telemetry may also be named directly, by a path that ends in ``.parquet``.
+    Jobs that read only telemetry may be given its own Parquet file or folder instead.
     """
-    folder = str(data_dir).rstrip("/")
-    if table == "telemetry" and folder.endswith(".parquet"):
-        return folder
-    return f"{folder}/{table}.parquet"
+    inside = Folder(spark, data_dir) / f"{table}.parquet"
+    return str(data_dir) if table == "telemetry" and not inside.exists() else inside.path
 
 
 def read_table(
     spark: SparkSession, data_dir: str, table: str, *columns: str, optional: tuple[str, ...] = ()
 ) -> DataFrame:
     """Read a table of a data folder with its declared schema; see ``read_parquet``."""
-    return read_parquet(spark, table_path(data_dir, table), table, *columns, optional=optional)
+    path = table_path(spark, data_dir, table)
+    return read_parquet(spark, path, table, *columns, optional=optional)
 
 
 def read_parquet(
@@ -101,15 +108,39 @@ def read_parquet(
     The stored schema is checked first, because Spark would read an absent column as nulls.
     ``optional`` columns are added when the files have them.
     """
-    declared = SCHEMAS[table]
-    stored = dict(spark.read.parquet(str(path)).dtypes)
-    wanted = [*(columns or declared), *(name for name in optional if name in stored)]
+    stored, has_nanos = _stored_types(spark, str(path))
+    wanted = [*(columns or SCHEMAS[table]), *(name for name in optional if name in stored)]
+    types, from_nanos = {}, {}
     for name in wanted:
+        types[name] = declared = SCHEMAS[table][name]
         if name not in stored:
             raise SchemaError(f"{path}: column {name} is missing")
-        if declared[name] not in (stored[name], _READS_AS.get(stored[name])):
-            raise SchemaError(f"{path}: column {name} is {stored[name]}, not {declared[name]}")
-    return spark.read.schema(declared_schema(table, *wanted)).parquet(str(path))
+        if has_nanos and (declared, stored[name]) == ("timestamp", "bigint"):
+            types[name], from_nanos[name] = "bigint", F.timestamp_micros(quotient(name, 1000))
+        elif declared not in (stored[name], _READS_AS.get(stored[name])):
+            raise SchemaError(f"{path}: column {name} is {stored[name]}, not {declared}")
+    if from_nanos:
+        spark.conf.set(_NANOS_SETTING, True)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return spark.read.schema(schema).parquet(str(path)).withColumns(from_nanos)
+
+
+def _stored_types(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
+    """The stored column types, and whether some of the whole numbers are nanosecond times."""
+
+    def types_seen(nanos_as_long: bool) -> dict[str, str]:
+        session = spark
+        if spark.conf.get(_NANOS_SETTING).lower() != str(nanos_as_long).lower():
+            session = spark.newSession()
+            session.conf.set(_NANOS_SETTING, nanos_as_long)
+        return dict(session.read.parquet(path).dtypes)
+
+    try:
+        return types_seen(nanos_as_long=False), False
+    except AnalysisException as error:
+        if "TIMESTAMP(NANOS" not in str(error):
+            raise
+        return types_seen(nanos_as_long=True), True
 
 
 def read_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series, seasonal_residuals, tail
 from peakwatch.operators.skew import salted_join
 from peakwatch.sources.folders import Folder
+from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.store import AppendTable, MergeTable
 from peakwatch.sources.workspace import materialize
 from peakwatch.streaming.layout import by_site, by_week
@@ -53,7 +54,7 @@ class AnomalyAlerts:
             cutoff.alias("live_from"),
         )
         limits = calibrate(seasonal_residuals(series)).select("pop", "median", "scale")
-        last_week.join(limits, "pop").write.parquet(self._baseline.path, mode="overwrite")
+        write_parquet(last_week.join(limits, "pop"), self._baseline.path)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if not self._baseline.is_complete():

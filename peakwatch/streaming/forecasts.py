@@ -7,7 +7,7 @@ from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.models import SeasonalNaive
 from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts, within_span_of
-from peakwatch.operators.readings import usable
+from peakwatch.operators.readings import as_readings, usable
 from peakwatch.operators.series import regular_series
 from peakwatch.operators.skew import salted_join
 from peakwatch.sources.store import MergeTable
@@ -48,11 +48,8 @@ class BaselineForecast:
         return self._table.read()
 
     def _forecast(self, changes: DataFrame) -> DataFrame:
-        means = self._hours.read(touched_by=changes).select(
-            "pop",
-            F.col("hour_start").alias("timestamp"),
-            (F.col("total_gbps") / F.col("n_readings")).alias("traffic_gbps"),
-        )
+        hours = self._hours.read(touched_by=changes)
+        means = as_readings(hours, F.col("total_gbps") / F.col("n_readings"), time="hour_start")
         forecast = SeasonalNaive().fit(regular_series(means)).predict(self._horizon)
         return forecast.select("pop", "step", "timestamp", "forecast")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from peakwatch.functions import utc
 from peakwatch.operators.issued import CURRENT_FORECAST_COLUMNS, current_forecasts
 from peakwatch.operators.readings import current_readings, unusable, usable
-from peakwatch.sources.store import AppendTable, MergeTable
+from peakwatch.sources.outputs import write_parquet
+from peakwatch.sources.store import AppendTable, BatchId, MergeTable
 from peakwatch.sources.tables import declared_schema
 from peakwatch.streaming.layout import by_day, by_week
 
@@ -27,7 +28,7 @@ class LandedReadings:
         self._quarantine = f"{folder}/quarantine"
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        unusable(batch).write.parquet(f"{self._quarantine}/batch_id={batch_id}", mode="overwrite")
+        write_parquet(unusable(batch), f"{self._quarantine}/batch_id={batch_id}")
         is_late = F.col("received_at") > utc.shift("timestamp", 1, LATE_AFTER)
         self._table.append(batch_id, usable(batch).withColumn("is_late", is_late))
 
@@ -42,7 +43,7 @@ class CurrentReadings:
         schema = declared_schema("telemetry")
         self._table = MergeTable(spark, f"{folder}/current_readings", schema, by_day("timestamp"))
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: BatchId) -> None:
         self._table.merge(
             batch_id, usable(batch), lambda stored, new: current_readings(stored.unionByName(new))
         )
@@ -59,7 +60,7 @@ class CurrentForecasts:
         schema = declared_schema("issued_forecasts", *CURRENT_FORECAST_COLUMNS)
         self._table = MergeTable(spark, f"{folder}/current_forecasts", schema, by_week("timestamp"))
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: BatchId) -> None:
         runs = batch.select(*CURRENT_FORECAST_COLUMNS)
         self._table.merge(
             batch_id, runs, lambda stored, new: current_forecasts(stored.unionByName(new))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peakwatch.functions import utc
 from peakwatch.operators.readings import usable
 from peakwatch.operators.summaries import daily_aggregates
-from peakwatch.sources.store import MergeTable
+from peakwatch.sources.store import BatchId, MergeTable
 from peakwatch.streaming.ingest import CurrentReadings
 from peakwatch.streaming.layout import by_week
 
@@ -73,7 +73,7 @@ class DailyAggregates:
         self._readings = CurrentReadings(spark, folder)
         self._table = MergeTable(spark, f"{folder}/daily", schema, by_week("day"))
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: BatchId) -> None:
         day, site_day = utc.floor_to("timestamp", utc.DAY), ["pop", "day"]
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:

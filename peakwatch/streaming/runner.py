@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peakwatch.sources.batches import arrival_batches
 from peakwatch.sources.folders import Folder
+from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.tables import declared_schema
 
 
@@ -50,10 +51,19 @@ def replay(view: View, telemetry: DataFrame, work_dir: str, n_batches: int) -> D
     """
     spark = telemetry.sparkSession
     landing = Folder(spark, f"{work_dir}/landing")
-    for number, batch in enumerate(arrival_batches(telemetry, "received_at", n_batches)):
-        delivery = landing / f"delivery-{number:04d}"
-        if not delivery.is_complete():
-            batch.write.parquet(delivery.path, mode="overwrite")
+    deliveries = arrival_batches(telemetry, "received_at", n_batches)
+    if not set(landing.names()) <= set(deliveries):
+        raise ValueError(f"{work_dir} holds the replay of another archive, or of other batches")
+
+    def catch_up() -> None:
         stream = telemetry_stream(spark, landing.path)
         maintain(view, stream, f"{work_dir}/checkpoint").awaitTermination()
+
+    # A half-written delivery is the first one due, so it is redone before the stream can see it.
+    due = [name for name in deliveries if not (landing / name).is_complete()]
+    for name in due:
+        write_parquet(deliveries[name], (landing / name).path)
+        catch_up()
+    if not due:
+        catch_up()
     return view.read()

@@ -14,8 +14,8 @@ from tests.support import assert_same_rows, read_report, rows_of, run_sql, table
 def test_short_series_are_listed_and_logged(spark, awkward_dir, tmp_path, caplog):
     forecasts.forecast_seasonal_naive(spark, awkward_dir, output_dir=str(tmp_path))
     skipped = read_report(tmp_path / "skipped_series").set_index("pop")
-    assert skipped.loc["length 167"].tolist() == [167, 168]
-    assert skipped["n_hours"]["blank"] == 0
+    assert skipped.loc["length 167"].tolist() == ["too_short", 167, 168]
+    assert skipped.loc["blank"].tolist() == ["no_usable_readings", 0, 168]
     assert "length 168" not in skipped.index
     assert f"Skipped {len(skipped)} series shorter than 168 hours" in caplog.text
 

@@ -61,4 +61,4 @@ def test_all_levels_add_up_on_an_awkward_network(spark, awkward_dir):
     np.testing.assert_allclose(totals["site"], totals["national"])
     np.testing.assert_allclose(totals["region"], totals["national"])
     np.testing.assert_allclose(result.query("node == 'stuck'")["forecast"], 0.1, atol=1e-6)
-    assert "retired" not in set(result["node"])
+    assert {"lagging", "retired"} & set(result["node"]) == {"lagging"}

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from peakwatch.models import NotFittedError
 from peakwatch.operators import detection
 from peakwatch.plans import analysis, analysis_sql
+from peakwatch.plans.loading import telemetry_upsert
 from peakwatch.sources import store
-from peakwatch.sources.folders import Folder
+from peakwatch.sources.batches import arrival_batches
+from peakwatch.sources.folders import Folder, ScratchFolder
 from peakwatch.streaming.alerts import AnomalyAlerts, SilentPeriods
 from peakwatch.streaming.forecasts import BaselineForecast
 from peakwatch.streaming.ingest import CurrentForecasts, CurrentReadings, LandedReadings
@@ -52,7 +54,7 @@ def test_a_merge_stopped_midway_is_repaired(spark, tmp_path, monkeypatch, moment
     faults = {
         "while replacing": (store, "_replace_partitions", lose_rows),
         "before the marker": (Folder, "touch", stop),
-        "before cleaning up": (Folder, "remove", stop),
+        "before cleaning up": (ScratchFolder, "remove", stop),
     }
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*faults[moment])
@@ -78,6 +80,32 @@ def test_a_stream_resumes_after_failing_behind_its_write(spark, tmp_path):
     assert rows_of(resumed) == [("a", at(0), 9, 4.0, 8.0)]
 
 
+def test_a_half_written_delivery_is_redone_before_it_is_streamed(spark, tmp_path):
+    archive = telemetry(spark, [("a", 0, float(value)) for value in range(9)])
+    for name, batch in arrival_batches(archive, "received_at", 2).items():
+        batch.write.parquet(str(tmp_path / "landing" / name))
+    (tmp_path / "landing" / name / "_SUCCESS").unlink()
+    view = HourlyRollup(spark, tmp_path)
+    assert rows_of(replay(view, archive, tmp_path, n_batches=2), "n_readings") == [(9,)]
+    with pytest.raises(ValueError, match="other batches"):
+        replay(view, archive, tmp_path, n_batches=3)
+
+
+def test_the_upsert_job_takes_new_deliveries_and_skips_old_ones(spark, tmp_path):
+    arrivals = telemetry(spark, [("a", 0, 1.0), ("b", 0, 1.0), ("a", 0, 2.0)])
+    arrivals.where("reading_id < 2").write.parquet(str(tmp_path / "monday"))
+    arrivals.where("reading_id = 2").write.parquet(str(tmp_path / "tuesday"))
+
+    def upsert(day):
+        return telemetry_upsert(spark, tmp_path / day, output_dir=tmp_path / "store", n_batches=1)
+
+    upsert("monday")
+    upsert("tuesday")
+    stored = data_files(tmp_path / "store")
+    assert rows_of(upsert("monday"), "pop", "traffic_gbps") == [("a", 2.0), ("b", 1.0)]
+    assert data_files(tmp_path / "store") == stored
+
+
 def test_copies_in_later_files_are_stored_once(spark, tmp_path):
     delivery = telemetry(spark, [("a", 0, 1.0), ("a", 0, 1.0), ("a", 0, 1.0), ("a", 0, NAN)])
     for _ in range(2):

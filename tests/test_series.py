@@ -30,6 +30,14 @@ def test_a_series_may_have_any_period(spark):
     assert rows_of(quarterly, "timestamp", "y") == [(at(0), 1), (at(0.25), 1), (at(0.5), 2)]
 
 
+def test_an_event_log_becomes_series_on_one_grid(spark):
+    rows = [(7, at(0.5), 2), (7, at(0.6), 3), (8, at(2), None)]
+    log = spark.createDataFrame(rows, "user int, time timestamp, bytes int")
+    totals = series.event_totals(log, "user", "time", "bytes")
+    per_user = series.regular_series(readings.as_readings(totals, "total", key="user"))
+    assert table_of(per_user, "pop", "pos")["y"].tolist() == [5, 0, 0, 0, 0, 0]
+
+
 def test_extents_describe_the_series_without_building_them(spark, awkward_dir):
     raw = read_traffic(spark, awkward_dir)
     built = series.regular_series(raw).groupBy("pop")

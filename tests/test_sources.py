@@ -12,7 +12,7 @@ import pytest
 from peakwatch.plans.incidents import detect_anomalies
 from peakwatch.plans.loading import incident_labels_load, telemetry_store_load
 from peakwatch.plans.traffic import daily_peak
-from peakwatch.sources import labels, reports, workspace
+from peakwatch.sources import labels, outputs, workspace
 from peakwatch.sources.batches import arrival_batches
 from peakwatch.sources.tables import SchemaError, read_table, read_traffic
 from tests.support import INF, NAN, arrow_table, at, input_table, read_report, rows_of, telemetry
@@ -62,6 +62,17 @@ def test_a_plain_three_column_file_is_enough(spark, tmp_path):
     assert rows_of(read_traffic(spark, f"{tmp_path}/o'clock.parquet")) == [(at(23.5), "a", 1.5)]
 
 
+def test_nanosecond_times_from_pandas_are_read_as_times(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.parquet.nanosAsLong": False})
+    hours = pd.date_range(at(0), periods=2, freq="h", unit="ns")
+    pd.DataFrame({"timestamp": hours, "pop": "a", "traffic_gbps": 1.0}).to_parquet(tmp_path / "a")
+    pd.DataFrame({"timestamp": [1], "pop": "a", "traffic_gbps": 1.0}).to_parquet(tmp_path / "b")
+    for _ in range(2):
+        assert rows_of(read_traffic(spark, tmp_path / "a"), "timestamp") == [(at(0),), (at(1),)]
+    with pytest.raises(SchemaError, match="timestamp is bigint"):
+        read_traffic(spark, tmp_path / "b")
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
@@ -129,24 +140,34 @@ def test_every_line_gets_exactly_one_status(spark):
 
 def test_detection_takes_its_labels_from_csv_files_too(spark, sample_dir, tmp_path):
     incidents = read_table(spark, sample_dir, "incidents", *labels.LABEL_FIELDS)
-    reports.write_csv(incidents, tmp_path / "delivered")
+    outputs.write_csv(incidents, tmp_path / "delivered")
     from_files = detect_anomalies(spark, sample_dir, label_files=str(tmp_path / "delivered"))
     assert rows_of(from_files) == rows_of(detect_anomalies(spark, sample_dir))
 
 
 def test_reports_are_ordinary_csv_in_utc(spark, tmp_path):
     rows = telemetry(spark, [(' a,"b"\n', 1, 0.125)]).select("pop", "timestamp", "traffic_gbps")
-    reports.write_csv(reports.for_display(rows), tmp_path / "new" / "report")
+    outputs.write_csv(outputs.for_display(rows), tmp_path / "new" / "report")
     expected = {"pop": ' a,"b"\n', "timestamp": "2024-01-01 01:00:00+00:00", "traffic_gbps": 0.12}
     assert read_report(tmp_path / "new" / "report").equals(pd.DataFrame([expected]))
 
 
+@pytest.mark.parametrize("write", [outputs.write_csv, outputs.write_parquet])
+def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), target)
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("n_batches", [1, 4])
 def test_batches_hold_every_row_once_in_arrival_order(spark, n_batches):
     rows = telemetry(spark, [("a", hours, 1.0) for hours in (None, 0, 0, 1, 2, 3, 4, 400)])
     batches = arrival_batches(rows, "timestamp", n_batches)
     assert len(batches) == n_batches
-    assert [row for batch in batches for row in rows_of(batch)] == rows_of(rows)
+    assert [row for batch in batches.values() for row in rows_of(batch)] == rows_of(rows)
 
 
 def stand_in_session(master, settings):
