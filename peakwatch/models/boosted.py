@@ -238,8 +238,13 @@ class BoostedTrees(Forecaster):
             }
         )
 
-    def _roll_forward(self, state: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-        """One row per state and ``step``, with its features and standardised ``predicted``."""
+    def _roll_forward(
+        self, state: DataFrame, keys: Sequence[str], horizon: int, dated: Column | None = None
+    ) -> DataFrame:
+        """One row per state and ``step``, with its features and standardised ``predicted``.
+
+        ``dated`` replaces a step's own timestamp in the calendar features.
+        """
         steps = state.select(
             *keys,
             "last_ts",
@@ -249,7 +254,7 @@ class BoostedTrees(Forecaster):
         known = F.array(*(F.col(name).cast("double") for name in self._known_ahead_names()))
         known_ahead = (
             self._with_exogenous(steps, known_until="last_ts")
-            .withColumns(utc.calendar_features("timestamp"))
+            .withColumns(utc.calendar_features("timestamp" if dated is None else dated))
             .groupBy(*keys)
             .agg(F.flatten(in_order("step", known)).alias("known_ahead"))
         )
