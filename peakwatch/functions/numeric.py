@@ -34,6 +34,13 @@ def snap(value: ColumnOrName, step: float) -> Column:
     return F.rint(as_column(value) / step) * step
 
 
+def middle_of(sorted_values: ColumnOrName) -> Column:
+    """The median of a sorted array; for an even count, the mean of the middle two."""
+    size = F.size(sorted_values)
+    lower, upper = (F.get(sorted_values, F.shiftright(count, 1)) for count in (size - 1, size))
+    return (lower + upper) / 2
+
+
 def uniform_draw(seed: int, *identity: ColumnOrName) -> Column:
     """A number in [0, 1) fixed by the seed and the identity columns.
 

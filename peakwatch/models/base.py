@@ -43,8 +43,6 @@ class Forecaster(ABC):
     """
 
     name: str
-    # If false, the last ``min_history`` rows of a series give the same fit as all of it.
-    learns_from_all_history: bool = True
     keys: tuple[str, ...] = SITE
     _state: DataFrame | None = None
 

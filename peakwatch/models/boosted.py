@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.metrics import mae
-from peakwatch.functions.numeric import NOISE, in_order, snap
+from peakwatch.functions.numeric import NOISE, finite_or_null, in_order, snap
 from peakwatch.models.base import Forecaster, no_bounds, step_timestamp
 from peakwatch.models.trees import TreeEnsemble, boost
 from peakwatch.operators.enrichment import ExogenousTables, with_subscribers
@@ -194,9 +194,9 @@ class BoostedTrees(Forecaster):
 
     def _standardise(self, series: DataFrame) -> DataFrame:
         whole_series = whole_partition(in_series_order(*self.keys))
-        measured = series.withColumns(
-            {"centre": F.avg("y").over(whole_series), "scale": F.stddev_pop("y").over(whole_series)}
-        )
+        # A series whose deviation overflows is treated as flat, so it cannot spoil the others.
+        scale = F.zeroifnull(finite_or_null(F.stddev_pop("y").over(whole_series)))
+        measured = series.withColumns({"centre": F.avg("y").over(whole_series), "scale": scale})
         scaled = (F.col("y") - F.col("centre")) / F.col("scale")
         return measured.withColumn("y", F.when(F.col("scale") > NOISE, scaled).otherwise(0.0))
 

@@ -30,7 +30,6 @@ class SeasonalNaive(Forecaster):
     growth: str | None = None
 
     name = "seasonal_naive"
-    learns_from_all_history = False
 
     def __post_init__(self) -> None:
         require_positive(season_length=self.season_length)

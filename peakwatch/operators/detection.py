@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import NOISE, finite_or_null, is_finite
+from peakwatch.functions.numeric import NOISE, finite_or_null, is_finite, middle_of
 from peakwatch.models import Forecaster, NotFittedError, SeasonalNaive
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.readings import usable
@@ -56,23 +56,23 @@ def calibrate(
 ) -> DataFrame:
     """Per key with enough finite residuals: ``n_residuals``, exact ``median`` and ``scale``.
 
-    Meant for hourly residuals, which the calendar bounds; ``approx_calibrate`` takes raw readings.
+    Both medians come from one array per key. That is meant for hourly residuals, of which a year
+    takes 70 KB; ``approx_calibrate`` takes raw readings of any density.
     """
-    residual = F.col("residual")
-    median = F.percentile(residual, 0.5).over(Window.partitionBy(*keys))
+    distances = F.transform("sorted", lambda residual: F.abs(residual - F.col("median")))
     return (
-        residuals.where(is_finite(residual))
-        .select(*keys, residual, median.alias("median"))
+        residuals.where(is_finite("residual"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_residuals"),
-            F.max("median").alias("median"),
-            F.median(F.abs(residual - F.col("median"))).alias("mad"),
-            F.stddev_pop(residual).alias("deviation"),
+            F.sort_array(F.collect_list("residual")).alias("sorted"),
+            F.stddev_pop("residual").alias("deviation"),
         )
         .where(F.col("n_residuals") >= min_residuals)
-        .withColumns(_scale_columns(F.col("mad"), F.col("deviation")))
-        .drop("mad", "deviation")
+        .withColumn("median", middle_of("sorted"))
+        .withColumn("sorted", F.sort_array(distances))
+        .withColumns(_scale_columns(middle_of("sorted"), F.col("deviation")))
+        .drop("sorted", "deviation")
     )
 
 
@@ -105,21 +105,8 @@ class ResidualDetector:
         return self.classify(observations.join(limits, list(self.keys)))
 
     def fit_detect(self, observations: DataFrame) -> DataFrame:
-        """Score hourly observations against their own residuals, in a single pass."""
-        residual, per_key = F.col("residual"), Window.partitionBy(*self.keys)
-        spread = {
-            "mad": F.percentile(F.abs(residual - F.col("median")), 0.5).over(per_key),
-            "deviation": F.stddev_pop(residual).over(per_key),
-            "n_residuals": F.count(residual).over(per_key),
-        }
-        calibrated = (
-            _with_residual(observations)
-            .withColumn("median", F.percentile(residual, 0.5).over(per_key))
-            .withColumns(spread)
-            .where(F.col("n_residuals") >= MIN_RESIDUALS)
-            .withColumn("scale", _scale_columns(F.col("mad"), F.col("deviation"))["scale"])
-        )
-        return self.classify(calibrated.drop(*spread))
+        """Score hourly observations against their own residuals."""
+        return self.fit(_with_residual(observations)).detect(observations)
 
     def classify(self, observations: DataFrame) -> DataFrame:
         """Score observations that already carry their ``median`` and ``scale``."""

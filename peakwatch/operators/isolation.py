@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import NOISE, uniform_draw
+from peakwatch.functions.numeric import NOISE, is_finite, uniform_draw
 from peakwatch.models.trees import NODE_SCHEMA, TreeEnsemble
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.series import in_series_order
@@ -36,10 +36,11 @@ def hour_features(series: DataFrame) -> DataFrame:
     like_hours, in_time = Window.partitionBy("pop", *kind_of_hour), in_series_order()
     lately = in_time.rowsBetween(1 - _PERSISTENCE_HOURS, 0)
     distance, usual, deviation = F.col("distance"), F.col("usual"), F.col("deviation")
+    is_measurable = is_finite(usual) & (usual > NOISE)
     return (
         series.withColumn("distance", F.col("y") - F.percentile("y", 0.5).over(like_hours))
         .withColumn("usual", F.avg(F.abs(distance)).over(whole_partition(in_time)))
-        .withColumn("deviation", F.when(usual > NOISE, distance / usual).otherwise(0.0))
+        .withColumn("deviation", F.when(is_measurable, distance / usual).otherwise(0.0))
         .select(
             "pop",
             "timestamp",

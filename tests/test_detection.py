@@ -69,12 +69,12 @@ def test_the_threshold_is_strict_and_missing_values_are_never_flagged(spark):
     assert flags == [(False, "")] * 4 + [(True, "surge")]
 
 
-def test_one_pass_equals_fitting_and_then_detecting(spark):
-    observed = (NORMAL[:100] ** 3).tolist()
-    observations = observations_of(spark, observed, expected=0.0)
-    two_steps = ResidualDetector().fit(residuals_of(spark, a=observed)).detect(observations)
-    one_pass = ResidualDetector().fit_detect(observations)
-    assert rows_of(one_pass, *two_steps.columns) == rows_of(two_steps)
+@pytest.mark.parametrize("count", [100, 101])
+def test_self_calibrated_scores_equal_those_from_numpy(spark, count):
+    centred = NORMAL[:count] - np.median(NORMAL[:count])
+    scored = ResidualDetector().fit_detect(observations_of(spark, NORMAL[:count].tolist(), 0.0))
+    expected = centred / (1.4826 * np.median(np.abs(centred)))
+    np.testing.assert_allclose(table_of(scored, "timestamp")["z_score"], expected)
 
 
 @pytest.mark.parametrize("threshold", [0, -1, NAN])

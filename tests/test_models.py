@@ -90,6 +90,14 @@ def test_a_saved_model_forecasts_as_before(spark, tmp_path, name):
     assert rows_of(load_forecaster(spark, str(tmp_path)).predict(30)) == rows_of(model.predict(30))
 
 
+@pytest.mark.parametrize(("name", "settings"), [("sarima", {}), ("gbt", {"n_trees": 2})])
+def test_a_site_with_absurd_values_does_not_spoil_the_others(spark, name, settings):
+    series = series_of(spark, sound=daily_wave(300), absurd=[1.7e308, -1.7e308, 0] * 100 + [1])
+    forecast = build_forecaster(name, **settings).fit(series).predict(24)
+    sound = table_of(forecast, "step").query("pop == 'sound'")["forecast"]
+    assert len(sound) == 24 and sound.between(50, 160).all()
+
+
 @pytest.mark.parametrize(
     ("length", "plan", "train_sizes"),
     [

@@ -47,16 +47,15 @@ def test_extents_describe_the_series_without_building_them(spark, awkward_dir):
     assert rows_of(extents.where("n_obs = 0"), "pop") == [("blank",), ("timeless",)]
 
 
-@pytest.mark.parametrize("n_hours", [1, 168, 650])
-def test_dropping_old_readings_leaves_the_recent_hours_alone(spark, awkward_dir, n_hours):
-    raw = read_traffic(spark, awkward_dir)
-    whole = series.regular_series(raw)
-    recent = series.recent_series(raw, series.recent_extents(raw, n_hours))
-    columns = ["pop", "timestamp", "y", "n_readings"]
-    assert rows_of(series.tail(recent, n_hours), *columns) == rows_of(
-        series.tail(whole, n_hours), *columns
-    )
-    assert recent.count() < whole.count()
+def test_series_equal_resampling_in_pandas_for_gaps_of_any_length(spark):
+    random = np.random.default_rng(0)
+    hours = np.cumsum(random.choice([0.1, 1, 1, 2, 11, 12, 13, 60], 400)) - 474_000
+    raw = telemetry(spark, [("a", float(hour), random.normal()) for hour in hours])
+    by_hour = table_of(raw, "timestamp").resample("h", on="timestamp")["traffic_gbps"]
+    built = table_of(series.regular_series(raw), "pos")
+    assert built["timestamp"].tolist() == by_hour.count().index.tolist()
+    assert built["n_readings"].tolist() == by_hour.count().tolist()
+    np.testing.assert_allclose(built["y"], by_hour.mean().ffill())
 
 
 def test_each_series_gets_the_first_defect_that_applies(spark):
