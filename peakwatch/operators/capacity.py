@@ -15,7 +15,7 @@ from peakwatch.operators.enrichment import (
 )
 from peakwatch.operators.ordering import interpolated_quantile, with_position
 from peakwatch.operators.readings import usable
-from peakwatch.operators.series import period_means
+from peakwatch.operators.series import regular_series
 
 GROWTH_RATE = "growth_rate_per_year"
 
@@ -99,8 +99,8 @@ def fit_growth(readings: DataFrame, holidays: DataFrame, min_hours: int) -> Data
     weekends and an intercept for each. That needs only sums, so nothing is gathered per site.
     """
     hours = (
-        with_holiday_flag(period_means(readings), holidays)
-        .where((F.col("y") > 0) & ~F.col("is_holiday"))
+        with_holiday_flag(regular_series(readings), holidays)
+        .where((F.col("n_readings") > 0) & (F.col("y") > 0) & ~F.col("is_holiday"))
         .select(
             "pop",
             utc.is_weekend("timestamp").alias("weekend"),

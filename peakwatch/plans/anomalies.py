@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions import utc
 from peakwatch.models import BoostedTrees, Forecaster, SeasonalNaive
-from peakwatch.operators import detection, drift, isolation, issued
+from peakwatch.operators import calibration, detection, drift, isolation, issued
+from peakwatch.operators.calibration import DEFAULT_THRESHOLD
 from peakwatch.operators.detection import (
-    DEFAULT_THRESHOLD,
     FLAG_COLUMNS,
     SCORE_COLUMNS,
     ResidualDetector,
@@ -33,7 +33,7 @@ def calibrate_detector(
 ) -> DataFrame:
     """Each site's median and robust scale of its week-over-week residuals."""
     series = load_series(spark, data_dir, required_length(holdout=0), output_dir)
-    return detection.calibrate(seasonal_residuals(series))
+    return calibration.calibrate(seasonal_residuals(series))
 
 
 def calibrate_detector_iterative(
@@ -41,12 +41,12 @@ def calibrate_detector_iterative(
 ) -> DataFrame:
     """Calibrate on clean history, removing past anomalies until none is left."""
     residuals = seasonal_residuals(all_series(spark, data_dir))
-    return detection.calibrate_iteratively(residuals, threshold)
+    return calibration.calibrate_iteratively(residuals, threshold)
 
 
 def approx_calibrate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate on every raw reading, with medians estimated instead of sorted."""
-    return detection.approx_calibrate(read_traffic(spark, data_dir))
+    return calibration.approx_calibrate(read_traffic(spark, data_dir))
 
 
 def anomaly_scores(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.operators import scenarios
-from peakwatch.operators.detection import DEFAULT_THRESHOLD, required_length, score_holdout
+from peakwatch.operators.calibration import DEFAULT_THRESHOLD
+from peakwatch.operators.detection import required_length, score_holdout
 from peakwatch.operators.recall import AlertReview
 from peakwatch.operators.series import series_extents
 from peakwatch.plans.anomalies import FORTNIGHT, MAX_THRESHOLD, MIN_THRESHOLD, MONTH

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.models import NotFittedError
-from peakwatch.operators.detection import (
-    DEFAULT_THRESHOLD,
-    FLAG_COLUMNS,
-    ResidualDetector,
-    calibrate,
-)
+from peakwatch.operators.calibration import DEFAULT_THRESHOLD, calibrate
+from peakwatch.operators.detection import FLAG_COLUMNS, ResidualDetector
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series, seasonal_residuals, tail
 from peakwatch.operators.skew import salted_join

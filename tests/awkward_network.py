@@ -13,7 +13,7 @@ END = datetime(2026, 1, 13, tzinfo=UTC)
 ODD_NAME = ' "hall B",\n\\ 😀'
 
 # Each length at which some job starts to accept a series; one hour less is there too.
-THRESHOLD_LENGTHS = (73, 97, 168, 192, 216, 224, 264, 504, 528, 864, 912)
+THRESHOLD_LENGTHS = (73, 97, 168, 169, 192, 216, 217, 224, 264, 265, 504, 505, 528, 864, 912)
 
 
 def before_end(hours: float) -> datetime:
@@ -58,9 +58,8 @@ def _readings():
         ("alpha", None, 3.0),
         (None, END, 4.0),
     ]
-    for length in THRESHOLD_LENGTHS:
-        for n_hours in (length - 1, length):
-            rows += _hourly(f"length {n_hours}", daily_wave(n_hours, seed=n_hours))
+    for n_hours in sorted({length - less for length in THRESHOLD_LENGTHS for less in (0, 1)}):
+        rows += _hourly(f"length {n_hours}", daily_wave(n_hours, seed=n_hours))
     return rows
 
 

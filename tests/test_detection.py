@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from peakwatch.models import NotFittedError
-from peakwatch.operators import detection, isolation, scenarios
+from peakwatch.operators import calibration, detection, isolation, scenarios
 from peakwatch.operators.detection import ResidualDetector
 from peakwatch.operators.drift import residual_drift
 from peakwatch.operators.recall import AlertReview
@@ -47,7 +47,7 @@ def test_the_scale_falls_back_from_mad_to_deviation_to_one(spark):
     residuals = residuals_of(
         spark, noisy=NORMAL, spike=[0] * 23 + [24], flat=[5] * 24, few=[1] * 23 + [NAN]
     )
-    flat, noisy, spike = rows_of(detection.calibrate(residuals))
+    flat, noisy, spike = rows_of(calibration.calibrate(residuals))
     assert flat == ("flat", 24, 5, 1, "unit")
     assert noisy == ("noisy", 1000, pytest.approx(0, abs=0.2), pytest.approx(1, abs=0.2), "mad")
     assert spike == ("spike", 24, 0, pytest.approx(math.sqrt(23)), "std")
@@ -120,7 +120,7 @@ def test_iterative_calibration_equals_trimming_by_hand(spark):
         "flat": [2.0] * 30,
     }
     residuals = residuals_of(spark, **values, few=NORMAL[:23])
-    found = {pop: rest for pop, *rest in rows_of(detection.calibrate_iteratively(residuals))}
+    found = {pop: rest for pop, *rest in rows_of(calibration.calibrate_iteratively(residuals))}
     assert found == {pop: pytest.approx(trimmed_by_hand(each)) for pop, each in values.items()}
     assert found["sparse"][0] > 3 and found["barely enough"][0] == 0
 
@@ -134,7 +134,7 @@ def test_sketched_calibration_is_close_in_rank(spark):
         *[("flat", hours, 4.0) for hours in [0, *[168] * 24]],
         *[("few", hours, 4.0) for hours in [0, *[168] * 23]],
     ]
-    dense, flat = rows_of(detection.approx_calibrate(telemetry(spark, rows)))
+    dense, flat = rows_of(calibration.approx_calibrate(telemetry(spark, rows)))
     _, n_residuals, median, mad, scale = dense
     assert (n_residuals, scale) == (20_000, pytest.approx(1.4826 * mad))
     assert np.mean(values - 2 <= median) == pytest.approx(0.5, abs=0.005)

@@ -8,6 +8,8 @@ import pytest
 from peakwatch import cli
 from peakwatch.catalog import JOBS
 from peakwatch.plans import anomalies, backtests, forecasts, incidents
+from peakwatch.plans.inputs_sql import READINGS
+from tests.awkward_network import before_end
 from tests.support import assert_same_rows, read_report, rows_of, run_sql, table_of
 
 
@@ -87,20 +89,50 @@ def test_a_kept_model_forecasts_without_the_telemetry(spark, awkward_dir, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("name", "hours", "shortest"),
+    ("name", "options", "hours", "shortest"),
     [
-        ("holdout_report_gbt", 48, "length 223"),
-        ("forecast_gbt_exogenous", 48, "length 223"),
-        ("anomaly_gbt_baseline", 336, "length 527"),
+        ("holdout_report_gbt", {}, 48, "length 217"),
+        ("forecast_gbt_exogenous", {}, 48, "length 217"),
+        ("forecast_gbt_quantiles", {"n_band_trees": 2}, 48, "length 217"),
+        ("anomaly_gbt_baseline", {}, 336, "length 505"),
     ],
 )
-def test_boosted_jobs_cover_every_long_enough_series(spark, awkward_dir, name, hours, shortest):
-    rows = table_of(JOBS[name](spark, awkward_dir, n_trees=2), "pop", "timestamp")
+def test_boosted_jobs_cover_every_long_enough_series(
+    spark, awkward_dir, name, options, hours, shortest
+):
+    rows = table_of(JOBS[name](spark, awkward_dir, n_trees=2, **options), "pop", "timestamp")
     assert set(rows.groupby("pop").size()) == {hours}
     assert min(pop for pop in rows["pop"] if pop.startswith("length")) == shortest
     assert np.isfinite(rows.select_dtypes("number")).all(axis=None)
 
 
+def test_every_site_hour_gets_an_isolation_score(spark, awkward_dir):
+    scores = anomalies.anomaly_isolation_scores(spark, awkward_dir)
+    scored_hours = scores.where("isolation_score > 0 AND isolation_score < 1")
+    all_hours = JOBS["hourly_series"](spark, awkward_dir)
+    assert rows_of(scored_hours, "pop", "timestamp") == rows_of(all_hours, "pop", "timestamp")
+    assert (before_end(100),) in rows_of(scores.where("pop = 'alpha' AND is_anomaly"), "timestamp")
+
+
+def test_sketches_agree_with_exact_answers_on_edge_cases(spark, awkward_dir):
+    exact_counts = """
+        SELECT timezone('UTC', timestamp)::DATE AS date, count(*) AS n_rows,
+               count(DISTINCT pop) AS n_pops, count(DISTINCT reading_id) AS n_readings
+        FROM telemetry WHERE timestamp IS NOT NULL GROUP BY 1"""
+    exact_percentiles = f"""
+        WITH {READINGS}
+        SELECT pop, date_trunc('month', timestamp)::DATE AS month, count(*) AS n_readings,
+               quantile_disc(traffic_gbps, 0.5) AS p50_gbps,
+               quantile_disc(traffic_gbps, 0.95) AS p95_gbps,
+               quantile_disc(traffic_gbps, 0.99) AS p99_gbps, max(traffic_gbps) AS peak_gbps
+        FROM usable GROUP BY 1, 2"""
+    for job, statement in (
+        (JOBS["approx_daily_overview"], exact_counts),
+        (JOBS["approx_traffic_percentiles"], exact_percentiles),
+    ):
+        assert_same_rows(job(spark, awkward_dir).toArrow(), run_sql(awkward_dir, statement))
+
+
 def test_the_detector_catches_most_planted_faults(spark, sample_dir):
     report = table_of(incidents.detector_rehearsal(spark, sample_dir), "pop")
     assert set(report["n_truth"]) == {7}
