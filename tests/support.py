@@ -1,6 +1,7 @@
 """Helpers that build small inputs and compare results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from peakwatch.operators.series import regular_series
@@ -81,6 +83,17 @@ def table_of(frame: DataFrame, *order: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """The outcome of ``run(name)`` for each selected test that uses the requesting fixture.
+
+    On tiny inputs a job spends its time planning on one core, so several are run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """A CSV report as pandas reads it."""
     parts = [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))]

@@ -10,7 +10,7 @@ from peakwatch.catalog import JOBS
 from peakwatch.plans import anomalies, backtests, forecasts, incidents
 from peakwatch.plans.inputs_sql import READINGS
 from tests.awkward_network import before_end
-from tests.support import assert_same_rows, read_report, rows_of, run_sql, table_of
+from tests.support import assert_same_rows, read_report, rows_of, run_sql, side_by_side, table_of
 
 
 def test_short_series_are_listed_and_logged(spark, awkward_dir, tmp_path, caplog):
@@ -88,19 +88,27 @@ def test_a_kept_model_forecasts_without_the_telemetry(spark, awkward_dir, tmp_pa
     assert np.isfinite(forecast["forecast"]).all()
 
 
+@pytest.fixture(scope="module")
+def with_two_trees(request, spark, awkward_dir):
+    def run(name):
+        sizes = [option for option in JOBS[name].__kwdefaults__ if option.endswith("_trees")]
+        return table_of(JOBS[name](spark, awkward_dir, **dict.fromkeys(sizes, 2)), "pop")
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize(
-    ("name", "options", "hours", "shortest"),
+    ("name", "hours", "shortest"),
     [
-        ("holdout_report_gbt", {}, 48, "length 217"),
-        ("forecast_gbt_exogenous", {}, 48, "length 217"),
-        ("forecast_gbt_quantiles", {"n_band_trees": 2}, 48, "length 217"),
-        ("anomaly_gbt_baseline", {}, 336, "length 505"),
+        ("forecast_gbt", 48, "length 169"),
+        ("holdout_report_gbt", 48, "length 217"),
+        ("forecast_gbt_exogenous", 48, "length 217"),
+        ("forecast_gbt_quantiles", 48, "length 217"),
+        ("anomaly_gbt_baseline", 336, "length 505"),
     ],
 )
-def test_boosted_jobs_cover_every_long_enough_series(
-    spark, awkward_dir, name, options, hours, shortest
-):
-    rows = table_of(JOBS[name](spark, awkward_dir, n_trees=2, **options), "pop", "timestamp")
+def test_boosted_jobs_cover_every_long_enough_series(with_two_trees, name, hours, shortest):
+    rows = with_two_trees[name].result()
     assert set(rows.groupby("pop").size()) == {hours}
     assert min(pop for pop in rows["pop"] if pop.startswith("length")) == shortest
     assert np.isfinite(rows.select_dtypes("number")).all(axis=None)
@@ -156,10 +164,15 @@ def test_bad_options_are_refused(spark, sample_dir, job, options):
         job(spark, sample_dir, **options)
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return side_by_side(request, lambda name: JOBS[name](spark, empty_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result(on_empty_tables, name):
     always = {"overview_kpis": 1, "detector_threshold_sweep": 31}
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == always.get(name, 0)
+    assert on_empty_tables[name].result().num_rows == always.get(name, 0)
 
 
 def test_every_job_is_a_command_with_its_own_defaults():

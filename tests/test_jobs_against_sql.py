@@ -6,7 +6,7 @@ import pytest
 
 from peakwatch.catalog import JOBS
 from peakwatch.operators.skew import MAX_GROUP_ROWS_SETTING
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, side_by_side
 
 STATEMENTS = {
     name: statement
@@ -15,14 +15,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return side_by_side(request, lambda name: JOBS[name](spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(request, spark, awkward_dir):
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(MAX_GROUP_ROWS_SETTING, 1000)
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return side_by_side(request, lambda name: JOBS[name](as_if_large, awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_network(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir).toArrow(), run_sql(sample_dir, STATEMENTS[name]))
+def test_on_the_sample_network(on_sample, sample_dir, name):
+    assert_same_rows(on_sample[name].result(), run_sql(sample_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_edge_cases_with_the_plans_for_large_data(spark, configure, awkward_dir, name):
-    configure({MAX_GROUP_ROWS_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+def test_on_edge_cases_with_the_plans_for_large_data(on_edge_cases, awkward_dir, name):
     expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir).toArrow(), expected)
+    assert_same_rows(on_edge_cases[name].result(), expected)
