@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwatch.sources.outputs import CSV_DIALECT, read_csv, write_csv, write_parquet
+from peakwatch.sources.outputs import read_csv, write_csv, write_parquet
 from peakwatch.sources.tables import SCHEMAS
 
 # The fields of a label record, in file order. Joined by commas they are the header line.
@@ -33,6 +33,21 @@ def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _split(line: Column) -> Column:
+    """The unquoted fields of a well-formed record; empty ones are null.
+
+    ``from_csv`` would end a line at the character U+FFFF and leak the rest into the next row.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inside).otherwise(field)
+        return F.when(text != "", text)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.transform(fields, unquoted)
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
@@ -46,8 +61,7 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     fields, each either empty or valid for its type.
     """
     line = F.col("line")
-    as_text = ", ".join(f"{name} string" for name in LABEL_FIELDS)
-    texts = {name: F.col("fields")[name] for name in LABEL_FIELDS}
+    texts = {name: F.get("fields", index) for index, name in enumerate(LABEL_FIELDS)}
     all_parsed = reduce(and_, (texts[name].isNull() | F.isnotnull(name) for name in LABEL_FIELDS))
     status = (
         F.when(line.isNull() | line.isin("", ",".join(LABEL_FIELDS)), "skipped")
@@ -55,7 +69,7 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        lines.withColumn("fields", F.from_csv(line, as_text, CSV_DIALECT))
+        lines.withColumn("fields", _split(line))
         .withColumns({name: _typed(texts[name], SCHEMAS["incidents"][name]) for name in texts})
         .withColumn("status", status)
         .drop("fields")

@@ -12,6 +12,7 @@ from peakwatch.sources.workspace import materialize
 # RFC 4180 quoting, white space kept, and instants such as 2025-11-03 14:00:00+00:00.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",

@@ -1,6 +1,7 @@
 """Checked readers, reports, label files, the telemetry store and the shared folder."""
 
 import csv
+import itertools
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -27,6 +28,7 @@ GOOD_LINES = {
     " Upkeep ,,,,,\\ Ø\t,2": (" Upkeep ", None, None, None, None, "\\ Ø\t", 2.0),
     '#1,,,,1e-3,"two\r\nlines",': ("#1", None, None, None, 0.001, "two\r\nlines", None),
     '"",,,,,5" rack,': (None, None, None, None, None, '5" rack', None),
+    "a\uffffb,,,,,,": ("a\uffffb", None, None, None, None, None, None),
     ",,,,,,": (None,) * 7,
 }
 # Deliberately corrupted records, made up for the test.
@@ -119,6 +121,15 @@ def test_labels_are_typed_written_and_read_back(spark, tmp_path):
     assert quarantined == [("a.csv", lines.index(line), line) for line in BAD_LINES]
 
 
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
+    names = ["".join(chars) for chars in itertools.product('a ,"\\\r\n#\0￿', repeat=3)]
+    quoted = (name.replace('"', '""') for name in names)
+    lines = [(number, "a.csv", f',,,,,"{text}",') for number, text in enumerate(quoted)]
+    table = input_table(spark, "incident_lines", lines)
+    loaded = labels.load_labels(table, tmp_path / "labels", tmp_path / "malformed")
+    assert rows_of(loaded, "line_id", "pop") == list(enumerate(names))
+
+
 def test_sample_labels_agree_with_the_standard_csv_reader(spark, sample_dir):
     parsers = [str, int, int, datetime.fromisoformat, float, str, float]
     expected = []
