@@ -18,16 +18,22 @@ def text_key() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage and read them back.
+
+    Unlike a checkpoint, the table can be read column by column and has a measured size.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stored_with_row_ids(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage with a ``row_id`` that tells even equal rows apart.
+    """The ``stored`` rows with a ``row_id`` that tells even equal rows apart.
 
     Reading the ids back from files keeps them the same when a lost task is run again.
     """
-    spark = rows.sparkSession
-    numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
-    path = new_folder(spark, "rows")
-    numbered.write.parquet(path)
-    return spark.read.schema(numbered.schema).parquet(path)
+    return stored(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def with_total_before(

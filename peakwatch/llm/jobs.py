@@ -1,16 +1,30 @@
 """Each corpus operator as a job over a data folder, with the settings used in production."""
 
+import logging
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.llm import packing, sharding, token_store, url_filter
+from peakwatch.llm.decontamination import Decontaminator
 from peakwatch.llm.frames import text_or_empty
+from peakwatch.llm.jaccard import JaccardJoin
+from peakwatch.llm.passages import PassageFinder
+from peakwatch.llm.pseudonyms import pseudonymise
 from peakwatch.llm.tokens import TextEncoder, ids_checksum
+from peakwatch.llm.toxicity import ToxicityModel, train_toxicity
 from peakwatch.sources.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
+TOXIC_SCORE = 0.7
+
+# Spark hides the values of settings that have "secret" in their name.
+PSEUDONYM_KEY_SETTING = "spark.peakwatch.pseudonymSecret"
+_TRIAL_KEY = "public key for trial runs"
+
 # The crawl policy that applies when no other rules are given.
 URL_RULES = (
     {"verdict": "block", "host": "net", "path": "/"},
@@ -25,6 +39,63 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles, and its number of links."""
+    return JaccardJoin(threshold).classes(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data, and how many it got."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, pseudonym_key(spark), count_as="n_pseudonyms")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key that the session names, or else a public one, with a warning."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return key or _TRIAL_KEY
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, from which items, and the verdict."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = Decontaminator().report(docs, benchmark)
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.zeroifnull(F.array_max("matches.length")).alias("longest_match"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = 50) -> DataFrame:
+    """Every passage that repeats an earlier document, exactly or nearly, and where both lie."""
+    return PassageFinder(min_words).find(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences; a third of the ids are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", model.assess("text").alias("toxicity")).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.to_json("toxicity.sentences").alias("offending_sentences"),
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model trained on the labels that are not held out."""
+    return train_toxicity(docs, labels.where(~_is_held_out()))
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -91,5 +162,9 @@ def document_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -
     return sharding.assign_shards(slotted, n_shards + 1, name="grown_shard")
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _installed(vocabulary: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
