@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = levels.pop()
     for level in reversed(levels):
         components = _rename(level, "component", components)
-    return components
+    return components.select("node", "component")
 
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

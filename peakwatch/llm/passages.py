@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between, require_positive
@@ -37,6 +37,7 @@ _DOCUMENT = ["doc", "text_crc32"]
 # A text is cut for at most 2 ** 12 chains at once, which spreads a much-quoted one over tasks.
 _REQUEST_BITS = 12
 
+_CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
 _PASSAGE_COLUMNS = (
     "doc_id",
     "start",
@@ -80,7 +81,8 @@ class PassageFinder:
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per repeat: its place, its source's, and ``n_words``, ``n_edits``, ``identity``.
 
-        Places are characters from 0, the end excluded. Passages of one document may overlap.
+        Places are characters from 0, the end excluded. Passages of one document may overlap, but
+        none lies inside another.
         """
         texts = docs.select(
             F.col("doc_id").cast("long"),
@@ -88,11 +90,10 @@ class PassageFinder:
             F.crc32("text").alias("text_crc32"),
             "text",
         )
-        schema = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
-        chains = stored_with_row_ids(self._shared_seeds(texts).mapInArrow(self._chain, schema))
-        excerpts = self._with_excerpts(chains, texts)
-        passages = excerpts.mapInArrow(self._align, ", ".join(f"{c} long" for c in _PASSAGE_COLUMNS))
-        return passages.distinct().withColumn("identity", 1 - F.col("n_edits") / F.col("n_words"))
+        chains = stored_with_row_ids(self._shared_seeds(texts).mapInArrow(self._chain, _CHAINS))
+        schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
+        passages = _outermost(self._with_excerpts(chains, texts).mapInArrow(self._align, schema))
+        return passages.withColumn("identity", 1 - F.col("n_edits") / F.col("n_words"))
 
     def _shared_seeds(self, texts: DataFrame) -> DataFrame:
         """Per document, its seeds that an earlier one has; at most one match for each word."""
@@ -257,6 +258,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(spans, "document", "left").select(cleaned.alias("row")).select("row.*")
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Of passages with the same extent, the one from the earliest source is kept."""
+    order = ["start", F.desc("end"), "source_doc_id", "n_edits", "source_start", "source_end"]
+    earlier = Window.partitionBy("doc_id", "text_crc32").orderBy(*order)
+    reached = F.zeroifnull(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    return passages.withColumn("is_new", F.col("end") > reached).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class _Excerpt:
     """Word hashes of part of a document, with each word's characters in the whole text."""

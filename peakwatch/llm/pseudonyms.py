@@ -69,7 +69,7 @@ def _kinds(day_first: bool) -> list[_Kind]:
         rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
     }
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-    international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"
+    international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]\d)"
     return [
         _Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
         _Kind("secret", rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,256}}", _secret),
