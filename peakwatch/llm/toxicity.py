@@ -7,7 +7,8 @@ from the cues it holds (words and word beginnings), and a noisy-or combines them
 
 Maximising the likelihood of the document labels credits the sentences that explain them, so the
 model can also point at those. A sentence without a cue has probability 0, so a clean text does not
-turn toxic by being long; the leak stands for labels that no sentence explains.
+turn toxic by being long; the leak stands for labels that no sentence explains. Where the labels
+show that long texts use a cue innocently now and then, the model learns to discount it there.
 """
 
 from collections.abc import Iterator
@@ -22,15 +23,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions.numeric import ColumnOrName
-from peakwatch.llm.arrays import (
-    from_lists,
-    in_slices,
-    map_slices,
-    mix,
-    owners,
-    run_starts,
-    to_lists,
-)
+from peakwatch.llm.arrays import from_lists, in_slices, map_slices, owners, run_starts, to_lists
 from peakwatch.llm.frames import text_key
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import materialize
@@ -40,21 +33,31 @@ _PREFIX_BYTES = (4, 5, 6, 7)
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
-# A cue must be this many times likelier in toxic documents, with a G-statistic for p = 0.001.
+# A cue must be this many times likelier in toxic documents, with a G-statistic for p = 0.0001.
 _MIN_LIFT = 3.0
-_MIN_EVIDENCE = 10.83
+_MIN_EVIDENCE = 15.14
+
+# The log-odds of a sentence whose cues have no weight, in a document of typical length.
+_BIAS = -8.0
+_TYPICAL_SENTENCES = 32
+
+# However many labels go unexplained, a text without cues is never taken for toxic.
+_MAX_LEAK_LOG_ODDS = -1.0
 
 _COUNTING_BYTES = 2 << 20
-_N_STEPS = 400
+_N_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's probability is the logistic of ``bias`` plus the ``weights`` of its ``cues``."""
+    """A sentence's log-odds rise by the ``weights`` of its ``cues``.
+
+    They fall by ``dilution`` times the logarithm of its document's number of sentences.
+    """
 
     cues: list[int]
     weights: list[float]
-    bias: float
+    dilution: float
     leak: float
 
     def assess(self, text: ColumnOrName, min_sentence_score: float = 0.5) -> Column:
@@ -76,7 +79,7 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new Parquet folder."""
-        schema = "cues array<long>, weights array<double>, bias double, leak double"
+        schema = "cues array<long>, weights array<double>, dilution double, leak double"
         spark.createDataFrame([asdict(self)], schema).write.parquet(path)
 
     @classmethod
@@ -88,11 +91,11 @@ class ToxicityModel:
         words = split_words(texts)
         found = _sentences(words, pa.array(self.cues, pa.int64()))
         cued, slot = np.unique(found.hit_sentence, return_inverse=True)
-        logits = self.bias + np.bincount(slot, np.array(self.weights)[found.hit_cue])
-        hazards = np.logaddexp(0, logits)
+        prior = _BIAS - self.dilution * _log_lengths(found, len(texts))[found.text[cued]]
+        hazards = np.logaddexp(0, prior + np.bincount(slot, np.array(self.weights)[found.hit_cue]))
         totals = np.bincount(found.text[cued], hazards, len(texts))
 
-        scores = -np.expm1(-hazards)
+        scores = _probability(hazards)
         offending = cued[scores >= min_sentence_score]
         text = found.text[offending]
         sentences = pa.record_batch(
@@ -117,14 +120,14 @@ def train_toxicity(
     max_docs_per_label: int = 20_000,
     max_cues: int = 5_000,
     max_hits: int = 2_000_000,
-    penalty: float = 0.1,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     The fit uses a sample drawn by hash: ``max_docs_per_label`` ids of each label, weighted back to
     the labels' true shares. Spark picks the ``max_cues`` most telling cues from it and finds them
     in its sentences. Only those hits, of as many documents as fit in ``max_hits``, are gathered to
-    fit the weights, which are not negative and cost ``penalty`` per unit.
+    fit the weights, which are not negative. ``penalty`` holds back cues with little support.
 
     Labels with a null id or value are ignored, an id with both labels is toxic, and equal texts
     count once. Without any toxic example the model has no cues and finds nothing toxic.
@@ -132,9 +135,9 @@ def train_toxicity(
     require_positive(max_docs_per_label=max_docs_per_label, max_cues=max_cues, max_hits=max_hits)
     examples = _examples(docs, labels, max_docs_per_label)
     cues = _telling_cues(examples, max_cues)
-    weights, bias, leak = _fit(_gather_bags(examples, cues, max_hits), len(cues), penalty)
+    weights, dilution, leak = _fit(_gather_bags(examples, cues, max_hits), len(cues), penalty)
     used = weights > 0
-    return ToxicityModel(cues.filter(used).to_pylist(), weights[used].tolist(), bias, leak)
+    return ToxicityModel(cues.filter(used).to_pylist(), weights[used].tolist(), dilution, leak)
 
 
 class _Sentences(NamedTuple):
@@ -169,6 +172,11 @@ def _sentences(words: Words, cues: pa.Array) -> _Sentences:
     return _Sentences(bounds, text, hits >> 32, hits & 0xFFFFFFFF)
 
 
+def _log_lengths(sentences: _Sentences, n_texts: int) -> np.ndarray:
+    counts = np.bincount(sentences.text, minlength=n_texts)
+    return np.log(np.maximum(counts, 1) / _TYPICAL_SENTENCES)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_docs_per_label: int) -> DataFrame:
     known = materialize(
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -193,18 +201,19 @@ def _examples(docs: DataFrame, labels: DataFrame, max_docs_per_label: int) -> Da
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The features that are most surely more common in toxic documents."""
+    """The features most surely more common in toxic documents, each word counted once in each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _COUNTING_BYTES):
             words = split_words(batch["text"])
             features, origins = _features(words)
-            text = owners(words.bounds)[origins]
-            once = np.unique(mix(features.view(np.uint64)) + text.view(np.uint64), return_index=True)[1]
-            distinct, slot = np.unique(features[once], return_inverse=True)
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text[once]]
-            toxic, clean = (np.bincount(slot[own], minlength=len(distinct)) for own in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"cue": distinct, "toxic": toxic, "clean": clean})
+            text, is_first = owners(words.bounds), np.zeros(len(words.starts), bool)
+            is_first[np.unique(words.hashes() + text.view(np.uint64), return_index=True)[1]] = True
+            features, origins = features[is_first[origins]], origins[is_first[origins]]
+            cues, slot, totals = np.unique(features, return_inverse=True, return_counts=True)
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text[origins]]
+            toxic = np.bincount(slot[is_toxic], minlength=len(cues))
+            yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": totals - toxic})
 
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     partial = examples.select("text", "toxic").mapInArrow(count, "cue long, toxic long, clean long")
@@ -225,15 +234,16 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
 
 
 def _gather_bags(examples: DataFrame, cues: pa.Array, max_hits: int) -> pa.Table:
-    """Per example its label, its weight, and the ``sentences`` and ``cues`` of its hits."""
+    """Per example its label, weight and length, and the ``sentences`` and ``cues`` of its hits."""
 
     def of_slice(texts: pa.Array) -> pa.StructArray:
         found = _sentences(split_words(texts), cues)
         bounds = np.searchsorted(found.text[found.hit_sentence], np.arange(len(texts) + 1))
         hits = [to_lists(found.hit_sentence, bounds), to_lists(found.hit_cue, bounds)]
-        return pa.StructArray.from_arrays(hits, ["sentences", "cues"])
+        fields = [*hits, _log_lengths(found, len(texts))]
+        return pa.StructArray.from_arrays(fields, ["sentences", "cues", "log_length"])
 
-    @F.arrow_udf("sentences array<long>, cues array<long>")
+    @F.arrow_udf("sentences array<long>, cues array<long>, log_length double")
     def find_hits(texts: pa.Array) -> pa.Array:
         return map_slices(of_slice, texts)
 
@@ -247,7 +257,7 @@ def _gather_bags(examples: DataFrame, cues: pa.Array, max_hits: int) -> pa.Table
 
 
 def _fit(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float, float]:
-    """The weights, bias and leak of greatest penalised likelihood, by projected Adam steps."""
+    """The weights, dilution and leak of greatest penalised likelihood, by projected Adam steps."""
     toxic, weight = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
     if not toxic.any():
         return np.zeros(n_cues), 0.0, 0.0
@@ -256,23 +266,32 @@ def _fit(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
     )
     opens = run_starts(numbers) | run_starts(owners(bounds))
     sentence, bag = np.cumsum(opens) - 1, owners(bounds)[opens]
+    log_length = bags["log_length"].to_numpy()[bag]
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
+    def gradient(weights: np.ndarray, dilution: float, leak_log_odds: float) -> np.ndarray:
         # A sentence's hazard is -log(1 - probability); under a noisy-or, hazards add up.
-        bias, leak = parameters[-2], np.logaddexp(0, parameters[-1])
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, parameters[cue]))
+        logits = _BIAS - dilution * log_length + np.bincount(sentence, weights[cue])
+        hazards, leak = np.logaddexp(0, logits), np.logaddexp(0, leak_log_odds)
         totals = leak + np.bincount(bag, hazards, len(toxic))
         by_total = weight * np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
-        by_logit = by_total[bag] * -np.expm1(-hazards)
-        by_weight = np.bincount(cue, by_logit[sentence], n_cues) + penalty
-        return np.append(by_weight, [by_logit.sum(), by_total.sum() * -np.expm1(-leak)])
-
-    parameters = np.append(np.zeros(n_cues), [-5.0, -4.0])
+        by_logit = by_total[bag] * _probability(hazards)
+        # The penalty is on the square of the hazard that a cue gives by itself.
+        alone = np.logaddexp(0, _BIAS + weights)
+        by_weight = np.bincount(cue, by_logit[sentence], n_cues)
+        by_others = [dilution - by_logit @ log_length, by_total.sum() * _probability(leak)]
+        return np.append(by_weight + penalty * alone * _probability(alone), by_others)
+
+    parameters = np.append(np.full(n_cues, -1 - _BIAS), [0, -4])
     mean = square = 0
-    for step in range(1, _N_STEPS + 1):
-        slope = gradient(parameters)
+    for rate in np.linspace(0.2, 0, _N_STEPS, endpoint=False):
+        slope = gradient(parameters[:-2], *parameters[-2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
-        rate = 0.2 * (1 - step / (_N_STEPS + 1))
         parameters -= rate * mean / (np.sqrt(square) + 1e-8)
-        parameters[:n_cues] = np.maximum(parameters[:n_cues], 0)
-    return parameters[:n_cues], float(parameters[-2]), float(1 / (1 + np.exp(-parameters[-1])))
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters[-1] = min(parameters[-1], _MAX_LEAK_LOG_ODDS)
+    leak = _probability(np.logaddexp(0, parameters[-1]))
+    return parameters[:-2], float(parameters[-2]), float(leak)
+
+
+def _probability(hazard: np.ndarray) -> np.ndarray:
+    return -np.expm1(-hazard)
