@@ -29,11 +29,6 @@ def quotient(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def snap(value: ColumnOrName, step: float) -> Column:
-    """The nearest multiple of the step."""
-    return F.rint(as_column(value) / step) * step
-
-
 def middle_of(sorted_values: ColumnOrName) -> Column:
     """The median of a sorted array; for an even count, the mean of the middle two."""
     size = F.size(sorted_values)

@@ -1,7 +1,6 @@
 """Recursive forecasts from gradient-boosted regression trees."""
 
 import copy
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.metrics import mae
-from peakwatch.functions.numeric import NOISE, finite_or_null, in_order, snap
+from peakwatch.functions.numeric import NOISE, finite_or_null, in_order
 from peakwatch.models.base import Forecaster, no_bounds, step_timestamp
 from peakwatch.models.trees import TreeEnsemble, boost
 from peakwatch.operators.enrichment import ExogenousTables, with_subscribers
@@ -39,18 +38,12 @@ ROW_SHARE = 0.8
 FEATURE_SHARE = 0.9
 MAX_BINS = 64
 
-# The inputs that come from outside the traffic, each with the step of the grid it is split on.
-_EXOGENOUS_GRID = {"log_subscribers": 1, "subscriber_change": 0.05, "is_holiday": 1, "n_events": 1}
+_EXOGENOUS_FEATURES = ("log_subscribers", "subscriber_change", "is_holiday", "n_events")
 
 # One fit leaves the cluster idle between its many short jobs, so several share it.
 _CONCURRENT_FITS = 4
 
 
-def _default_resolution(n_rows: int) -> float:
-    """A quarter of a standard deviation for a million rows, and never more than a half."""
-    return min(0.25 * math.cbrt(max(n_rows, 1) / 1e6), 0.5)
-
-
 def fit_concurrently(spark: SparkSession, fit: Callable, arguments: Iterable) -> list:
     """``map`` over fits whose Spark jobs run side by side, under the caller's job group."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
@@ -67,10 +60,6 @@ class BoostedTrees(Forecaster):
     each step is predicted from that step's own features, earlier forecasts standing in for the
     values not yet seen. Trees of depth 5 have up to 32 leaves.
 
-    Lag and rolling features are split on a grid whose step, in standard deviations, is
-    ``resolution``. By default it widens with the data, which costs a few percent of accuracy on a
-    large network and keeps training time from growing with it.
-
     With ``exogenous`` the trees also see subscribers, holidays and scheduled events. Calendars are
     known ahead; subscriber counts are frozen at each series' last training day.
     """
@@ -80,7 +69,6 @@ class BoostedTrees(Forecaster):
     n_trees: int = 200
     learning_rate: float = 0.05
     max_depth: int = 5
-    resolution: float | None = None
     seed: int = 42
     exogenous: ExogenousTables | None = field(default=None, metadata={"saved": False})
 
@@ -89,8 +77,6 @@ class BoostedTrees(Forecaster):
 
     def __post_init__(self) -> None:
         require_positive(n_trees=self.n_trees, learning_rate=self.learning_rate)
-        if self.resolution is not None:
-            require_positive(resolution=self.resolution)
         if min(self.lags, default=0) < 1 or min(self.windows, default=2) < 2:
             raise ValueError("give at least one lag; lags start at 1 and windows at 2")
 
@@ -145,14 +131,12 @@ class BoostedTrees(Forecaster):
         return super().restore(spark, path, keys)
 
     def _fit(self, series: DataFrame) -> DataFrame:
-        standardised = self._standardise(series)
-        state = materialize(
-            tail(standardised, self.memory).groupBy(*self.keys).agg(*self._state_columns())
-        )
-        n_rows = state.agg(F.zeroifnull(F.sum(F.col("n_obs") - self.memory))).first()[0]
-        rows = self._on_grid(self._training_rows(standardised), n_rows)
-        self._trees = boost(self._booster(), rows, self.feature_names)
-        return state
+        return self._fit_standardised(materialize(self._standardise(series)))
+
+    def _fit_standardised(self, series: DataFrame) -> DataFrame:
+        self._trees = boost(self._booster(), self._training_rows(series), self.feature_names)
+        latest = tail(series, self.memory).groupBy(*self.keys)
+        return materialize(latest.agg(*self._state_columns()))
 
     def _predict(self, state: DataFrame, horizon: int) -> DataFrame:
         path = self._roll_forward(state, self.keys, horizon)
@@ -170,13 +154,16 @@ class BoostedTrees(Forecaster):
             return fitted.predict(plan.horizon).drop("timestamp").withColumn("fold", F.lit(fold))
 
         forecasts = fit_concurrently(series.sparkSession, forecast_fold, range(last_fold + 1))
-        return tested.join(reduce(DataFrame.unionByName, forecasts), ["pop", "fold", "step"])
+        # Callers often read a back-test twice, which should not repeat the recursion.
+        paired = tested.join(reduce(DataFrame.unionByName, forecasts), ["pop", "fold", "step"])
+        return materialize(paired)
 
     def _booster(self) -> GBTRegressor:
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_trees,
-            stepSize=self.learning_rate,
+            # MLlib fits each tree to twice the residual.
+            stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             maxBins=MAX_BINS,
             subsamplingRate=ROW_SHARE,
@@ -184,14 +171,6 @@ class BoostedTrees(Forecaster):
             seed=self.seed,
         )
 
-    def _on_grid(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        resolution = self.resolution or _default_resolution(n_rows)
-        steps = dict.fromkeys(history_feature_names(self.lags, self.windows), resolution)
-        if self.exogenous:
-            steps |= _EXOGENOUS_GRID
-        snapped = rows.withColumns({name: snap(name, step) for name, step in steps.items()})
-        return snapped.withColumn("weight", F.lit(1.0))
-
     def _standardise(self, series: DataFrame) -> DataFrame:
         whole_series = whole_partition(in_series_order(*self.keys))
         # A series whose deviation overflows is treated as flat, so it cannot spoil the others.
@@ -215,7 +194,8 @@ class BoostedTrees(Forecaster):
         ]
 
     def _known_ahead_names(self) -> list[str]:
-        return [*utc.calendar_features("timestamp"), *(_EXOGENOUS_GRID if self.exogenous else [])]
+        exogenous = _EXOGENOUS_FEATURES if self.exogenous else ()
+        return [*utc.calendar_features("timestamp"), *exogenous]
 
     def _training_rows(self, standardised: DataFrame) -> DataFrame:
         rows = model_features(standardised, self.lags, self.windows, self.keys)

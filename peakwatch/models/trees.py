@@ -5,7 +5,7 @@ Spark plan per step, so the trees are exported and all steps of a batch of serie
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.functions.numeric import ColumnOrName
-from peakwatch.sources.workspace import materialize, new_folder
+from peakwatch.sources.workspace import new_folder, stored
 
 # A node sends a row left when its feature is at most the threshold. Leaves have no children (-1).
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value double"
@@ -27,7 +27,7 @@ MIN_ROWS_PER_LEAF = 20
 _ROWS_PER_WALK = 256
 
 # Boosting passes over its rows once per tree level, so each task should be worth launching but
-# keep its binned rows in memory.
+# keep its binned rows in memory. In between, tasks grow in number and in size alike.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -82,6 +82,11 @@ class TreeEnsemble:
 
     def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a matrix of feature rows to each row's sum of leaf values."""
+        leaves, value = self.leaf_finder(), self.nodes["value"].to_numpy(float)
+        return lambda rows: np.concatenate([value.take(at).sum(axis=1) for at in leaves(rows)])
+
+    def leaf_finder(self) -> Callable[[np.ndarray], Iterator[np.ndarray]]:
+        """A function that gives, block by block, each row's leaves as positions in ``nodes``."""
         own = np.arange(len(self.nodes))
         root = own - self.nodes["node"].to_numpy(int)
         is_leaf = self.nodes["left"].to_numpy(int) < 0
@@ -89,7 +94,7 @@ class TreeEnsemble:
         # A leaf is its own child, so all trees can take the same number of steps.
         children = np.ascontiguousarray(np.where(is_leaf[:, None], own[:, None], children))
         feature = np.where(is_leaf, 0, self.nodes["feature"].to_numpy(int))
-        threshold, value = (self.nodes[name].to_numpy(float) for name in ("threshold", "value"))
+        threshold = self.nodes["threshold"].to_numpy(float)
         roots = np.unique(root)
         depth, level = 0, roots
         while not is_leaf[level].all():
@@ -101,37 +106,26 @@ class TreeEnsemble:
             for _ in range(depth):
                 goes_right = cells.take(row_start + feature.take(at)) > threshold.take(at)
                 at = children.take(2 * at + goes_right)
-            return value.take(at).sum(axis=1)
-
-        def predict(rows: np.ndarray) -> np.ndarray:
-            parts = np.array_split(rows, len(rows) // _ROWS_PER_WALK + 1)
-            return np.concatenate([walk(part) for part in parts])
+            return at
 
-        return predict
+        return lambda rows: map(walk, np.array_split(rows, len(rows) // _ROWS_PER_WALK + 1))
 
 
 def boost(booster: GBTRegressor, rows: DataFrame, features: Sequence[str]) -> TreeEnsemble:
-    """Train across the cluster on rows of the features, a label ``y`` and a ``weight``.
+    """Train across the cluster on every row, as it is, of the features and the label ``y``.
 
-    Rows that the loss cannot tell apart are first merged into one weighted cell. Every row still
-    counts, but with features on a grid the many passes of boosting run over the occupied cells,
-    whose number levels off as the data grows. No rows give an ensemble without trees.
+    No rows give an ensemble without trees.
     """
-    spark, weight = rows.sparkSession, F.col("weight")
-    cell = [*features] if booster.getLossType() == "squared" else [*features, "y"]
-    mean_label = F.sum(weight * F.col("y")) / F.sum(weight)
-    cells = materialize(
-        rows.groupBy(*cell).agg(mean_label.alias("label"), F.sum(weight).alias("weight"))
-    )
-    n_cells, total_weight = cells.agg(F.count("*"), F.sum(weight)).first()
-    if not n_cells:
+    spark = rows.sparkSession
+    columns = ["y", *features, *([booster.getWeightCol()] if booster.isSet("weightCol") else [])]
+    rows = stored(rows.select(columns))
+    n_rows = rows.count()
+    if not n_rows:
         return TreeEnsemble.from_table(spark.createDataFrame([], NODE_SCHEMA))
-    worthwhile = min(math.ceil(n_cells / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(n_cells / _MAX_ROWS_PER_TASK))
-    # MLlib samples by position, so a fixed layout is what makes a recomputed partition, or a
-    # second run, draw the same cells.
-    laid_out = cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
+    tasks = math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+    # MLlib samples by position, so a layout that the data alone decides is what makes a recomputed
+    # partition, or a run on another cluster, draw the same rows.
+    laid_out = rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
     assembler = VectorAssembler(inputCols=list(features), outputCol=booster.getFeaturesCol())
-    leaf_share = min(MIN_ROWS_PER_LEAF / total_weight, 0.49)
-    weighted = booster.copy().setParams(weightCol="weight", minWeightFractionPerNode=leaf_share)
-    return TreeEnsemble.from_mllib(spark, weighted.fit(assembler.transform(laid_out)))
+    booster = booster.copy().setParams(labelCol="y", minInstancesPerNode=MIN_ROWS_PER_LEAF)
+    return TreeEnsemble.from_mllib(spark, booster.fit(assembler.transform(laid_out)))

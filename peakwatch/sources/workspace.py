@@ -45,3 +45,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into shared storage, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write the frame to shared storage as Parquet and read it back.
+
+    Unlike a checkpoint, the result has a measured size and lets scans skip columns and row groups.
+    """
+    path = new_folder(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

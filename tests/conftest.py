@@ -49,9 +49,17 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    """The smallest sample network."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples():
+    """The folder of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    """The smallest sample data set."""
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -1,25 +1,18 @@
-"""The accuracy that the registered learned queries must reach, at their full settings on sf0.01.
-
-These take about ten minutes, so they run only with CHECK_MODELS=1.
-"""
-
-import os
-from pathlib import Path
+"""The accuracy of the learned jobs at their full settings, on a network of about eighty sites."""
 
 import numpy as np
 import pytest
 
-pytestmark = pytest.mark.skipif(not os.environ.get("CHECK_MODELS"), reason="set CHECK_MODELS=1")
+from peakwatch.catalog import JOBS
 
 
-@pytest.fixture(scope="module")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def slow(name):
+    return pytest.param(name, marks=pytest.mark.slow)
 
 
 @pytest.fixture(scope="module")
-def run(spark, entry, data_dir):
-    return lambda name: entry["queries"]()[name](spark, data_dir).toArrow().to_pandas()
+def run(spark, samples):
+    return lambda name: JOBS[name](spark, str(samples / "sf0.01")).toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +30,13 @@ def share_beating_the_mean(result, column, history, target, holdout, factor):
     return np.mean(wins)
 
 
-@pytest.mark.parametrize("name", ["forecast_sarima", "forecast_gbt"])
+@pytest.mark.parametrize("name", ["forecast_sarima", slow("forecast_gbt")])
 def test_forecasts_resemble_last_week(run, history, name):
     assert share_beating_the_mean(run(name), "forecast", history, slice(-168, -120), 0, 1) > 0.5
 
 
 @pytest.mark.parametrize(
-    "name", ["holdout_report_gbt", "forecast_gbt_exogenous", "forecast_gbt_quantiles"]
+    "name", ["holdout_report_gbt", slow("forecast_gbt_exogenous"), slow("forecast_gbt_quantiles")]
 )
 def test_held_out_errors(run, history, name):
     result = run(name)
@@ -52,15 +45,18 @@ def test_held_out_errors(run, history, name):
         assert 0.6 <= result.eval("lower_80 <= actual <= upper_80").mean() <= 0.95
 
 
+@pytest.mark.slow
 def test_the_learned_baseline_of_the_detector(run, history):
     result = run("anomaly_gbt_baseline")
     assert share_beating_the_mean(result, "expected", history, slice(-336, None), 336, 1) > 0.5
 
 
+@pytest.mark.slow
 def test_trees_fit_better_than_last_week(run):
     assert run("gbt_fit").eval("train_mae < naive_mae").mean() > 0.5
 
 
+@pytest.mark.slow
 def test_trees_keep_up_with_the_baseline_in_the_comparison(run):
     errors = run("compare_models").pivot_table("mae", ["pop", "fold"], "forecaster_name")
     assert errors.eval("gbt / seasonal_naive").median() < 2

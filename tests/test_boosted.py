@@ -45,16 +45,36 @@ def test_exported_trees_predict_what_mllib_does(spark):
     np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-12)
 
 
-def test_merging_equal_rows_into_cells_changes_no_tree(spark):
-    rows = spark.range(2000).select(
-        F.floor(F.rand(1) ** 2 * 6).alias("a"), F.floor(F.rand(2) * 4).alias("b")
-    )
-    rows = rows.withColumns({"y": F.sin("a") * F.col("b") + F.randn(3), "weight": F.lit(1.0)})
-    merged = boost(GBTRegressor(maxIter=3, maxDepth=2), rows, ["a", "b"]).sum_of_leaves(["a", "b"])
-    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
-    plain = GBTRegressor(maxIter=3, maxDepth=2, labelCol="y").fit(assembled).transform(assembled)
-    both = table_of(plain.select("prediction", merged.alias("merged")), "merged")
-    np.testing.assert_allclose(both["merged"], both["prediction"], atol=1e-9)
+def test_mllib_is_given_every_training_row_unchanged(spark, monkeypatch):
+    given, fit = [], GBTRegressor.fit
+
+    def recording(booster, rows):
+        given.append(rows)
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    values = TRAFFIC["large"]
+    fitted = BoostedTrees(n_trees=1).fit(series_of(spark, a=values, twin=values))
+    names = ["y", *fitted.feature_names]
+    standardised = (values - values.mean()) / values.std()
+    expected = model_features(series_of(spark, a=standardised, twin=standardised)).select(names)
+    seen = sorted([row.y, *row.features] for row in given[0].collect())
+    assert len(seen) == 2 * (len(values) - 168)
+    np.testing.assert_allclose(seen, table_of(expected, "y"), atol=1e-9)
+
+
+def test_each_tree_corrects_the_learning_rate_of_the_residual(spark):
+    rows = spark.range(4000).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b", "100.0D * a + b AS y")
+    booster = BoostedTrees(n_trees=2, max_depth=1)._booster().setSubsamplingRate(1.0)
+    predict = boost(booster, rows, ["a", "b"]).predictor()
+    np.testing.assert_allclose(predict(np.array([[0.0, 0.0], [0.0, 1.0]])), [0.475, 0.525])
+
+
+def test_the_trees_do_not_depend_on_how_the_rows_arrive(spark):
+    rows = spark.range(30_000).selectExpr("sin(id) AS a", "id % 7 AS b", "a * b AS y")
+    booster = GBTRegressor(maxIter=2, subsamplingRate=0.5, seed=1)
+    one, other = (boost(booster, rows.repartition(n), ["a", "b"]) for n in (1, 7))
+    np.testing.assert_allclose(one.nodes, other.nodes)
 
 
 @pytest.mark.parametrize("pop", TRAFFIC)
