@@ -1,6 +1,6 @@
 """Checking forecasts that planners and suppliers delivered against the traffic seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
@@ -28,11 +28,16 @@ def current_forecasts(issued: DataFrame) -> DataFrame:
 
 
 def within_span_of(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The readings from the first forecast hour to the last, as a filter that reaches the scan."""
+    """The readings from the first forecast hour to the last."""
+    return readings.where(is_in_span_of(forecasts))
+
+
+def is_in_span_of(forecasts: DataFrame) -> Column:
+    """Whether a ``timestamp`` lies among the forecast hours, as a filter that reaches the scan."""
     elapsed = F.unix_micros("timestamp")
     bounds = forecasts.agg(F.min(elapsed), F.max(elapsed)).first()
     first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return readings.where(F.col("timestamp").between(first, utc.shift(last, 1)))
+    return F.col("timestamp").between(first, utc.shift(last, 1))
 
 
 def with_observed(forecasts: DataFrame, readings: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # No more groups than this are treated as heavy, which bounds the broadcast of their keys.
 MAX_HEAVY_GROUPS = 100_000
 
-_MAX_SALTS = 1_000
 # What a hash table spends on each value, apart from the bytes of a string.
 _BYTES_PER_VALUE = 16
 
@@ -72,7 +71,7 @@ def salted_join(
     heavy = heavy_groups(rows, ["pop"])
     if heavy is None:
         return rows.join(table, list(keys), how)
-    n_salts = F.least(F.ceil(F.col("count") / max_group_rows(rows.sparkSession)), F.lit(_MAX_SALTS))
+    n_salts = F.ceil(F.col("count") / max_group_rows(rows.sparkSession))
     salts = heavy.sizes.select(F.col("pop").alias("_heavy"), n_salts.cast("int").alias("_salts"))
 
     def with_salt_count(frame: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from peakwatch.sources.workspace import output_folder
 from peakwatch.streaming.alerts import AnomalyAlerts, SilentPeriods
 from peakwatch.streaming.forecasts import BaselineForecast, ForecastErrors
 from peakwatch.streaming.ingest import LandedReadings
+from peakwatch.streaming.layout import SITE_BUCKETS
 from peakwatch.streaming.rollups import HourlyRollup
 from peakwatch.streaming.runner import replay
 
@@ -71,10 +72,11 @@ def stream_forecast_refresh(
     output_dir: str | None = None,
     n_batches: int = 3,
     horizon: int = 24,
+    n_buckets: int = SITE_BUCKETS,
 ) -> DataFrame:
     """Keep every site's baseline forecast current as new and late readings arrive."""
     folder, telemetry = output_folder(spark, output_dir), read_table(spark, data_dir, "telemetry")
-    return replay(BaselineForecast(spark, folder, horizon), telemetry, folder, n_batches)
+    return replay(BaselineForecast(spark, folder, horizon, n_buckets), telemetry, folder, n_batches)
 
 
 def stream_forecast_errors(

@@ -26,7 +26,7 @@ def _replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -
     writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
 
 
-def _partitions_of(rows: DataFrame, partition: Column) -> list:
+def partitions_of(rows: DataFrame, partition: Column) -> list:
     """The partitions that the rows fall into: dates or bucket numbers, so always few."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
@@ -56,11 +56,23 @@ class MergeTable:
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The whole table, or only the partitions into which the given rows fall."""
+        if touched_by is None:
+            return self.read_where(lambda _: F.lit(True))
+        touched = partitions_of(touched_by, self.partitioning.value)
+        return self.read_where(lambda partition: partition.isin(touched))
+
+    def read_where(self, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        """The partitions whose value meets a condition."""
         part = self.partitioning
         rows = _read(self.spark, self.path, f"{self.schema}, {part.name} {part.type}")
-        if touched_by is not None:
-            rows = rows.where(F.col(part.name).isin(_partitions_of(touched_by, part.value)))
-        return rows.drop(part.name)
+        return rows.where(is_wanted(F.col(part.name))).drop(part.name)
+
+    def is_applied(self, batch_id: BatchId) -> bool:
+        """Whether the table holds the batch, once any interrupted merge has been finished."""
+        staging = self._folder("_staged")
+        for left_over in staging.names():
+            self._publish(staging / left_over, ScratchFolder.label_of(left_over))
+        return self._marker(batch_id).exists()
 
     def merge(
         self,
@@ -72,21 +84,22 @@ class MergeTable:
 
         ``combine`` must leave at least one row in each of those partitions that had any.
         """
-        staging = self._folder("_staged")
-        for left_over in staging.names():
-            self._publish(staging / left_over, ScratchFolder.label_of(left_over))
-        if self._marker(batch_id).exists():
+        if self.is_applied(batch_id):
             return
-        staged = ScratchFolder(staging, str(batch_id))
-        combine(self.read(touched_by=changes), changes).write.parquet(staged.path)
-        if not staged.is_complete():
-            raise RuntimeError("merging needs an output committer that writes _SUCCESS files")
-        self._publish(staged, batch_id)
-        staged.remove()
+        staged = ScratchFolder(self._folder("_staged"), str(batch_id))
+        try:
+            combine(self.read(touched_by=changes), changes).write.parquet(staged.path)
+            if not staged.is_complete():
+                raise RuntimeError("merging needs an output committer that writes _SUCCESS files")
+            self._publish(staged, batch_id)
+        finally:
+            # A whole copy that is not yet applied is what a restart repairs the table from.
+            if self._marker(batch_id).exists() or not staged.is_complete():
+                staged.remove()
 
     def _publish(self, staged: Folder, batch_id: BatchId) -> None:
         part, marker = self.partitioning, self._marker(batch_id)
-        if staged.is_complete() and not marker.exists():
+        if not marker.exists() and staged.is_complete():
             rows = _read(self.spark, staged.path, self.schema).withColumn(part.name, part.value)
             _replace_partitions(rows, self.path, [part.name])
             marker.touch()
@@ -120,7 +133,7 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows whose key no other batch has stored."""
         part = self.partitioning
-        is_touched = F.col(part.name).isin(_partitions_of(rows, part.value))
+        is_touched = F.col(part.name).isin(partitions_of(rows, part.value))
         seen = self._stored().where(is_touched & (F.col("batch_id") != batch_id))
         fresh = rows.distinct().join(seen.select(self.key), self.key, "left_anti")
         placed = fresh.withColumns({part.name: part.value, "batch_id": F.lit(batch_id)})

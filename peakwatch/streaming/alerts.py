@@ -15,9 +15,9 @@ from peakwatch.operators.series import regular_series, seasonal_residuals, tail
 from peakwatch.operators.skew import salted_join
 from peakwatch.sources.folders import Folder
 from peakwatch.sources.outputs import write_parquet
-from peakwatch.sources.store import AppendTable, MergeTable
+from peakwatch.sources.store import AppendTable, MergeTable, partitions_of
 from peakwatch.sources.workspace import materialize
-from peakwatch.streaming.layout import by_site, by_week
+from peakwatch.streaming.layout import by_day, by_end_day
 
 
 class AnomalyAlerts:
@@ -31,7 +31,7 @@ class AnomalyAlerts:
         self._detector = ResidualDetector(threshold)
         self._baseline = Folder(spark, f"{folder}/baseline")
         self._table = AppendTable(
-            spark, f"{folder}/alerts", schema, by_week("timestamp"), key="reading_id"
+            spark, f"{folder}/alerts", schema, by_day("timestamp"), key="reading_id"
         )
 
     def calibrate(self, readings: DataFrame, live_from: datetime) -> None:
@@ -50,7 +50,9 @@ class AnomalyAlerts:
             cutoff.alias("live_from"),
         )
         limits = calibrate(seasonal_residuals(series)).select("pop", "median", "scale")
-        write_parquet(last_week.join(limits, "pop"), self._baseline.path)
+        # Stored by hour of the week, so that a batch reads only the row groups of its own hours.
+        baseline = materialize(last_week.join(limits, "pop"))
+        write_parquet(baseline.orderBy("hour_of_week", "pop"), self._baseline.path)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if not self._baseline.is_complete():
@@ -58,11 +60,13 @@ class AnomalyAlerts:
         baseline = batch.sparkSession.read.parquet(self._baseline.path)
         live = (
             usable(batch)
-            .where(F.col("timestamp") >= baseline.agg(F.max("live_from")).scalar())
+            .where(F.col("timestamp") >= baseline.select("live_from").limit(1).scalar())
             .withColumnRenamed("traffic_gbps", "observed")
             .withColumn("hour_of_week", utc.hour_of_week("timestamp"))
         )
-        observations = salted_join(live, baseline, ["pop", "hour_of_week"])
+        hour = F.col("hour_of_week")
+        needed = baseline.where(hour.isin(partitions_of(live, hour)))
+        observations = salted_join(live, needed, ["pop", "hour_of_week"])
         alerts = self._detector.classify(observations).where("is_anomaly")
         self._table.append(batch_id, materialize(alerts.select("reading_id", *FLAG_COLUMNS)))
 
@@ -74,21 +78,36 @@ class SilentPeriods:
     """The gaps longer than ``max_gap`` between a site's neighbouring usable readings.
 
     The table holds each site's unbroken stretches of reporting and when it resumed after each.
-    That is all a late reading needs in order to shorten, split or close a silence.
+    That is all a late reading needs in order to shorten, split or close a silence. Stretches lie in
+    the folder of the day on which their silence ended, which is rewritten only if one of them
+    changes. A row without a site keeps a folder from ever being empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta):
         require_positive(max_gap=max_gap.total_seconds())
         schema = "pop string, since_ts timestamp, last_seen_ts timestamp, resumed_ts timestamp"
         self._max_gap = max_gap
-        self._table = MergeTable(spark, f"{folder}/silences", schema, by_site())
+        self._table = MergeTable(spark, f"{folder}/silences", schema, by_end_day("resumed_ts"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch_id, usable(batch), self._join_stretches)
+        if self._table.is_applied(batch_id):
+            return
+        readings = usable(batch)
+        earliest = readings.agg(F.min(utc.date_of("timestamp"))).first()[0]
+        before = self._table.read_where(lambda day: day >= earliest).where(F.isnotnull("pop"))
+        after = materialize(self._join_stretches(before, readings))
+        added, withdrawn = materialize(after.subtract(before)), materialize(before.subtract(after))
+        blanks = withdrawn.select(utc.floor_to("resumed_ts", utc.DAY).alias("resumed_ts"))
+
+        def revise(stored: DataFrame, _: DataFrame) -> DataFrame:
+            padded = stored.unionByName(blanks, allowMissingColumns=True)
+            return padded.subtract(withdrawn).union(added)
+
+        self._table.merge(batch_id, added.union(withdrawn), revise)
 
     def read(self) -> DataFrame:
         gap = utc.seconds_between("last_seen_ts", "resumed_ts").alias("gap_seconds")
-        ended = self._table.read().where(F.isnotnull("resumed_ts"))
+        ended = self._table.read().dropna()
         return ended.select("pop", "last_seen_ts", "resumed_ts", gap)
 
     def _join_stretches(self, stored: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,57 +1,88 @@
 """A live day-ahead baseline, and the live accuracy of delivered forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.models import SeasonalNaive
-from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts, within_span_of
+from peakwatch.operators.issued import FORECAST_KEYS, current_forecasts, is_in_span_of
 from peakwatch.operators.readings import as_readings, usable
 from peakwatch.operators.series import regular_series
 from peakwatch.operators.skew import salted_join
-from peakwatch.sources.store import MergeTable
-from peakwatch.sources.workspace import materialize
-from peakwatch.streaming.layout import by_site, by_week
+from peakwatch.sources import workspace
+from peakwatch.sources.store import MergeTable, partitions_of
+from peakwatch.streaming.layout import SITE_BUCKETS, by_day, by_site
 from peakwatch.streaming.rollups import HOURLY_TOTALS_SCHEMA, add_hourly_totals, as_hourly_totals
 
 
-def _last_week(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The hours that a site's last week is made of, including the one that fills its start.
+def _week_start() -> Column:
+    newest = F.max("last_hour").over(Window.partitionBy("pop"))
+    return utc.shift(newest, 1 - utc.HOURS_PER_WEEK)
 
-    The week only ever moves forward, so an hour dropped here can never matter again.
+
+def _days_of_last_week(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The days on which a site reported in its last week, and the one that fills the week's start.
+
+    The week only ever moves forward, so a day dropped here can never matter again.
     """
-    per_site = Window.partitionBy("pop")
-    hour = F.col("hour_start")
-    week_start = utc.shift(F.max(hour).over(per_site), 1 - utc.HOURS_PER_WEEK)
-    superseded = F.lead(hour).over(per_site.orderBy(hour)) <= week_start
-    marked = add_hourly_totals(stored, new).withColumn("superseded", superseded)
+    days = stored.unionByName(new).groupBy("pop", "day").agg(F.max("last_hour").alias("last_hour"))
+    superseded = F.lead("last_hour").over(Window.partitionBy("pop").orderBy("day")) <= _week_start()
+    marked = days.withColumn("superseded", superseded)
     return marked.where(~F.col("superseded").eqNullSafe(True)).drop("superseded")
 
 
 class BaselineForecast:
-    """Each site's seasonal forecast from its latest hour. Its state is at most a week per site."""
+    """Each site's seasonal forecast from its latest hour.
+
+    Hourly totals are kept by day, with a short list per site of the days that still matter. A batch
+    rewrites its own days, and reads back only the few from which its sites' forecasts are copied.
+    ``n_buckets`` splits the per-site tables and must stay the same for a folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: int = utc.HOURS_PER_DAY):
-        require_positive(horizon=horizon)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        horizon: int = utc.HOURS_PER_DAY,
+        n_buckets: int = SITE_BUCKETS,
+    ):
+        require_positive(horizon=horizon, n_buckets=n_buckets)
+        days = "pop string, day timestamp, last_hour timestamp"
         schema = "pop string, step int, timestamp timestamp, forecast double"
-        self._horizon = horizon
-        self._hours = MergeTable(spark, f"{folder}/last_week", HOURLY_TOTALS_SCHEMA, by_site())
-        self._table = MergeTable(spark, f"{folder}/forecasts", schema, by_site())
+        self._horizon, daily = horizon, by_day("hour_start")
+        self._hours = MergeTable(spark, f"{folder}/hours", HOURLY_TOTALS_SCHEMA, daily)
+        self._days = MergeTable(spark, f"{folder}/last_week", days, by_site(n_buckets))
+        self._table = MergeTable(spark, f"{folder}/forecasts", schema, by_site(n_buckets))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        totals = as_hourly_totals(batch)
-        self._hours.merge(batch_id, totals, _last_week)
-        self._table.merge(batch_id, totals, lambda _, changes: self._forecast(changes))
+        totals, day = as_hourly_totals(batch), utc.floor_to("hour_start", utc.DAY).alias("day")
+        days = totals.groupBy("pop", day).agg(F.max("hour_start").alias("last_hour"))
+        days = workspace.materialize(days)
+        self._hours.merge(batch_id, totals, add_hourly_totals)
+        self._days.merge(batch_id, days, _days_of_last_week)
+        self._table.merge(batch_id, days, self._refresh)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _forecast(self, changes: DataFrame) -> DataFrame:
-        hours = self._hours.read(touched_by=changes)
+    def _refresh(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        is_copied = F.col("day") < utc.shift(_week_start(), self._horizon)
+        is_newest = F.col("last_hour") == utc.shift(_week_start(), utc.HOURS_PER_WEEK - 1)
+        needed = workspace.materialize(
+            self._days.read(touched_by=touched)
+            .join(touched, "pop", "left_semi")
+            .withColumn("is_needed", is_copied | is_newest)
+            .where("is_needed")
+        )
+        hours = (
+            self._hours.read(touched_by=needed.withColumnRenamed("day", "hour_start"))
+            .withColumn("day", utc.floor_to("hour_start", utc.DAY))
+            .join(needed, ["pop", "day"], "left_semi")
+        )
         means = as_readings(hours, F.col("total_gbps") / F.col("n_readings"), time="hour_start")
         forecast = SeasonalNaive().fit(regular_series(means)).predict(self._horizon)
-        return forecast.select("pop", "step", "timestamp", "forecast")
+        return stored.join(touched, "pop", "left_anti").union(forecast.select(*stored.columns))
 
 
 class ForecastErrors:
@@ -62,12 +93,16 @@ class ForecastErrors:
             "pop string, forecaster_name string, day timestamp, n_pairs long, error double, "
             "absolute_error double, squared_error double"
         )
-        self._forecasts = materialize(current_forecasts(issued).select(*FORECAST_KEYS, "forecast"))
-        self._table = MergeTable(spark, f"{folder}/errors", schema, by_week("day"))
+        current = current_forecasts(issued).select(*FORECAST_KEYS, "forecast")
+        # Stored in time order, so that a batch reads only the row groups of its own days.
+        dated = current.withColumn("date", utc.date_of("timestamp"))
+        self._forecasts = workspace.stored(dated.orderBy("timestamp", "pop"))
+        self._is_forecast = is_in_span_of(self._forecasts)
+        self._table = MergeTable(spark, f"{folder}/errors", schema, by_day("day"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         readings = usable(batch).withColumn("day", utc.floor_to("timestamp", utc.DAY))
-        self._table.merge(batch_id, within_span_of(readings, self._forecasts), self._add)
+        self._table.merge(batch_id, readings.where(self._is_forecast), self._add)
 
     def read(self) -> DataFrame:
         n_pairs = F.col("n_pairs")
@@ -90,8 +125,10 @@ class ForecastErrors:
             "squared_error": error**2,
         }
         by_hour = readings.withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
+        dates = partitions_of(readings, utc.date_of("timestamp"))
+        forecasts = self._forecasts.where(F.col("date").isin(dates))
         return (
-            salted_join(by_hour, self._forecasts, ["pop", "timestamp"])
+            salted_join(by_hour, forecasts, ["pop", "timestamp"])
             .withColumns(terms)
             .select(*stored.columns)
             .unionByName(stored)

@@ -9,7 +9,7 @@ from peakwatch.operators.readings import current_readings, unusable, usable
 from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.store import AppendTable, BatchId, MergeTable
 from peakwatch.sources.tables import declared_schema
-from peakwatch.streaming.layout import by_day, by_week
+from peakwatch.streaming.layout import by_day
 
 LATE_AFTER = utc.HOUR
 
@@ -58,7 +58,7 @@ class CurrentForecasts:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = declared_schema("issued_forecasts", *CURRENT_FORECAST_COLUMNS)
-        self._table = MergeTable(spark, f"{folder}/current_forecasts", schema, by_week("timestamp"))
+        self._table = MergeTable(spark, f"{folder}/current_forecasts", schema, by_day("timestamp"))
 
     def update(self, batch: DataFrame, batch_id: BatchId) -> None:
         runs = batch.select(*CURRENT_FORECAST_COLUMNS)

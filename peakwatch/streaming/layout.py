@@ -1,21 +1,25 @@
 """How the stored views are partitioned."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
 from peakwatch.sources.store import Partitioning
 
+SITE_BUCKETS = 8
+
 
 def by_day(instant: str) -> Partitioning:
-    """One folder per UTC date, for tables as large as the raw readings."""
+    """One folder per UTC date, so that a batch leaves all other days as they are."""
     return Partitioning("partition_date", "date", utc.date_of(instant))
 
 
-def by_week(instant: str) -> Partitioning:
-    """One folder per UTC week, for tables with at most a few rows per site and hour."""
-    return Partitioning("partition_week", "date", utc.date_of(utc.week_start(instant)))
+def by_end_day(instant: str) -> Partitioning:
+    """``by_day`` for periods by their end. Those still open share the last possible date."""
+    return Partitioning("partition_date", "date", F.coalesce(utc.date_of(instant), F.lit(date.max)))
 
 
-def by_site(n_buckets: int = 8) -> Partitioning:
+def by_site(n_buckets: int) -> Partitioning:
     """A fixed number of folders by site, for tables with a few rows per site."""
     return Partitioning("site_bucket", "long", F.pmod(F.xxhash64("pop"), n_buckets))

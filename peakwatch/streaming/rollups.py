@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
 from peakwatch.operators.readings import usable
+from peakwatch.operators.skew import lookup_join
 from peakwatch.operators.summaries import daily_aggregates
 from peakwatch.sources.store import BatchId, MergeTable
+from peakwatch.sources.workspace import materialize
 from peakwatch.streaming.ingest import CurrentReadings
-from peakwatch.streaming.layout import by_week
+from peakwatch.streaming.layout import by_day
 
 HOURLY_TOTALS_SCHEMA = (
     "pop string, hour_start timestamp, n_readings long, total_gbps double, peak_gbps double"
@@ -44,7 +46,7 @@ class HourlyRollup:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{HOURLY_TOTALS_SCHEMA}, mean_gbps double"
-        self._table = MergeTable(spark, f"{folder}/hourly", schema, by_week("hour_start"))
+        self._table = MergeTable(spark, f"{folder}/hourly", schema, by_day("hour_start"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -71,18 +73,18 @@ class DailyAggregates:
             "p95_traffic_gbps double, std_traffic_gbps double, n_observations long"
         )
         self._readings = CurrentReadings(spark, folder)
-        self._table = MergeTable(spark, f"{folder}/daily", schema, by_week("day"))
+        self._table = MergeTable(spark, f"{folder}/daily", schema, by_day("day"))
 
     def update(self, batch: DataFrame, batch_id: BatchId) -> None:
         day, site_day = utc.floor_to("timestamp", utc.DAY), ["pop", "day"]
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
             readings = self._readings.read(on_days_of=usable(batch)).withColumn("day", day)
-            refreshed = daily_aggregates(readings.join(touched, site_day, "left_semi"))
+            refreshed = daily_aggregates(lookup_join(readings, touched, site_day, "left_semi"))
             return stored.join(touched, site_day, "left_anti").unionByName(refreshed)
 
         self._readings.update(batch, batch_id)
-        site_days = usable(batch).select("pop", day.alias("day")).distinct()
+        site_days = materialize(usable(batch).select("pop", day.alias("day")).distinct())
         self._table.merge(batch_id, site_days, refresh)
 
     def read(self) -> DataFrame:

@@ -4,7 +4,9 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from peakwatch.catalog import JOBS
 from peakwatch.models import NotFittedError
 from peakwatch.operators import detection
 from peakwatch.plans import analysis, analysis_sql
@@ -13,7 +15,7 @@ from peakwatch.sources import store
 from peakwatch.sources.batches import arrival_batches
 from peakwatch.sources.folders import Folder, ScratchFolder
 from peakwatch.streaming.alerts import AnomalyAlerts, SilentPeriods
-from peakwatch.streaming.forecasts import BaselineForecast
+from peakwatch.streaming.forecasts import BaselineForecast, ForecastErrors
 from peakwatch.streaming.ingest import CurrentForecasts, CurrentReadings, LandedReadings
 from peakwatch.streaming.rollups import DailyAggregates, HourlyRollup
 from peakwatch.streaming.runner import maintain, replay, telemetry_stream
@@ -106,6 +108,60 @@ def test_the_upsert_job_takes_new_deliveries_and_skips_old_ones(spark, tmp_path)
     assert data_files(tmp_path / "store") == stored
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("telemetry_upsert", "telemetry", "traffic_gbps"),
+        ("daily_aggregates_incremental", "telemetry", "peak_traffic_gbps"),
+        ("forecast_store_merge", "issued_forecasts", "forecast"),
+    ],
+)
+def test_deliveries_of_equal_size_and_time_are_all_merged(spark, tmp_path, job, table, column):
+    def deliver(number, pop, value):
+        reading = (number, at(0), pop, value, at(1))
+        run = (number, pop, "planners", at(1), 1, at(2), value, None, None)
+        data = tmp_path / f"delivery-{number}"
+        copies = input_table(spark, table, [reading if table == "telemetry" else run] * 2)
+        copies.write.parquet(str(data / f"{table}.parquet"), mode="ignore")
+        return JOBS[job](spark, data, output_dir=tmp_path / "store", n_batches=1)
+
+    for delivery in [(1, "a", 1.0), (2, "a", 2.0), (3, "b", 3.0)]:
+        deliver(*delivery)
+    stored = data_files(tmp_path / "store")
+    assert rows_of(deliver(1, "a", 1.0), "pop", column) == [("a", 2.0), ("b", 3.0)]
+    assert data_files(tmp_path / "store") == stored
+
+
+def test_a_merge_that_fails_while_staging_cleans_up(spark, tmp_path):
+    batch = telemetry(spark, [("a", 0, 1.0)]).repartition(2)
+    failing = batch.withColumn("reading_id", F.raise_error("stopped").cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        CurrentReadings(spark, tmp_path).update(failing, 0)
+    assert not list(tmp_path.glob("*/_staged/*"))
+
+
+@pytest.mark.parametrize("name", ["hourly", "daily", "silences", "baseline", "errors"])
+def test_one_more_hour_leaves_the_files_of_earlier_days_alone(spark, tmp_path, name):
+    hours = [hour for hour in range(505) if hour % 50 != 20]
+    runs = [(1, "a", "planners", at(0), 1, at(hour), 2.0, None, None) for hour in range(510)]
+    issued = input_table(spark, "issued_forecasts", runs)
+    views = {
+        "hourly": lambda: HourlyRollup(spark, tmp_path),
+        "daily": lambda: DailyAggregates(spark, tmp_path),
+        "silences": lambda: SilentPeriods(spark, tmp_path, timedelta(minutes=90)),
+        "baseline": lambda: BaselineForecast(spark, tmp_path),
+        "errors": lambda: ForecastErrors(spark, tmp_path, issued),
+    }
+    view = views[name]()
+    view.update(telemetry(spark, [("a", hour, 1.0) for hour in hours]), 0)
+    before, earlier_result = data_files(tmp_path), rows_of(view.read())
+    view.update(telemetry(spark, [("a", 508, 5.0)]), 1)
+    folders = {path.parent.name for path, _ in before.items() ^ data_files(tmp_path).items()}
+    days = {folder.removeprefix("partition_date=") for folder in folders if "date" in folder}
+    assert len(before) > 10 and days - {"9999-12-31"} == {"2024-01-22"}
+    assert rows_of(view.read()) != earlier_result
+
+
 def test_copies_in_later_files_are_stored_once(spark, tmp_path):
     delivery = telemetry(spark, [("a", 0, 1.0), ("a", 0, 1.0), ("a", 0, 1.0), ("a", 0, NAN)])
     for _ in range(2):
@@ -142,16 +198,17 @@ def test_a_correction_leaves_no_trace_and_other_partitions_untouched(spark, tmp_
     arrivals = telemetry(spark, [("a", 0, 1.0), ("b", 200, 5.0), ("a", 200, 99.0), ("a", 200, 3.0)])
     view = DailyAggregates(spark, tmp_path)
     view.update(arrivals.where("reading_id < 3"), 0)
-    first_week = tmp_path / "daily" / "partition_week=2024-01-01"
-    before = data_files(first_week)
+    first_day = tmp_path / "daily" / "partition_date=2024-01-01"
+    before = data_files(first_day)
     view.update(arrivals.where("reading_id = 3"), 1)
     assert rows_of(view.read(), "pop", "peak_traffic_gbps") == [("a", 1), ("a", 3), ("b", 5)]
-    assert before and data_files(first_week) == before
+    assert before and data_files(first_day) == before
 
 
 def test_late_readings_split_shorten_and_close_a_silence(spark, tmp_path):
     view = SilentPeriods(spark, tmp_path, max_gap=timedelta(minutes=90))
     steps = [((0, 9), [(0, 9)]), ((3,), [(0, 3), (3, 9)]), ((1.5, 4), [(4, 9)])]
+    steps += [((5, 6, 7, 8), []), ((-30, 60), [(-30, 0), (9, 60)])]
     for batch_id, (heard, silences) in enumerate(steps):
         view.update(telemetry(spark, [("a", hours, 1.0) for hours in heard]), batch_id)
         found = rows_of(view.read(), "last_seen_ts", "resumed_ts")
@@ -168,7 +225,7 @@ def test_a_late_reading_refills_the_gap_that_the_forecast_starts_in(spark, tmp_p
     for batch_id, (readings, forecast) in enumerate(steps):
         view.update(telemetry(spark, [("a", *reading) for reading in readings]), batch_id)
         assert rows_of(view.read(), "timestamp", "forecast") == [forecast]
-    assert spark.read.parquet(str(tmp_path / "last_week")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "last_week")).count() == 2
 
 
 def test_alerts_need_a_baseline_and_fire_once_per_reading(spark, tmp_path):
