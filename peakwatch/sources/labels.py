@@ -3,11 +3,13 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peakwatch.functions.numeric import finite_or_null
 from peakwatch.sources.outputs import read_csv, write_csv, write_parquet
 from peakwatch.sources.tables import SCHEMAS
+from peakwatch.sources.workspace import materialize
 
 # The fields of a label record, in file order. Joined by commas they are the header line.
 LABEL_FIELDS = ("type", "start_idx", "end_idx", "start_ts", "severity", "pop", "magnitude")
@@ -25,12 +27,23 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LABEL_FIELDS) - 1}}}\z"
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the label files at a path, as ``line_id, file_name, line``."""
-    return spark.read.text(str(path)).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
+    """The lines of the label files at a path: ``line_id, file_name, line_number, line``.
+
+    ``line_number`` counts from 1 in each file, however many tasks read it; ``line_id`` is unique.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(str(path)).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            *(f"_metadata.{name}" for name in ("file_name", *block)),
+            F.col("value").alias("line"),
+        )
     )
+    blocks = lines.groupBy(*block).agg(F.max("line_id").alias("last"), F.count("*").alias("size"))
+    last_number = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = blocks.select(*block, (last_number - F.col("last")).alias("shift"))
+    number = (F.col("line_id") + F.col("shift")).alias("line_number")
+    return lines.join(shifts, block).select("line_id", "file_name", number, "line")
 
 
 def _split(line: Column) -> Column:
@@ -51,7 +64,8 @@ def _split(line: Column) -> Column:
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
-    return F.when(text.rlike(_SPELLINGS[kind]), text.try_cast(kind))
+    value = F.when(text.rlike(_SPELLINGS[kind]), text.try_cast(kind))
+    return finite_or_null(value) if kind == "double" else value
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:
@@ -82,7 +96,8 @@ def load_labels(lines: DataFrame, labels_path: str, quarantine_path: str) -> Dat
     parsed = parse_label_lines(lines).persist()
     try:
         malformed = parsed.where(F.col("status") == "malformed")
-        write_parquet(malformed.select("file_name", "line_id", "line"), quarantine_path)
+        origin = ["file_name", *lines.drop("file_name").columns]
+        write_parquet(malformed.select(origin), quarantine_path)
         labels = parsed.where(F.col("status") == "loaded").select("line_id", *LABEL_FIELDS)
         write_csv(labels, labels_path)
     finally:

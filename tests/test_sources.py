@@ -121,6 +121,18 @@ def test_labels_are_typed_written_and_read_back(spark, tmp_path):
     assert quarantined == [("a.csv", lines.index(line), line) for line in BAD_LINES]
 
 
+def test_malformed_lines_of_split_files_are_reported_by_number(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    (tmp_path / "in").mkdir()
+    for name, bad in (("a.csv", 2), ("b.csv", 37)):
+        lines = [f"outage,1,2,,{'1e999' if number == bad else 0.5},a," for number in range(2, 50)]
+        (tmp_path / "in" / name).write_text("\n".join([HEADER, *lines]))
+    loaded = incident_labels_load(spark, "", output_dir=tmp_path, label_files=str(tmp_path / "in"))
+    malformed = spark.read.parquet(str(tmp_path / "malformed_labels"))
+    assert rows_of(malformed, "file_name", "line_number") == [("a.csv", 2), ("b.csv", 37)]
+    assert loaded.select("line_id").distinct().count() == 94
+
+
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     names = ["".join(chars) for chars in itertools.product('a ,"\\\r\n#\0￿', repeat=3)]
     quoted = (name.replace('"', '""') for name in names)
