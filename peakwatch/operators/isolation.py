@@ -1,22 +1,26 @@
 """Unsupervised scores from an isolation forest (Liu, Ting and Zhou, 2008).
 
 Random cuts separate an unusual point from the rest in few steps. Scores near 1 mark such points,
-and ordinary ones score about 0.5 or less. The method grows each tree on a small random sample by
-design; every row is then scored by all trees.
+and ordinary ones score about 0.5 or less.
+
+The paper grows each tree on a small sample, so that a cluster of faults cannot hide in its own
+numbers. Here no sample is drawn: cuts span the ranges of all rows, Spark counts all rows into every
+cell, and a path gets the length that it would have on average among a sample of the given size.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakwatch.arguments import require_positive
+from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import NOISE, is_finite, uniform_draw
-from peakwatch.models.trees import NODE_SCHEMA, TreeEnsemble
+from peakwatch.functions.numeric import NOISE, is_finite
+from peakwatch.models.trees import TreeEnsemble
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.series import in_series_order
 from peakwatch.sources.workspace import materialize
@@ -24,6 +28,11 @@ from peakwatch.sources.workspace import materialize
 HOUR_FEATURES = ("deviation", "jump", "persistence")
 _PERSISTENCE_HOURS = 3
 
+# Each pass over the rows adds some levels under the cells that hold more than a share of them.
+_N_PASSES = 4
+_LEVELS_PER_PASS = 5
+_CROWDED_SHARE = 1 / 16
+
 
 def hour_features(series: DataFrame) -> DataFrame:
     """Describe each site hour on a scale that all sites share.
@@ -52,57 +61,103 @@ def hour_features(series: DataFrame) -> DataFrame:
     )
 
 
-def _expected_depth(n_points: int) -> float:
-    """The mean number of random cuts that isolates one of so many ordinary points."""
-    return 2 * sum(1 / k for k in range(2, n_points + 1))
-
-
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> pd.DataFrame:
-    """The nodes of one tree. A leaf's value is its path length relative to an ordinary one."""
-    ordinary, max_depth = _expected_depth(len(points)), math.ceil(math.log2(len(points)))
-    pending, nodes = [(points, 0)], []
-    for members, depth in pending:
-        low, high = members.min(axis=0), members.max(axis=0)
-        splittable = np.flatnonzero(high - low > NOISE)
-        if depth == max_depth or not len(splittable):
-            length = (depth + _expected_depth(len(members))) / ordinary if ordinary else 1.0
-            nodes.append((-1, 0.0, -1, -1, length))
-            continue
-        feature = random.choice(splittable)
-        threshold = random.uniform(low[feature], np.nextafter(high[feature], low[feature]))
-        nodes.append((feature, threshold, len(pending), len(pending) + 1, 0.0))
-        goes_left = members[:, feature] <= threshold
-        pending += [(members[goes_left], depth + 1), (members[~goes_left], depth + 1)]
-    table = pd.DataFrame(nodes, columns=["feature", "threshold", "left", "right", "value"])
-    return table.reset_index(names="node")
+@dataclass
+class _Cell:
+    """A box of feature space with its number of rows, and the cut that halves it, if any."""
+
+    low: np.ndarray
+    high: np.ndarray
+    n_rows: int = 0
+    feature: int = -1
+    threshold: float = 0.0
+    halves: tuple["_Cell", ...] = ()
+
+    def cut(self, n_levels: int, random: np.random.Generator) -> None:
+        wide = np.flatnonzero(self.high - self.low > NOISE)
+        if not n_levels or not len(wide):
+            return
+        self.feature = wide[random.integers(len(wide))]
+        self.threshold = random.uniform(self.low[self.feature], self.high[self.feature])
+        below, above = self.high.copy(), self.low.copy()
+        below[self.feature] = above[self.feature] = self.threshold
+        self.halves = (_Cell(self.low, below), _Cell(above, self.high))
+        for half in self.halves:
+            half.cut(n_levels - 1, random)
+
+    def add_up(self) -> int:
+        """Carry the leaves' counts upwards, and forget the cuts through empty space."""
+        if self.halves:
+            self.n_rows = sum(half.add_up() for half in self.halves)
+        if not self.n_rows:
+            self.halves = ()
+        return self.n_rows
+
+
+def _expected_depth(n_others: float) -> float:
+    """The mean number of random cuts that part a point from so many others, within 0.04."""
+    return 2 * math.log1p(n_others / 1.5)
+
+
+def _as_ensemble(roots: Sequence[_Cell], sample_size: int) -> tuple[TreeEnsemble, list[_Cell]]:
+    """The trees and the cell of each node. A value is a path length relative to an ordinary one."""
+    nodes, cells, ordinary = [], [], _expected_depth(sample_size - 1)
+    for tree, root in enumerate(roots):
+        drawn, pending = (sample_size - 1) / max(root.n_rows, 1), [(root, 0.0)]
+        for node, (cell, length) in enumerate(pending):
+            children = (len(pending), len(pending) + 1) if cell.halves else (-1, -1)
+            value = (length + _expected_depth(drawn * cell.n_rows)) / ordinary
+            nodes.append((tree, node, cell.feature, cell.threshold, *children, value, cell.n_rows))
+            cells.append(cell)
+            # A cut lengthens a path only if the sample has a point on its other side.
+            for half, other in zip(cell.halves, cell.halves[::-1]):
+                pending.append((half, length - math.expm1(-drawn * other.n_rows)))
+    columns = ["tree", "node", "feature", "threshold", "left", "right", "value", "n_rows"]
+    return TreeEnsemble(pd.DataFrame(nodes, columns=columns)), cells
+
+
+def _leaf_counts(points: DataFrame, forest: TreeEnsemble) -> pd.DataFrame:
+    leaves, n_nodes = forest.leaf_finder(), len(forest.nodes)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(n_nodes, np.int64)
+        for batch in batches:
+            for reached in leaves(batch.to_numpy(float)):
+                np.add.at(counts, reached.ravel(), 1)
+        yield pd.DataFrame({"leaf": np.flatnonzero(counts), "n_rows": counts[counts > 0]})
+
+    per_task = points.mapInPandas(count, "leaf long, n_rows long")
+    return per_task.groupBy("leaf").agg(F.sum("n_rows")).toArrow().to_pandas()
+
+
+def grow_forest(points: DataFrame, n_trees: int, sample_size: int, seed: int) -> TreeEnsemble:
+    """A forest over all columns of the points, whose nodes also carry their ``n_rows``."""
+    require_positive(n_trees=n_trees)
+    require_between(2, math.inf, sample_size=sample_size)
+    corners = (F.array(*map(F.zeroifnull, map(end, points.columns))) for end in (F.min, F.max))
+    low, high, n_rows = points.agg(*corners, F.count("*")).first()
+    random = np.random.default_rng(abs(seed))
+    cells = roots = [_Cell(np.array(low), np.array(high), n_rows) for _ in range(n_trees)]
+    for _ in range(_N_PASSES):
+        for cell in cells:
+            if not cell.halves and cell.n_rows > _CROWDED_SHARE * n_rows:
+                cell.cut(_LEVELS_PER_PASS, random)
+        forest, cells = _as_ensemble(roots, sample_size)
+        for leaf, count in _leaf_counts(points, forest).itertuples(index=False):
+            cells[leaf].n_rows = count
+        for root in roots:
+            root.add_up()
+    return _as_ensemble(roots, sample_size)[0]
 
 
 def with_isolation_score(
     rows: DataFrame,
-    identity: Sequence[str],
     features: Sequence[str],
     n_trees: int = 100,
     sample_size: int = 256,
     seed: int = 42,
 ) -> DataFrame:
-    """Add ``isolation_score``, between 0 and 1. The ``identity`` columns must be unique per row."""
-    require_positive(n_trees=n_trees, sample_size=sample_size)
-    features = list(features)
-    rows = materialize(rows)
-    n_rows = max(rows.count(), 1)
-    pool_size = min(n_rows, n_trees * sample_size)
-    samples = (
-        rows.where(uniform_draw(seed, *identity) < pool_size / n_rows)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        .where(uniform_draw(seed, "tree", *identity) < sample_size / pool_size)
-        .select("tree", *features)
-    )
-
-    def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree = sample["tree"].iat[0]
-        random = np.random.default_rng([abs(seed), tree])
-        return _grow_tree(sample[features].to_numpy(float), random).assign(tree=tree)
-
-    forest = TreeEnsemble.from_table(samples.groupBy("tree").applyInPandas(grow, NODE_SCHEMA))
-    mean_length = forest.sum_of_leaves(features) / max(forest.n_trees, 1)
-    return rows.withColumn("isolation_score", F.pow(2.0, -mean_length))
+    """Add ``isolation_score``, between 0 and 1."""
+    # Rows are small but costly to walk through the trees, so they are spread whatever their size.
+    rows = materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    forest = grow_forest(rows.select(*features), n_trees, sample_size, seed)
+    return rows.withColumn("isolation_score", F.pow(2.0, -forest.sum_of_leaves(features) / n_trees))

@@ -169,15 +169,15 @@ def anomaly_isolation_scores(
     data_dir: str,
     *,
     n_trees: int = 100,
+    sample_size: int = 256,
     seed: int = 42,
     min_score: float = 0.65,
 ) -> DataFrame:
     """An isolation-forest score for every site hour, as a second signal that needs no baseline."""
     require_between(0, 1, min_score=min_score)
     hours = isolation.hour_features(all_series(spark, data_dir))
-    scored = isolation.with_isolation_score(
-        hours, ["pop", "timestamp"], isolation.HOUR_FEATURES, n_trees=n_trees, seed=seed
-    )
+    features = isolation.HOUR_FEATURES
+    scored = isolation.with_isolation_score(hours, features, n_trees, sample_size, seed)
     is_anomaly = (F.col("isolation_score") > min_score).alias("is_anomaly")
     return scored.select("pop", "timestamp", "observed", "deviation", "isolation_score", is_anomaly)
 
