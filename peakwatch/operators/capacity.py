@@ -24,6 +24,11 @@ def _has_capacity() -> Column:
     return is_finite("capacity_gbps") & (F.col("capacity_gbps") > 0)
 
 
+def with_capacity(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the site's ``capacity_gbps``, which is null unless it is finite and positive."""
+    return with_site_columns(rows, sites.where(_has_capacity()), "capacity_gbps")
+
+
 def demand_projection(
     sites: DataFrame,
     holidays: DataFrame,
@@ -59,7 +64,7 @@ def headroom(forecast: DataFrame, sites: DataFrame) -> DataFrame:
         F.max("forecast").alias("peak_forecast_gbps"), F.max("upper_80").alias("needed_gbps")
     )
     utilisation = F.col("needed_gbps") / F.col("capacity_gbps")
-    return with_site_columns(peaks, sites.where(_has_capacity()), "capacity_gbps").withColumns(
+    return with_capacity(peaks, sites).withColumns(
         {"utilisation": utilisation, "is_short": utilisation > 1}
     )
 

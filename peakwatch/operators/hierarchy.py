@@ -1,6 +1,6 @@
-"""Forecasts for sites, regions and the nation that add up.
+"""Peaks and forecasts for sites, regions and the nation.
 
-Results have one row per ``level`` (site, region or national), ``node`` and hour.
+Results have one row per ``level`` (site, region or national), ``node`` and period.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import quotient
+from peakwatch.functions.numeric import NOISE, quotient
 from peakwatch.models import Forecaster
 from peakwatch.operators.enrichment import with_site_columns
 from peakwatch.operators.series import at_least, in_series_order, tail
@@ -63,6 +63,30 @@ def roll_up(site_rows: DataFrame, by: str, *aggregates: Column) -> DataFrame:
     )
 
 
+def coincident_peaks(series: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each week's peak of a region's or the nation's summed load, against its sites' own peaks.
+
+    Sites peak at different hours, so shared links need only ``coincidence_factor`` of their sum.
+    """
+    site_hours = materialize(with_region(series.select("pop", "timestamp", "y"), sites))
+    week, node_week = utc.week_start("timestamp").alias("week"), ["level", "node", "week"]
+    peak, site_peaks = F.col("peak_gbps"), F.col("site_peaks_gbps")
+    shared = (
+        roll_up(site_hours, "timestamp", F.sum("y").alias("load"))
+        .select("*", week)
+        .withColumn("peak_gbps", F.max("load").over(Window.partitionBy(*node_week)))
+        .where(peak - F.col("load") <= NOISE * F.abs(peak))
+        .groupBy(*node_week, peak)
+        .agg(F.min("timestamp").alias("peak_ts"))
+    )
+    own = site_hours.groupBy("pop", "region_name", week).agg(F.max("y").alias("y"))
+    summed = roll_up(own, "week", F.count("*").alias("n_pops"), F.sum("y").alias("site_peaks_gbps"))
+    factor = F.when(site_peaks > 0, peak / site_peaks).alias("coincidence_factor")
+    return shared.join(summed, node_week).select(
+        *node_week, "n_pops", "peak_ts", peak, site_peaks, factor
+    )
+
+
 def bottom_up(
     series: DataFrame,
     sites: DataFrame,

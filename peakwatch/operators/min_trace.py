@@ -13,7 +13,7 @@ nodes is an aggregate, and the one system to solve has T + 1 unknowns however la
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
@@ -41,7 +41,7 @@ def node_forecasts(
     has its ``errors`` in time order and its ``base`` forecast for one horizon.
     """
     active = at_least(series, plan.required_length(model.min_history))
-    nodes = materialize(_node_series(with_region(active, sites)))
+    nodes = materialize(node_series(with_region(active, sites)))
     error = F.col("actual") - F.col("forecast")
     tested = model.backtest(nodes, plan).groupBy("pop")
     ahead = model.fit(nodes).predict(plan.horizon).groupBy("pop")
@@ -75,13 +75,13 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _node_series(site_hours: DataFrame) -> DataFrame:
-    """Sites and their totals as one series table. A total covers the hours all its sites share."""
-    totals = (
-        roll_up(site_hours, "timestamp", F.sum("y").alias("y"), F.count("*").alias("n_sites"))
-        .withColumn("all_sites", F.max("n_sites").over(Window.partitionBy(*_NODE)))
-        .where(F.col("n_sites") == F.col("all_sites"))
-    )
+def node_series(site_hours: DataFrame) -> DataFrame:
+    """Sites and their totals as one series table.
+
+    A total spans its oldest site's history. A site carried no traffic before its first hour, so it
+    adds nothing there.
+    """
+    totals = roll_up(site_hours, "timestamp", F.sum("y").alias("y"))
     sites = site_hours.withColumns({"level": F.lit("site"), "node": F.col("pop")})
     # Models tell series apart by ``pop`` alone, and a region may be named like a site.
     name = F.concat_ws(":", *_NODE)

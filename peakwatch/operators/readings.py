@@ -75,8 +75,16 @@ def is_within_last(readings: DataFrame, span: timedelta) -> Column:
 
 
 def trailing_period(readings: DataFrame, span: timedelta) -> DataFrame:
-    """The rows at most ``span`` older than the newest row of the whole table."""
-    return readings.where(is_within_last(readings, span))
+    """The rows at most ``span`` older than the newest row of the whole table.
+
+    The bound is a constant, so the scan skips older row groups and ``date`` folders.
+    """
+    newest = readings.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    oldest = utc.shift(F.timestamp_micros(F.lit(newest).cast("long")), -1, span)
+    recent = readings.where(F.col("timestamp") >= oldest)
+    if "date" in recent.columns:
+        recent = recent.where(F.col("date") >= utc.date_of(oldest))
+    return recent
 
 
 def ordered_preview(readings: DataFrame, n_rows: int) -> DataFrame:

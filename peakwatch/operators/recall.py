@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
-from peakwatch.operators.detection import ANOMALY_TYPES
+from peakwatch.operators.detection import ANOMALY_TYPES, OUTAGE, SURGE
 from peakwatch.operators.enrichment import with_holiday_flag
 from peakwatch.operators.skew import lookup_join
 from peakwatch.sources.workspace import materialize
@@ -23,6 +23,29 @@ def _faults(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("type").isin(*ANOMALY_TYPES))
 
 
+def _with_window(incidents: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+    just_before = utc.shift("start_ts", -1, before + timedelta(microseconds=1))
+    return incidents.withColumns(
+        {
+            "first_hour": utc.period_number(just_before, utc.HOUR) + 1,
+            "last_hour": utc.period_number(utc.shift("start_ts", 1, after), utc.HOUR),
+        }
+    )
+
+
+def _window_hours(windowed: DataFrame) -> DataFrame:
+    windows = windowed.select(*_WINDOW).distinct()
+    return windows.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
+
+
+def fault_hours(
+    incidents: DataFrame, before: timedelta = MATCH_BEFORE, after: timedelta = MATCH_AFTER
+) -> DataFrame:
+    """Each ``pop`` and ``hour`` number around a labelled outage or surge, marked ``near_fault``."""
+    hours = _window_hours(_with_window(_faults(incidents), before, after))
+    return hours.select("pop", "hour", F.lit(True).alias("near_fault")).distinct()
+
+
 class AlertReview:
     """Recall and precision of one run of hourly scores.
 
@@ -52,6 +75,7 @@ class AlertReview:
             "timestamp",
             utc.period_number("timestamp", utc.HOUR).alias("hour"),
             F.abs("z_score").alias("abs_z"),
+            F.when(F.col("z_score") < 0, OUTAGE).otherwise(SURGE).alias("flag_type"),
         )
 
     def in_scope(self, incidents: DataFrame) -> DataFrame:
@@ -69,28 +93,28 @@ class AlertReview:
 
         A flag of either type catches an incident. ``n_truth`` also counts labels of other types.
         """
+        return self._recall_of(self._answered_label_counts(incidents))
 
-        def caught_share(*kinds: str) -> Column:
-            labels = F.when(F.col("type").isin(*kinds), F.col("count"))
-            return F.sum(labels * F.col("caught").cast("int")) / F.sum(labels)
+    def exact_recall(self, planted: DataFrame) -> DataFrame:
+        """``recall`` for labels known to be exact, such as those of ``plan_incidents``.
 
-        per_site = self._answered_label_counts(incidents).groupBy("pop")
-        shares = {f"{kind}_recall": caught_share(kind) for kind in ANOMALY_TYPES}
-        shares["overall_recall"] = caught_share(*ANOMALY_TYPES)
-        recalls = per_site.agg(
-            F.sum("count").alias("n_truth"), *(share.alias(name) for name, share in shares.items())
-        )
-        return self._sites.join(recalls, "pop", "left").select(
-            "pop", F.zeroifnull("n_truth").alias("n_truth"), "n_flagged", *shares
+        Only a flag of a fault's own type, in one of its own hours, catches it.
+        """
+        first, fault = utc.period_number("start_ts", utc.HOUR), [*_WINDOW, "type"]
+        last = first + F.col("end_idx") - F.col("start_idx") - 1
+        hours = (
+            planted.withColumns({"first_hour": first, "last_hour": last})
+            .groupBy(*fault)
+            .count()
+            .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
         )
+        caught = F.bool_or(F.col("flag_type").eqNullSafe(F.col("type"))).alias("caught")
+        flagged = hours.join(self._flags, ["pop", "hour"], "left")
+        return self._recall_of(flagged.groupBy(*fault, "count").agg(caught))
 
     def precision(self, incidents: DataFrame, holidays: DataFrame) -> DataFrame:
         """Per scored site, its flags split into matched, on a holiday, and unexplained."""
-        near_faults = (
-            self._window_hours(self._with_window(_faults(incidents)))
-            .select("pop", "hour", F.lit(True).alias("near_fault"))
-            .distinct()
-        )
+        near_faults = fault_hours(incidents, self._before, self._after)
         is_matched = F.isnotnull("near_fault")
         classes = (
             with_holiday_flag(self._flags, holidays)
@@ -128,28 +152,32 @@ class AlertReview:
             .withColumn("recall", F.try_divide("n_caught", "n_truth"))
         )
 
+    def _recall_of(self, label_counts: DataFrame) -> DataFrame:
+        def caught_share(*kinds: str) -> Column:
+            labels = F.when(F.col("type").isin(*kinds), F.col("count"))
+            return F.sum(labels * F.col("caught").cast("int")) / F.sum(labels)
+
+        per_site = label_counts.groupBy("pop")
+        shares = {f"{kind}_recall": caught_share(kind) for kind in ANOMALY_TYPES}
+        shares["overall_recall"] = caught_share(*ANOMALY_TYPES)
+        recalls = per_site.agg(
+            F.sum("count").alias("n_truth"), *(share.alias(name) for name, share in shares.items())
+        )
+        return self._sites.join(recalls, "pop", "left").select(
+            "pop", F.zeroifnull("n_truth").alias("n_truth"), "n_flagged", *shares
+        )
+
     def _answered_label_counts(self, incidents: DataFrame) -> DataFrame:
         start_hour = utc.floor_to("start_ts", utc.HOUR).alias("start_ts")
         labels = self._with_window(incidents).groupBy(*_WINDOW, "type", start_hour).count()
         return self._with_answers(self.in_scope(labels))
 
     def _with_window(self, incidents: DataFrame) -> DataFrame:
-        just_before = utc.shift("start_ts", -1, self._before + timedelta(microseconds=1))
-        return incidents.withColumns(
-            {
-                "first_hour": utc.period_number(just_before, utc.HOUR) + 1,
-                "last_hour": utc.period_number(utc.shift("start_ts", 1, self._after), utc.HOUR),
-            }
-        )
-
-    @staticmethod
-    def _window_hours(windowed: DataFrame) -> DataFrame:
-        windows = windowed.select(*_WINDOW).distinct()
-        return windows.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
+        return _with_window(incidents, self._before, self._after)
 
     def _with_answers(self, windowed: DataFrame) -> DataFrame:
         answers = (
-            self._window_hours(windowed)
+            _window_hours(windowed)
             .join(self._flags, ["pop", "hour"])
             .groupBy(*_WINDOW)
             .agg(

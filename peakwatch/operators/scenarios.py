@@ -21,14 +21,23 @@ class FaultKind(NamedTuple):
 
 
 # The standard rehearsal, and the rows at each end of a series in which no fault starts.
+N_OUTAGES, N_SURGES = 4, 3
 STANDARD_FAULTS = (
-    FaultKind(OUTAGE, per_series=4, duration=(1, 6), factor=(0.1, 0.3)),
-    FaultKind(SURGE, per_series=3, duration=(2, 8), factor=(1.5, 2.0)),
+    FaultKind(OUTAGE, per_series=N_OUTAGES, duration=(1, 6), factor=(0.1, 0.3)),
+    FaultKind(SURGE, per_series=N_SURGES, duration=(2, 8), factor=(1.5, 2.0)),
 )
 QUIET_START = 48
 QUIET_END = 24
 
 
+def standard_faults(n_outages: int, n_surges: int) -> list[FaultKind]:
+    """The standard kinds of fault, in other numbers."""
+    if min(n_outages, n_surges) < 0:
+        raise ValueError("n_outages and n_surges must not be negative")
+    counts = {OUTAGE: n_outages, SURGE: n_surges}
+    return [kind._replace(per_series=counts[kind.type]) for kind in STANDARD_FAULTS]
+
+
 def plan_incidents(
     extents: DataFrame,
     seed: int,

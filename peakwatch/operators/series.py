@@ -23,6 +23,7 @@ from peakwatch.functions import utc
 from peakwatch.functions.numeric import finite_or_null, is_finite
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.readings import as_readings, usable
+from peakwatch.sources.workspace import materialize
 
 SITE = ("pop",)
 SERIES_COLUMNS = ("timestamp", "y", "pos", "n_obs", "period_us")
@@ -31,6 +32,9 @@ SERIES_COLUMNS = ("timestamp", "y", "pos", "n_obs", "period_us")
 # many periods in a row through the shuffles and the sort builds a series three times faster.
 _BLOCK_PERIODS = 12
 
+# A gap is filled in runs of this many periods, so that no array is as long as the gap.
+_FILL_PERIODS = 4096
+
 
 def in_series_order(*keys: str) -> WindowSpec:
     """The window over each series of a series table, oldest row first."""
@@ -47,15 +51,22 @@ def period_means(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFrame
     )
 
 
+def _usable_period(period: timedelta) -> Column:
+    return F.when(is_finite("traffic_gbps"), utc.period_number("timestamp", period))
+
+
 def _period_blocks(readings: DataFrame, period: timedelta) -> DataFrame:
-    """The period means, a block of consecutive periods to a row, with gaps inside it filled."""
+    """The period means, a block of consecutive periods to a row, with gaps inside it filled.
+
+    A site's rows without a time or a finite value make one block with a null ``block_start``.
+    """
+    require_positive(period=period.total_seconds())
     number, slot = F.col("number"), F.col("slot")
     values = [F.when(slot == index, F.col("traffic_gbps")) for index in range(_BLOCK_PERIODS)]
     means = [f"mean_{index}" for index in range(_BLOCK_PERIODS)]
     latest_means = [F.coalesce(*means[index::-1]) for index in range(_BLOCK_PERIODS)]
     return (
-        usable(readings)
-        .withColumn("number", utc.period_number("timestamp", period))
+        readings.withColumn("number", _usable_period(period))
         .withColumn("slot", F.pmod(number, _BLOCK_PERIODS))
         .groupBy("pop", (number - slot).alias("block_start"))
         .agg(
@@ -71,9 +82,12 @@ def _period_blocks(readings: DataFrame, period: timedelta) -> DataFrame:
 
 def regular_series(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFrame:
     """The series table of the readings, from each site's first period with a value to its last."""
-    require_positive(period=period.total_seconds())
+    return _expand_blocks(_period_blocks(usable(readings), period), period)
+
+
+def _expand_blocks(blocks: DataFrame, period: timedelta) -> DataFrame:
     window = Window.partitionBy("pop").orderBy("block_start")
-    blocks = _period_blocks(readings, period).withColumns(
+    blocks = blocks.withColumns(
         {
             "held_until": F.coalesce(F.lead("first_seen").over(window) - 1, "last_seen"),
             "first": F.min("first_seen").over(whole_partition(window)),
@@ -82,7 +96,10 @@ def regular_series(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFra
     )
     number = F.col("number")
     slot = F.least(number - F.col("block_start"), F.lit(_BLOCK_PERIODS)).cast("int")
-    return blocks.withColumn("number", F.explode(F.sequence("first_seen", "held_until"))).select(
+    run_starts = F.sequence("first_seen", "held_until", F.lit(_FILL_PERIODS))
+    run = F.sequence("run_start", F.least(F.col("run_start") + _FILL_PERIODS - 1, "held_until"))
+    runs = blocks.withColumn("run_start", F.explode(run_starts))
+    return runs.withColumn("number", F.explode(run)).select(
         "pop",
         utc.period_start(number, period).alias("timestamp"),
         F.coalesce(F.get("filled", slot), F.element_at("filled", -1)).alias("y"),
@@ -98,23 +115,37 @@ def series_extents(readings: DataFrame, period: timedelta = utc.HOUR) -> DataFra
 
     A site that never gave a usable reading has length 0.
     """
-    number = F.when(is_finite("traffic_gbps"), utc.period_number("timestamp", period))
-    first, last = F.min(number), F.max(number)
-    return (
-        readings.where(F.isnotnull("pop"))
-        .groupBy("pop")
-        .agg(
-            utc.period_start(first, period).alias("first_ts"),
-            utc.period_start(last, period).alias("last_ts"),
-            F.zeroifnull(last - first + 1).alias("n_obs"),
-        )
-        .withColumn("period_us", F.lit(utc.micros(period)).cast("long"))
+    number = _usable_period(period)
+    return _extents(readings.where(F.isnotnull("pop")), F.min(number), F.max(number), period)
+
+
+def _extents(rows: DataFrame, first: Column, last: Column, period: timedelta) -> DataFrame:
+    return rows.groupBy("pop").agg(
+        utc.period_start(first, period).alias("first_ts"),
+        utc.period_start(last, period).alias("last_ts"),
+        F.zeroifnull(last - first + 1).alias("n_obs"),
+        F.lit(utc.micros(period)).cast("long").alias("period_us"),
     )
 
 
-def latest_hour(readings: DataFrame) -> Column:
-    """The last hour of any site's series, as a scalar subquery."""
-    return usable(readings).agg(utc.floor_to(F.max("timestamp"), utc.HOUR)).scalar()
+class HourlyTraffic:
+    """The hourly means of the readings, kept so that several results cost one scan of them."""
+
+    def __init__(self, readings: DataFrame):
+        self._blocks = materialize(_period_blocks(readings.where(F.isnotnull("pop")), utc.HOUR))
+
+    def series(self) -> DataFrame:
+        """The ``regular_series`` of the readings."""
+        return _expand_blocks(self._blocks.where(F.isnotnull("block_start")), utc.HOUR)
+
+    def extents(self) -> DataFrame:
+        """The ``series_extents`` of the readings."""
+        return _extents(self._blocks, F.min("first_seen"), F.max("last_seen"), utc.HOUR)
+
+    def latest_hour(self) -> Column:
+        """The last hour of any site's series, as a constant."""
+        number = self._blocks.agg(F.max("last_seen")).first()[0]
+        return utc.period_start(F.lit(number).cast("long"), utc.HOUR)
 
 
 def at_least(series: DataFrame, n_obs: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.models import ConformalNaive
-from peakwatch.operators import capacity
+from peakwatch.operators import capacity, events, hierarchy, history
 from peakwatch.operators.capacity import GROWTH_RATE
 from peakwatch.operators.enrichment import peak_per_subscriber
 from peakwatch.plans.inputs import all_series
@@ -54,3 +54,26 @@ def traffic_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily peak demand per subscriber."""
     counts = read_table(spark, data_dir, "subscriber_counts")
     return peak_per_subscriber(read_traffic(spark, data_dir), counts)
+
+
+def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's regional and national peak, against the sum of the sites' own peaks."""
+    sites = read_table(spark, data_dir, "sites", "pop", "region_name")
+    return hierarchy.coincident_peaks(all_series(spark, data_dir), sites)
+
+
+def event_capacity_plan(
+    spark: SparkSession, data_dir: str, *, max_lag_hours: int = 24
+) -> DataFrame:
+    """Which sites each coming broadcast or release would push over capacity, by past lifts."""
+    sites = read_table(spark, data_dir, "sites", "pop", "region_name", "capacity_gbps")
+    schedule = read_table(spark, data_dir, "demand_events")
+    return events.event_capacity_plan(read_traffic(spark, data_dir), sites, schedule, max_lag_hours)
+
+
+def level_shifts(
+    spark: SparkSession, data_dir: str, *, n_days: int = 7, min_size: float = 1.1
+) -> DataFrame:
+    """Lasting steps in each site's traffic, and whether its subscribers moved with them."""
+    counts = read_table(spark, data_dir, "subscriber_counts")
+    return history.level_shifts(all_series(spark, data_dir), counts, n_days, min_size)

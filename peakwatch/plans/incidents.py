@@ -1,28 +1,49 @@
-"""Jobs that judge the detector against labelled and planted incidents."""
+"""Jobs that use labelled and planted incidents to judge the detector and to clean history."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
-from peakwatch.operators import scenarios
+from peakwatch.functions import utc
+from peakwatch.operators import history, scenarios
 from peakwatch.operators.calibration import DEFAULT_THRESHOLD
 from peakwatch.operators.detection import required_length, score_holdout
-from peakwatch.operators.recall import AlertReview
-from peakwatch.operators.series import series_extents
+from peakwatch.operators.readings import as_readings
+from peakwatch.operators.recall import MATCH_BEFORE, AlertReview
+from peakwatch.operators.scenarios import N_OUTAGES, N_SURGES, standard_faults
+from peakwatch.operators.series import HourlyTraffic, series_extents
 from peakwatch.plans.anomalies import FORTNIGHT, MAX_THRESHOLD, MIN_THRESHOLD, MONTH
 from peakwatch.plans.inputs import all_series, load_series, validated_series
 from peakwatch.plans.loading import incident_labels_load
-from peakwatch.sources.outputs import publish_csv
-from peakwatch.sources.tables import read_table, read_traffic
-from peakwatch.sources.workspace import output_folder
+from peakwatch.sources.outputs import publish_csv, require_apart, write_parquet
+from peakwatch.sources.tables import read_parquet, read_table, read_traffic, table_path
+from peakwatch.sources.workspace import materialize, output_folder
 
 _LABEL = ("pop", "type", "start_ts")
 
+# How many hours before an incident's reported start a flag still counts for it.
+TOLERANCE_HOURS = MATCH_BEFORE / utc.HOUR
 
-def _review(spark: SparkSession, data_dir: str, holdout: int, threshold: float) -> AlertReview:
-    return AlertReview(score_holdout(all_series(spark, data_dir), holdout, threshold))
+
+def _tolerance(hours: float) -> timedelta:
+    if hours < 0:
+        raise ValueError(f"tolerance_hours must not be negative, got {hours}")
+    return hours * utc.HOUR
+
+
+def _review(series: DataFrame, holdout: int, threshold: float, tolerance: float) -> AlertReview:
+    return AlertReview(score_holdout(series, holdout, threshold), before=_tolerance(tolerance))
+
+
+def _labels(spark: SparkSession, data_dir: str, folder: str, files: str | None) -> DataFrame:
+    if files is None:
+        return read_table(spark, data_dir, "incidents", *_LABEL)
+    if str(files).rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, files, "incidents", *_LABEL)
+    return incident_labels_load(spark, data_dir, output_dir=folder, label_files=files)
 
 
 def detect_anomalies(
@@ -32,21 +53,19 @@ def detect_anomalies(
     output_dir: str | None = None,
     holdout: int = MONTH,
     threshold: float = DEFAULT_THRESHOLD,
+    tolerance_hours: float = TOLERANCE_HOURS,
     label_files: str | None = None,
 ) -> DataFrame:
     """Flag outages and surges in each site's last hours and report recall against the labels.
 
-    Labels come from the CSV files at ``label_files`` or else from the ``incidents`` table. The
-    report is also written to ``detection_summary`` as CSV.
+    Labels come from the CSV or ``.parquet`` files at ``label_files``, or else from the
+    ``incidents`` table. The report is also written to ``detection_summary`` as CSV.
     """
     require_positive(holdout=holdout, threshold=threshold)
     folder = output_folder(spark, output_dir)
-    if label_files is None:
-        labels = read_table(spark, data_dir, "incidents", *_LABEL)
-    else:
-        labels = incident_labels_load(spark, data_dir, output_dir=folder, label_files=label_files)
+    labels = _labels(spark, data_dir, folder, label_files)
     series = load_series(spark, data_dir, required_length(holdout), folder)
-    review = AlertReview(score_holdout(series, holdout, threshold))
+    review = _review(series, holdout, threshold, tolerance_hours)
     return publish_csv(review.recall(labels), f"{folder}/detection_summary")
 
 
@@ -56,10 +75,12 @@ def match_incidents(
     *,
     holdout: int = MONTH,
     threshold: float = DEFAULT_THRESHOLD,
+    tolerance_hours: float = TOLERANCE_HOURS,
 ) -> DataFrame:
     """Whether the detector caught each labelled incident, and when it first fired."""
     incidents = read_table(spark, data_dir, "incidents", "incident_id", *_LABEL).distinct()
-    return _review(spark, data_dir, holdout, threshold).match(incidents)
+    review = _review(all_series(spark, data_dir), holdout, threshold, tolerance_hours)
+    return review.match(incidents)
 
 
 def false_alarm_report(
@@ -68,27 +89,41 @@ def false_alarm_report(
     *,
     holdout: int = MONTH,
     threshold: float = DEFAULT_THRESHOLD,
+    tolerance_hours: float = TOLERANCE_HOURS,
 ) -> DataFrame:
     """Each site's alert precision, and how many unexplained alerts fall on holidays."""
-    return _review(spark, data_dir, holdout, threshold).precision(
+    review = _review(all_series(spark, data_dir), holdout, threshold, tolerance_hours)
+    return review.precision(
         read_table(spark, data_dir, "incidents", *_LABEL), read_table(spark, data_dir, "holidays")
     )
 
 
 def detector_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, holdout: int = MONTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout: int = MONTH,
+    tolerance_hours: float = TOLERANCE_HOURS,
 ) -> DataFrame:
     """Alert volume against incident recall at every threshold that operators may set."""
     tenths = range(int(10 * MIN_THRESHOLD), int(10 * MAX_THRESHOLD) + 1)
     incidents = read_table(spark, data_dir, "incidents", *_LABEL)
-    return _review(spark, data_dir, holdout, MIN_THRESHOLD).sweep(incidents, tenths)
+    review = _review(all_series(spark, data_dir), holdout, MIN_THRESHOLD, tolerance_hours)
+    return review.sweep(incidents, tenths)
 
 
 def plan_incidents(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    seed: int = 42,
+    n_outages: int = N_OUTAGES,
+    n_surges: int = N_SURGES,
 ) -> DataFrame:
     """Draw a repeatable plan of test outages and surges; writes ``planned_incidents`` as CSV."""
-    plan = scenarios.plan_incidents(series_extents(read_traffic(spark, data_dir)), seed)
+    extents = series_extents(read_traffic(spark, data_dir))
+    plan = scenarios.plan_incidents(extents, seed, standard_faults(n_outages, n_surges))
     return publish_csv(plan, f"{output_folder(spark, output_dir)}/planned_incidents")
 
 
@@ -118,17 +153,43 @@ def detector_rehearsal(
     *,
     output_dir: str | None = None,
     seed: int = 42,
+    n_outages: int = N_OUTAGES,
+    n_surges: int = N_SURGES,
     holdout: int = MONTH,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Plant faults in each site's last hours and report the detector's recall on them.
 
-    Unlike operators' labels, these are complete and exact, and every site has some.
+    Unlike operators' labels, these are complete and exact, and every site has some. A fault is
+    therefore caught only by a flag of its own type within its own hours.
     """
-    traffic = read_traffic(spark, data_dir)
+    kinds = standard_faults(n_outages, n_surges)
+    traffic = HourlyTraffic(read_traffic(spark, data_dir))
     folder = output_folder(spark, output_dir)
     series = validated_series(traffic, required_length(holdout), folder)
-    drawn = scenarios.plan_incidents(series_extents(traffic), seed, within_last=holdout)
+    drawn = scenarios.plan_incidents(traffic.extents(), seed, kinds, within_last=holdout)
     plan = publish_csv(drawn, f"{folder}/planned_incidents")
     stressed = scenarios.apply_incidents(series, plan).withColumn("y", F.col("stressed_gbps"))
-    return AlertReview(score_holdout(stressed, holdout, threshold)).recall(plan)
+    return AlertReview(score_holdout(stressed, holdout, threshold)).exact_recall(plan)
+
+
+def history_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    label_files: str | None = None,
+    tolerance_hours: float = TOLERANCE_HOURS,
+) -> DataFrame:
+    """Clean each site's history of gaps and incidents, so that forecasts do not repeat them.
+
+    The repaired traffic replaces any earlier store in the output folder, which the forecasting jobs
+    can then take as their data folder. Labels are read as in ``detect_anomalies``.
+    """
+    folder, tolerance = output_folder(spark, output_dir), _tolerance(tolerance_hours)
+    store = f"{folder}/telemetry.parquet"
+    require_apart(spark, table_path(spark, data_dir, "telemetry"), store)
+    labels = _labels(spark, data_dir, folder, label_files)
+    repaired = materialize(history.repair_history(all_series(spark, data_dir), labels, tolerance))
+    write_parquet(as_readings(repaired, "repaired_gbps"), store)
+    return repaired

@@ -93,3 +93,22 @@ SELECT pop, factor_percent,
        n_caught / 336 AS recall
 FROM planted GROUP BY 1, 2
 """
+
+HISTORY_REPAIR = f"""
+WITH {SERIES},
+faults AS (
+    SELECT pop, timezone('UTC', start_ts) AS start_ts FROM incidents
+    WHERE type IN ('outage', 'surge')
+),
+marked AS MATERIALIZED (
+    SELECT pop, timestamp, y, isodow(timestamp) * 24 + hour(timestamp) AS slot,
+           CASE WHEN n_readings = 0 THEN 'gap'
+                WHEN EXISTS (FROM faults l WHERE l.pop = s.pop AND {_IN_WINDOW}) THEN 'incident'
+                ELSE 'clean' END AS status
+    FROM series s
+)
+SELECT m.pop, m.timestamp, m.y AS traffic_gbps, m.status,
+       nullif(c.timestamp, m.timestamp) AS source_ts, coalesce(c.y, m.y) AS repaired_gbps
+FROM marked m ASOF LEFT JOIN (FROM marked WHERE status = 'clean') c
+ON m.pop = c.pop AND m.slot = c.slot AND m.timestamp >= c.timestamp
+"""

@@ -1,12 +1,12 @@
-"""The inputs that many jobs share, and the report of series too short to use."""
+"""The inputs that many jobs share, and the reports of the series that they leave out."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.operators.enrichment import ExogenousTables
-from peakwatch.operators.series import at_least, regular_series, series_extents
+from peakwatch.operators.series import HourlyTraffic, at_least, regular_series
 from peakwatch.sources.outputs import write_csv
 from peakwatch.sources.tables import read_table, read_traffic
 from peakwatch.sources.workspace import output_folder
@@ -30,20 +30,26 @@ def report_short_series(extents: DataFrame, min_hours: int, output_dir: str | No
         logger.warning("Skipped %d series shorter than %d hours; see %s", n_short, min_hours, path)
 
 
-def validated_series(readings: DataFrame, min_hours: int, output_dir: str | None) -> DataFrame:
+def report_retired_series(extents: DataFrame, silent_since: Column, output_dir: str) -> None:
+    """List the sites whose series end before an instant in ``retired_series``."""
+    retired = extents.where(F.col("last_ts") < silent_since)
+    write_csv(retired.select("pop", "last_ts"), f"{output_dir}/retired_series")
+
+
+def validated_series(traffic: HourlyTraffic, min_hours: int, output_dir: str | None) -> DataFrame:
     """The series that are fit for a model: hourly, finite, gap-free and of ``min_hours`` or more.
 
     Sites that cannot give such a series are reported rather than allowed to stop the run.
     """
-    report_short_series(series_extents(readings), min_hours, output_dir)
-    return at_least(regular_series(readings), min_hours)
+    report_short_series(traffic.extents(), min_hours, output_dir)
+    return at_least(traffic.series(), min_hours)
 
 
 def load_series(
     spark: SparkSession, data_dir: str, min_hours: int, output_dir: str | None
 ) -> DataFrame:
     """``validated_series`` of all the telemetry in a data folder."""
-    return validated_series(read_traffic(spark, data_dir), min_hours, output_dir)
+    return validated_series(HourlyTraffic(read_traffic(spark, data_dir)), min_hours, output_dir)
 
 
 def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +59,10 @@ def all_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_exogenous(spark: SparkSession, data_dir: str) -> ExogenousTables:
     """The subscriber counts and calendars of a data folder."""
+    schedule = ("region_name", "start_ts", "end_ts")
     return ExogenousTables(
         sites=read_table(spark, data_dir, "sites", "pop", "region_name"),
         subscriber_counts=read_table(spark, data_dir, "subscriber_counts"),
         holidays=read_table(spark, data_dir, "holidays"),
-        demand_events=read_table(spark, data_dir, "demand_events"),
+        demand_events=read_table(spark, data_dir, "demand_events", *schedule),
     )

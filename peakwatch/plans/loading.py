@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peakwatch.functions import utc
 from peakwatch.operators.readings import unusable, usable
 from peakwatch.sources.batches import arrival_batches
-from peakwatch.sources.folders import Folder
 from peakwatch.sources.labels import load_labels, read_label_lines
-from peakwatch.sources.outputs import write_parquet
+from peakwatch.sources.outputs import require_apart, write_parquet
 from peakwatch.sources.tables import TRAFFIC_COLUMNS, read_table, table_path
 from peakwatch.sources.workspace import output_folder
 from peakwatch.streaming.ingest import CurrentForecasts, CurrentReadings
@@ -19,12 +18,6 @@ from peakwatch.streaming.rollups import DailyAggregates
 from peakwatch.streaming.runner import View
 
 
-def _require_apart(spark: SparkSession, source: str, *targets: str) -> None:
-    for target in targets:
-        if Folder(spark, target).contains(source):
-            raise ValueError(f"writing {target} would replace the job's own input")
-
-
 def telemetry_store_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, by_date: bool = False
 ) -> DataFrame:
@@ -35,7 +28,7 @@ def telemetry_store_load(
     """
     folder = output_folder(spark, output_dir)
     store, quarantine = f"{folder}/telemetry.parquet", f"{folder}/quarantine"
-    _require_apart(spark, table_path(spark, data_dir, "telemetry"), store, quarantine)
+    require_apart(spark, table_path(spark, data_dir, "telemetry"), store, quarantine)
     arrival = ("reading_id", "received_at")
     raw = read_table(spark, data_dir, "telemetry", *TRAFFIC_COLUMNS, optional=arrival)
     write_parquet(unusable(raw), quarantine)
@@ -62,7 +55,7 @@ def incident_labels_load(
     targets = f"{folder}/labels", f"{folder}/malformed_labels"
     if label_files is None:
         return load_labels(read_table(spark, data_dir, "incident_lines"), *targets)
-    _require_apart(spark, label_files, *targets)
+    require_apart(spark, label_files, *targets)
     return load_labels(read_label_lines(spark, label_files), *targets)
 
 

@@ -23,6 +23,13 @@ CSV_DIALECT = {
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging|\w+=")
 
 
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Raise ``ValueError`` if a job's input lies in a folder that the job is about to replace."""
+    for target in targets:
+        if Folder(spark, target).contains(source):
+            raise ValueError(f"writing {target} would replace the job's own input")
+
+
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, but never a folder that holds anything else."""
     for name in Folder(frame.sparkSession, path).names():

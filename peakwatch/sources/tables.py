@@ -59,7 +59,13 @@ SCHEMAS = {
         "subscribers": "bigint",
     },
     "holidays": {"date": "date"},
-    "demand_events": {"region_name": "string", "start_ts": "timestamp", "end_ts": "timestamp"},
+    "demand_events": {
+        "region_name": "string",
+        "start_ts": "timestamp",
+        "end_ts": "timestamp",
+        "demand_event_id": "bigint",
+        "kind": "string",
+    },
     "events": {"ts": "timestamp", "event_type": "string", "value": "double"},
 }
 

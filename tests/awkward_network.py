@@ -150,12 +150,16 @@ def tables() -> dict[str, list[tuple]]:
         ],
         "holidays": [(date(2025, 12, 27),), (date(2025, 12, 27),), (date(2030, 1, 1),)],
         "demand_events": [
-            (None, before_end(10), before_end(8)),
-            ("north", before_end(9.5), before_end(7.25)),
-            ("north", before_end(20), None),
-            ("south", before_end(3), datetime(9000, 1, 1, tzinfo=UTC)),
-            ("south", before_end(40), before_end(45)),
-            (None, before_end(60.25), before_end(60.75)),
+            (None, before_end(10), before_end(8), 1, "fixture"),
+            ("north", before_end(9.5), before_end(7.25), 2, "fixture"),
+            ("north", before_end(20), None, 3, "fixture"),
+            ("south", before_end(3), datetime(9000, 1, 1, tzinfo=UTC), 4, "release"),
+            ("south", before_end(40), before_end(45), 5, "release"),
+            (None, before_end(60.25), before_end(60.75), 6, "release"),
+            (None, before_end(-158), before_end(-160.5), 7, "fixture"),
+            ("north", before_end(-0.5), before_end(-1), 8, "release"),
+            ("south", before_end(-9), datetime(9000, 1, 1, tzinfo=UTC), 9, "unheard of"),
+            (None, before_end(-9), None, 10, "release"),
         ],
         "forecast_requests": [
             (1, "alpha", "seasonal_naive", None),

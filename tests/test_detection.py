@@ -192,7 +192,7 @@ def test_only_the_week_of_a_level_shift_drifts(spark):
 
 def isolation_scores(series):
     hours = isolation.hour_features(series)
-    scored = isolation.with_isolation_score(hours, ["pop", "timestamp"], isolation.HOUR_FEATURES)
+    scored = isolation.with_isolation_score(hours, isolation.HOUR_FEATURES)
     return table_of(scored, "pop", "timestamp")["isolation_score"].to_numpy()
 
 
@@ -210,3 +210,23 @@ def test_faults_are_the_easiest_hours_to_isolate_at_any_site_size(spark):
 
 def test_identical_hours_are_neither_usual_nor_unusual(spark):
     np.testing.assert_allclose(isolation_scores(series_of(spark, stuck=[1] * 50)), 0.5)
+
+
+def test_every_row_is_counted_in_one_leaf_of_each_tree(spark):
+    points = spark.range(5000).selectExpr("sin(id) AS a", "exp(id % 7) AS b")
+    nodes = isolation.grow_forest(points, n_trees=5, sample_size=16, seed=0).nodes
+    assert nodes.query("left < 0").groupby("tree")["n_rows"].sum().tolist() == [5000] * 5
+
+
+def test_a_planted_fault_needs_a_flag_of_its_own_type_and_hours(spark):
+    flags = {"early": (9, -9.0), "inside": (12, -9.0), "late": (13, -9.0), "opposite": (11, 9.0)}
+    scored = spark.createDataFrame(
+        [(pop, at(hour), z_score, True) for pop, (hour, z_score) in flags.items()],
+        "pop string, timestamp timestamp, z_score double, is_anomaly boolean",
+    )
+    planted = spark.createDataFrame(
+        [(pop, "outage", 10, 13, at(10)) for pop in flags],
+        "pop string, type string, start_idx long, end_idx long, start_ts timestamp",
+    )
+    recalls = rows_of(AlertReview(scored).exact_recall(planted), "pop", "outage_recall")
+    assert recalls == [("early", 0), ("inside", 1), ("late", 0), ("opposite", 0)]

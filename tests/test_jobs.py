@@ -157,6 +157,8 @@ def test_the_detector_catches_most_planted_faults(spark, sample_dir):
         (anomalies.anomaly_scores, {"threshold": 0}),
         (anomalies.anomaly_self_calibrated, {"threshold": 5.1}),
         (anomalies.flagged_events, {"anomaly_type": "dip"}),
+        (incidents.match_incidents, {"tolerance_hours": -1}),
+        (incidents.plan_incidents, {"n_surges": -1}),
     ],
 )
 def test_bad_options_are_refused(spark, sample_dir, job, options):

@@ -4,10 +4,11 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from peakwatch.operators import min_trace
 from peakwatch.plans.forecasts import forecast_reconciled_multilevel
-from tests.support import at, table_of
+from tests.support import at, read_report, rows_of, series_of, table_of
 
 REGION_OF = {"s1": "east", "s2": "east", "s3": "east", "s4": "north", "s5": "west", "s6": "west"}
 NODES = [
@@ -52,8 +53,17 @@ def test_the_distributed_solution_equals_the_dense_one(spark, common_error):
     np.testing.assert_allclose(result["base_forecast"], base.ravel())
 
 
-def test_all_levels_add_up_on_an_awkward_network(spark, awkward_dir):
-    result = table_of(forecast_reconciled_multilevel(spark, awkward_dir), "timestamp")
+def test_a_young_site_does_not_shorten_the_history_of_the_totals(spark):
+    sites = series_of(spark, old=[10] * 1000, young=[3] * 1000).where("pop = 'old' OR pos >= 736")
+    nodes = min_trace.node_series(sites.withColumn("region_name", F.lit("north")))
+    for total in ("national:all", "region:north"):
+        hours = rows_of(nodes.where(F.col("pop") == total), "pos", "y")
+        assert hours == list(enumerate([10] * 736 + [13] * 264))
+
+
+def test_all_levels_add_up_on_an_awkward_network(spark, awkward_dir, tmp_path):
+    reconciled = forecast_reconciled_multilevel(spark, awkward_dir, output_dir=str(tmp_path))
+    result = table_of(reconciled, "timestamp")
     assert np.isfinite(result["forecast"]).all()
     assert not result.duplicated(["level", "node", "timestamp"]).any()
     totals = result.pivot_table("forecast", "timestamp", "level", aggfunc="sum")
@@ -62,3 +72,4 @@ def test_all_levels_add_up_on_an_awkward_network(spark, awkward_dir):
     np.testing.assert_allclose(totals["region"], totals["national"])
     np.testing.assert_allclose(result.query("node == 'stuck'")["forecast"], 0.1, atol=1e-6)
     assert {"lagging", "retired"} & set(result["node"]) == {"lagging"}
+    assert set(read_report(tmp_path / "retired_series")["pop"]) == {"retired", "ancient"}
