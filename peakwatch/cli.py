@@ -52,11 +52,11 @@ def _parsing_of(annotation: object) -> dict[str, object]:
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="peakwatch", description="Run a Peakwatch job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -83,9 +83,9 @@ def _deliver(result: DataFrame, path: str | None, file_format: str) -> None:
         write_parquet(result, path)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, path, file_format = map(options.pop, ("job", "data_dir", "result", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("peakwatch").setLevel(logging.INFO)
@@ -96,4 +96,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     if path is not None and Folder(spark, path).exists():
         raise SystemExit(f"{path} exists already; --result must name a new folder")
-    _deliver(JOBS[name](spark, data_dir, **options), path, file_format)
+    _deliver(jobs[name](spark, data_dir, **options), path, file_format)
