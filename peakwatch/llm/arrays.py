@@ -58,8 +58,9 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """An Arrow binary column that holds the raw bytes of each row's values."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakwatch.llm.frames import stored
-from peakwatch.sources.workspace import materialize
+from peakwatch.sources.workspace import materialize, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while not levels or not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("low"))
-        merged = materialize(ends.groupBy("node").agg(F.min("low").alias("component")))
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        merged = materialize(ends.groupBy("node").agg(F.min(F.least("a", "b")).alias("component")))
         levels.append(merged)
         renamed = _rename(_rename(edges, "a", merged), "b", merged)
         edges = stored(renamed.where(F.col("a") != F.col("b")).distinct())
@@ -29,4 +28,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     names = merged.select(F.col("node").alias(column), F.col("component").alias("new"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
+    named = rows.join(names, column, "left")
+    return named.withColumn(column, F.coalesce("new", column)).drop("new")

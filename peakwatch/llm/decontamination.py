@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions.numeric import quotient
 from peakwatch.llm.arrays import map_slices, ranges, to_lists
-from peakwatch.llm.frames import stored, with_total_before
+from peakwatch.llm.frames import with_total_before
 from peakwatch.llm.suffix_array import SuffixArray
 from peakwatch.llm.words import split_words
-from peakwatch.sources.workspace import materialize
+from peakwatch.sources.workspace import materialize, stored
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
 
@@ -78,7 +78,8 @@ class Decontaminator:
             )
         n_hit = F.col("n_hit")
         contaminated = (n_hit > 0) & (F.try_divide(n_hit, "n_words") >= self.min_share)
-        return rows.withColumn("n_hit", _covered("matches")).withColumn("contaminated", contaminated)
+        counted = rows.withColumn("n_hit", _covered("matches"))
+        return counted.withColumn("contaminated", contaminated)
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
         items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
@@ -157,7 +158,7 @@ def _covered(matches: str) -> Column:
     """How many words lie in at least one of the matches, which are sorted by their start."""
 
     def tally(covered: Column, reached: Column) -> Column:
-        return F.struct(covered.cast("long").alias("covered"), reached.cast("long").alias("reached"))
+        return F.struct(covered, reached).cast("struct<covered: long, reached: long>")
 
     def add(so_far: Column, match: Column) -> Column:
         reached = F.greatest(so_far["reached"], match["start"] + match["length"])

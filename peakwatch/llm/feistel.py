@@ -81,6 +81,7 @@ class Cipher:
             return F.when(symbols(character) != "", new).otherwise(character)
 
         def lay_out(digits: Column) -> Column:
-            return F.array_join(F.transform(characters(text), lambda c, p: written(digits, c, p)), "")
+            new = F.transform(characters(text), lambda old, place: written(digits, old, place))
+            return F.array_join(new, "")
 
         return let(let(F.transform(characters(symbols(text)), F.ascii), permuted), lay_out)

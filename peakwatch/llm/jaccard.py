@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.llm.arrays import bounds_of, in_slices, mix, owners, run_starts, to_lists
 from peakwatch.llm.components import connected_components
-from peakwatch.llm.frames import stored, stored_with_row_ids, text_key
+from peakwatch.llm.frames import stored_with_row_ids, text_key
 from peakwatch.llm.words import split_words
-from peakwatch.sources.workspace import materialize
+from peakwatch.sources.workspace import materialize, stored
 
 # Shingles whose incidence matrix is multiplied at once.
 _MATRIX_COLUMNS = 2048

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.llm import packing, sharding, token_store, url_filter
 from peakwatch.llm.decontamination import Decontaminator
+from peakwatch.llm.fingerprints import sketch
 from peakwatch.llm.frames import text_or_empty
 from peakwatch.llm.jaccard import JaccardJoin
 from peakwatch.llm.passages import PassageFinder
@@ -58,6 +59,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or _TRIAL_KEY
 
 
+def document_sketches(spark: SparkSession, data_dir: str, *, fraction: float = 1 / 8) -> DataFrame:
+    """Each document's mergeable sketch, which keeps a fixed fraction of its shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", sketch("text", fraction).alias("sketch"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, from which items, and the verdict."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

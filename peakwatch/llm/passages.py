@@ -28,8 +28,9 @@ from peakwatch.llm.arrays import (
     spans_of_size,
 )
 from peakwatch.llm.chaining import Match, align_chain, collinear_chains
-from peakwatch.llm.frames import stored, stored_with_row_ids
+from peakwatch.llm.frames import stored_with_row_ids
 from peakwatch.llm.words import Words, split_words
+from peakwatch.sources.workspace import stored
 
 # A document is known by its id, or a hash in place of a null id, and by the checksum of its text.
 _DOCUMENT = ["doc", "text_crc32"]
@@ -102,7 +103,7 @@ class PassageFinder:
             F.min(F.struct(*_DOCUMENT, "at")).alias("first"), F.count("*").alias("count")
         )
         firsts = stored(occurrences.where(F.col("count") > 1).drop("count"))
-        match = F.struct("at", "first.doc", "first.text_crc32", F.col("first.at").alias("source_at"))
+        match = F.struct(F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at")
         return (
             seeds.join(firsts, "seed")
             .where(F.struct(*_DOCUMENT) != F.struct("first.doc", "first.text_crc32"))
@@ -248,7 +249,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     def skip(so_far: Column, span: Column) -> Column:
         between = F.substr(text, so_far["reached"] + 1, span["start"] - so_far["reached"])
-        return progress(F.concat(so_far["kept"], between), F.greatest(so_far["reached"], span["end"]))
+        reached = F.greatest(so_far["reached"], span["end"])
+        return progress(F.concat(so_far["kept"], between), reached)
 
     def finish(so_far: Column) -> Column:
         return F.concat(so_far["kept"], F.substr(text, so_far["reached"] + 1))

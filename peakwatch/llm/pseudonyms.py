@@ -70,9 +70,10 @@ def _kinds(day_first: bool) -> list[_Kind]:
     }
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
     international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]\d)"
+    credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,256}}"
     return [
         _Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-        _Kind("secret", rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,256}}", _secret),
+        _Kind("secret", credential, _secret),
         _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
         _Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
         _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
@@ -187,8 +188,9 @@ def _date(formats: dict[str, str], value: Column, cipher: Cipher) -> Column:
     n_rows, n_columns = _DAY_RADICES
 
     def by_format(convert: Callable[[str], Column]) -> Column:
-        cases = (F.when(value.rlike(f"^{shape}$"), convert(form)) for shape, form in formats.items())
-        return F.coalesce(*cases)
+        return F.coalesce(
+            *(F.when(value.rlike(f"^{shape}$"), convert(form)) for shape, form in formats.items())
+        )
 
     def written(digits: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), (digits[0] * n_columns + digits[1]).cast("int"))

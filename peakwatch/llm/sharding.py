@@ -67,7 +67,14 @@ def with_slots(sharded: DataFrame, order: Sequence[str] = ("doc_id",)) -> DataFr
     numbered = with_total_before(
         stored_with_row_ids(packed), "slot", F.lit(1), ["order", "row_id"], within=["shard"]
     )
-    return numbered.select(F.col("row").withField("slot", F.col("slot")).alias("row")).select("row.*")
+    slotted = F.col("row").withField("slot", F.col("slot"))
+    return numbered.select(slotted.alias("row")).select("row.*")
+
+
+def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
+    """Write a new Parquet table with a folder per shard; a large shard gets many files."""
+    sharded = assign_shards(rows, n_shards, key)
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def _next_state(state: Column) -> Column:
