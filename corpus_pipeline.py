@@ -31,7 +31,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with pseudonyms in place of its personal data."""
-    return pseudonymise(docs, jobs.pseudonym_key(spark))
+    hidden = pseudonymise(docs, jobs.pseudonym_key(spark))
+    if "n_chars" not in docs.columns:
+        return hidden
+    # A date whose month is spelled out may have changed in length.
+    return hidden.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
