@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.functions.numeric import ColumnOrName
-from peakwatch.sources.workspace import new_folder, stored
+from peakwatch.sources.workspace import materialize, new_folder, stored
 
 # A node sends a row left when its feature is at most the threshold. Leaves have no children (-1).
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value double"
@@ -127,5 +127,7 @@ def boost(booster: GBTRegressor, rows: DataFrame, features: Sequence[str]) -> Tr
     # partition, or a run on another cluster, draw the same rows.
     laid_out = rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
     assembler = VectorAssembler(inputCols=list(features), outputCol=booster.getFeaturesCol())
+    # Each of the many jobs that follow carries its input's lineage, so that is cut short.
+    training = materialize(assembler.transform(laid_out).drop(*features))
     booster = booster.copy().setParams(labelCol="y", minInstancesPerNode=MIN_ROWS_PER_LEAF)
-    return TreeEnsemble.from_mllib(spark, booster.fit(assembler.transform(laid_out)))
+    return TreeEnsemble.from_mllib(spark, booster.fit(training))
