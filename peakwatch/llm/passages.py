@@ -126,7 +126,7 @@ class PassageFinder:
                 {
                     **{name: batch[name].take(text) for name in _DOCUMENT},
                     "at": least - bounds[text],
-                    "seed": hashes[least].view(np.int64),
+                    "seed": _numbered(hashes[least], least + text * self.min_words, self.min_words),
                 }
             )
 
@@ -260,6 +260,18 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(spans, "document", "left").select(cleaned.alias("row")).select("row.*")
 
 
+def _numbered(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """Tell apart the first, second, ... occurrence of a seed that recurs within ``reach`` words.
+
+    Two stretches of "la la la" then match along one diagonal, instead of at every shift.
+    """
+    order = np.argsort(seeds, kind="stable")
+    opens = run_starts(seeds[order]) | (np.diff(places[order], prepend=0) >= reach)
+    rank, numbered = np.arange(len(seeds)), seeds.astype(np.int64)
+    numbered[order] ^= rank - np.maximum.accumulate(np.where(opens, rank, 0))
+    return numbered
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Of passages with the same extent, the one from the earliest source is kept."""
     order = ["start", F.desc("end"), "source_doc_id", "n_edits", "source_start", "source_end"]

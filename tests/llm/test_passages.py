@@ -73,6 +73,12 @@ def test_a_passage_in_every_document_gives_one_row_for_each(spark):
     assert sorted(tally(found, "doc_id").elements()) == [(n,) for n in range(1, 399)]
 
 
+def test_a_stutter_is_matched_with_one_as_long_rather_than_with_the_first(spark):
+    texts = [f"{prose(n, 60)} {'la ' * n}{prose(n + 1000, 60)}" for n in (20, 300, 290)]
+    found = PassageFinder().find(documents(spark, texts))
+    assert list(tally(found, "doc_id", "source_doc_id", "n_words").elements()) == [(2, 1, 290)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_best_chain_is_that_of_quadratic_search(seed):
     draw = random.Random(seed)
