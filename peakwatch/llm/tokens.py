@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,14 +15,18 @@ from peakwatch.llm.arrays import (
     bounds_of,
     from_binary,
     from_lists,
+    mix,
+    ranges,
     text_spans,
     to_binary,
 )
 
-# Text to encode at once; every call also looks through the remembered words.
-ENCODE_BYTES = 4 << 20
-_MEMORY_BYTES = 12 << 20
-_TOKENIZER_CALL_BYTES = 64 << 10
+# Text to encode at once.
+ENCODE_BYTES = 2 << 20
+
+_MEMORY_BYTES = 32 << 20
+_MEMORY_SLOTS = 1 << 23
+_TOKENIZER_CALL_BYTES = 16 << 10
 
 # Holds every kind of cut that ``_word_cuts`` makes, next to the characters that tokenizers treat
 # specially.
@@ -72,14 +77,22 @@ class _WordMemory:
             self._forget()
         data, text_bounds = from_binary(texts)
         cuts = _word_cuts(data, text_bounds) if self._by_word else np.unique(text_bounds)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, to_binary(data, cuts)]).dictionary_encode()
-        new = coded.dictionary[n_known:]
-        learned = [self._tokenize(new[span]) for span in text_spans(new, _TOKENIZER_CALL_BYTES)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learned])
-        id_bytes, word_bounds = from_binary(self._ids.take(coded.indices[n_known:]))
+        coded = to_binary(data, cuts).dictionary_encode()
+        id_bytes, word_bounds = from_binary(self._ids_of(coded.dictionary).take(coded.indices))
         return id_bytes.view(np.int32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """A word that has lost its hash slot to another is simply learned again."""
+        slots = _hashes(words) % _MEMORY_SLOTS
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        entries[is_new] = self._entries[slots[is_new]] = len(self._words) + np.arange(len(new))
+        learned = [self._tokenize(new[span]) for span in text_spans(new, _TOKENIZER_CALL_BYTES)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(entries)
+
     def _tokenize(self, words: pa.BinaryArray) -> pa.BinaryArray:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
@@ -87,7 +100,14 @@ class _WordMemory:
         return to_binary(np.array(encoding.ids, np.int32), bounds_of(counts))
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.binary())
+        self._words = self._ids = pa.array([b""])
+        self._entries = np.zeros(_MEMORY_SLOTS, np.int32)
+
+
+def _hashes(words: pa.BinaryArray) -> np.ndarray:
+    data, bounds = from_binary(words)
+    places = ranges(np.zeros(len(words), np.int64), np.diff(bounds))
+    return np.add.reduceat(mix((places << 8 | data).view(np.uint64)), bounds[:-1])
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
