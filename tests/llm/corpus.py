@@ -97,7 +97,7 @@ def odd_tables() -> dict[str, pa.Table]:
     ]
     items = [(10, item), (10, item), (9, item), (None, "three words")]
     items += [(1, None), (2, "..."), (3, "la")]
-    labels = [(None, 1), (5, None), (7, 0), (7, 1), (1, 1), (2, 0), (9, 0), (99, 1)]
+    labels = [(None, 1), (5, None), (4, 0), (4, 1), (7, 0), (1, 1), (2, 0), (9, 0), (99, 1)]
     tables = {
         "documents": _table("doc_id", "text", texts),
         "pages": _table("page_id", "url", urls),
