@@ -15,15 +15,13 @@ from peakwatch.llm.arrays import (
     bounds_of,
     from_binary,
     from_lists,
+    map_slices,
     mix,
     ranges,
-    text_spans,
     to_binary,
 )
 
-# Text to encode at once.
-ENCODE_BYTES = 2 << 20
-
+# What a worker may spend on remembered words before it starts afresh.
 _MEMORY_BYTES = 32 << 20
 _MEMORY_SLOTS = 1 << 23
 _TOKENIZER_CALL_BYTES = 16 << 10
@@ -57,6 +55,25 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+class _GrowingColumn:
+    """A binary column that is extended in place. It starts with one empty value."""
+
+    def __init__(self):
+        self.data, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    def extend(self, values: pa.BinaryArray) -> None:
+        data, bounds = from_binary(values)
+        self._offsets += (len(self.data) + bounds[1:]).astype(np.int32).tobytes()
+        self.data += data.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)
+
+
 class _WordMemory:
     """Asks the tokenizer once for each distinct word, which is several times faster.
 
@@ -73,7 +90,7 @@ class _WordMemory:
         self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes > _MEMORY_BYTES:
+        if len(self._words.data) > _MEMORY_BYTES:
             self._forget()
         data, text_bounds = from_binary(texts)
         cuts = _word_cuts(data, text_bounds) if self._by_word else np.unique(text_bounds)
@@ -87,10 +104,11 @@ class _WordMemory:
         entries = self._entries[slots]
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
-        entries[is_new] = self._entries[slots[is_new]] = len(self._words) + np.arange(len(new))
-        learned = [self._tokenize(new[span]) for span in text_spans(new, _TOKENIZER_CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        if len(new):
+            ids = map_slices(self._tokenize, new, _TOKENIZER_CALL_BYTES)
+            entries[is_new] = self._entries[slots[is_new]] = len(self._words) + np.arange(len(new))
+            self._words.extend(new)
+            self._ids.extend(ids)
         return self._ids.take(entries)
 
     def _tokenize(self, words: pa.BinaryArray) -> pa.BinaryArray:
@@ -100,7 +118,7 @@ class _WordMemory:
         return to_binary(np.array(encoding.ids, np.int32), bounds_of(counts))
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([b""])
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
         self._entries = np.zeros(_MEMORY_SLOTS, np.int32)
 
 
