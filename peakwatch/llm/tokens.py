@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 import zlib
 from itertools import pairwise
 from pathlib import Path
@@ -11,20 +12,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from peakwatch.llm.arrays import (
-    bounds_of,
-    from_binary,
-    from_lists,
-    map_slices,
-    mix,
-    ranges,
-    to_binary,
-)
+from peakwatch.llm.arrays import from_binary, from_lists, map_slices, mix, ranges, to_binary
 
 # What a worker may spend on remembered words before it starts afresh.
 _MEMORY_BYTES = 32 << 20
 _MEMORY_SLOTS = 1 << 23
-_TOKENIZER_CALL_BYTES = 16 << 10
+
+# New words go to the tokenizer in small lots, joined by a character that is made a special token.
+_TOKENIZER_CALL_BYTES = 4 << 10
+_SEPARATOR = "\x01"
+
+# Punctuation that is never part of the word before it.
+_IS_MARK = bytes(byte in b".,!?;:#$%&*" for byte in range(256))
 
 # Holds every kind of cut that ``_word_cuts`` makes, next to the characters that tokenizers treat
 # specially.
@@ -50,7 +49,7 @@ class TextEncoder:
         # A worker process keeps its copy of a broadcast value, and so its words, between tasks.
         own = self._shared.value
         if "words" not in own:
-            own["words"] = _WordMemory(Tokenizer.from_str(own["definition"]))
+            own["words"] = _WordMemory(own["definition"])
         ids, bounds = own["words"].encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -80,14 +79,20 @@ class _WordMemory:
     A tokenizer whose ids depend on neighbouring words is given whole texts instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
+    def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._plain, self._joining = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self._plain, self._joining):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self._joining.add_special_tokens([_SEPARATOR])
         self._forget()
         self._by_word = True
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        probe = " ".join([_PROBE, *map(str, self._plain.get_added_tokens_decoder().values())])
+        whole = self._plain.encode(probe, add_special_tokens=False).ids
+        self._by_word = self.encode(pa.array([probe]))[0].tolist() == whole
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words.data) > _MEMORY_BYTES:
@@ -99,10 +104,14 @@ class _WordMemory:
         return id_bytes.view(np.int32), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """A word that has lost its hash slot to another is simply learned again."""
-        slots = _hashes(words) % _MEMORY_SLOTS
+        """A word has two hash slots to try. If it has lost both, it is simply learned again."""
+        hashes = _hashes(words)
+        slots = hashes % _MEMORY_SLOTS
+        is_new = self._lacks(words, slots)
+        is_taken = is_new & (self._entries[slots] > 0)
+        slots[is_taken] = (hashes[is_taken] >> 32) % _MEMORY_SLOTS
+        is_new[is_taken] = self._lacks(words.filter(is_taken), slots[is_taken])
         entries = self._entries[slots]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         if len(new):
             ids = map_slices(self._tokenize, new, _TOKENIZER_CALL_BYTES)
@@ -111,11 +120,20 @@ class _WordMemory:
             self._ids.extend(ids)
         return self._ids.take(entries)
 
+    def _lacks(self, words: pa.BinaryArray, slots: np.ndarray) -> np.ndarray:
+        held = self._words.take(self._entries[slots])
+        return pc.not_equal(held, words).to_numpy(zero_copy_only=False, writable=True)
+
     def _tokenize(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return to_binary(np.array(encoding.ids, np.int32), bounds_of(counts))
+        strings = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        joined = _SEPARATOR.join(["", *strings, ""])
+        if self._by_word and joined.count(_SEPARATOR) == len(strings) + 1:
+            (encoding,) = self._joining.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            joints = np.flatnonzero(ids == self._joining.token_to_id(_SEPARATOR))
+            return to_binary(np.delete(ids, joints), joints - np.arange(len(joints)))
+        encodings = self._plain.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, np.int32).tobytes() for encoding in encodings])
 
     def _forget(self) -> None:
         self._words, self._ids = _GrowingColumn(), _GrowingColumn()
@@ -129,7 +147,7 @@ def _hashes(words: pa.BinaryArray) -> np.ndarray:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Byte positions that no token crosses: around texts, and before a space, stop or comma."""
+    """Byte positions that no token crosses: around texts, and before a space or punctuation."""
     visible = (data > ord(" ")) & (data < 127)
     letter = (data | 32) - np.uint8(ord("a")) < 26
     # Two-byte characters from U+00C0 on are never white space.
@@ -137,7 +155,7 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     space = data == ord(" ")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
-    cut[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    cut[1:-1] |= letter[:-1] & np.frombuffer(data.tobytes().translate(_IS_MARK), bool)[1:]
     cut[:-2] |= space[:-1] & opens_word[1:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)

@@ -47,7 +47,7 @@ def context_file(byte_file, tmp_path):
 @pytest.mark.parametrize("vocabulary", ["byte_file", "word_file", "context_file"])
 def test_remembering_words_changes_no_id(request, spark, vocabulary):
     file, draw = request.getfixturevalue(vocabulary), random.Random(0)
-    symbols = [*" \n\t.,'sa1É  ́é中Σ\0", "<|endoftext|>"]
+    symbols = [*" \n\t.,'sa1É  ́é中Σ\0\1!#", "<|endoftext|>"]
     encoder = TextEncoder(spark, file, end_id=7)
     for _ in range(2):
         texts = [None, *("".join(draw.choices(symbols, k=draw.randrange(14))) for _ in range(3000))]
