@@ -74,6 +74,28 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Mat
     return chains
 
 
+def outer_chains(chains: Sequence[Sequence[Match]], max_gap: int) -> list[int]:
+    """The indexes of one document's chains, less those that would find another's words again.
+
+    A chain covers its matches and its gaps of up to ``max_gap`` words; a wider gap may hold a
+    passage from elsewhere. Of chains that cover the same words, the first is kept.
+    """
+    stretches = []
+    for index, chain in enumerate(chains):
+        start = chain[0].start
+        for match, following in pairwise(chain):
+            if following.start - match.end > max_gap:
+                stretches.append((start, match.end, index))
+                start = following.start
+        stretches.append((start, chain[-1].end, index))
+    kept, reached = set(), 0
+    for _, end, index in sorted(stretches, key=lambda stretch: (stretch[0], -stretch[1])):
+        if end > reached:
+            kept.add(index)
+            reached = end
+    return sorted(kept)
+
+
 def align_chain(
     words: list, source: list, chain: Sequence[Match], edit_cost: float
 ) -> Iterator[tuple[Match, int]]:

@@ -5,11 +5,14 @@
    documents share thus makes a million matches, not all their pairs.
 3. The matches between a document and each of its sources are chained in order, with gap costs.
 4. The words around each chain are fetched from both documents and aligned.
+5. A seed's first occurrence may be a short quotation, which hides a longer repeat between later
+   documents. Where a stretch of shared seeds gave no passage, steps 2 to 4 are therefore run once
+   more, with every run of a passage's full length around those seeds as a seed.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,14 @@ from peakwatch.arguments import require_between, require_positive
 from peakwatch.llm.arrays import (
     SLICE_BYTES,
     bounds_of,
+    from_lists,
     in_slices,
     owners,
     ranges,
     run_starts,
     spans_of_size,
 )
-from peakwatch.llm.chaining import Match, align_chain, collinear_chains
+from peakwatch.llm.chaining import Match, align_chain, collinear_chains, outer_chains
 from peakwatch.llm.frames import stored_with_row_ids
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import stored
@@ -38,6 +42,8 @@ _DOCUMENT = ["doc", "text_crc32"]
 # A text is cut for at most 2 ** 12 chains at once, which spreads a much-quoted one over tasks.
 _REQUEST_BITS = 12
 
+_PLACES = "doc long, text_crc32 long, at long"
+_SEEDS = f"{_PLACES}, seed long"
 _CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
 _PASSAGE_COLUMNS = (
     "doc_id",
@@ -48,7 +54,8 @@ _PASSAGE_COLUMNS = (
     "source_end",
     "n_words",
     "n_edits",
-    "text_crc32",
+    "first_word",
+    *_DOCUMENT,
 )
 
 
@@ -58,8 +65,9 @@ class PassageFinder:
 
     A passage may differ from its source by one word edit for every ``1 / (1 - min_identity)``
     words; case and punctuation are ignored. Any run of ``seed_words + seed_window - 1`` unchanged
-    words shares a seed. A passage goes unseen only if it has no two seeds, or if each of its seeds
-    first occurs in some other, shorter quotation.
+    words shares a seed. An exact repeat is found whoever quoted parts of it before. An edited one
+    needs two seeds that first occur in its source, and so does one whose own phrases recur within
+    ``min_words``.
 
     Null, empty and short texts have no passages, and repeats within one document do not count.
     Rows equal in id and text are one document; different texts under one id, or under null, are
@@ -91,25 +99,32 @@ class PassageFinder:
             F.crc32("text").alias("text_crc32"),
             "text",
         )
-        chains = stored_with_row_ids(self._shared_seeds(texts).mapInArrow(self._chain, _CHAINS))
+        shared = _shared_seeds(texts.mapInArrow(self._seed, _SEEDS))
+        found = stored(self._passages(shared, texts))
+        passages = _outermost(found.union(self._hidden_passages(shared, found, texts)))
+        identity = 1 - F.col("n_edits") / F.col("n_words")
+        return passages.drop("doc", "first_word").withColumn("identity", identity)
+
+    def _passages(self, shared: DataFrame, texts: DataFrame) -> DataFrame:
+        chains = stored_with_row_ids(_borrowed(shared).mapInArrow(self._chain, _CHAINS))
         schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-        passages = _outermost(self._with_excerpts(chains, texts).mapInArrow(self._align, schema))
-        return passages.withColumn("identity", 1 - F.col("n_edits") / F.col("n_words"))
-
-    def _shared_seeds(self, texts: DataFrame) -> DataFrame:
-        """Per document, its seeds that an earlier one has; at most one match for each word."""
-        seeds = texts.mapInArrow(self._seed, "doc long, text_crc32 long, at long, seed long")
-        occurrences = seeds.groupBy("seed").agg(
-            F.min(F.struct(*_DOCUMENT, "at")).alias("first"), F.count("*").alias("count")
-        )
-        firsts = stored(occurrences.where(F.col("count") > 1).drop("count"))
-        match = F.struct(F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at")
-        return (
-            seeds.join(firsts, "seed")
-            .where(F.struct(*_DOCUMENT) != F.struct("first.doc", "first.text_crc32"))
-            .groupBy(*_DOCUMENT)
-            .agg(F.sort_array(F.collect_set(match)).alias("seeds"))
-        )
+        return self._with_excerpts(chains, texts).mapInArrow(self._align, schema)
+
+    def _hidden_passages(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+        """The exact repeats around all occurrences of the seeds that ``found`` leaves open."""
+        span = F.struct("first_word", "n_words")
+        spans = found.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
+        judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
+        firsts = stored(judged.mapInArrow(self._open_seeds, _PLACES).distinct())
+        involved = stored(texts.join(stored(_occurrences(shared, firsts)), _DOCUMENT))
+        exact = replace(self, seed_words=self.min_words, seed_window=1)
+        long_seeds = involved.mapInArrow(self._seed_in_full, _SEEDS)
+        return exact._passages(_shared_seeds(long_seeds), involved.drop("places"))
+
+    @property
+    def _least_spread(self) -> int:
+        """How far apart the first and the last seed of an exact passage are sure to lie."""
+        return self.min_words - self.seed_words - 2 * (self.seed_window - 1)
 
     def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -122,42 +137,57 @@ class PassageFinder:
             least = windows + sliding_window_view(hashes, self.seed_window).argmin(axis=1)[windows]
             least = least[run_starts(least)]
             text = np.searchsorted(bounds, least, side="right") - 1
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(text) for name in _DOCUMENT},
-                    "at": least - bounds[text],
-                    "seed": _numbered(hashes[least], least + text * self.min_words, self.min_words),
-                }
-            )
+            seeds = _numbered(hashes[least], least + text * self.min_words, self.min_words)
+            yield _seed_rows(batch, text, least - bounds[text], seeds)
+
+    def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where the seeds first occur that no passage covers, though an exact one could."""
+        for batch in batches:
+            row, at, *first = _unnested(batch["seeds"])
+            opens = run_starts(row) | (np.diff(at, prepend=0) > self.seed_window)
+            span_row, first_word, n_words = _unnested(batch["spans"])
+            place, starts = row << 32 | at, span_row << 32 | first_word
+            last_starts = starts + n_words - self.seed_words
+            begun = np.searchsorted(np.sort(starts), place, side="right")
+            is_covered = begun > np.searchsorted(np.sort(last_starts), place)
+            is_open = (_spreads(at, opens) >= self._least_spread) & ~is_covered
+            yield pa.record_batch(first, names=[*_DOCUMENT, "at"]).filter(is_open)
+
+    def _seed_in_full(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every run of ``min_words`` that holds the seed at one of a text's ``places``."""
+        for batch in in_slices(batches):
+            hashes, bounds = split_words(batch["text"]).shingles(self.min_words)
+            at, place_bounds = from_lists(batch["places"])
+            text = owners(place_bounds)
+            first = bounds[text] + np.maximum(at + self.seed_words - self.min_words, 0)
+            end = np.minimum(bounds[text] + at + 1, bounds[text + 1])
+            runs = np.unique(ranges(first, end - first))
+            text = np.searchsorted(bounds, runs, side="right") - 1
+            yield _seed_rows(batch, text, runs - bounds[text], hashes[runs].view(np.int64))
 
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                (row, chain[0].start, -chain[-1].end, source, source_crc32, chain)
-                for (row, source, source_crc32), matches in self._matches(batch["seeds"]).items()
-                for chain in collinear_chains(matches, self.gap_cost)
-            ]
-            documents, chains, reached = batch.select(_DOCUMENT).to_pylist(), [], (-1, 0)
-            for row, _, _, source, source_crc32, chain in sorted(found):
-                # A chain inside a longer one would only find the same words again.
-                if (row, chain[-1].end) > reached:
-                    reached = (row, chain[-1].end)
-                    origin = {"source": source, "source_crc32": source_crc32}
-                    chains.append({**documents[row], **origin, "chain": chain})
-            if chains:
-                yield pa.RecordBatch.from_pylist(chains)
+            found = defaultdict(list)
+            for (row, source, source_crc32), matches in self._matches(batch["seeds"]).items():
+                chains = collinear_chains(matches, self.gap_cost)
+                found[row] += [(source, source_crc32, chain) for chain in chains]
+            documents, kept = batch.select(_DOCUMENT).to_pylist(), []
+            for row, candidates in found.items():
+                sources, crc32s, chains = zip(*sorted(candidates))
+                for index in outer_chains(chains, self.min_words - self.seed_words):
+                    origin = {"source": sources[index], "source_crc32": crc32s[index]}
+                    kept.append({**documents[row], **origin, "chain": chains[index]})
+            if kept:
+                yield pa.RecordBatch.from_pylist(kept)
 
     def _matches(self, seeds: pa.ListArray) -> dict[tuple[int, int, int], list[Match]]:
         """Neighbouring seeds of one diagonal merged into matches, by row and source."""
-        row = owners(bounds_of(seeds.value_lengths().to_numpy()))
-        at, source, crc32, source_at = (field.to_numpy() for field in seeds.flatten().flatten())
+        row, at, source, crc32, source_at = _unnested(seeds)
         step = np.diff(at, prepend=0)
 
         # Stock phrases give one seed, or a few that overlap, far from any other.
         opens_region = run_starts(row) | (step > self.min_words)
-        spread = np.maximum.reduceat(at, np.flatnonzero(opens_region)) - at[opens_region]
-        surely_spread = self.min_words - self.seed_words - 2 * (self.seed_window - 1)
-        is_promising = (spread >= min(self.seed_words, surely_spread))[np.cumsum(opens_region) - 1]
+        is_promising = _spreads(at, opens_region) >= min(self.seed_words, self._least_spread)
 
         turns = run_starts(source) | run_starts(crc32) | run_starts(at - source_at)
         first = np.flatnonzero(opens_region | turns | (step > self.seed_window))
@@ -188,7 +218,7 @@ class PassageFinder:
             side("own", *_DOCUMENT, head[0], tail[1]),
             side("source", "source", "source_crc32", head[2], tail[3]),
         )
-        requests = (
+        requests = stored(
             chains.select(F.inline(sides), F.shiftright("row_id", _REQUEST_BITS).alias("lot"))
             .groupBy(*_DOCUMENT, "lot")
             .agg(F.collect_list("request").alias("requests"))
@@ -204,8 +234,8 @@ class PassageFinder:
                 for name in ("own", "source")
             )
         )
-        return both.join(chains.select("row_id", "text_crc32", "chain"), "row_id").select(
-            "text_crc32",
+        return both.join(chains.select("row_id", *_DOCUMENT, "chain"), "row_id").select(
+            *_DOCUMENT,
             "chain",
             "own.text",
             F.col("source.text").alias("source_text"),
@@ -216,7 +246,7 @@ class PassageFinder:
         edit_cost = 1 / (1 - self.min_identity)
         schema = pa.schema(dict.fromkeys(_PASSAGE_COLUMNS, pa.int64()))
         for batch in in_slices(batches):
-            rows, passages = batch.select(["chain", "text_crc32"]).to_pylist(), []
+            rows, passages = batch.select(["chain", *_DOCUMENT]).to_pylist(), []
             owns = _Excerpt.each(batch["text"], batch["own"])
             sources = _Excerpt.each(batch["source_text"], batch["source"])
             for row, own, source in zip(rows, owns, sources):
@@ -226,7 +256,8 @@ class PassageFinder:
                     if (n_words := found.end - found.start) >= self.min_words:
                         here = own.place(found.start, found.end)
                         there = source.place(found.source_start, found.source_end)
-                        passages.append((*here, *there, n_words, edits, row["text_crc32"]))
+                        owner = (own.first_word + found.start, row["doc"], row["text_crc32"])
+                        passages.append((*here, *there, n_words, edits, *owner))
             if passages:
                 yield pa.record_batch(list(zip(*passages)), schema=schema)
 
@@ -260,6 +291,54 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(spans, "document", "left").select(cleaned.alias("row")).select("row.*")
 
 
+def _seed_rows(
+    batch: pa.RecordBatch, text: np.ndarray, at: np.ndarray, seeds: np.ndarray
+) -> pa.RecordBatch:
+    document = {name: batch[name].take(text) for name in _DOCUMENT}
+    return pa.record_batch({**document, "at": at, "seed": seeds})
+
+
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """Per document, its ``seeds`` that occurred before, and where first; at most one a word."""
+    place = F.struct(*_DOCUMENT, "at")
+    occurrences = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = stored(occurrences.where(F.col("n") > 1).drop("n"))
+    match = F.struct(F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at")
+    return stored(
+        seeds.join(firsts, "seed")
+        .where(place != F.col("first"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.collect_set(match)).alias("seeds"))
+    )
+
+
+def _borrowed(shared: DataFrame) -> DataFrame:
+    """Only the seeds that first occur in another document."""
+
+    def is_borrowed(seed: Column) -> Column:
+        return (seed["doc"] != F.col("doc")) | (seed["text_crc32"] != F.col("text_crc32"))
+
+    return shared.withColumn("seeds", F.filter("seeds", is_borrowed))
+
+
+def _occurrences(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, the ``places`` of the seeds whose first occurrence is among ``firsts``."""
+    seeds = shared.select(F.struct(*_DOCUMENT).alias("own"), F.inline("seeds"))
+    later = seeds.join(firsts, firsts.columns, "left_semi").select("own.*", "own_at")
+    return firsts.union(later).groupBy(*_DOCUMENT).agg(F.collect_list("at").alias("places"))
+
+
+def _unnested(lists: pa.ListArray) -> list[np.ndarray]:
+    """For all structs in the lists, their row and then each of their fields."""
+    row = owners(bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+    return [row, *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
+def _spreads(at: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """For each seed, the words from the first to the last seed of its stretch."""
+    return (np.maximum.reduceat(at, np.flatnonzero(opens)) - at[opens])[np.cumsum(opens) - 1]
+
+
 def _numbered(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
     """Tell apart the first, second, ... occurrence of a seed that recurs within ``reach`` words.
 

@@ -79,6 +79,45 @@ def test_a_stutter_is_matched_with_one_as_long_rather_than_with_the_first(spark)
     assert list(tally(found, "doc_id", "source_doc_id", "n_words").elements()) == [(2, 1, 290)]
 
 
+def test_a_passage_between_two_from_another_source_is_found(spark):
+    before, middle, after = (prose(seed, 70) for seed in range(3))
+    texts = [f"{before} {prose(3, 70)} {after}", middle, f"{before} {middle} {after}"]
+    found = PassageFinder().find(documents(spark, texts)).where("source_doc_id = 1").collect()
+    assert [texts[row.doc_id][row.start : row.end] for row in found] == [middle]
+
+
+def test_earlier_quotations_do_not_hide_a_repeat(spark):
+    texts, expected = [], {}
+    for number in range(1, 41):
+        words = prose(number, 50 + number % 5).replace(".", "").split()
+        passage, opening, close = " ".join(words), " ".join(words[:49]), " ".join(words[-49:])
+        filler = [prose(1000 * number + part, 120) for part in range(5)]
+        quotations = f"{close} {filler[0]} {opening} {filler[1]}"
+        source = f"{filler[2]} {passage}"
+        texts += [quotations, source] if number % 2 else [f"{quotations} {source}"]
+        expected[len(texts)] = (len(texts) - 1, passage)
+        texts.append(f"{filler[3]} {passage} {filler[4]}" if number % 3 else passage)
+    found = PassageFinder().find(documents(spark, texts)).collect()
+    assert len(found) == len(expected)
+    for doc_id, start, end, source_doc_id, *_ in found:
+        assert (source_doc_id, texts[doc_id][start:end]) == expected[doc_id]
+
+
+def test_texts_of_stock_lines_keep_no_exact_repeat_uncovered(spark):
+    draw = random.Random(0)
+    lines = [prose(seed, draw.randint(14, 30)) for seed in range(12)]
+    texts = ["\n".join(draw.sample(lines, 8)) for _ in range(150)]
+    covered = [set() for _ in texts]
+    for doc_id, start, end, *_ in PassageFinder().find(documents(spark, texts)).collect():
+        covered[doc_id].update(range(*(len(words_of(texts[doc_id][:at])) for at in (start, end))))
+    seen, uncovered = set(), []
+    for words, found in zip(map(words_of, texts), covered):
+        runs = {at: tuple(words[at : at + 50]) for at in range(len(words) - 49)}
+        uncovered += [set(range(at + 12, at + 38)) - found for at in runs if runs[at] in seen]
+        seen.update(runs.values())
+    assert uncovered and not any(uncovered)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_best_chain_is_that_of_quadratic_search(seed):
     draw = random.Random(seed)
