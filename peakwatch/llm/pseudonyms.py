@@ -26,6 +26,15 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CLOUD_KEY_PREFIX = "A[KS]IA"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
+# Countries whose IBANs end on a full group of four, by their length. Their shape alone does not
+# tell where they stop when a number or a word in capitals follows.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
+
 
 class _Kind(NamedTuple):
     """A kind of value. ``replace`` gives its pseudonym, or null if the value is not valid."""
@@ -71,11 +80,18 @@ def _kinds(day_first: bool) -> list[_Kind]:
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
     international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]\d)"
     credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,256}}"
+    ibans = [
+        rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    ]
+    ibans.append(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?")
+    # No card starts like a year, so a year before a card is not taken for its first group.
+    card = r"\d{13,19}|(?!19|20)\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
     return [
         _Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
         _Kind("secret", credential, _secret),
-        _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
-        _Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+        _Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(ibans)})", _iban),
+        _Kind("card", card, _card),
         _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
         _Kind("phone", f"{north_american}|{international}", _phone),
         _Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4),
@@ -88,7 +104,8 @@ def _rewrite(docs: DataFrame, key: str, kinds: list[_Kind], inverse: bool) -> Da
         raise ValueError("key must not be empty")
     cipher = Cipher(F.lit(hashlib.sha256(key.encode()).hexdigest()), inverse)
     any_kind = "|".join(kind.pattern for kind in kinds)
-    pattern = rf"(?<![A-Za-z\d])(?:{any_kind})(?![A-Za-z\d])"
+    # A value is a word by itself, or the date of an ISO timestamp.
+    pattern = rf"(?<![A-Za-z\d])(?:{any_kind})(?:(?![A-Za-z\d])|(?<=-\d\d)(?=T\d\d:\d\d))"
 
     def pseudonym(value: Column) -> Column:
         result = F.lit(None)
@@ -131,7 +148,7 @@ def _phone(value: Column, cipher: Cipher) -> Column:
 
 
 def _card(value: Column, cipher: Cipher) -> Column:
-    """The first digit, which names the card scheme, is kept and the check digit is made anew."""
+    """The two digits that name the card scheme are kept, and the check digit is made anew."""
 
     def luhn_sum(number: Column) -> Column:
         digits = F.reverse(F.regexp_extract_all(number, F.lit(r"\d"), 0)).cast("array<int>")
@@ -141,7 +158,7 @@ def _card(value: Column, cipher: Cipher) -> Column:
     def with_check_digit(body: Column) -> Column:
         return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)))
 
-    body = _scrambled_after(r"\d", F.left(value, F.length(value) - 1), cipher)
+    body = _scrambled_after(r"\d\d", F.left(value, F.length(value) - 1), cipher)
     return F.when(luhn_sum(value) % 10 == 0, let(body, with_check_digit))
 
 
