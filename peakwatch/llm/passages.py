@@ -163,7 +163,8 @@ class PassageFinder:
             end = np.minimum(bounds[text] + at + 1, bounds[text + 1])
             runs = np.unique(ranges(first, end - first))
             text = np.searchsorted(bounds, runs, side="right") - 1
-            yield _seed_rows(batch, text, runs - bounds[text], hashes[runs].view(np.int64))
+            seeds = _numbered(hashes[runs], runs + text * self.min_words, self.min_words)
+            yield _seed_rows(batch, text, runs - bounds[text], seeds)
 
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
