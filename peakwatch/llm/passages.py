@@ -42,6 +42,12 @@ _DOCUMENT = ["doc", "text_crc32"]
 # A text is cut for at most 2 ** 12 chains at once, which spreads a much-quoted one over tasks.
 _REQUEST_BITS = 12
 
+# Lists that measure no more than this are sent to the texts, which then need no shuffle.
+_MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row, or a struct, of four short fields takes in memory.
+_ROW_BYTES = 56
+
 _PLACES = "doc long, text_crc32 long, at long"
 _SEEDS = f"{_PLACES}, seed long"
 _CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
@@ -116,7 +122,7 @@ class PassageFinder:
         spans = found.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
         judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
         firsts = stored(judged.mapInArrow(self._open_seeds, _PLACES).distinct())
-        involved = stored(texts.join(stored(_occurrences(shared, firsts)), _DOCUMENT))
+        involved = stored(_with_lists(texts, _occurrences(shared, firsts), "places", 8))
         exact = replace(self, seed_words=self.min_words, seed_window=1)
         long_seeds = involved.mapInArrow(self._seed_in_full, _SEEDS)
         return exact._passages(_shared_seeds(long_seeds), involved.drop("places"))
@@ -219,12 +225,12 @@ class PassageFinder:
             side("own", *_DOCUMENT, head[0], tail[1]),
             side("source", "source", "source_crc32", head[2], tail[3]),
         )
-        requests = stored(
+        requests = (
             chains.select(F.inline(sides), F.shiftright("row_id", _REQUEST_BITS).alias("lot"))
             .groupBy(*_DOCUMENT, "lot")
             .agg(F.collect_list("request").alias("requests"))
         )
-        excerpts = texts.join(requests, _DOCUMENT).mapInArrow(
+        excerpts = _with_lists(texts, requests, "requests", _ROW_BYTES).mapInArrow(
             _cut_excerpts,
             "row_id long, side string, first_word long, doc_id long, first_char long, text string",
         )
@@ -329,6 +335,14 @@ def _occurrences(shared: DataFrame, firsts: DataFrame) -> DataFrame:
     return firsts.union(later).groupBy(*_DOCUMENT).agg(F.collect_list("at").alias("places"))
 
 
+def _with_lists(texts: DataFrame, lists: DataFrame, column: str, entry_bytes: int) -> DataFrame:
+    """Join documents to their lists: by broadcast if those measure small, else by a shuffle."""
+    lists = stored(lists)
+    size = _ROW_BYTES + F.size(column).cast("long") * entry_bytes
+    is_small = lists.agg(F.zeroifnull(F.sum(size))).first()[0] <= _MAX_BROADCAST_BYTES
+    return texts.join(F.broadcast(lists) if is_small else lists, _DOCUMENT)
+
+
 def _unnested(lists: pa.ListArray) -> list[np.ndarray]:
     """For all structs in the lists, their row and then each of their fields."""
     row = owners(bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
