@@ -2,12 +2,20 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
 # An alignment is given up when it has fallen this many edits' worth of score below its best.
 _PATIENCE = 5
 
+# The length of an extension that cannot end a passage.
+_NO_END = -(1 << 40)
+
 
 class Match(NamedTuple):
     """A stretch of a document and the stretch of its source that it repeats, in words."""
@@ -18,6 +26,97 @@ class Match(NamedTuple):
     source_end: int
 
 
+@dataclass(frozen=True)
+class PassageRule:
+    """What counts as a passage, and what every passage must therefore share with its source."""
+
+    min_words: int
+    min_identity: float
+
+    @property
+    def reach(self) -> int:
+        """A passage of so many words or more has a shorter part that is long and alike enough."""
+        return 2 * self.min_words
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest unchanged run that a passage is sure to hold, wherever its edits lie."""
+        lengths = np.arange(self.min_words, self.reach + 1)
+        return int((lengths // (self.max_edits(lengths) + 1)).min())
+
+    def max_edits(self, n_words: np.ndarray | int) -> np.ndarray:
+        """The edits allowed in so many words; rounding must not cost the last of them."""
+        return np.floor(n_words * (1 - self.min_identity) + 1e-9).astype(np.int64)
+
+    def least_shared(self, size: int) -> int:
+        """How many runs of ``size`` words are sure to be unchanged; an edit spoils ``size``."""
+        lengths = np.arange(self.min_words, self.reach + 1)
+        return int((lengths - size + 1 - size * self.max_edits(lengths)).min())
+
+    def extend(self, own: np.ndarray, sources: np.ndarray, length: int, edits: int) -> np.ndarray:
+        """The longest passage around an aligned core of ``length`` words, for each source.
+
+        ``own`` and each of ``sources`` are the core's ``flanks``. A row of the result holds the
+        words added before it in the document and the source, those added after it, and all edits.
+        The edits are -1 where there is no passage.
+        """
+        ends = self._ends(own, sources)
+        (back, on), (source_back, source_on) = (side.swapaxes(0, 1) for side in ends)
+        before, after = np.divmod(np.arange(back.shape[1] ** 2), back.shape[1])
+        n_words, n_edits = length + back[:, before] + on[:, after], edits + before + after
+        fits = (n_words >= self.min_words) & (n_edits <= self.max_edits(n_words))
+        best = np.where(fits, n_words * len(before) - before - after, -1).argmax(axis=1)
+        row = np.arange(len(sources))
+        head, tail = (row, before[best]), (row, after[best])
+        total = np.where(fits[row, best], n_edits[best], -1)
+        return np.column_stack([back[head], source_back[head], on[tail], source_on[tail], total])
+
+    def _ends(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By source, flank and number of edits, how far a passage can run in each document.
+
+        It may end after a whole seed, or where at most half of any last words are edits.
+        Unrelated words thus never pad a short repeat to a passage's length.
+        """
+        band, width, n_flanks = int(self.max_edits(self.reach)), self.reach + 1, 2 * len(sources)
+        small = np.min_scalar_type(-2 * width)
+        padded = np.zeros((width + 2 * band, n_flanks), sources.dtype)
+        padded[band : band + self.reach] = sources.reshape(n_flanks, -1).T
+        words = np.zeros((width, n_flanks), own.dtype)
+        words[:-1] = np.tile(own.T, len(sources))
+
+        # By diagonal, word and flank, the next word at which the two documents differ.
+        same = (sliding_window_view(padded, width, axis=0).swapaxes(1, 2) == words) & (words != 0)
+        stops = same * small.type(width)
+        stops += np.arange(width, dtype=small)[:, None]
+        for shift in (1 << power for power in range(self.reach.bit_length())):
+            np.minimum(stops[:, :-shift], stops[:, shift:], out=stops[:, :-shift])
+
+        origins = np.arange(2 * band + 1)[:, None] * width * n_flanks + np.arange(n_flanks)
+        entered = np.zeros((band + 1, 2 * band + 3, n_flanks), small)
+        reached = np.full_like(entered, -1)
+        for edits in range(band + 1):
+            low, high, last = band - edits + 1, band + edits + 2, reached[edits - 1]
+            stepped = np.maximum(last[low:high], last[low + 1 : high + 1]) + 1
+            at = np.minimum(np.maximum(stepped, last[low - 1 : high - 1]), self.reach)
+            cells = origins[low - 1 : high - 1] + at * np.int64(n_flanks)
+            entered[edits, low:high], reached[edits, low:high] = at, stops.take(cells)
+
+        scores = reached - 2 * np.arange(band + 1, dtype=small)[:, None, None]
+        best = np.maximum.accumulate(scores.max(axis=1, keepdims=True))
+        ends = np.where((scores == best) | (reached - entered >= self.seed_words), reached, -1)
+        furthest = ends.max(axis=1).T.reshape(len(sources), 2, -1).astype(np.int64)
+        diagonal = ends.argmax(axis=1).T.reshape(furthest.shape) - band - 1
+        return np.where(furthest < 0, _NO_END, furthest), furthest + diagonal
+
+
+def flanks(words: list, start: int, end: int, reach: int) -> np.ndarray:
+    """The word hashes before and after a stretch, both read outwards, with 0 beyond the text."""
+    sides = np.zeros((2, reach), np.uint64)
+    before, after = words[max(start - reach, 0) : start][::-1], words[end : end + reach]
+    sides[0, : len(before)], sides[1, : len(after)] = before, after
+    return sides
+
+
 class _PrefixMaximum:
     """A Fenwick tree for the best (score, index) stored at or below a rank, counted from 1."""
 
@@ -97,27 +196,27 @@ def outer_chains(chains: Sequence[Sequence[Match]], max_gap: int) -> list[int]:
 
 
 def align_chain(
-    words: list, source: list, chain: Sequence[Match], edit_cost: float
+    words: list, source: list, chain: Sequence[Match], rule: PassageRule
 ) -> Iterator[tuple[Match, int]]:
     """The passages along a chain, each with its number of word edits.
 
-    The words between the chain's corners are aligned, and both ends are extended for as long as
-    that pays. A word earns 1 and an edit costs ``edit_cost``; the chain is broken where it must be
-    to keep every passage from scoring below zero.
+    The words between the chain's corners are aligned, the chain is broken where it has too many
+    edits, and each part is extended at both ends. A match that this leaves out is extended alone.
     """
-    covered = 0
-    for (start, source_start), (end, source_end), edits in _aligned_runs(
-        words, source, chain, edit_cost
-    ):
-        if end <= covered:
+    runs = _aligned_runs(words, source, chain, 1 / (1 - rule.min_identity))
+    cores = [(Match(head[0], tail[0], head[1], tail[1]), edits) for head, tail, edits in runs]
+    covered = np.zeros(len(words), bool)
+    for (start, end, source_start, source_end), edits in cores + [(match, 0) for match in chain]:
+        if covered[start:end].all():
             continue
-        back, source_back, edits_before = _extension(
-            words[:start][::-1], source[:source_start][::-1], edit_cost
-        )
-        on, source_on, edits_after = _extension(words[end:], source[source_end:], edit_cost)
-        covered = end + on
-        passage = Match(start - back, covered, source_start - source_back, source_end + source_on)
-        yield passage, edits_before + edits + edits_after
+        own = flanks(words, start, end, rule.reach)
+        theirs = flanks(source, source_start, source_end, rule.reach)
+        (extension,) = rule.extend(own, theirs[None], end - start, edits).tolist()
+        back, source_back, on, source_on, edits = extension
+        if edits >= 0:
+            start, end = start - back, end + on
+            covered[start:end] = True
+            yield Match(start, end, source_start - source_back, source_end + source_on), edits
 
 
 def _aligned_runs(words: list, source: list, chain: Sequence[Match], edit_cost: float):
@@ -147,16 +246,6 @@ def _distance(one: list, other: list, edit_cost: float) -> float:
     return float("inf")
 
 
-def _extension(one: list, other: list, edit_cost: float) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that align best, and their edits."""
-    _, length, diagonal, edits = max(
-        (length - edits * edit_cost, length, diagonal, edits)
-        for edits, reach in _waves(one, other, edit_cost)
-        for diagonal, length in reach.items()
-    )
-    return length, length + diagonal, edits
-
-
 def _waves(one: list, other: list, edit_cost: float) -> Iterator[tuple[int, dict[int, int]]]:
     """For 0, 1, 2, ... edits, how far into ``one`` each diagonal reaches (Ukkonen, 1985)."""
     entries, edits, best = {0: 0}, 0, 0

@@ -1,6 +1,6 @@
 """Passages that repeat across documents, word for word or with small edits.
 
-1. Each document gives seeds: of every few consecutive word k-mers, the one with the least hash.
+1. Each document gives seeds: all its word k-mers, so short that every passage keeps some intact.
 2. Every occurrence of a seed is joined to its first in the corpus. A passage that a million
    documents share thus makes a million matches, not all their pairs.
 3. The matches between a document and each of its sources are chained in order, with gap costs.
@@ -12,11 +12,11 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from peakwatch.llm.arrays import (
     run_starts,
     spans_of_size,
 )
-from peakwatch.llm.chaining import Match, align_chain, collinear_chains, outer_chains
+from peakwatch.llm.chaining import Match, PassageRule, align_chain, collinear_chains, outer_chains
 from peakwatch.llm.frames import stored_with_row_ids
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import stored
@@ -70,10 +70,8 @@ class PassageFinder:
     """Finds passages of ``min_words`` that repeat a document with a lower id.
 
     A passage may differ from its source by one word edit for every ``1 / (1 - min_identity)``
-    words; case and punctuation are ignored. Any run of ``seed_words + seed_window - 1`` unchanged
-    words shares a seed. An exact repeat is found whoever quoted parts of it before. An edited one
-    needs two seeds that first occur in its source, and so does one whose own phrases recur within
-    ``min_words``.
+    words; case and punctuation are ignored. The length of the seeds follows from these two
+    settings, so that every passage shares some with its source.
 
     Null, empty and short texts have no passages, and repeats within one document do not count.
     Rows equal in id and text are one document; different texts under one id, or under null, are
@@ -82,16 +80,21 @@ class PassageFinder:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 13
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        require_positive(seed_words=self.seed_words, seed_window=self.seed_window)
+        require_positive(min_words=self.min_words)
         require_between(0.5, 0.999, min_identity=self.min_identity)
         require_between(0, 1, gap_cost=self.gap_cost)
-        if self.min_words < self.seed_words + self.seed_window - 1:
-            raise ValueError("min_words is too short to be sure of holding a seed")
+
+    @cached_property
+    def _rule(self) -> PassageRule:
+        return PassageRule(self.min_words, self.min_identity)
+
+    @property
+    def seed_words(self) -> int:
+        """The length of a seed."""
+        return self._rule.seed_words
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per repeat: its place, its source's, and ``n_words``, ``n_edits``, ``identity``.
@@ -123,40 +126,30 @@ class PassageFinder:
         judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
         firsts = stored(judged.mapInArrow(self._open_seeds, _PLACES).distinct())
         involved = stored(_with_lists(texts, _occurrences(shared, firsts), "places", 8))
-        exact = replace(self, seed_words=self.min_words, seed_window=1)
         long_seeds = involved.mapInArrow(self._seed_in_full, _SEEDS)
-        return exact._passages(_shared_seeds(long_seeds), involved.drop("places"))
-
-    @property
-    def _least_spread(self) -> int:
-        """How far apart the first and the last seed of an exact passage are sure to lie."""
-        return self.min_words - self.seed_words - 2 * (self.seed_window - 1)
+        return self._passages(_shared_seeds(long_seeds), involved.drop("places"))
 
     def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = split_words(batch["text"])
             hashes, bounds = words.shingles(self.seed_words)
-            n_windows = (words.counts >= self.min_words) * (np.diff(bounds) - self.seed_window + 1)
-            if not n_windows.any():
-                continue
-            windows = ranges(bounds[:-1], n_windows)
-            least = windows + sliding_window_view(hashes, self.seed_window).argmin(axis=1)[windows]
-            least = least[run_starts(least)]
-            text = np.searchsorted(bounds, least, side="right") - 1
-            seeds = _numbered(hashes[least], least + text * self.min_words, self.min_words)
-            yield _seed_rows(batch, text, least - bounds[text], seeds)
+            text = owners(bounds)
+            kept = np.flatnonzero(words.counts[text] >= self._rule.least_shared(1))
+            text = text[kept]
+            seeds = _numbered(hashes[kept], kept + text * self.min_words, self.min_words)
+            yield _seed_rows(batch, text, kept - bounds[text], seeds)
 
     def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where the seeds first occur that no passage covers, though an exact one could."""
         for batch in batches:
             row, at, *first = _unnested(batch["seeds"])
-            opens = run_starts(row) | (np.diff(at, prepend=0) > self.seed_window)
+            opens = run_starts(row) | (np.diff(at, prepend=0) > 1)
             span_row, first_word, n_words = _unnested(batch["spans"])
             place, starts = row << 32 | at, span_row << 32 | first_word
             last_starts = starts + n_words - self.seed_words
             begun = np.searchsorted(np.sort(starts), place, side="right")
             is_covered = begun > np.searchsorted(np.sort(last_starts), place)
-            is_open = (_spreads(at, opens) >= self._least_spread) & ~is_covered
+            is_open = (_spreads(at, opens) >= self.min_words - self.seed_words) & ~is_covered
             yield pa.record_batch(first, names=[*_DOCUMENT, "at"]).filter(is_open)
 
     def _seed_in_full(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,26 +183,20 @@ class PassageFinder:
     def _matches(self, seeds: pa.ListArray) -> dict[tuple[int, int, int], list[Match]]:
         """Neighbouring seeds of one diagonal merged into matches, by row and source."""
         row, at, source, crc32, source_at = _unnested(seeds)
-        step = np.diff(at, prepend=0)
-
-        # Stock phrases give one seed, or a few that overlap, far from any other.
-        opens_region = run_starts(row) | (step > self.min_words)
-        is_promising = _spreads(at, opens_region) >= min(self.seed_words, self._least_spread)
-
         turns = run_starts(source) | run_starts(crc32) | run_starts(at - source_at)
-        first = np.flatnonzero(opens_region | turns | (step > self.seed_window))
+        first = np.flatnonzero(run_starts(row) | turns | (np.diff(at, prepend=0) > 1))
         length = np.maximum.reduceat(at, first) - at[first] + self.seed_words
         starts, source_starts = at[first], source_at[first]
         pairs = np.column_stack([row[first], source[first], crc32[first]])
         spans = np.column_stack([starts, starts + length, source_starts, source_starts + length])
-        matches, kept = defaultdict(list), is_promising[first]
-        for pair, span in zip(pairs[kept].tolist(), spans[kept].tolist()):
+        matches = defaultdict(list)
+        for pair, span in zip(pairs.tolist(), spans.tolist()):
             matches[tuple(pair)].append(Match(*span))
         return matches
 
     def _with_excerpts(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         """Each chain with the text around it in the document (``own``) and in its ``source``."""
-        head, tail, margin = F.col("chain")[0], F.element_at("chain", -1), 2 * self.min_words
+        head, tail, margin = F.col("chain")[0], F.element_at("chain", -1), self._rule.reach
 
         def side(name: str, doc: str, crc32: str, start: Column, end: Column) -> Column:
             request = F.struct(
@@ -250,7 +237,6 @@ class PassageFinder:
         )
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edit_cost = 1 / (1 - self.min_identity)
         schema = pa.schema(dict.fromkeys(_PASSAGE_COLUMNS, pa.int64()))
         for batch in in_slices(batches):
             rows, passages = batch.select(["chain", *_DOCUMENT]).to_pylist(), []
@@ -259,12 +245,11 @@ class PassageFinder:
             for row, own, source in zip(rows, owns, sources):
                 origin = [own.first_word] * 2 + [source.first_word] * 2
                 chain = [Match(*match) for match in np.subtract(row["chain"], origin).tolist()]
-                for found, edits in align_chain(own.words, source.words, chain, edit_cost):
-                    if (n_words := found.end - found.start) >= self.min_words:
-                        here = own.place(found.start, found.end)
-                        there = source.place(found.source_start, found.source_end)
-                        owner = (own.first_word + found.start, row["doc"], row["text_crc32"])
-                        passages.append((*here, *there, n_words, edits, *owner))
+                for found, edits in align_chain(own.words, source.words, chain, self._rule):
+                    here = own.place(found.start, found.end)
+                    there = source.place(found.source_start, found.source_end)
+                    owner = (own.first_word + found.start, row["doc"], row["text_crc32"])
+                    passages.append((*here, *there, found.end - found.start, edits, *owner))
             if passages:
                 yield pa.record_batch(list(zip(*passages)), schema=schema)
 

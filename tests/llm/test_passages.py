@@ -1,6 +1,7 @@
 """Repeated passages: planted cases, exact repeats by brute force, and the chaining itself."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -67,6 +68,34 @@ def test_fuzzy_passages_are_located_and_cut_out(spark):
     }
 
 
+def test_heavily_edited_passages_are_found_whole(spark):
+    # The texts and their corruptions are made up for the test.
+    draw, texts, expected = random.Random(0), [], {}
+    cases = product((50, 60, 75, 100), (10, 15, 20), ("even", "random", "mixed"), range(5))
+    for number, (length, percent, kind, _) in enumerate(cases):
+        copy, n_edits = [f"w{number}x{at}" for at in range(length)], length * percent // 100
+        places = [(n + 1) * length // (n_edits + 1) for n in range(n_edits)]
+        original = list(copy)
+        for at in places if kind == "even" else draw.sample(range(4, length - 4), n_edits):
+            changes = ["other", "", f"{copy[at]} extra"] if kind == "mixed" else ["other"]
+            original[at] = draw.choice(changes)
+        original, passage = " ".join(original), " ".join(copy)
+        filler = [prose(4 * number + part, 30) for part in range(4)]
+        texts += [f"{filler[0]} {original} {filler[1]}", f"{filler[2]} {passage} {filler[3]}"]
+        expected[len(texts) - 1] = (passage, edit_distance(copy, original.split()))
+    found = PassageFinder().find(documents(spark, texts)).collect()
+    assert len(found) == len(expected)
+    for row in found:
+        assert (texts[row.doc_id][row.start : row.end], row.n_edits) == expected[row.doc_id]
+
+
+def test_a_source_may_be_shorter_than_a_passage(spark):
+    words = prose(1, 40).split()
+    texts = [" ".join(words), " ".join([*words[:20], prose(2, 10), *words[20:]])]
+    found = PassageFinder().find(documents(spark, texts))
+    assert list(tally(found, "doc_id", "n_words", "n_edits").elements()) == [(1, 50, 10)]
+
+
 def test_a_passage_in_every_document_gives_one_row_for_each(spark):
     texts = [f"{prose(n, n % 17)} {prose(0, 51)} {prose(-n - 1000, 5)}" for n in range(1, 400)]
     found = PassageFinder().find(documents(spark, texts))
