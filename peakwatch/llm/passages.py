@@ -6,14 +6,14 @@
 3. The matches between a document and each of its sources are chained in order, with gap costs.
 4. The words around each chain are fetched from both documents and aligned.
 5. A seed's first occurrence may be a short quotation, which hides a longer repeat between later
-   documents. Where a stretch of shared seeds gave no passage, steps 2 to 4 are therefore run once
-   more, with every run of a passage's full length around those seeds as a seed.
+   documents. Each repeated seed that no passage covers yet is therefore tried against all its
+   earlier occurrences, and steps 3 and 4 are run once more on the sources that give a passage.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,15 @@ from peakwatch.arguments import require_between, require_positive
 from peakwatch.llm.arrays import (
     SLICE_BYTES,
     bounds_of,
-    from_lists,
     in_slices,
     owners,
-    ranges,
     run_starts,
     spans_of_size,
+    to_binary,
 )
 from peakwatch.llm.chaining import Match, PassageRule, align_chain, collinear_chains, outer_chains
 from peakwatch.llm.frames import stored_with_row_ids
+from peakwatch.llm.seed_sources import SOURCES, choose_sources
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import stored
 
@@ -50,6 +50,9 @@ _ROW_BYTES = 56
 
 _PLACES = "doc long, text_crc32 long, at long"
 _SEEDS = f"{_PLACES}, seed long"
+_OPEN = "n_open long, follows long"
+_OPEN_SEEDS = f"{_PLACES}, own_doc long, own_crc32 long, own_at long, {_OPEN}"
+_FLANKED_SEEDS = f"{_PLACES}, seed long, {_OPEN}, flanks binary"
 _CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
 _PASSAGE_COLUMNS = (
     "doc_id",
@@ -71,7 +74,9 @@ class PassageFinder:
 
     A passage may differ from its source by one word edit for every ``1 / (1 - min_identity)``
     words; case and punctuation are ignored. The length of the seeds follows from these two
-    settings, so that every passage shares some with its source.
+    settings, so that every passage shares some with its source. It is found whoever quoted parts of
+    it before. The price is that a stock line too short to be a passage takes comparisons that grow
+    with the square of its occurrences, in one task.
 
     Null, empty and short texts have no passages, and repeats within one document do not count.
     Rows equal in id and text are one document; different texts under one id, or under null, are
@@ -109,25 +114,35 @@ class PassageFinder:
             "text",
         )
         shared = _shared_seeds(texts.mapInArrow(self._seed, _SEEDS))
-        found = stored(self._passages(shared, texts))
+        found = stored(self._passages(_borrowed(shared).mapInArrow(self._chain, _CHAINS), texts))
         passages = _outermost(found.union(self._hidden_passages(shared, found, texts)))
+        in_order = passages.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "start")
+        passages = in_order.mapInArrow(self._absorb_overhangs, passages.schema)
         identity = 1 - F.col("n_edits") / F.col("n_words")
         return passages.drop("doc", "first_word").withColumn("identity", identity)
 
-    def _passages(self, shared: DataFrame, texts: DataFrame) -> DataFrame:
-        chains = stored_with_row_ids(_borrowed(shared).mapInArrow(self._chain, _CHAINS))
+    def _passages(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
+        chains = stored_with_row_ids(chains)
         schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
         return self._with_excerpts(chains, texts).mapInArrow(self._align, schema)
 
     def _hidden_passages(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-        """The exact repeats around all occurrences of the seeds that ``found`` leaves open."""
+        """The passages around the seeds that ``found`` leaves open, from any earlier document."""
         span = F.struct("first_word", "n_words")
         spans = found.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
         judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
-        firsts = stored(judged.mapInArrow(self._open_seeds, _PLACES).distinct())
-        involved = stored(_with_lists(texts, _occurrences(shared, firsts), "places", 8))
-        long_seeds = involved.mapInArrow(self._seed_in_full, _SEEDS)
-        return self._passages(_shared_seeds(long_seeds), involved.drop("places"))
+        places = _occurrences(shared, stored(judged.mapInArrow(self._open_seeds, _OPEN_SEEDS)))
+        match = F.struct("source", "source_crc32", "at", "source_at", "n_words")
+        matches = (
+            _with_lists(texts, places, "places", _ROW_BYTES)
+            .mapInArrow(self._flank, _FLANKED_SEEDS)
+            .repartition("seed")
+            .sortWithinPartitions("seed", *_DOCUMENT, "at")
+            .mapInArrow(partial(choose_sources, self._rule), SOURCES)
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_list(match).alias("matches"))
+        )
+        return self._passages(matches.mapInArrow(self._chain_chosen, _CHAINS), texts)
 
     def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -140,37 +155,76 @@ class PassageFinder:
             yield _seed_rows(batch, text, kept - bounds[text], seeds)
 
     def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where the seeds first occur that no passage covers, though an exact one could."""
+        """The seeds that no passage covers, though one could, each after its first occurrence.
+
+        Consecutive ones form runs of up to ``min_words``. ``n_open`` counts the words from a seed
+        to the end of its run, and ``follows`` is 0 for the first of a run.
+        """
+        least_seeds = self._rule.least_shared(self.seed_words)
+        names = [field.split()[0] for field in _OPEN_SEEDS.split(",")]
         for batch in batches:
             row, at, *first = _unnested(batch["seeds"])
-            opens = run_starts(row) | (np.diff(at, prepend=0) > 1)
             span_row, first_word, n_words = _unnested(batch["spans"])
             place, starts = row << 32 | at, span_row << 32 | first_word
             last_starts = starts + n_words - self.seed_words
             begun = np.searchsorted(np.sort(starts), place, side="right")
             is_covered = begun > np.searchsorted(np.sort(last_starts), place)
-            is_open = (_spreads(at, opens) >= self.min_words - self.seed_words) & ~is_covered
-            yield pa.record_batch(first, names=[*_DOCUMENT, "at"]).filter(is_open)
-
-    def _seed_in_full(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every run of ``min_words`` that holds the seed at one of a text's ``places``."""
+            kept = np.flatnonzero(_in_company(place, least_seeds, self._rule.reach) & ~is_covered)
+            row, at, place = row[kept], at[kept], place[kept]
+            opens = run_starts(place - np.arange(len(kept))) | run_starts(at // self.min_words)
+            last = np.maximum.reduceat(at, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+            own = [*(batch[name].take(row) for name in _DOCUMENT), at]
+            run = [last - at + self.seed_words, (~opens).astype(np.int64)]
+            yield pa.record_batch([*(column[kept] for column in first), *own, *run], names=names)
+
+    def _flank(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The seed at each of a text's ``places``, with 32-bit hashes of the words around it."""
+        outwards = np.arange(self._rule.reach)
+        offsets = np.concatenate([-1 - outwards, self.seed_words + outwards])
         for batch in in_slices(batches):
-            hashes, bounds = split_words(batch["text"]).shingles(self.min_words)
-            at, place_bounds = from_lists(batch["places"])
-            text = owners(place_bounds)
-            first = bounds[text] + np.maximum(at + self.seed_words - self.min_words, 0)
-            end = np.minimum(bounds[text] + at + 1, bounds[text + 1])
-            runs = np.unique(ranges(first, end - first))
-            text = np.searchsorted(bounds, runs, side="right") - 1
-            seeds = _numbered(hashes[runs], runs + text * self.min_words, self.min_words)
-            yield _seed_rows(batch, text, runs - bounds[text], seeds)
+            words = split_words(batch["text"])
+            hashes = np.maximum(words.hashes().astype(np.uint32), 1)
+            seeds, bounds = words.shingles(self.seed_words)
+            places = np.array(_unnested(batch["places"]))
+            places = places[:, run_starts(places[0]) | run_starts(places[1])]
+            for span in spans_of_size(np.full(places.shape[1], len(offsets)), SLICE_BYTES):
+                text, at, n_open, follows = places[:, span]
+                around = at[:, None] + offsets
+                flanks = hashes.take(words.bounds[text, None] + around, mode="clip")
+                flanks *= (around >= 0) & (around < words.counts[text, None])
+                packed = to_binary(flanks.ravel(), np.arange(len(at) + 1) * len(offsets))
+                yield (
+                    _seed_rows(batch, text, at, seeds[bounds[text] + at].view(np.int64))
+                    .append_column("n_open", pa.array(n_open))
+                    .append_column("follows", pa.array(follows))
+                    .append_column("flanks", packed)
+                )
+
+    def _chain_chosen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chains of the ``matches``. Each lies in a passage, so one inside another adds nothing."""
+        for batch in batches:
+            row, source, crc32, at, source_at, n_words = _unnested(batch["matches"])
+            order = np.lexsort((-n_words, at, row))
+            kept = order[run_starts(np.maximum.accumulate((row << 32 | at + n_words)[order]))]
+            pairs = np.column_stack([row, source, crc32])[kept]
+            spans = np.column_stack([at, at + n_words, source_at, source_at + n_words])[kept]
+            documents = batch.select(_DOCUMENT).to_pylist()
+            chains = [
+                {**documents[row], "source": source, "source_crc32": crc32, "chain": chain}
+                for (row, source, crc32), matches in _by_pair(pairs, spans).items()
+                for chain in collinear_chains(matches, self.gap_cost)
+            ]
+            if chains:
+                yield pa.RecordBatch.from_pylist(chains)
 
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = defaultdict(list)
             for (row, source, source_crc32), matches in self._matches(batch["seeds"]).items():
-                chains = collinear_chains(matches, self.gap_cost)
-                found[row] += [(source, source_crc32, chain) for chain in chains]
+                for chain in collinear_chains(matches, self.gap_cost):
+                    # Most short chains are stock phrases, which the second search tries for less.
+                    if 2 * sum(match.end - match.start for match in chain) >= self.min_words:
+                        found[row].append((source, source_crc32, chain))
             documents, kept = batch.select(_DOCUMENT).to_pylist(), []
             for row, candidates in found.items():
                 sources, crc32s, chains = zip(*sorted(candidates))
@@ -189,10 +243,7 @@ class PassageFinder:
         starts, source_starts = at[first], source_at[first]
         pairs = np.column_stack([row[first], source[first], crc32[first]])
         spans = np.column_stack([starts, starts + length, source_starts, source_starts + length])
-        matches = defaultdict(list)
-        for pair, span in zip(pairs.tolist(), spans.tolist()):
-            matches[tuple(pair)].append(Match(*span))
-        return matches
+        return _by_pair(pairs, spans)
 
     def _with_excerpts(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         """Each chain with the text around it in the document (``own``) and in its ``source``."""
@@ -253,6 +304,29 @@ class PassageFinder:
             if passages:
                 yield pa.record_batch(list(zip(*passages)), schema=schema)
 
+    def _absorb_overhangs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join a passage to the one before if it adds less than a seed, and count that as edits.
+
+        The copies of a much-quoted passage share a neighbouring word by chance, which should
+        neither make a second row nor stay uncovered.
+        """
+        kept = []
+        for batch in batches:
+            for passage in batch.to_pylist():
+                if kept and all(kept[-1][name] == passage[name] for name in _DOCUMENT):
+                    last = kept[-1]
+                    n_words = passage["first_word"] + passage["n_words"] - last["first_word"]
+                    added = n_words - last["n_words"]
+                    n_edits = last["n_edits"] + added
+                    if added < self.seed_words and n_edits <= self._rule.max_edits(n_words):
+                        last.update(end=passage["end"], n_words=n_words, n_edits=n_edits)
+                        continue
+                kept.append(passage)
+            yield pa.RecordBatch.from_pylist(kept[:-1], batch.schema)
+            kept = kept[-1:]
+        if kept:
+            yield pa.RecordBatch.from_pylist(kept, batch.schema)
+
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """All rows of the documents, with the passages that ``find`` gave cut out of their texts."""
@@ -313,11 +387,25 @@ def _borrowed(shared: DataFrame) -> DataFrame:
     return shared.withColumn("seeds", F.filter("seeds", is_borrowed))
 
 
-def _occurrences(shared: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document, the ``places`` of the seeds whose first occurrence is among ``firsts``."""
+def _occurrences(shared: DataFrame, open_seeds: DataFrame) -> DataFrame:
+    """Per document, the ``places`` of the seeds that are open anywhere.
+
+    They descend, so a place that is open itself comes before its entry as a mere source.
+    """
+    firsts = stored(open_seeds.select(*_DOCUMENT, "at").distinct())
     seeds = shared.select(F.struct(*_DOCUMENT).alias("own"), F.inline("seeds"))
     later = seeds.join(firsts, firsts.columns, "left_semi").select("own.*", "own_at")
-    return firsts.union(later).groupBy(*_DOCUMENT).agg(F.collect_list("at").alias("places"))
+    sources = firsts.union(later).withColumns({"n_open": F.lit(0), "follows": F.lit(0)})
+    places = F.sort_array(F.collect_list(F.struct("at", "n_open", "follows")), asc=False)
+    both = sources.union(open_seeds.drop(*firsts.columns))
+    return both.groupBy(*_DOCUMENT).agg(places.alias("places"))
+
+
+def _by_pair(pairs: np.ndarray, spans: np.ndarray) -> dict[tuple[int, int, int], list[Match]]:
+    matches = defaultdict(list)
+    for pair, span in zip(pairs.tolist(), spans.tolist()):
+        matches[tuple(pair)].append(Match(*span))
+    return matches
 
 
 def _with_lists(texts: DataFrame, lists: DataFrame, column: str, entry_bytes: int) -> DataFrame:
@@ -334,9 +422,10 @@ def _unnested(lists: pa.ListArray) -> list[np.ndarray]:
     return [row, *(field.to_numpy() for field in lists.flatten().flatten())]
 
 
-def _spreads(at: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """For each seed, the words from the first to the last seed of its stretch."""
-    return (np.maximum.reduceat(at, np.flatnonzero(opens)) - at[opens])[np.cumsum(opens) - 1]
+def _in_company(places: np.ndarray, count: int, reach: int) -> np.ndarray:
+    """Whether each of the ascending places is one of ``count`` within ``reach`` words."""
+    index, ends = np.arange(len(places)), np.searchsorted(places, places + reach)
+    return np.maximum.accumulate(np.where(ends - index >= count, ends, 0)) > index
 
 
 def _numbered(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:

@@ -132,6 +132,22 @@ def test_earlier_quotations_do_not_hide_a_repeat(spark):
         assert (source_doc_id, texts[doc_id][start:end]) == expected[doc_id]
 
 
+def test_earlier_quotations_do_not_hide_an_edited_repeat(spark):
+    # The texts and their corruptions are made up for the test.
+    texts, expected = [], []
+    for number in range(1, 31):
+        words = prose(number, 73).replace(".", "").split()
+        passage = " ".join(words)
+        copy = edited(passage, (37, 8, 5)[number % 3])
+        quotations = [" ".join(words[:45]), " ".join(words[-45:])] * (1 + number % 4)
+        for middle in (*quotations, passage, copy):
+            texts.append(f"{prose(1000 + len(texts), 60)} {middle} {prose(2000 + len(texts), 60)}")
+        expected.append((len(texts) - 1, len(texts) - 2, copy))
+    found = PassageFinder().find(documents(spark, texts)).collect()
+    quoted = [(row.doc_id, row.source_doc_id, texts[row[0]][row.start : row.end]) for row in found]
+    assert sorted(quoted) == expected
+
+
 def test_texts_of_stock_lines_keep_no_exact_repeat_uncovered(spark):
     draw = random.Random(0)
     lines = [prose(seed, draw.randint(14, 30)) for seed in range(12)]
@@ -142,7 +158,7 @@ def test_texts_of_stock_lines_keep_no_exact_repeat_uncovered(spark):
     seen, uncovered = set(), []
     for words, found in zip(map(words_of, texts), covered):
         runs = {at: tuple(words[at : at + 50]) for at in range(len(words) - 49)}
-        uncovered += [set(range(at + 12, at + 38)) - found for at in runs if runs[at] in seen]
+        uncovered += [set(range(at, at + 50)) - found for at in runs if runs[at] in seen]
         seen.update(runs.values())
     assert uncovered and not any(uncovered)
 
