@@ -8,6 +8,7 @@
 5. A seed's first occurrence may be a short quotation, which hides a longer repeat between later
    documents. Each repeated seed that no passage covers yet is therefore tried against all its
    earlier occurrences, and steps 3 and 4 are run once more on the sources that give a passage.
+   This also tiles a source's run of one line or word over a longer run of it.
 """
 
 from collections import defaultdict
@@ -48,8 +49,11 @@ _MAX_BROADCAST_BYTES = 32 << 20
 # What a row, or a struct, of four short fields takes in memory.
 _ROW_BYTES = 56
 
+# A recurring seed is numbered for the first search and plain for the second; others serve both.
+_BOTH_SEARCHES, _FIRST_SEARCH, _SECOND_SEARCH = range(3)
+
 _PLACES = "doc long, text_crc32 long, at long"
-_SEEDS = f"{_PLACES}, seed long"
+_SEEDS = f"{_PLACES}, seed long, search byte"
 _OPEN = "n_open long, follows long"
 _OPEN_SEEDS = f"{_PLACES}, own_doc long, own_crc32 long, own_at long, {_OPEN}"
 _FLANKED_SEEDS = f"{_PLACES}, seed long, {_OPEN}, flanks binary"
@@ -114,8 +118,9 @@ class PassageFinder:
             "text",
         )
         shared = _shared_seeds(texts.mapInArrow(self._seed, _SEEDS))
-        found = stored(self._passages(_borrowed(shared).mapInArrow(self._chain, _CHAINS), texts))
-        passages = _outermost(found.union(self._hidden_passages(shared, found, texts)))
+        numbered, plain = (_for_search(shared, which) for which in (_FIRST_SEARCH, _SECOND_SEARCH))
+        found = stored(self._passages(_borrowed(numbered).mapInArrow(self._chain, _CHAINS), texts))
+        passages = _outermost(found.union(self._hidden_passages(plain, found, texts)))
         in_order = passages.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "start")
         passages = in_order.mapInArrow(self._absorb_overhangs, passages.schema)
         identity = 1 - F.col("n_edits") / F.col("n_words")
@@ -150,9 +155,17 @@ class PassageFinder:
             hashes, bounds = words.shingles(self.seed_words)
             text = owners(bounds)
             kept = np.flatnonzero(words.counts[text] >= self._rule.least_shared(1))
-            text = text[kept]
-            seeds = _numbered(hashes[kept], kept + text * self.min_words, self.min_words)
-            yield _seed_rows(batch, text, kept - bounds[text], seeds)
+            plain = hashes[kept].view(np.int64)
+            numbered = _numbered(plain, kept + text[kept] * self.min_words, self.min_words)
+            recurs = numbered != plain
+            for search, seeds, chosen in (
+                (_BOTH_SEARCHES, plain, ~recurs),
+                (_FIRST_SEARCH, numbered, recurs),
+                (_SECOND_SEARCH, plain, recurs),
+            ):
+                runs = kept[chosen]
+                rows = _seed_rows(batch, text[runs], runs - bounds[text[runs]], seeds[chosen])
+                yield rows.append_column("search", pa.array(np.full(len(runs), search, np.int8)))
 
     def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The seeds that no passage covers, though one could, each after its first occurrence.
@@ -365,11 +378,13 @@ def _seed_rows(
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document, its ``seeds`` that occurred before, and where first; at most one a word."""
+    """Per document, its ``seeds`` that occurred before, and where first; at most two a word."""
     place = F.struct(*_DOCUMENT, "at")
     occurrences = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     firsts = stored(occurrences.where(F.col("n") > 1).drop("n"))
-    match = F.struct(F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at")
+    match = F.struct(
+        F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at", "search"
+    )
     return stored(
         seeds.join(firsts, "seed")
         .where(place != F.col("first"))
@@ -378,6 +393,12 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
     )
 
 
+def _for_search(shared: DataFrame, search: int) -> DataFrame:
+    """Only the seeds that one of the two searches uses."""
+    seeds = F.filter("seeds", lambda seed: seed["search"].isin(_BOTH_SEARCHES, search))
+    return shared.withColumn("seeds", F.transform(seeds, lambda seed: seed.dropFields("search")))
+
+
 def _borrowed(shared: DataFrame) -> DataFrame:
     """Only the seeds that first occur in another document."""
 

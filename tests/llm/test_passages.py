@@ -108,6 +108,22 @@ def test_a_stutter_is_matched_with_one_as_long_rather_than_with_the_first(spark)
     assert list(tally(found, "doc_id", "source_doc_id", "n_words").elements()) == [(2, 1, 290)]
 
 
+def test_a_run_longer_than_its_source_is_covered_to_its_end(spark):
+    texts, cases = [], [(10, 6, 100), (1, 50, 333), (3, 40, 90), (29, 3, 9)]
+    for number, (length, *times) in enumerate(cases):
+        line = " ".join(f"w{number}x{at}" for at in range(length)) + "\n"
+        for n in times:
+            texts.append(f"{prose(len(texts), 37)} {line * n}{prose(100 + len(texts), 20)}")
+    docs = documents(spark, texts)
+    cleaned = dict(iter(tally(remove_passages(docs, PassageFinder().find(docs)))))
+    seen = set()
+    for doc_id, words in enumerate(map(words_of, texts)):
+        runs = {at: tuple(words[at : at + 50]) for at in range(len(words) - 49)}
+        repeated = {at + n for at in runs if runs[at] in seen for n in range(50)}
+        assert words_of(cleaned[doc_id]) == [w for at, w in enumerate(words) if at not in repeated]
+        seen.update(runs.values())
+
+
 def test_a_passage_between_two_from_another_source_is_found(spark):
     before, middle, after = (prose(seed, 70) for seed in range(3))
     texts = [f"{before} {prose(3, 70)} {after}", middle, f"{before} {middle} {after}"]
