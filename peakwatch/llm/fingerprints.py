@@ -55,10 +55,15 @@ def as_text(hashes: ColumnOrName) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def resemblance(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity of two texts; 1 for equal sketches, even empty ones."""
+def resemblance(one: ColumnOrName, other: ColumnOrName, same_text: Column | bool = True) -> Column:
+    """The estimated Jaccard similarity of two texts.
+
+    Two empty sketches say nothing, so they give 1 where ``same_text`` holds and 0 elsewhere. Pass
+    it whenever texts may be short: below a fraction of 1, unrelated ones can both keep no hash.
+    """
     common, either = F.array_intersect(one, other), F.array_union(one, other)
-    return F.coalesce(F.try_divide(F.size(common), F.size(either)), F.lit(1.0))
+    if_empty = F.when(F.lit(same_text), 1.0).otherwise(0.0)
+    return F.coalesce(F.try_divide(F.size(common), F.size(either)), if_empty)
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
