@@ -26,6 +26,10 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CLOUD_KEY_PREFIX = "A[KS]IA"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
+# Scrambling takes time by the square of the length, so long credentials go in blocks of 256
+# characters. The last block takes the remainder too, which alone might be too short to hide.
+_BLOCK = r".{1,511}+$|.{256}"
+
 # Countries whose IBANs end on a full group of four, by their length. Their shape alone does not
 # tell where they stop when a number or a word in capitals follows.
 _IBAN_LENGTHS = {
@@ -79,7 +83,7 @@ def _kinds(day_first: bool) -> list[_Kind]:
     }
     north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
     international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]\d)"
-    credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,256}}"
+    credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,}}"
     ibans = [
         rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{length // 4 - 1}}}"
         for length, countries in _IBAN_LENGTHS.items()
@@ -127,9 +131,9 @@ def _rewrite(docs: DataFrame, key: str, kinds: list[_Kind], inverse: bool) -> Da
     )
 
 
-def _scrambled_after(prefix: str, value: Column, cipher: Cipher) -> Column:
+def _scrambled_after(prefix: str, value: Column, scramble: Callable[[Column], Column]) -> Column:
     kept = F.regexp_extract(value, f"^(?:{prefix})", 0)
-    return F.concat(kept, let(F.substr(value, F.length(kept) + 1), cipher.scramble))
+    return F.concat(kept, let(F.substr(value, F.length(kept) + 1), scramble))
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -139,12 +143,21 @@ def _email(value: Column, cipher: Cipher) -> Column:
 
 
 def _secret(value: Column, cipher: Cipher) -> Column:
-    return _scrambled_after(f"{_CLOUD_KEY_PREFIX}|{_SECRET_NAME}", value, cipher)
+    """The name or prefix is kept, and each block of the rest has a permutation of its own."""
+
+    def scrambled(block: Column, number: Column) -> Column:
+        return cipher.tweaked(F.when(number > 0, number)).scramble(block)
+
+    def in_blocks(text: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
+        return F.array_join(F.transform(blocks, scrambled), "")
+
+    return _scrambled_after(f"{_CLOUD_KEY_PREFIX}|{_SECRET_NAME}", value, in_blocks)
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
     """The start of the country code is kept."""
-    return _scrambled_after(r"\+(?:1|7|\d\d?)", value, cipher)
+    return _scrambled_after(r"\+(?:1|7|\d\d?)", value, cipher.scramble)
 
 
 def _card(value: Column, cipher: Cipher) -> Column:
@@ -158,7 +171,7 @@ def _card(value: Column, cipher: Cipher) -> Column:
     def with_check_digit(body: Column) -> Column:
         return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)))
 
-    body = _scrambled_after(r"\d\d", F.left(value, F.length(value) - 1), cipher)
+    body = _scrambled_after(r"\d\d", F.left(value, F.length(value) - 1), cipher.scramble)
     return F.when(luhn_sum(value) % 10 == 0, let(body, with_check_digit))
 
 
