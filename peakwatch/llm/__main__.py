@@ -5,6 +5,7 @@ from peakwatch.llm import jobs
 
 COMMANDS = (
     jobs.url_verdicts,
+    jobs.document_languages,
     jobs.toxicity_scores,
     jobs.near_duplicates,
     jobs.repeated_passages,
@@ -14,6 +15,9 @@ COMMANDS = (
     jobs.token_files,
     jobs.packed_pieces,
     jobs.document_shards,
+    jobs.source_divergence,
+    jobs.dataset_manifest,
+    jobs.changed_documents,
 )
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakwatch.operators.skew import fits_broadcast
 from peakwatch.sources.workspace import materialize, stored
 
 
@@ -26,6 +27,14 @@ def stored_with_row_ids(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join: broadcast if it measures within the session's limit, else shuffled.
+
+    Give it a stored table, whose hot keys adaptive execution can then split over tasks.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

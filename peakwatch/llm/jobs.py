@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from peakwatch.llm import packing, sharding, token_store, url_filter
 from peakwatch.llm.decontamination import Decontaminator
+from peakwatch.llm.divergence import DivergenceAudit
 from peakwatch.llm.fingerprints import sketch
 from peakwatch.llm.frames import text_or_empty
 from peakwatch.llm.jaccard import JaccardJoin
+from peakwatch.llm.language import train_language_model
+from peakwatch.llm.merkle import Manifest, build_manifest
 from peakwatch.llm.passages import PassageFinder
 from peakwatch.llm.pseudonyms import pseudonymise
 from peakwatch.llm.tokens import TextEncoder, ids_checksum
@@ -169,8 +172,37 @@ def document_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -
     return sharding.assign_shards(slotted, n_shards + 1, name="grown_shard")
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def source_divergence(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """How far each source's wording is from every other source's, and the terms it overuses."""
+    docs = read_table(spark, data_dir, "documents")
+    return DivergenceAudit(min_documents).profile(docs).report(top_terms)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, how sure that is and the runner-up; a quarter are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(n_folds=4, fold=2)
+    model = train_language_model(docs.where(~held_out))
+    guesses = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("of"))
+    return guesses.select("doc_id", "held_out", "of.*").withColumnRenamed("lang", "lang_pred")
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' Merkle manifest, and return each language's size and subroot."""
+    docs = read_table(spark, data_dir, "documents")
+    return build_manifest(docs, output_folder(spark, output_dir)).sections()
+
+
+def changed_documents(spark: SparkSession, data_dir: str, *, manifest_dir: str) -> DataFrame:
+    """The documents that were altered, removed or added since a manifest was written."""
+    return Manifest.load(spark, manifest_dir).changes(read_table(spark, data_dir, "documents"))
+
+
+def _is_held_out(n_folds: int = 3, fold: int = 1) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def _installed(vocabulary: str) -> str:

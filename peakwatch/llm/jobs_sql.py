@@ -19,3 +19,42 @@ FROM parsed p LEFT JOIN LATERAL (
     ORDER BY length(r.host || r.path) DESC LIMIT 1
 ) best ON true
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS n FROM uses
+    GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, kept.n AS lang_n, count(doc)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY 1, 2, 3, 4
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER own AS p,
+           1 + 1000000000 * (lang_n + 2) // sum(lang_n + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY 1, 2, 3
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -14,6 +14,7 @@ _FOLD = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters + string.digits else 0
     for byte in range(256)
 ).lower()
+_FOLD_LETTERS = _FOLD.translate(bytes.maketrans(string.digits.encode(), bytes(10)))
 
 # Spaces and punctuation beyond ASCII: Latin-1 signs, general punctuation and CJK punctuation.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -88,17 +89,19 @@ class Words:
         return eights[positions] & _LOW_BYTES[counts]
 
 
-def split_words(texts: pa.Array, ascii_rules: bool = False) -> Words:
+def split_words(texts: pa.Array, ascii_rules: bool = False, digits: bool = True) -> Words:
     """Split texts into lower-case words at spaces, punctuation and control characters.
 
     With ``ascii_rules`` only A-Z are lowered and every non-ASCII character is part of a word.
+    Without ``digits``, 0-9 separate words too.
     """
     texts = texts.cast(pa.string()).fill_null("")
     texts = pc.binary_join_element_wise(texts, "", "\n")
     if not ascii_rules:
         texts = _without_wide_separators(pc.utf8_lower(texts))
     raw, text_starts = from_binary(texts)
-    folded = np.frombuffer(raw.tobytes().translate(_FOLD) + bytes(8), np.uint8)
+    fold = _FOLD if digits else _FOLD_LETTERS
+    folded = np.frombuffer(raw.tobytes().translate(fold) + bytes(8), np.uint8)
     edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     return Words(raw, folded, text_starts, starts, ends, np.searchsorted(starts, text_starts))

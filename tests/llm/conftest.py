@@ -30,3 +30,12 @@ def empty_corpus_dir(tmp_path_factory):
 def corpus_dir(request):
     """Each of the sample, the edge cases and the empty tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def labelled_dir(request, tmp_path_factory):
+    """Like ``corpus_dir``, for the jobs that also read each document's language and source."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    table = corpus.odd_labelled_table().slice(0, None if request.param == "odd" else 0)
+    return corpus.write(tmp_path_factory.mktemp("labelled"), {"documents": table})

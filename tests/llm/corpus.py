@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,29 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(_table("doc_id", "text", enumerate(texts)))
 
 
+def labelled(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of language, source and text as documents with ids from 0."""
+    return spark.createDataFrame(labelled_table((n, *row) for n, row in enumerate(rows)))
+
+
+def labelled_table(rows: Iterable[tuple]) -> pa.Table:
+    """Rows of id, language, source and text, with the text's ``n_chars``."""
+    names = {"doc_id": "int64", "lang": "string", "source": "string", "text": "string"}
+    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows], pa.schema(names))
+    return table.append_column("n_chars", pc.utf8_length(table["text"]).cast("int64"))
+
+
+def odd_labelled_table() -> pa.Table:
+    """The odd documents, four times over, under odd languages and sources."""
+    texts = tuples(odd_tables()["documents"].select(["doc_id", "text"]))
+    names = [("en", "web"), ("en", None), (None, "web"), ("", ""), ("en", "web"), ("🙂", "web")]
+    rows = [(key, *names[n % 6], text) for n, (key, text) in enumerate(texts * 3)]
+    table = labelled_table(rows + [(key, "en", "books", text) for key, text in texts])
+    for column in (*CLASHING, "digest", "section", "lo", "pos", "term", "rank", "label", "draw"):
+        table = table.append_column(column, pa.array(["extra"] * len(table)))
+    return table
+
+
 def read(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a table of a data folder, as tuples."""
     return tuples(pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns)))
