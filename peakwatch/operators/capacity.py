@@ -16,6 +16,7 @@ from peakwatch.operators.enrichment import (
 from peakwatch.operators.ordering import interpolated_quantile, with_position
 from peakwatch.operators.readings import usable
 from peakwatch.operators.series import regular_series
+from peakwatch.operators.spine import time_spine
 
 GROWTH_RATE = "growth_rate_per_year"
 
@@ -41,18 +42,10 @@ def demand_projection(
     ``trend_gbps`` is the base load grown since the start, and ``demand_gbps`` that trend times the
     calendar factors. Times without a zone are UTC.
     """
-    start, end = utc.aware(start), utc.aware(end)
-    if end < start:
-        raise ValueError(f"the projection ends at {end}, before it starts at {start}")
-    steps = F.sequence(F.lit(0), F.lit((end - start) // period))
+    planned = sites.where(is_finite("base_traffic_gbps") & is_valid_growth(GROWTH_RATE))
     growth = growth_factor(GROWTH_RATE, days=F.col("step") * (period / utc.DAY))
-    grid = (
-        sites.where(is_finite("base_traffic_gbps") & is_valid_growth(GROWTH_RATE))
-        # The register is tiny next to the grid it expands into, so it is spread first.
-        .repartition(sites.sparkSession.sparkContext.defaultParallelism, "pop")
-        .withColumn("step", F.explode(steps))
-        .withColumn("timestamp", utc.shift(F.lit(start), F.col("step"), period))
-        .withColumn("trend_gbps", F.col("base_traffic_gbps") * growth)
+    grid = time_spine(planned, ["pop"], start, end, period).withColumn(
+        "trend_gbps", F.col("base_traffic_gbps") * growth
     )
     demand = (F.col("trend_gbps") * F.col("load_factor")).alias("demand_gbps")
     return with_calendar_factors(grid, holidays).select("pop", "timestamp", "trend_gbps", demand)

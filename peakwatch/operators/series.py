@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
-from peakwatch.functions.numeric import finite_or_null, is_finite
+from peakwatch.functions.numeric import is_finite
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.readings import as_readings, usable
 from peakwatch.sources.workspace import materialize
@@ -163,6 +163,28 @@ def tail(series: DataFrame, n_rows: int) -> DataFrame:
     return series.where(F.col("pos") >= F.col("n_obs") - n_rows)
 
 
+def reaching(series: DataFrame, instant: Column) -> DataFrame:
+    """The series whose last period starts at the instant or later."""
+    rows_after = F.col("n_obs") - 1 - F.col("pos")
+    return series.where(utc.shift("timestamp", rows_after, F.col("period_us")) >= instant)
+
+
+def through(series: DataFrame, instant: Column) -> DataFrame:
+    """Each series without the periods that start after the instant."""
+    return head(series, F.least(F.col("pos") + _periods_through("timestamp", instant), "n_obs"))
+
+
+def extents_through(extents: DataFrame, instant: Column) -> DataFrame:
+    """The ``series_extents`` of the series ``through`` the start of a period."""
+    n_obs = F.greatest(F.least(_periods_through("first_ts", instant), "n_obs"), F.lit(0))
+    last_ts = F.when(n_obs > 0, F.least("last_ts", instant))
+    return extents.withColumns({"n_obs": n_obs, "last_ts": last_ts})
+
+
+def _periods_through(start: str, instant: Column) -> Column:
+    return F.floor(utc.micros_between(start, instant) / F.col("period_us")) + 1
+
+
 def with_seasonal_residual(
     series: DataFrame, season_length: int = utc.HOURS_PER_WEEK, growth: str | None = None
 ) -> DataFrame:
@@ -188,31 +210,3 @@ def append_forecast(series: DataFrame, forecast: DataFrame) -> DataFrame:
     history = as_readings(series, "y").withColumn("kind", F.lit("history"))
     future = as_readings(forecast, "forecast").withColumn("kind", F.lit("forecast"))
     return history.unionByName(future)
-
-
-def event_totals(
-    events: DataFrame, key: str, time: str, value: str, period: timedelta = utc.HOUR
-) -> DataFrame:
-    """Bucket an event log into ``total`` and ``n_events`` per key on one grid shared by all keys.
-
-    Periods without events hold zeros.
-    """
-    placed = events.where(F.isnotnull(key) & F.isnotnull(time)).select(
-        key,
-        utc.period_number(time, period).alias("number"),
-        F.zeroifnull(finite_or_null(value)).alias("total"),
-        F.lit(1).alias("n_events"),
-    )
-    first, last = (placed.agg(bound("number")).scalar() for bound in (F.min, F.max))
-    empty_grid = (
-        placed.select(key)
-        .distinct()
-        .withColumns({"first": first, "last": last})
-        .select(key, F.explode(F.sequence("first", "last")).alias("number"))
-        .withColumns({"total": F.lit(0.0), "n_events": F.lit(0)})
-    )
-    return (
-        placed.unionByName(empty_grid)
-        .groupBy(key, utc.period_start(F.col("number"), period).alias("timestamp"))
-        .agg(F.sum("total").alias("total"), F.sum("n_events").alias("n_events"))
-    )

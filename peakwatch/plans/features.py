@@ -1,12 +1,13 @@
 """Jobs that prepare series and feature tables for modelling."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
-from peakwatch.operators import enrichment, features, readings, series
+from peakwatch.operators import enrichment, features, readings, series, spine
 from peakwatch.operators.features import DEFAULT_LAGS, DEFAULT_WINDOWS
 from peakwatch.plans.inputs import all_series, load_exogenous
 from peakwatch.sources.tables import read_table, read_traffic
@@ -23,9 +24,10 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def events_to_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An event log as hourly totals per event type, on the log's own clock."""
-    totals = series.event_totals(read_table(spark, data_dir, "events"), "event_type", "ts", "value")
+def events_to_series(spark: SparkSession, data_dir: str, *, period_minutes: int = 60) -> DataFrame:
+    """An event log as totals per event type and hour, or other period, on the log's own clock."""
+    events, period = read_table(spark, data_dir, "events"), timedelta(minutes=period_minutes)
+    totals = spine.event_totals(events, "event_type", "ts", "value", period)
     return totals.withColumn("timestamp", utc.wall_clock("timestamp"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.operators import features, quality, readings, series, summaries
 from peakwatch.operators.templates import run_template
+from peakwatch.operators.spine import event_totals
 from peakwatch.plans.traffic import select_series, sql_template
 from peakwatch.sources.tables import read_traffic
 from tests.support import NAN, at, hourly_readings, rows_of, series_of, table_of, telemetry
@@ -33,7 +34,7 @@ def test_a_series_may_have_any_period(spark):
 def test_an_event_log_becomes_series_on_one_grid(spark):
     rows = [(7, at(0.5), 2), (7, at(0.6), 3), (8, at(2), None)]
     log = spark.createDataFrame(rows, "user int, time timestamp, bytes int")
-    totals = series.event_totals(log, "user", "time", "bytes")
+    totals = event_totals(log, "user", "time", "bytes")
     per_user = series.regular_series(readings.as_readings(totals, "total", key="user"))
     assert table_of(per_user, "pop", "pos")["y"].tolist() == [5, 0, 0, 0, 0, 0]
 
