@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
+from peakwatch.functions.numeric import in_order
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.series import SERIES_COLUMNS, SITE, at_least
+from peakwatch.sources.journal import Journal
 from peakwatch.sources.outputs import write_parquet
 
 BOUNDS = ("lower_80", "upper_80")
@@ -77,10 +79,42 @@ class Forecaster(ABC):
         path = self._predict(self.state, horizon)
         return path.withColumn("timestamp", step_timestamp()).select(*self.keys, *FORECAST_COLUMNS)
 
-    def backtest(self, series: DataFrame, plan: WalkForward) -> DataFrame:
-        """Pair each tested row with the forecast of a fresh model that saw only its fold's past."""
+    def advance(self, series: DataFrame) -> Self:
+        """A copy that forecasts from the ends of the given series, with nothing refitted.
+
+        A series must hold the last period that the model has seen of it; only the later ones are
+        taken in. Series that lack it, and those that are not given, are left out of the copy.
+        """
+        keys = list(self.keys)
+        values = in_order("timestamp", "y")
+        news = (
+            series.select(*keys, "timestamp", "y")
+            .join(self.state.select(*keys, "last_ts").distinct(), keys)
+            .where(F.col("timestamp") >= F.col("last_ts"))
+            .groupBy(*keys)
+            .agg(
+                F.min("timestamp").alias("last_ts"),
+                F.max("timestamp").alias("arrived_until"),
+                F.slice(values, 2, F.size(values)).alias("arrived"),
+            )
+        )
+        moved = self._advance(self.state.join(news, [*keys, "last_ts"]))
+        twin = copy.copy(self)
+        twin._state = moved.withColumn("last_ts", F.col("arrived_until")).select(self.state.columns)
+        return twin
+
+    def backtest(
+        self, series: DataFrame, plan: WalkForward, journal: Journal | None = None
+    ) -> DataFrame:
+        """Pair each tested row with the forecast of a fresh model that saw only its fold's past.
+
+        With a ``journal`` that is particular to the series, finished work is kept and not redone.
+        """
         testable = at_least(series, plan.required_length(self.min_history))
-        return self._backtest(testable, plan).select(*BACKTEST_COLUMNS)
+        if journal is None:
+            return self._backtest(testable, plan).select(*BACKTEST_COLUMNS)
+        own = journal.given(self.name, plan, self._settings())
+        return self._resume_backtest(testable, plan, own).select(*BACKTEST_COLUMNS)
 
     def save(self, path: str) -> None:
         """Write the settings and fitted state to a folder, for ``load_forecaster``."""
@@ -104,12 +138,20 @@ class Forecaster(ABC):
     def _predict(self, state: DataFrame, horizon: int) -> DataFrame:
         """The keys, ``last_ts``, ``period_us``, ``step``, ``forecast`` and both bounds."""
 
+    def _advance(self, state: DataFrame) -> DataFrame:
+        """The state after the values in its array ``arrived``."""
+        raise TypeError(f"the {self.name} model cannot go on without being refitted")
+
     def _backtest(self, series: DataFrame, plan: WalkForward) -> DataFrame:
         """Treat the fold as one more key, which suits any model that fits each series alone."""
         fitted = copy.copy(self).fit(plan.training_rows(series), keys=("pop", "fold"))
         forecasts = fitted.predict(plan.horizon).drop("timestamp")
         return plan.test_rows(series).join(forecasts, ["pop", "fold", "step"])
 
+    def _resume_backtest(self, series: DataFrame, plan: WalkForward, journal: Journal) -> DataFrame:
+        """All folds are one Spark job, and so one step."""
+        return journal.table("all_folds", lambda: self.backtest(series, plan))
+
     def _settings(self) -> dict[str, object]:
         stored = (field for field in dataclasses.fields(self) if field.metadata.get("saved", True))
         return {field.name: getattr(self, field.name) for field in stored}

@@ -18,7 +18,7 @@ from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.metrics import mae
 from peakwatch.functions.numeric import NOISE, finite_or_null, in_order
-from peakwatch.models.base import Forecaster, no_bounds, step_timestamp
+from peakwatch.models.base import BACKTEST_COLUMNS, Forecaster, no_bounds, step_timestamp
 from peakwatch.models.trees import TreeEnsemble, boost
 from peakwatch.operators.enrichment import ExogenousTables, with_subscribers
 from peakwatch.operators.features import (
@@ -30,8 +30,9 @@ from peakwatch.operators.features import (
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.series import at_least, head, in_series_order, tail
+from peakwatch.sources.journal import Journal
 from peakwatch.sources.outputs import write_parquet
-from peakwatch.sources.workspace import materialize
+from peakwatch.sources.workspace import materialize, new_folder
 
 # Each tree sees this share of the rows, and each split this share of the features.
 ROW_SHARE = 0.8
@@ -142,21 +143,37 @@ class BoostedTrees(Forecaster):
         path = self._roll_forward(state, self.keys, horizon)
         return path.withColumns({"forecast": self._in_gbps(F.col("predicted")), **no_bounds()})
 
+    def _advance(self, state: DataFrame) -> DataFrame:
+        history = F.concat("history", F.transform("arrived", self._standardised))
+        return state.withColumn("history", F.slice(history, -self.memory, self.memory))
+
     def _backtest(self, series: DataFrame, plan: WalkForward) -> DataFrame:
-        """Train separate trees for each fold; shared ones would have seen the later folds."""
+        spark = series.sparkSession
+        return self._resume_backtest(series, plan, Journal(spark, new_folder(spark, "folds")))
+
+    def _resume_backtest(self, series: DataFrame, plan: WalkForward, journal: Journal) -> DataFrame:
+        """Train separate trees for each fold; shared ones would have seen the later folds.
+
+        Each fold is a step of its own. If one fails, the others still run to their end.
+        """
+        if self.exogenous:
+            journal = journal.given("exogenous", vars(self.exogenous))
         series = materialize(series)
         tested = plan.test_rows(series)
         last_fold = tested.agg(F.max("fold")).first()[0] or 0
 
-        def forecast_fold(fold: int) -> DataFrame:
+        def test_fold(fold: int) -> DataFrame:
             in_fold = series.where(plan.train_size(fold + 1) <= F.col("n_obs"))
             fitted = copy.copy(self).fit(head(in_fold, plan.train_size(fold)))
-            return fitted.predict(plan.horizon).drop("timestamp").withColumn("fold", F.lit(fold))
+            forecasts = fitted.predict(plan.horizon).drop("timestamp")
+            paired = tested.where(F.col("fold") == fold).join(forecasts, ["pop", "step"])
+            return paired.select(*BACKTEST_COLUMNS)
 
-        forecasts = fit_concurrently(series.sparkSession, forecast_fold, range(last_fold + 1))
-        # Callers often read a back-test twice, which should not repeat the recursion.
-        paired = tested.join(reduce(DataFrame.unionByName, forecasts), ["pop", "fold", "step"])
-        return materialize(paired)
+        def kept_fold(fold: int) -> DataFrame:
+            return journal.table(f"fold_{fold}", lambda: test_fold(fold))
+
+        folds = fit_concurrently(series.sparkSession, kept_fold, range(last_fold + 1))
+        return reduce(DataFrame.unionByName, folds)
 
     def _booster(self) -> GBTRegressor:
         return GBTRegressor(
@@ -176,8 +193,12 @@ class BoostedTrees(Forecaster):
         # A series whose deviation overflows is treated as flat, so it cannot spoil the others.
         scale = F.zeroifnull(finite_or_null(F.stddev_pop("y").over(whole_series)))
         measured = series.withColumns({"centre": F.avg("y").over(whole_series), "scale": scale})
-        scaled = (F.col("y") - F.col("centre")) / F.col("scale")
-        return measured.withColumn("y", F.when(F.col("scale") > NOISE, scaled).otherwise(0.0))
+        return measured.withColumn("y", self._standardised(F.col("y")))
+
+    @staticmethod
+    def _standardised(gbps: Column) -> Column:
+        scaled = (gbps - F.col("centre")) / F.col("scale")
+        return F.when(F.col("scale") > NOISE, scaled).otherwise(0.0)
 
     @staticmethod
     def _in_gbps(standardised: Column) -> Column:

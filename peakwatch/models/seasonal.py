@@ -57,6 +57,13 @@ class SeasonalNaive(Forecaster):
             .withColumns({"forecast": self._grown(F.col("y")), **no_bounds()})
         )
 
+    def _advance(self, state: DataFrame) -> DataFrame:
+        """Each place in the season takes the newest value that has arrived for it, if any."""
+        n_arrived = F.size("arrived")
+        age = F.pmod(n_arrived - F.col("first_step"), self.season_length)
+        newest = F.coalesce(F.get("arrived", n_arrived - 1 - age), "y")
+        return state.withColumns({"y": newest, "first_step": self.season_length - age})
+
     def _backtest(self, series: DataFrame, plan: WalkForward) -> DataFrame:
         """Look each forecast up a whole number of seasons back, without copying any history."""
         seasons = math.ceil(plan.horizon / self.season_length)
@@ -114,3 +121,6 @@ class ConformalNaive(Forecaster):
         forecast, margin = F.col("forecast"), F.col("margin")
         path = SeasonalNaive(self.season_length)._predict(state, horizon)
         return path.withColumns({"lower_80": forecast - margin, "upper_80": forecast + margin})
+
+    def _advance(self, state: DataFrame) -> DataFrame:
+        return SeasonalNaive(self.season_length)._advance(state)

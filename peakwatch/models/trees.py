@@ -15,6 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakwatch.arguments import require_positive
 from peakwatch.functions.numeric import ColumnOrName
 from peakwatch.sources.workspace import materialize, new_folder, stored
 
@@ -31,6 +32,9 @@ _ROWS_PER_WALK = 256
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Overrides that rule, for a cluster with more cores than it would keep busy.
+ROWS_PER_TASK_SETTING = "spark.peakwatch.boostingRowsPerTask"
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -111,6 +115,14 @@ class TreeEnsemble:
         return lambda rows: map(walk, np.array_split(rows, len(rows) // _ROWS_PER_WALK + 1))
 
 
+def boosting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks over which so many training rows are spread."""
+    if chosen := spark.conf.get(ROWS_PER_TASK_SETTING, None):
+        require_positive(**{ROWS_PER_TASK_SETTING: int(chosen)})
+        return math.ceil(n_rows / int(chosen))
+    return math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+
+
 def boost(booster: GBTRegressor, rows: DataFrame, features: Sequence[str]) -> TreeEnsemble:
     """Train across the cluster on every row, as it is, of the features and the label ``y``.
 
@@ -122,7 +134,7 @@ def boost(booster: GBTRegressor, rows: DataFrame, features: Sequence[str]) -> Tr
     n_rows = rows.count()
     if not n_rows:
         return TreeEnsemble.from_table(spark.createDataFrame([], NODE_SCHEMA))
-    tasks = math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+    tasks = boosting_tasks(spark, n_rows)
     # MLlib samples by position, so a layout that the data alone decides is what makes a recomputed
     # partition, or a run on another cluster, draw the same rows.
     laid_out = rows.repartition(tasks, *columns).sortWithinPartitions(*columns)

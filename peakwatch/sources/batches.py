@@ -1,9 +1,10 @@
 """Cutting an archive back into the batches in which it arrived, for backfills."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
+from peakwatch.sources.journal import checksum
 
 
 def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> dict[str, DataFrame]:
@@ -15,19 +16,13 @@ def arrival_batches(rows: DataFrame, arrival: str, n_batches: int) -> dict[str,
     """
     require_positive(n_batches=n_batches)
     bounds = (F.zeroifnull(bound(F.unix_micros(arrival))) for bound in (F.min, F.max))
-    n_rows, checksum, first, last = rows.agg(F.count("*"), _checksum(rows), *bounds).first()
+    n_rows, total, first, last = rows.agg(F.count("*"), checksum(rows), *bounds).first()
     batches, remaining = [], rows
     for number in range(1, n_batches):
         cut = F.timestamp_micros(F.lit(first + (last - first) * number // n_batches))
         batches.append(remaining.where(F.isnull(arrival) | (F.col(arrival) < cut)))
         remaining = rows.where(F.col(arrival) >= cut)
     return {
-        f"{n_rows}-rows-{int(checksum) % 2**64:016x}-part-{number}-of-{n_batches}": batch
+        f"{n_rows}-rows-{int(total) % 2**64:016x}-part-{number}-of-{n_batches}": batch
         for number, batch in enumerate([*batches, remaining], start=1)
     }
-
-
-def _checksum(rows: DataFrame) -> Column:
-    """A sum rather than XOR, under which copies would cancel. Spark's hashes skip nulls."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return F.zeroifnull(F.sum(row_hash.cast("decimal(38, 0)")))

@@ -1,6 +1,8 @@
 """Folder housekeeping on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,16 @@ class ScratchFolder(Folder):
         """The label that a scratch folder of this name was made with."""
         return name.rpartition(".")[0]
 
+    @contextmanager
+    def until_complete(self) -> Iterator["ScratchFolder"]:
+        """Fill the folder in a block. It is then marked complete, or removed if the block fails."""
+        try:
+            yield self
+        except BaseException:
+            self.remove()
+            raise
+        (self / "_SUCCESS").touch()
+
     def remove(self) -> None:
         """Delete the folder and what has been written into it."""
         self._files.delete(self._location, True)
