@@ -16,6 +16,7 @@ from peakwatch.plans import (
     incidents,
     live,
     loading,
+    serving,
     suppliers,
     traffic,
 )
@@ -27,6 +28,7 @@ _MODULES = (
     features,
     capacity,
     forecasts,
+    serving,
     backtests,
     suppliers,
     anomalies,
@@ -35,9 +37,16 @@ _MODULES = (
     analysis,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The commands that need nothing but a data folder.
+JOBS = {
+    name: job
+    for name, job in COMMANDS.items()
+    if len(job.__kwdefaults__ or ()) == len(inspect.getfullargspec(job).kwonlyargs)
+}

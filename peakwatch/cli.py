@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakwatch.catalog import JOBS
+from peakwatch.catalog import COMMANDS
 from peakwatch.sources.folders import Folder
 from peakwatch.sources.outputs import write_csv, write_parquet
 
@@ -52,7 +52,7 @@ def _parsing_of(annotation: object) -> dict[str, object]:
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="peakwatch", description="Run a Peakwatch job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -65,10 +65,10 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
+                optional = {"default": parameter.default, "help": "default: %(default)s"}
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
+                    **({"required": True} if parameter.default is parameter.empty else optional),
                     **_parsing_of(parameter.annotation),
                 )
     return parser
@@ -83,7 +83,7 @@ def _deliver(result: DataFrame, path: str | None, file_format: str) -> None:
         write_parquet(result, path)
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, path, file_format = map(options.pop, ("job", "data_dir", "result", "format"))

@@ -6,7 +6,7 @@ zone and no job has to change that setting.
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.functions.numeric import ColumnOrName, quotient
@@ -19,6 +19,7 @@ YEAR = timedelta(days=365.25)
 HOURS_PER_DAY = DAY // HOUR
 HOURS_PER_WEEK = WEEK // HOUR
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EPOCH_AFTER_MONDAY = timedelta(days=3)
 
 
@@ -32,6 +33,20 @@ def aware(time: datetime) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def whole_hour(**named: datetime) -> datetime:
+    """The one given time in UTC; ``ValueError`` unless it is the start of an hour."""
+    ((name, time),) = named.items()
+    if (aware(time) - _EPOCH) % HOUR:
+        raise ValueError(f"{name} must be the start of a UTC hour, got {time}")
+    return aware(time).astimezone(UTC)
+
+
+def latest(rows: DataFrame, instant: ColumnOrName) -> datetime:
+    """The greatest instant in a table, or the epoch if it has none."""
+    elapsed = rows.agg(F.zeroifnull(F.max(F.unix_micros(instant)))).first()[0]
+    return _EPOCH + timedelta(microseconds=elapsed)
+
+
 def literal(time: datetime) -> Column:
     """A timestamp constant; a time without a zone is taken as UTC."""
     return F.lit(aware(time))

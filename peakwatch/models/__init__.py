@@ -4,7 +4,8 @@ from peakwatch.models.base import Forecaster, NotFittedError
 from peakwatch.models.boosted import BoostedTrees
 from peakwatch.models.custom import CustomForecaster, ExponentialSmoothing, SeriesModel
 from peakwatch.models.quantiles import BoostedQuantiles
-from peakwatch.models.registry import build_forecaster, load_forecaster
+from peakwatch.models.registry import build_forecaster, build_forecasters, load_forecaster
+from peakwatch.models.releases import ModelStore, Release
 from peakwatch.models.sarima import Sarima
 from peakwatch.models.seasonal import ConformalNaive, SeasonalNaive
 
@@ -15,10 +16,13 @@ __all__ = [
     "CustomForecaster",
     "ExponentialSmoothing",
     "Forecaster",
+    "ModelStore",
     "NotFittedError",
+    "Release",
     "Sarima",
     "SeasonalNaive",
     "SeriesModel",
     "build_forecaster",
+    "build_forecasters",
     "load_forecaster",
 ]

@@ -1,6 +1,8 @@
 """Building and loading models by name."""
 
+import dataclasses
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,17 @@ def build_forecaster(name: str, **settings: object) -> Forecaster:
     return model(**settings)
 
 
+def build_forecasters(names: Sequence[str], **settings: object) -> list[Forecaster]:
+    """One new model for each name, with those of the settings that it has."""
+    if not names:
+        raise ValueError("models must name at least one model")
+    models = {}
+    for model in map(build_forecaster, names):
+        own = {name: value for name, value in settings.items() if hasattr(model, name)}
+        models[model.name] = dataclasses.replace(model, **own)
+    return list(models.values())
+
+
 def load_forecaster(spark: SparkSession, path: str, **tables: object) -> Forecaster:
     """A model as ``Forecaster.save`` left it, ready to predict.
 

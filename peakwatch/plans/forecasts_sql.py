@@ -90,3 +90,25 @@ SELECT level, node, target AS timestamp, base AS base_forecast,
           sum(moved) FILTER (level = 'site') OVER (PARTITION BY target)) AS forecast
 FROM adjusted
 """
+
+FORECAST_COLD_START = f"""
+WITH {SERIES},
+recent AS (
+    SELECT *, epoch(timestamp)::BIGINT // 3600 % 168 AS slot,
+           avg(y) OVER (PARTITION BY pop) AS mean, (SELECT max(timestamp) FROM series) AS origin
+    FROM series WHERE pos >= n - 168
+),
+shapes AS (
+    SELECT slot, median(y / mean) AS shape
+    FROM recent WHERE n >= 168 AND last_ts = origin AND mean > 1e-9 GROUP BY slot
+),
+levels AS (
+    SELECT pop, origin, n AS n_hours,
+           CASE WHEN sum(shape) > 1e-9 THEN sum(y) / sum(shape) END AS level_gbps
+    FROM recent LEFT JOIN shapes USING (slot)
+    WHERE n < 168 AND last_ts >= origin - to_hours(24) GROUP BY 1, 2, 3
+),
+ahead AS (SELECT *, origin + to_hours(unnest(range(1, 169))) AS timestamp FROM levels)
+SELECT pop, timestamp, n_hours, level_gbps, level_gbps * shape AS forecast
+FROM ahead LEFT JOIN shapes ON slot = epoch(timestamp)::BIGINT // 3600 % 168
+"""

@@ -1,8 +1,8 @@
-"""Jobs that score the forecasts delivered by planners and outside suppliers."""
+"""Jobs that score and combine the forecasts delivered by planners and outside suppliers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakwatch.operators import evaluation, issued
+from peakwatch.operators import blending, evaluation, issued
 from peakwatch.sources.tables import read_table, read_traffic
 
 
@@ -31,3 +31,9 @@ def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecaster whose runs have the lowest mean absolute error at each site."""
     per_run = issued.run_errors(issued.matched(_aligned(spark, data_dir)))
     return evaluation.champions(evaluation.mean_errors(per_run))
+
+
+def forecast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forecast per site and hour, each source weighted by its past accuracy at that site."""
+    delivered = read_table(spark, data_dir, "issued_forecasts")
+    return blending.blend(delivered, read_traffic(spark, data_dir))

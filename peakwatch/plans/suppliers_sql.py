@@ -48,3 +48,16 @@ means AS (
 )
 SELECT * FROM means QUALIFY row_number() OVER (PARTITION BY pop ORDER BY forecaster_name) = 1
 """
+
+FORECAST_BLEND = f"""
+WITH {READINGS}, {DELIVERED},
+judged AS (
+    SELECT pop, timestamp, forecast AS own, y, 1 / (1e-8 + avg(pow(y - forecast, 2)) OVER (
+        PARTITION BY pop, forecaster_name ORDER BY timestamp::DATE
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS weight
+    FROM newest_forecasts LEFT JOIN hourly USING (pop, timestamp)
+)
+SELECT pop, timestamp, count(*) AS n_sources, count(weight) = count(*) AS is_weighted,
+       if(is_weighted, sum(weight * own) / sum(weight), avg(own)) AS forecast, max(y) AS observed
+FROM judged GROUP BY 1, 2
+"""

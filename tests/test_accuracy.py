@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from peakwatch.catalog import JOBS
+from tests.support import read_report
 
 
 def slow(name):
@@ -12,7 +13,10 @@ def slow(name):
 
 @pytest.fixture(scope="module")
 def run(spark, samples):
-    return lambda name: JOBS[name](spark, str(samples / "sf0.01")).toArrow().to_pandas()
+    def result_of(name, **options):
+        return JOBS[name](spark, str(samples / "sf0.01"), **options).toArrow().to_pandas()
+
+    return result_of
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +35,10 @@ def share_beating_the_mean(result, column, history, target, holdout, factor):
 
 
 @pytest.mark.parametrize("name", ["forecast_sarima", slow("forecast_gbt")])
-def test_forecasts_resemble_last_week(run, history, name):
-    assert share_beating_the_mean(run(name), "forecast", history, slice(-168, -120), 0, 1) > 0.5
+def test_forecasts_resemble_last_week(run, history, record_property, name):
+    share = share_beating_the_mean(run(name), "forecast", history, slice(-168, -120), 0, 1)
+    record_property("share_of_sites", share)
+    assert share > 0.5
 
 
 @pytest.mark.parametrize(
@@ -57,9 +63,32 @@ def test_trees_fit_better_than_last_week(run):
 
 
 @pytest.mark.slow
-def test_trees_keep_up_with_the_baseline_in_the_comparison(run):
-    errors = run("compare_models").pivot_table("mae", ["pop", "fold"], "forecaster_name")
-    assert errors.eval("gbt / seasonal_naive").median() < 2
+def test_trees_keep_up_with_the_baseline_in_the_comparison(run, tmp_path, record_property):
+    folds = run("compare_models", output_dir=str(tmp_path))
+    errors = folds.pivot_table("mae", ["pop", "fold"], "forecaster_name")
+    record_property("median_mae_ratio", ratio := errors.eval("gbt / seasonal_naive").median())
+    assert ratio < 2
+    (published,) = read_report(tmp_path / "scorecard")["median_mae_ratio"]
+    assert published == pytest.approx(ratio, abs=0.02)
+
+
+@pytest.mark.slow
+def test_stored_models_hold_up_for_a_week_and_serve_requests(run, tmp_path, record_property):
+    served, hours = run("forecast_daily_serving", output_dir=str(tmp_path)), run("hourly_series")
+    assert np.isfinite(served["forecast"]).all()
+    trained_on = hours[hours["timestamp"] <= served["issued_at"].min()]
+    served["mean"] = served["pop"].map(trained_on.groupby("pop")["traffic_gbps"].mean())
+    gains = served.eval("0.9 * abs(actual - mean) - abs(actual - forecast)")
+    wins = gains.groupby([served["forecaster_name"], served["pop"]]).mean() > 0
+    shares = wins.groupby("forecaster_name").mean().to_dict()
+    record_property("share_of_sites", shares)
+    assert shares["gbt"] > 0.5 and shares["sarima"] > 0.5
+
+    answers = run("forecast_by_name", model_dir=str(tmp_path))
+    assert set(answers["forecaster_name"]) == set(shares) and np.isfinite(answers["forecast"]).all()
+    assert answers.groupby(["pop", "forecaster_name", "step"])["forecast"].nunique().max() == 1
+    origins = answers["timestamp"] - answers["step"] * np.timedelta64(1, "h")
+    assert (origins == answers["pop"].map(hours.groupby("pop")["timestamp"].max())).all()
 
 
 def test_sarima_explains_the_differenced_series(run, history):

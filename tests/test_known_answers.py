@@ -11,9 +11,19 @@ import numpy as np
 import pytest
 
 from peakwatch.catalog import JOBS
-from peakwatch.operators import capacity, hierarchy, history
+from peakwatch.functions import utc
+from peakwatch.operators import blending, capacity, cold_start, hierarchy, history, quality
+from peakwatch.operators.series import regular_series
 from tests import awkward_network
-from tests.support import at, hourly_readings, input_table, rows_of, series_of, side_by_side
+from tests.support import (
+    at,
+    hourly_readings,
+    input_table,
+    rows_of,
+    series_of,
+    side_by_side,
+    telemetry,
+)
 
 UNUSUAL = {("a", 400): 103.0, ("a", 900): 10.0, ("a", 1000): 150.0, ("b", 900): 20.0}
 HOLIDAY = date(2024, 2, 11)
@@ -167,6 +177,42 @@ CASES = {
         "timestamp expected z_score",
         [(at(900), 50 * WEEKLY_GROWTH**4, -30 - 50 * (WEEKLY_GROWTH**4 - WEEKLY_GROWTH))],
     ),
+    # Most residuals are 0, so the scale is their deviation: of -90 and 50 at a, and -30 at b.
+    "anomaly_self_calibrated": (
+        {},
+        "true",
+        "pop median scale n_anomalies n_outages n_surges",
+        [
+            ("a", 0, math.sqrt(10_600 * 336 - 40**2) / 336, 2, 1, 1),
+            ("b", 0, 30 * math.sqrt(335) / 336, 1, 1, 0),
+        ],
+    ),
+    # Hours 400 and 1000 are at 16:00, in the third and the sixth week. Hour 900 is at noon.
+    "weekly_hour_profile": (
+        {},
+        "avg_gbps NOT IN (50, 100)",
+        "pop week hour_of_day avg_gbps n_readings",
+        [
+            ("a", at(336), 16, 703 / 7, 7),
+            ("a", at(840), 12, 610 / 7, 7),
+            ("a", at(840), 16, 750 / 7, 7),
+            ("b", at(840), 12, 320 / 7, 7),
+        ],
+    ),
+    # The blip echoes a week later with the other sign; the later faults have no week after them.
+    "seasonal_residuals": (
+        {},
+        f"residual != 0 OR pop = 'b' AND {in_hours(167, 168)}",
+        "",
+        [
+            ("a", at(400), 103, 3),
+            ("a", at(568), 100, -3),
+            ("a", at(900), 10, -90),
+            ("a", at(1000), 150, 50),
+            ("b", at(168), 50, 0),
+            ("b", at(900), 20, -30),
+        ],
+    ),
     "regional_anomaly_hours": ({}, "true", "", [("north", at(900), 2, 2, 0, 1)]),
     "false_alarm_report": ({}, "true", "", [("a", 2, 1, 1, 0, 0.5), ("b", 1, 0, 0, 1, 0)]),
     "detector_threshold_sweep": (
@@ -259,3 +305,108 @@ def test_a_lasting_step_is_dated_and_a_short_fault_is_not(spark):
     counts = [(1, "stepped", date(2024, 1, 4), 10), (2, "stepped", date(2024, 1, 17), 14)]
     shifts = history.level_shifts(series, input_table(spark, "subscriber_counts", counts), 7, 1.1)
     assert rows_of(shifts) == [("stepped", date(2024, 1, 11), 100, 150, 1.5, 1.4)]
+
+
+@pytest.mark.parametrize(("threshold", "counts"), [(2.0, (3, 3)), (3.5, (2, 1)), (5.0, (1, 0))])
+def test_self_calibrated_counts_at_each_threshold(spark, tmp_path, threshold, counts):
+    # Residuals lie 1 to either side of their median of 10, so a z of 3.5 is 5.1891 away from it.
+    residuals = 10 + np.array([-1, 1] * 165 + [-8, -5.19, -5.18, 3, 5.18, 5.19])
+    values = [100.0] * 168 + (100 + residuals).tolist()
+    rows = [(n, at(n), "a", value, at(n)) for n, value in enumerate(values)]
+    data_dir = awkward_network.write(tmp_path, {"telemetry": rows})
+    result = JOBS["anomaly_self_calibrated"](spark, data_dir, threshold=threshold)
+    found = rows_of(result, "median", "scale", "n_anomalies", "n_outages", "n_surges")
+    assert_rows(found, [(10.0, 1.4826, sum(counts), *counts)])
+
+
+def test_the_catalog_is_in_code_point_order_and_keeps_a_site_without_timestamps(spark):
+    # In UTF-16 the emoji would come before the wide z. The two forms of é are different sites.
+    names = ["", " a", "B", "a", "a ", "e\u0301", "z", "\u00e9", "ｚ", "😀"]
+    rows = [(name, 1, 1.0) for name in reversed(names) if name != "z"]
+    rows += [("a", 7, None), ("a", -2, 1.0), ("a", None, 1.0), (None, 9, 1.0)]
+    rows += [("z", None, 1.0)] * 2
+    extents = {"a": (4, at(-2), at(7)), "z": (2, None, None)}
+    assert rows_of(quality.series_catalog(telemetry(spark, rows))) == [
+        (name, position, *extents.get(name, (1, at(1), at(1))))
+        for position, name in enumerate(names, start=1)
+    ]
+
+
+def test_catalog_positions_run_on_across_tasks(spark):
+    names = [f"site {number}" for number in range(3000)]
+    readings = telemetry(spark, [(name, 0, 1.0) for name in names]).repartition(7)
+    catalog = quality.series_catalog(readings).selectExpr("*", "spark_partition_id() AS task")
+    pops, positions, tasks = zip(*rows_of(catalog, "pop", "sort_position", "task"))
+    assert list(pops) == sorted(names) and list(positions) == list(range(1, 3001))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
+def test_gaps_between_distinct_timestamps_and_the_step_they_give(spark):
+    hours = {
+        "even": [0.5, 0, 0.25, 0.25, None],
+        "gappy": [0, 0.25, 2.25],
+        "jittery": [0, 2, 4 + 1e-6 / 3600],
+        "lone": [3, 3],
+        "pair": [0, 0.5],
+        "timeless": [None],
+    }
+    readings = telemetry(spark, [(pop, hour, None) for pop in hours for hour in hours[pop]])
+    assert rows_of(quality.infer_frequency(readings)) == [
+        ("even", 3, 900, 900, True, 900),
+        ("gappy", 3, 900, 7200, False, 3600),
+        ("jittery", 3, 7200, 7200.000001, False, 3600),
+        ("lone", 1, None, None, False, 3600),
+        ("pair", 2, 1800, 1800, False, 3600),
+    ]
+
+
+def test_a_blend_trusts_each_source_by_its_errors_on_earlier_days(spark):
+    # On the first day the planners are off by 1 and the supplier by 2: weights of 4 to 1.
+    forecasts = {
+        "planners": {22: 11, 23: 9, 24: 20, 25: 20, 25.5: 7},
+        "supplier": {23: 12, 24: 30, 25: 30},
+        "newcomer": {25: 70},
+    }
+    rows = [
+        (2, "a", name, at(20), 1, at(hour), float(value))
+        for name, own in forecasts.items()
+        for hour, value in own.items()
+    ]
+    rows += [rows[0], (1, "a", "supplier", at(20), 1, at(24), 99.0)]
+    rows += [(3, "a", "supplier", at(21), 1, at(24), math.nan)]
+    seen = {22: 10.0, 23: 8.0, 23.5: 12.0, 24: 30.0}
+    readings = telemetry(spark, [("a", hour, value) for hour, value in seen.items()])
+    assert_rows(
+        rows_of(blending.blend(input_table(spark, "issued_forecasts", rows), readings).drop("pop")),
+        [
+            (at(22), 1, False, 11.0, 10),
+            (at(23), 2, False, 10.5, 10),
+            (at(24), 2, True, 22.0, 30),
+            (at(25), 3, False, 40.0, None),
+            (at(25.5), 1, True, 7.0, None),
+        ],
+    )
+
+
+def test_a_new_site_borrows_the_median_shape_at_its_own_level(spark):
+    # In even and odd hours the four peers' shapes have the medians 0.5 and 1.5.
+    peers = {"a": [1, 3], "b": [40, 160], "c": [6, 14], "d": [5, 15], "idle": [0, 0]}
+    older = {pop: pair * 100 for pop, pair in peers.items()}
+    older |= {"retired": [9, 1] * 90, "closed": [1] * 100}
+    rows = [(pop, hour, float(y)) for pop in older for hour, y in enumerate(older[pop])]
+    new = [("night", 198, 4.0), ("lagging", 174, 1.0), ("lagging", 175, 5.0), ("gone", 174, 1.0)]
+
+    def forecast(rows):
+        series = regular_series(telemetry(spark, rows))
+        return rows_of(cold_start.borrowed_forecast(series, utc.literal(at(199)), horizon=2))
+
+    assert_rows(
+        forecast(rows + new),
+        [
+            ("lagging", at(200), 2, 3.0, 1.5),
+            ("lagging", at(201), 2, 3.0, 4.5),
+            ("night", at(200), 1, 8.0, 4.0),
+            ("night", at(201), 1, 8.0, 12.0),
+        ],
+    )
+    assert forecast(new[:1]) == [("night", at(hour), 1, None, None) for hour in (200, 201)]
