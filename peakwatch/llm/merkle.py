@@ -6,15 +6,16 @@ is the SHA-256 of a run of its children's hexadecimal digests.
 
 Nodes have no pointers. Each is labelled with the interval ``[lo, hi)`` of leaf ranks below it:
 
-- Its ancestors are the nodes whose intervals contain its own. They are attached from the top down,
-  by one containment join per level, bucketed by the span of that level's nodes.
-- Its siblings are the children that lie in its parent's interval less its own.
+- Its ancestors are the nodes whose intervals contain its own. A containment join, bucketed by level
+  and position, attaches those of all levels at once.
+- Its siblings are the children that lie in a parent's interval less its own.
 
-No join key has more rows than a node has children, however large a section is, and a path is copied
-to the leaves only by the last join. Texts are hashed where they are read and never shuffled.
+A node near the top is copied into many buckets, so no join key is hot however large a section is.
+The leaves of one parent ask for their ancestors once. Texts are hashed where they are read.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,8 +35,16 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 # The interval of the whole tree that a node belongs to.
 _TREE = ["tree_lo", "tree_hi"]
 
-# Per ancestor, from the parent up: its interval, and the digests left and right of the way down.
-_PATH = "array<struct<lo: long, hi: long, left: string, right: string>>"
+_DIGEST_LENGTH = 64
+
+# ``children`` is their digests in a row, and ``ends`` holds where each one's interval ends.
+_INNER_SCHEMA = (
+    "level int, tree_lo long, pos long, last_pos long, "
+    "lo long, hi long, digest string, ends array<long>, children string"
+)
+
+# A node over more bottom nodes than this is cut into several buckets.
+_LEAST_BUCKET = 1 << 15
 
 
 def leaf_digest(columns: Sequence[str] = LEAF_COLUMNS) -> Column:
@@ -78,7 +87,7 @@ class Manifest:
 
     def sections(self) -> DataFrame:
         """Each ``section`` with its ``n_leaves``, its ``subroot`` and the ``root``."""
-        return self._levels("crown")[0].select(
+        return self._bottom("crown").select(
             "section",
             (F.col("hi") - F.col("lo")).alias("n_leaves"),
             F.col("digest").alias("subroot"),
@@ -86,8 +95,12 @@ class Manifest:
         )
 
     def proofs(self) -> DataFrame:
-        """Each ``leaf`` with its ``doc_id``, ``rank``, ``subroot``, ``root`` and ``path``."""
-        return self._with_paths(self._levels("sections")[0])
+        """Each ``leaf`` with its ``doc_id``, ``rank``, ``subroot``, ``root`` and ``path``.
+
+        A path holds each ancestor's interval, from the parent up, and the digests of its children
+        ``left`` and ``right`` of the way down.
+        """
+        return self._with_paths(self._bottom("sections"))
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """The ``proofs``, each folded from the row that now has the leaf's id.
@@ -106,7 +119,7 @@ class Manifest:
 
         Copies are counted, so losing or gaining one is a ``change`` too.
         """
-        then = self._levels("sections")[0].select("doc_id", "digest", F.lit(-1).alias("more"))
+        then = self._bottom("sections").select("doc_id", "digest", F.lit(-1).alias("more"))
         now = _digested(docs, self.columns).withColumn("more", F.lit(1))
         balance = then.union(now).groupBy("doc_id", "digest").agg(F.sum("more").alias("more"))
         change = F.when(F.max("more") < 0, "removed").when(F.min("more") > 0, "added")
@@ -119,31 +132,60 @@ class Manifest:
         intact = rows.select("digest", F.col("digest").alias("own"))
         by_id = rows.groupBy(F.col("doc_id").alias("id")).agg(F.min("digest").alias("least"))
         return (
-            self._levels("sections")[0]
+            self._bottom("sections")
             .join(intact.hint("merge"), "digest", "left")
-            .join(stored(by_id).hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+            .join(by_id.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
             .withColumn("presented", F.coalesce("own", "least"))
             .drop("own", "id", "least")
         )
 
     def _with_paths(self, leaves: DataFrame, *carried: str) -> DataFrame:
-        crown = self._levels("crown")
-        top = crown[-1].select("lo", F.array().cast(_PATH).alias("path"))
-        subroots = _descend(crown, top, self.fanout).withColumnRenamed("digest", "subroot")
-        tops = stored(subroots.select("lo", "path", "subroot"))
-        return _descend([leaves, *self._levels("sections")[1:]], tops, self.fanout).select(
+        height, crown_height = (self.n_levels[tier] - 1 for tier in ("sections", "crown"))
+        spans = [self._bucket_span(level) for level in range(1, max(height, crown_height) + 1)]
+        # The ancestors of a subroot go on as further levels of its section's tree.
+        above = _containing(self._bottom("crown"), self._inner("crown"), spans[:crown_height])
+        ancestors = self._inner("sections").unionByName(
+            above.select(
+                F.col("lo").alias("tree_lo"),
+                (F.col("level") + height).alias("level"),
+                F.lit(0).alias("pos"),
+                (F.col("hi") - F.col("lo") - 1).alias("last_pos"),
+                "node",
+            )
+        )
+        spans = spans[:height] + [self._bucket_span(height)] * crown_height
+        eldest = self._bottom("sections").where(F.col("pos") % self.fanout == 0)
+        run = quotient("pos", self.fanout).alias("run")
+        lines = (
+            _containing(eldest, ancestors, spans)
+            .groupBy("tree_lo", run)
+            .agg(F.sort_array(F.collect_list(F.struct("level", "node.*"))).alias("line"))
+        )
+        line = F.coalesce("line", F.array())
+        own_tree = F.filter(line, lambda node: node["level"] <= height)
+        placed = leaves.select("*", run).join(lines.hint("merge"), ["tree_lo", "run"], "left")
+        return placed.select(
             "doc_id",
             F.col("lo").alias("rank"),
             F.col("digest").alias("leaf"),
-            "subroot",
+            F.coalesce(F.try_element_at(own_tree["digest"], F.lit(-1)), "digest").alias("subroot"),
             self._root().alias("root"),
-            "path",
+            F.transform(line, _step).alias("path"),
             *carried,
         )
 
-    def _levels(self, tier: str) -> list[DataFrame]:
-        paths = (f"{self.path}/{tier}/{level}" for level in range(self.n_levels[tier]))
-        return [self.spark.read.parquet(path) for path in paths]
+    def _bucket_span(self, level: int) -> int:
+        """The bottom nodes to a bucket. A wide node has as many buckets as each has of those."""
+        width = self.fanout**level
+        return min(width, max(math.isqrt(width), _LEAST_BUCKET))
+
+    def _bottom(self, tier: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{tier}/level=0")
+
+    def _inner(self, tier: str) -> DataFrame:
+        nodes = self.spark.read.schema(_INNER_SCHEMA).parquet(f"{self.path}/{tier}")
+        node = F.struct("lo", "hi", "digest", "ends", "children").alias("node")
+        return nodes.where(F.col("level") > 0).select("tree_lo", "level", "pos", "last_pos", node)
 
     def _root(self) -> Column:
         return F.lit(self.root).cast("string")
@@ -207,62 +249,49 @@ def _is_top() -> Column:
     return (F.col("lo") == F.col("tree_lo")) & (F.col("hi") == F.col("tree_hi"))
 
 
-def _bucket(level: int, fanout: int) -> Column:
-    """Which of a tree's nodes on the given level a node falls under."""
-    return quotient("pos", fanout**level).alias("bucket")
-
-
 def _grow(bottom: DataFrame, path: str, fanout: int) -> list[DataFrame]:
     """Write the given nodes and the levels above them, until every tree has reached its top."""
 
     def written(nodes: DataFrame, level: int) -> DataFrame:
-        nodes.write.parquet(f"{path}/{level}")
-        return nodes.sparkSession.read.schema(nodes.schema).parquet(f"{path}/{level}")
+        nodes.write.parquet(f"{path}/level={level}")
+        return nodes.sparkSession.read.schema(nodes.schema).parquet(f"{path}/level={level}")
 
-    levels = [written(bottom, 0)]
+    levels = [written(bottom.withColumn("last_pos", F.col("pos")), 0)]
     last_pos = levels[0].agg(F.zeroifnull(F.max("pos"))).first()[0]
     while fanout ** (len(levels) - 1) <= last_pos:
-        runs = levels[-1].where(~_is_top()).groupBy(*_TREE, _bucket(len(levels), fanout))
+        run = quotient("pos", fanout ** len(levels)).alias("run")
+        runs = levels[-1].where(~_is_top()).groupBy(*_TREE, run)
+        children = F.sort_array(F.collect_list(F.struct("hi", "digest")))
         parents = runs.agg(
             *(F.min(name).alias(name) for name in ("section", "pos", "lo")),
-            F.max("hi").alias("hi"),
-            F.sort_array(F.collect_list(F.struct("lo", "hi", "digest"))).alias("children"),
+            *(F.max(name).alias(name) for name in ("last_pos", "hi")),
+            children["hi"].alias("ends"),
+            F.array_join(children["digest"], "").alias("children"),
         )
-        digest = F.sha2(F.array_join("children.digest", ""), 256)
-        levels.append(written(parents.drop("bucket").withColumn("digest", digest), len(levels)))
+        digested = parents.drop("run").withColumn("digest", F.sha2("children", 256))
+        levels.append(written(digested, len(levels)))
     return levels
 
 
-def _descend(levels: Sequence[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
-    """The bottom nodes with their ``path``, given that of each tree's top by its ``lo``.
-
-    Further columns of ``tops`` are handed down unchanged.
-    """
-    handed_down = [name for name in tops.columns if name != "lo"]
-    placed = levels[-1].join(tops, "lo")
-    for level in range(len(levels) - 1, 0, -1):
-        nodes, bucket = levels[level - 1], _bucket(level, fanout)
-        above = F.struct("lo", "hi", "children").alias("above")
-        parents = placed.select(*_TREE, bucket, above, *handed_down).hint("merge")
-        inner = (
-            nodes.select("*", bucket)
-            .join(parents, [*_TREE, "bucket"])
-            .where((F.col("above.lo") <= F.col("lo")) & (F.col("hi") <= F.col("above.hi")))
-            .withColumn("path", F.concat(F.array(_step()), "path"))
-            .drop("bucket", "above")
-        )
-        placed = inner.unionByName(nodes.where(_is_top()).join(tops, "lo"))
-    return placed
-
-
-def _step() -> Column:
-    """The parent's interval, and the siblings in the two parts of it that a node leaves over."""
-
-    def siblings(lo: str, hi: str) -> Column:
-        def is_inside(child: Column) -> Column:
-            return (F.col(lo) <= child["lo"]) & (child["hi"] <= F.col(hi))
+def _containing(nodes: DataFrame, ancestors: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Each bottom node with every ``node`` that contains it, given the levels' bucket spans."""
+    span = F.element_at(F.lit(list(spans)).cast("array<long>"), F.col("level"))
+    first, last = (F.call_function("div", F.col(name), span) for name in ("pos", "last_pos"))
+    buckets = F.explode(F.sequence(first, last)).alias("bucket")
+    levels = F.lit(list(range(1, len(spans) + 1))).cast("array<int>")
+    above = ancestors.select("tree_lo", "level", buckets, "node").hint("merge")
+    return (
+        nodes.withColumn("level", F.explode(levels))
+        .withColumn("bucket", first)
+        .join(above, ["tree_lo", "level", "bucket"])
+        .where((F.col("node.lo") <= F.col("lo")) & (F.col("hi") <= F.col("node.hi")))
+    )
 
-        return F.array_join(F.filter("above.children", is_inside)["digest"], "")
 
-    left, right = siblings("above.lo", "lo"), siblings("hi", "above.hi")
-    return F.struct("above.lo", "above.hi", left.alias("left"), right.alias("right"))
+def _step(ancestor: Column) -> Column:
+    """An ancestor's interval, and its children in the two parts of it that a leaf leaves over."""
+    n_left = F.size(F.filter(ancestor["ends"], lambda end: end <= F.col("lo")))
+    left = F.left(ancestor["children"], n_left * _DIGEST_LENGTH)
+    right = F.substr(ancestor["children"], (n_left + 1) * _DIGEST_LENGTH + 1)
+    interval = (ancestor[name].alias(name) for name in ("lo", "hi"))
+    return F.struct(*interval, left.alias("left"), right.alias("right"))

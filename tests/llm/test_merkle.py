@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from peakwatch.llm import jobs
+from peakwatch.llm import jobs, merkle
 from peakwatch.llm.merkle import LEAF_COLUMNS, Manifest, build_manifest, fold_path, proof_digest
 from tests.llm.corpus import labelled, read, tally
 
@@ -61,8 +61,9 @@ def test_every_proof_is_that_of_a_plain_tree_and_verifies(spark, labelled_dir, t
 
 
 @pytest.mark.parametrize("sizes", [[1], [10], [1, 2, 3, 4, 9, 10, 27, 28, 1, 5]], ids=len)
-def test_trees_of_unequal_heights_without_broadcasts(spark, configure, tmp_path, sizes):
+def test_unequal_trees_as_if_they_were_large(spark, configure, monkeypatch, tmp_path, sizes):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(merkle, "_LEAST_BUCKET", 2)
     names = [None, "", "a", "B", "é", "ｚ", "🙂", "a ", "aa", "-"]
     rows = [(lang, "web", f"text {n}") for lang, size in zip(names, sizes) for n in range(size)]
     docs = labelled(spark, rows).repartition(5)
