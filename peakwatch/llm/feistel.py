@@ -4,8 +4,12 @@ The network has the shape of FFX with character-wise addition (Bellare, Rogaway
 with truncated SHA-256 as its round function. It is not a certified FF1 implementation.
 """
 
+import json
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import Column
@@ -24,6 +28,11 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("."), 0)
 
 
+def interleave(gaps: Column, values: Column) -> Column:
+    """The text that ``split`` took apart, with the given values between its pieces."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 @dataclass(frozen=True)
 class Cipher:
     """A family of permutations chosen by ``key``, or with ``inverse`` their inverses."""
@@ -57,31 +66,61 @@ class Cipher:
 
         return F.aggregate(F.lit(numbers), digits.cast("array<long>"), one_pass)
 
-    def scramble(self, text: Column) -> Column:
+    def scramble(self, text: Column, any_script: bool = False) -> Column:
         """Permute a text's ASCII digits, capitals and small letters, each within its own kind.
 
-        All else stays in place and has no influence, so layout and case do not break links.
+        All else stays in place and has no influence, so layout and case do not break links. With
+        ``any_script``, each other letter is permuted too, within its part of its alphabet.
         """
+        symbol = r"[\p{L}\d]" if any_script else "[A-Za-z0-9]"
+
+        def placed(code: Column) -> Column:
+            alphabet = _ascii_alphabet(code)
+            if any_script:
+                alphabet = F.when(code < 128, alphabet).otherwise(_wide_alphabet(code))
+            return let(alphabet, lambda known: known.withField("digit", code - known["first"]))
+
+        def written(old: Column, digit: Column) -> Column:
+            return F.decode(F.unhex(F.lpad(F.hex(old["first"] + digit), 8, "0")), "UTF-32")
+
+        def lay_out(symbols: Column) -> Column:
+            digits = let(symbols["size"], lambda sizes: self.permute(symbols["digit"], sizes))
+            return interleave(F.split(text, symbol), F.zip_with(symbols, digits, written))
+
+        codes = F.transform(F.regexp_extract_all(text, F.lit(symbol), 0), F.ascii)
+        return let(F.transform(codes, placed), lay_out)
+
+
+def _alphabet(first: Column | int, size: int) -> Column:
+    return F.struct(F.lit(first).alias("first"), F.lit(size).alias("size"))
+
 
-        def zero_of(code: Column) -> Column:
-            upper_or_digit = F.when(code >= ord("A"), ord("A")).otherwise(ord("0"))
-            return F.when(code >= ord("a"), ord("a")).otherwise(upper_or_digit)
+def _ascii_alphabet(code: Column) -> Column:
+    small, capital = (_alphabet(ord(first), 26) for first in "aA")
+    letters = F.when(code >= ord("a"), small).when(code >= ord("A"), capital)
+    return letters.otherwise(_alphabet(ord("0"), 10))
 
-        def symbols(of: Column) -> Column:
-            return F.regexp_replace(of, "[^A-Za-z0-9]", "")
 
-        def permuted(codes: Column) -> Column:
-            digits = F.transform(codes, lambda code: code - zero_of(code))
-            radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
-            return let(radices, lambda known: self.permute(digits, known))
+def _wide_alphabet(code: Column) -> Column:
+    runs = F.from_json(F.lit(_letter_runs()), "array<struct<first: int, size: int>>")
+    holding = F.filter(runs, lambda run: (code - run["first"]).between(0, run["size"] - 1))
+    return F.coalesce(F.get(holding, 0), _alphabet(code, 1))
 
-        def written(digits: Column, character: Column, place: Column) -> Column:
-            digit = digits[F.length(symbols(F.left(text, place)))]
-            new = F.char(zero_of(F.ascii(character)) + digit)
-            return F.when(symbols(character) != "", new).otherwise(character)
 
-        def lay_out(digits: Column) -> Column:
-            new = F.transform(characters(text), lambda old, place: written(digits, old, place))
-            return F.array_join(new, "")
+@cache
+def _letter_runs() -> str:
+    """The runs of consecutive letters of one case beyond ASCII, as JSON.
 
-        return let(let(F.transform(characters(symbols(text)), F.ascii), permuted), lay_out)
+    Where capitals and small letters take turns they share a run. Unicode 3.2 is used because it
+    never changes, so neither do the pseudonyms; letters that were added later stay in place.
+    """
+    runs, is_mixed = [], False
+    by_kind = groupby(range(128, 0x30000), lambda code: unicodedata.ucd_3_2_0.category(chr(code)))
+    for codes in (list(codes) for kind, codes in by_kind if kind.startswith("L")):
+        is_short = len(codes) < 4
+        if is_short and is_mixed and runs[-1]["first"] + runs[-1]["size"] == codes[0]:
+            runs[-1]["size"] += len(codes)
+        else:
+            runs.append({"first": codes[0], "size": len(codes)})
+        is_mixed = is_short
+    return json.dumps(runs, separators=(",", ":"))

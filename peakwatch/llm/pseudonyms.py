@@ -7,28 +7,40 @@ one, without any table of values and without a shuffle. The key's holder can und
 
 import hashlib
 from collections.abc import Callable
-from datetime import date
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakwatch.functions.numeric import quotient
-from peakwatch.llm.feistel import Cipher, characters, let
+from peakwatch.llm.feistel import Cipher, characters, interleave, let
 
-# Dates are permuted among the 270 * 271 days from 1900 on, which end in May 2100.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (270, 271)
+_YEARS = range(1900, 2101)
+
+# A date is permuted again while it is no real day. Each try fails less than once in twenty times.
+_DATE_TRIES = 24
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CLOUD_KEY_PREFIX = "A[KS]IA"
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
-# Scrambling takes time by the square of the length, so long credentials go in blocks of 256
+# The name of a credential, with the rest of an identifier around it, up to its value.
+_SECRET_WORD = "(?i:password|passwd|secret|token|api[_-]?key)"
+_SECRET_NAME = (
+    rf"(?:[a-z]++(?=[A-Z]))?{_SECRET_WORD}(?:[_-][A-Za-z\d]++|[A-Z][a-z]++){{0,8}}+"
+    r"""["']?[ \t]*+[=:][ \t]*+"""
+)
+
+# After a colon, a plain word is prose if it is short or the name is an everyday word itself.
+_PROSE = (
+    rf"(?:(?i:secret|token) ?: ?[A-Za-z][a-z]*+|{_SECRET_WORD} ?: ?[A-Za-z][a-z]{{0,6}}+)"
+    r"[.,;:!?]?(?!\S)"
+)
+
+# Scrambling takes time by the square of the length, so long values go in blocks of 256
 # characters. The last block takes the remainder too, which alone might be too short to hide.
-_BLOCK = r".{1,511}+$|.{256}"
+_BLOCK = r"(?s).{1,511}+\z|.{256}"
 
 # Countries whose IBANs end on a full group of four, by their length. Their shape alone does not
 # tell where they stop when a number or a word in capitals follows.
@@ -55,11 +67,14 @@ def pseudonymise(
 
     Covered are payment cards (Luhn check), IBANs (mod 97), US social security numbers, phone
     numbers, IPv4 addresses, calendar dates from 1900 to 2100, e-mail addresses and credentials.
-    Look-alikes that fail validation are left alone. ``day_first`` reads 01/02/2000 as February.
+    Look-alikes that fail validation are left alone. ``day_first`` reads 01/02/2000 as February; a
+    date that is valid only the other way round is read that way. A credential runs to white space
+    or its closing quote. In a longer row of four-digit groups, the first valid four are the card.
 
     Rows are independent: all are returned, repeated or not, a null text stays null, and a text of
-    any length is handled whole. A digest of the key shows in query plans and is as good as the key,
-    so keep event logs private.
+    any length is handled whole. Other columns are kept whatever their names, but for one named
+    ``count_as``, and no rows give none. A digest of the key shows in query plans and is as good as
+    the key, so keep event logs private.
     """
     rows = _rewrite(docs, key, _kinds(day_first), inverse=False)
     if count_as:
@@ -74,32 +89,48 @@ def restore(docs: DataFrame, key: str, day_first: bool = False) -> DataFrame:
 
 def _kinds(day_first: bool) -> list[_Kind]:
     """Where two patterns fit at the same place, the earlier one is taken."""
-    date_formats = {
-        r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-        r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-        r"\d\d/\d\d/\d{4}": "dd/MM/yyyy" if day_first else "MM/dd/yyyy",
-        rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
-        rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
-    }
-    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    date_formats = _date_formats(day_first)
+    dates = rf"\d{{4}}-\d\d-\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.| {_MONTH} )\d{{4}}"
+    dates += rf"|{_MONTH} \d\d?, \d{{4}}"
+    local = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?:[ .-]\d{3}[.-]\d{4}| \d{3} \d{4}(?![ -]\d))"
+    north_american = rf"(?:\+1[ .-]?)?(?:{local})"
     international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![./-]\d)"
-    credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|{_SECRET_NAME}[\w+/-]{{8,}}"
+    # A short value before a number or a capital may be the first group of a card or the like.
+    secret = r""""[^"\n]++"|'[^'\n]++'|\S{6,}+|\S++(?! [\dA-Z(])"""
+    credential = rf"{_CLOUD_KEY_PREFIX}[A-Z\d]{{16}}|(?!{_PROSE}){_SECRET_NAME}(?:{secret})"
+    # Only the start of a run of these, or the end of another value, is tried for an address.
+    mailbox = r"[\p{L}\p{M}\d._%+'-]"
+    email = rf"(?:(?<!{mailbox})|(?<=\G.)){mailbox}++@[\p{{L}}\p{{M}}\d.-]+\.\p{{L}}{{2,}}"
     ibans = [
         rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{length // 4 - 1}}}"
         for length, countries in _IBAN_LENGTHS.items()
     ]
     ibans.append(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?")
-    # No card starts like a year, so a year before a card is not taken for its first group.
-    card = r"\d{13,19}|(?!19|20)\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    # No card starts like a year, so a year before a card is not taken for its first group. A row
+    # of groups stops before one that begins another value.
+    further = r"(?:[ -]\d{4}(?![A-Za-z\d@]|-\d\d-|[ -]\d{6}[ -]))*+"
+    card = r"\d{13,19}|(?!19|20)\d{4}(?:[ -]\d{6}[ -]\d{4,5}|(?:[ -]\d{4}){3}" + further + ")"
     return [
-        _Kind("email", r"[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+        _Kind("email", email, _email),
         _Kind("secret", credential, _secret),
         _Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(ibans)})", _iban),
-        _Kind("card", card, _card),
+        _Kind("card", card, _cards),
         _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
         _Kind("phone", f"{north_american}|{international}", _phone),
         _Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4),
-        _Kind("date", "|".join(date_formats), partial(_date, date_formats)),
+        _Kind("date", dates, partial(_date, date_formats)),
+    ]
+
+
+def _date_formats(day_first: bool) -> list[str]:
+    """The ways of writing a date. The first that gives a value back unchanged is the one it has."""
+    days, months = ("d", "dd"), ("M", "MM")
+    slashed = [product(months, days), product(days, months)][:: -1 if day_first else 1]
+    return [
+        "yyyy-MM-dd",
+        *(f"{one}/{other}/yyyy" for order in slashed for one, other in order),
+        *(f"{day}.{month}.yyyy" for day, month in product(days, months)),
+        *(form for day in days for form in (f"MMMM {day}, yyyy", f"{day} MMMM yyyy")),
     ]
 
 
@@ -120,9 +151,8 @@ def _rewrite(docs: DataFrame, key: str, kinds: list[_Kind], inverse: bool) -> Da
 
     text = F.col("row.text")
     values = F.zip_with("new", "found", lambda new, old: F.coalesce(new, old))
-    pieces = F.zip_with(F.split(text, pattern), values, lambda gap, new: F.concat_ws("", gap, new))
     count = F.zeroifnull(F.array_size(F.array_compact("new")))
-    rewritten = F.when(count > 0, F.array_join(pieces, "")).otherwise(text)
+    rewritten = F.when(count > 0, interleave(F.split(text, pattern), values)).otherwise(text)
     return (
         docs.select(F.struct("*").alias("row"))
         .withColumn("found", F.regexp_extract_all(text, F.lit(pattern), 0))
@@ -133,26 +163,28 @@ def _rewrite(docs: DataFrame, key: str, kinds: list[_Kind], inverse: bool) -> Da
 
 def _scrambled_after(prefix: str, value: Column, scramble: Callable[[Column], Column]) -> Column:
     kept = F.regexp_extract(value, f"^(?:{prefix})", 0)
-    return F.concat(kept, let(F.substr(value, F.length(kept) + 1), scramble))
+    return F.concat(kept, scramble(F.substr(value, F.length(kept) + 1)))
+
+
+def _scrambled_in_blocks(text: Column, cipher: Cipher) -> Column:
+    """Letters of any script and digits are replaced, each block by a permutation of its own."""
+
+    def scrambled(block: Column, number: Column) -> Column:
+        return cipher.tweaked(F.when(number > 0, number)).scramble(block, any_script=True)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_BLOCK), 0), scrambled), "")
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
     """Only the top-level domain is kept."""
     name, top_level = (F.regexp_extract(value, r"(.*)(\..*)", group) for group in (1, 2))
-    return F.concat(let(name, cipher.scramble), top_level)
+    return F.concat(_scrambled_in_blocks(name, cipher), top_level)
 
 
 def _secret(value: Column, cipher: Cipher) -> Column:
-    """The name or prefix is kept, and each block of the rest has a permutation of its own."""
-
-    def scrambled(block: Column, number: Column) -> Column:
-        return cipher.tweaked(F.when(number > 0, number)).scramble(block)
-
-    def in_blocks(text: Column) -> Column:
-        blocks = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
-        return F.array_join(F.transform(blocks, scrambled), "")
-
-    return _scrambled_after(f"{_CLOUD_KEY_PREFIX}|{_SECRET_NAME}", value, in_blocks)
+    """The name or prefix is kept."""
+    kept = f"{_CLOUD_KEY_PREFIX}|{_SECRET_NAME}"
+    return _scrambled_after(kept, value, lambda rest: _scrambled_in_blocks(rest, cipher))
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
@@ -160,19 +192,54 @@ def _phone(value: Column, cipher: Cipher) -> Column:
     return _scrambled_after(r"\+(?:1|7|\d\d?)", value, cipher.scramble)
 
 
-def _card(value: Column, cipher: Cipher) -> Column:
-    """The two digits that name the card scheme are kept, and the check digit is made anew."""
+def _cards(value: Column, cipher: Cipher) -> Column:
+    """Try every four groups of a row in turn, or the whole of a number written otherwise."""
+    is_row = value.rlike(r"^\d{4}[ -]\d{4}[ -]")
+    pieces = F.regexp_extract_all(value, F.when(is_row, r"\d{4}[ -]?").otherwise(".+"), 0)
 
-    def luhn_sum(number: Column) -> Column:
-        digits = F.reverse(F.regexp_extract_all(number, F.lit(r"\d"), 0)).cast("array<int>")
-        weighted = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
-        return F.aggregate(weighted, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
+    def progress(done: Column, waiting: Column) -> Column:
+        return F.struct(done.alias("done"), waiting.alias("waiting"))
+
+    def take(so_far: Column, piece: Column) -> Column:
+        done, number = so_far["done"], F.concat(so_far["waiting"], piece)
+        replaced = let(number, lambda whole: _card(whole, cipher))
+        is_card = (_luhn_sum(number) == 0) & ~(is_row & number.rlike("^(?:19|20)"))
+        passed_over = progress(F.concat(done, F.left(number, F.lit(5))), F.substr(number, F.lit(6)))
+        return (
+            F.when(is_row & (F.length(number) < 19), progress(done, number))
+            .when(is_card, progress(F.concat(done, replaced), F.lit("")))
+            .otherwise(passed_over)
+        )
 
-    def with_check_digit(body: Column) -> Column:
-        return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)))
+    def finish(so_far: Column) -> Column:
+        whole = F.concat(so_far["done"], so_far["waiting"])
+        return F.when(whole != value, whole)
 
-    body = _scrambled_after(r"\d\d", F.left(value, F.length(value) - 1), cipher.scramble)
-    return F.when(luhn_sum(value) % 10 == 0, let(body, with_check_digit))
+    return F.aggregate(pieces, progress(F.lit(""), F.lit("")), take, finish)
+
+
+def _card(number: Column, cipher: Cipher) -> Column:
+    """The two digits that name the card scheme are kept, and so is the Luhn sum.
+
+    Of sixteen digits, each four keep their own sum. Whichever groups of a row were a valid card
+    before are thus the same afterwards, which is what lets the key's holder find it again.
+    """
+    is_sixteen = F.regexp_count(number, F.lit(r"\d")) == 16
+    parts = F.regexp_extract_all(number, F.when(is_sixteen, r"\d{4}\D?").otherwise(".+"), 0)
+    marked = F.transform(parts, lambda part: F.regexp_replace(part, r"\d(?=\D?$)", "#"))
+    scrambled = _scrambled_after(r"\d\d", F.array_join(marked, ","), cipher.scramble)
+
+    def completed(old: Column, new: Column) -> Column:
+        missing = _luhn_sum(old) - _luhn_sum(F.translate(new, "#", "0"))
+        return F.replace(new, F.lit("#"), F.pmod(missing, F.lit(10)).cast("string"))
+
+    return F.array_join(F.zip_with(parts, F.split(scrambled, ","), completed), "")
+
+
+def _luhn_sum(number: Column) -> Column:
+    digits = F.reverse(F.regexp_extract_all(number, F.lit(r"\d"), 0)).cast("array<int>")
+    weighted = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
+    return F.aggregate(weighted, F.lit(0), lambda total, n: (total + n + (n > 9).cast("int")) % 10)
 
 
 def _iban(value: Column, cipher: Cipher) -> Column:
@@ -188,7 +255,7 @@ def _iban(value: Column, cipher: Cipher) -> Column:
         check = 98 - F.aggregate(symbols, F.lit(0), append)
         return F.format_string("%s%02d%s", country, check, number)
 
-    return F.when(complete(account) == value, let(let(account, cipher.scramble), complete))
+    return F.when(complete(account) == value, let(cipher.scramble(account), complete))
 
 
 def _social_security(value: Column, cipher: Cipher) -> Column:
@@ -213,23 +280,43 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
     return F.array_join(moved.cast("array<string>"), ".")
 
 
-def _date(formats: dict[str, str], value: Column, cipher: Cipher) -> Column:
+def _date(formats: list[str], value: Column, cipher: Cipher) -> Column:
     """A day becomes the same other day however it is written."""
-    n_rows, n_columns = _DAY_RADICES
 
-    def by_format(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(
-            *(F.when(value.rlike(f"^{shape}$"), convert(form)) for shape, form in formats.items())
-        )
+    def fits(form: Column) -> Column:
+        parsed = F.call_function("try_to_date", value, form)
+        return F.year(parsed).between(_YEARS[0], _YEARS[-1]) & (written(parsed, form) == value)
+
+    def written(day: Column, form: Column) -> Column:
+        return F.call_function("date_format", day, form)
+
+    def replaced(form: Column) -> Column:
+        day = F.call_function("try_to_date", value, form)
+        return written(let(day, lambda known: _other_day(known, cipher)), form)
+
+    return F.get(F.transform(F.slice(F.filter(F.lit(formats), fits), 1, 1), replaced), 0)
+
+
+def _other_day(day: Column, cipher: Cipher) -> Column:
+    """Month and day each stay within 1-9, 10-12 or 13-31, so the date reads the same way."""
+    numbers = F.array(F.year(day), F.month(day), F.day(day))
+
+    def by_class(*choices: int) -> Column:
+        def choose(number: Column) -> Column:
+            passed = [(number >= first).cast("int") for first in (10, 13, _YEARS[0])]
+            return F.lit(list(choices))[sum(passed)]
+
+        return F.transform(numbers, choose)
+
+    lowest, radices = by_class(1, 10, 13, _YEARS[0]), by_class(9, 3, 19, len(_YEARS))
 
-    def written(digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (digits[0] * n_columns + digits[1]).cast("int"))
-        return by_format(lambda form: F.date_format(day, form))
+    def as_date(digits: Column) -> Column:
+        parts = F.zip_with(digits, lowest, lambda digit, low: (digit + low).cast("string"))
+        return F.array_join(parts, "-").try_cast("date")
 
-    def moved(number: Column) -> Column:
-        digits = F.array(quotient(number, n_columns), number % n_columns)
-        new = let(cipher.permute(digits, F.lit(list(_DAY_RADICES))), written)
-        return F.when(number.between(0, n_rows * n_columns - 1), new)
+    def walk(digits: Column, number: Column) -> Column:
+        has_arrived = (number > 0) & as_date(digits).isNotNull()
+        return F.when(has_arrived, digits).otherwise(cipher.permute(digits, radices))
 
-    parsed = by_format(lambda form: F.try_to_date(value, form))
-    return let(F.date_diff(parsed, F.lit(_FIRST_DAY)), moved)
+    start = F.zip_with(numbers, lowest, lambda number, low: (number - low).cast("long"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_DATE_TRIES)), start, walk, as_date)
