@@ -10,9 +10,6 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# An alignment is given up when it has fallen this many edits' worth of score below its best.
-_PATIENCE = 5
-
 # The length of an extension that cannot end a passage.
 _NO_END = -(1 << 40)
 
@@ -59,23 +56,33 @@ class PassageRule:
         ``own`` and each of ``sources`` are the core's ``flanks``. A row of the result holds the
         words added before it in the document and the source, those added after it, and all edits.
         The edits are -1 where there is no passage.
+
+        A passage ends after a whole seed, or where at most half of any last words are edits, so
+        that it does not run on into unrelated text. Where that leaves it too short, it may end on
+        any matching word, and takes as few edits as it can.
         """
-        ends = self._ends(own, sources)
-        (back, on), (source_back, source_on) = (side.swapaxes(0, 1) for side in ends)
-        before, after = np.divmod(np.arange(back.shape[1] ** 2), back.shape[1])
-        n_words, n_edits = length + back[:, before] + on[:, after], edits + before + after
-        fits = (n_words >= self.min_words) & (n_edits <= self.max_edits(n_words))
-        best = np.where(fits, n_words * len(before) - before - after, -1).argmax(axis=1)
-        row = np.arange(len(sources))
-        head, tail = (row, before[best]), (row, after[best])
-        total = np.where(fits[row, best], n_edits[best], -1)
-        return np.column_stack([back[head], source_back[head], on[tail], source_on[tail], total])
-
-    def _ends(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firm, loose = self._ends(own, sources)
+        before, after = np.divmod(np.arange(firm[0].shape[2] ** 2), firm[0].shape[2])
+        n_edits, row = edits + before + after, np.arange(len(sources))
+
+        def best_of(ends: tuple[np.ndarray, np.ndarray], edit_cost: float) -> np.ndarray:
+            (back, on), (source_back, source_on) = (side.swapaxes(0, 1) for side in ends)
+            n_words = length + back[:, before] + on[:, after]
+            fits = (n_words >= self.min_words) & (n_edits <= self.max_edits(n_words))
+            best = np.where(fits, n_words - edit_cost * n_edits, -np.inf).argmax(axis=1)
+            head, tail = (row, before[best]), (row, after[best])
+            added = [back[head], source_back[head], on[tail], source_on[tail]]
+            return np.column_stack([*added, np.where(fits[row, best], n_edits[best], -1)])
+
+        found = best_of(firm, edit_cost=1 / self.reach)
+        if (found[:, -1] >= 0).all():
+            return found
+        return np.where(found[:, -1:] >= 0, found, best_of(loose, edit_cost=2 * self.reach))
+
+    def _ends(self, own: np.ndarray, sources: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """By source, flank and number of edits, how far a passage can run in each document.
 
-        It may end after a whole seed, or where at most half of any last words are edits.
-        Unrelated words thus never pad a short repeat to a passage's length.
+        That is given first for firm ends, and then for an end on any matching word.
         """
         band, width, n_flanks = int(self.max_edits(self.reach)), self.reach + 1, 2 * len(sources)
         small = np.min_scalar_type(-2 * width)
@@ -84,29 +91,37 @@ class PassageRule:
         words = np.zeros((width, n_flanks), own.dtype)
         words[:-1] = np.tile(own.T, len(sources))
 
-        # By diagonal, word and flank, the next word at which the two documents differ.
+        # By diagonal, word and flank: the next word at which the two documents differ, and the end
+        # of the last earlier word at which they agree.
         same = (sliding_window_view(padded, width, axis=0).swapaxes(1, 2) == words) & (words != 0)
         stops = same * small.type(width)
         stops += np.arange(width, dtype=small)[:, None]
+        last_ends = np.roll(same, 1, axis=1) * np.arange(width, dtype=small)[:, None]
         for shift in (1 << power for power in range(self.reach.bit_length())):
             np.minimum(stops[:, :-shift], stops[:, shift:], out=stops[:, :-shift])
+            np.maximum(last_ends[:, shift:], last_ends[:, :-shift], out=last_ends[:, shift:])
 
         origins = np.arange(2 * band + 1)[:, None] * width * n_flanks + np.arange(n_flanks)
         entered = np.zeros((band + 1, 2 * band + 3, n_flanks), small)
-        reached = np.full_like(entered, -1)
+        reached, matched = np.full_like(entered, -1), np.full_like(entered, -1)
         for edits in range(band + 1):
             low, high, last = band - edits + 1, band + edits + 2, reached[edits - 1]
             stepped = np.maximum(last[low:high], last[low + 1 : high + 1]) + 1
             at = np.minimum(np.maximum(stepped, last[low - 1 : high - 1]), self.reach)
-            cells = origins[low - 1 : high - 1] + at * np.int64(n_flanks)
-            entered[edits, low:high], reached[edits, low:high] = at, stops.take(cells)
+            stop = stops.take(origins[low - 1 : high - 1] + at * np.int64(n_flanks))
+            end = last_ends.take(origins[low - 1 : high - 1] + stop * np.int64(n_flanks))
+            entered[edits, low:high], reached[edits, low:high] = at, stop
+            matched[edits, low:high] = np.where((end > 0) | (edits == 0), end, -1)
+
+        def furthest_of(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            furthest = ends.max(axis=1).T.reshape(len(sources), 2, -1).astype(np.int64)
+            diagonal = ends.argmax(axis=1).T.reshape(furthest.shape) - band - 1
+            return np.where(furthest < 0, _NO_END, furthest), furthest + diagonal
 
         scores = reached - 2 * np.arange(band + 1, dtype=small)[:, None, None]
         best = np.maximum.accumulate(scores.max(axis=1, keepdims=True))
-        ends = np.where((scores == best) | (reached - entered >= self.seed_words), reached, -1)
-        furthest = ends.max(axis=1).T.reshape(len(sources), 2, -1).astype(np.int64)
-        diagonal = ends.argmax(axis=1).T.reshape(furthest.shape) - band - 1
-        return np.where(furthest < 0, _NO_END, furthest), furthest + diagonal
+        firm = np.where((scores == best) | (reached - entered >= self.seed_words), reached, -1)
+        return [furthest_of(firm), furthest_of(matched)]
 
 
 def flanks(words: list, start: int, end: int, reach: int) -> np.ndarray:
@@ -203,7 +218,7 @@ def align_chain(
     The words between the chain's corners are aligned, the chain is broken where it has too many
     edits, and each part is extended at both ends. A match that this leaves out is extended alone.
     """
-    runs = _aligned_runs(words, source, chain, 1 / (1 - rule.min_identity))
+    runs = _aligned_runs(words, source, chain, rule)
     cores = [(Match(head[0], tail[0], head[1], tail[1]), edits) for head, tail, edits in runs]
     covered = np.zeros(len(words), bool)
     for (start, end, source_start, source_end), edits in cores + [(match, 0) for match in chain]:
@@ -219,7 +234,8 @@ def align_chain(
             yield Match(start, end, source_start - source_back, source_end + source_on), edits
 
 
-def _aligned_runs(words: list, source: list, chain: Sequence[Match], edit_cost: float):
+def _aligned_runs(words: list, source: list, chain: Sequence[Match], rule: PassageRule):
+    """Break the chain where it has too many edits, or a gap has more than an extension may."""
     corners = [
         corner
         for match in chain
@@ -227,8 +243,9 @@ def _aligned_runs(words: list, source: list, chain: Sequence[Match], edit_cost:
     ]
     first, edits = corners[0], 0
     for here, there in pairwise(corners):
-        more = _distance(words[here[0] : there[0]], source[here[1] : there[1]], edit_cost)
-        if (edits + more) * edit_cost > there[0] - first[0]:
+        allowed = min(rule.max_edits(there[0] - first[0]) - edits, rule.max_edits(rule.reach))
+        more = _distance(words[here[0] : there[0]], source[here[1] : there[1]], int(allowed))
+        if more is None:
             yield first, here, edits
             first, edits = there, 0
         else:
@@ -236,30 +253,26 @@ def _aligned_runs(words: list, source: list, chain: Sequence[Match], edit_cost:
     yield first, corners[-1], edits
 
 
-def _distance(one: list, other: list, edit_cost: float) -> float:
-    """The edits that turn one list into the other; infinite if the two drift too far apart."""
+def _distance(one: list, other: list, allowed: int) -> int | None:
+    """The edits that turn one list into the other, or none if more than ``allowed`` are needed.
+
+    For 0, 1, 2, ... edits, it finds how far into ``one`` each diagonal reaches (Ukkonen, 1985).
+    """
     if one == other:
         return 0
-    for edits, reach in _waves(one, other, edit_cost):
-        if reach.get(len(other) - len(one)) == len(one):
-            return edits
-    return float("inf")
-
-
-def _waves(one: list, other: list, edit_cost: float) -> Iterator[tuple[int, dict[int, int]]]:
-    """For 0, 1, 2, ... edits, how far into ``one`` each diagonal reaches (Ukkonen, 1985)."""
-    entries, edits, best = {0: 0}, 0, 0
-    while entries:
+    entries = {0: 0}
+    for edits in range(allowed + 1):
         reach = {}
         for diagonal, at in entries.items():
             limit = min(len(one), len(other) - diagonal)
             while at < limit and one[at] == other[at + diagonal]:
                 at += 1
-            score = at - edits * edit_cost
-            if at <= limit and score >= best - _PATIENCE * edit_cost:
-                reach[diagonal], best = at, max(best, score)
-        yield edits, reach
-        entries, edits = {}, edits + 1
+            if limit >= max(-diagonal, 0):
+                reach[diagonal] = min(at, limit)
+        if reach.get(len(other) - len(one)) == len(one):
+            return edits
+        entries = {}
         for diagonal, at in reach.items():
             for turn, step in ((-1, 1), (0, 1), (1, 0)):
                 entries[diagonal + turn] = max(entries.get(diagonal + turn, 0), at + step)
+    return None

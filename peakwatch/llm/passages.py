@@ -32,7 +32,7 @@ from peakwatch.llm.arrays import (
     to_binary,
 )
 from peakwatch.llm.chaining import Match, PassageRule, align_chain, collinear_chains, outer_chains
-from peakwatch.llm.frames import stored_with_row_ids
+from peakwatch.llm.frames import broadcast_if_small, stored_with_row_ids
 from peakwatch.llm.seed_sources import SOURCES, choose_sources
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import stored
@@ -79,20 +79,24 @@ class PassageFinder:
     A passage may differ from its source by one word edit for every ``1 / (1 - min_identity)``
     words; case and punctuation are ignored. The length of the seeds follows from these two
     settings, so that every passage shares some with its source. It is found whoever quoted parts of
-    it before. The price is that a stock line too short to be a passage takes comparisons that grow
-    with the square of its occurrences, in one task.
-
-    Null, empty and short texts have no passages, and repeats within one document do not count.
-    Rows equal in id and text are one document; different texts under one id, or under null, are
-    separate documents in an order fixed by their hashes. No rows give no passages.
+    it before. For that, the occurrences of a stock line too short to be a passage are compared
+    through an index of the words around them, about ``tile_size`` to a task. Each goes to as many
+    tiles as it takes to meet all others, so beyond that size the work grows faster than the line's
+    occurrences.
+
+    Null, empty and short texts have no passages, texts of any length are searched whole, and
+    repeats within one document do not count. Rows equal in id and text are one document; different
+    texts under one id, or under null, are separate documents in an order fixed by their hashes.
+    Other columns are ignored whatever their names, and no rows give no passages.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     gap_cost: float = 0.1
+    tile_size: int = 12_000
 
     def __post_init__(self) -> None:
-        require_positive(min_words=self.min_words)
+        require_positive(min_words=self.min_words, tile_size=self.tile_size)
         require_between(0.5, 0.999, min_identity=self.min_identity)
         require_between(0, 1, gap_cost=self.gap_cost)
 
@@ -117,10 +121,12 @@ class PassageFinder:
             F.crc32("text").alias("text_crc32"),
             "text",
         )
-        shared = _shared_seeds(texts.mapInArrow(self._seed, _SEEDS))
+        seeds = texts.mapInArrow(self._seed, _SEEDS)
+        recurring = _recurring(seeds)
+        shared = _shared_seeds(seeds, recurring.drop("n"))
         numbered, plain = (_for_search(shared, which) for which in (_FIRST_SEARCH, _SECOND_SEARCH))
         found = stored(self._passages(_borrowed(numbered).mapInArrow(self._chain, _CHAINS), texts))
-        passages = _outermost(found.union(self._hidden_passages(plain, found, texts)))
+        passages = _outermost(found.union(self._hidden_passages(plain, found, texts, recurring)))
         in_order = passages.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "start")
         passages = in_order.mapInArrow(self._absorb_overhangs, passages.schema)
         identity = 1 - F.col("n_edits") / F.col("n_words")
@@ -131,24 +137,42 @@ class PassageFinder:
         schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
         return self._with_excerpts(chains, texts).mapInArrow(self._align, schema)
 
-    def _hidden_passages(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    def _hidden_passages(
+        self, shared: DataFrame, found: DataFrame, texts: DataFrame, recurring: DataFrame
+    ) -> DataFrame:
         """The passages around the seeds that ``found`` leaves open, from any earlier document."""
         span = F.struct("first_word", "n_words")
         spans = found.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
         judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
         places = _occurrences(shared, stored(judged.mapInArrow(self._open_seeds, _OPEN_SEEDS)))
         match = F.struct("source", "source_crc32", "at", "source_at", "n_words")
+        listed = _with_lists(texts, places, "places", _ROW_BYTES)
         matches = (
-            _with_lists(texts, places, "places", _ROW_BYTES)
-            .mapInArrow(self._flank, _FLANKED_SEEDS)
+            self._in_tiles(listed.mapInArrow(self._flank, _FLANKED_SEEDS), recurring)
             .repartition("seed")
             .sortWithinPartitions("seed", *_DOCUMENT, "at")
             .mapInArrow(partial(choose_sources, self._rule), SOURCES)
+            .groupBy(*_DOCUMENT, "at")
+            .agg(F.min_by(match, F.struct(-F.col("n_words"), match)).alias("match"))
             .groupBy(*_DOCUMENT)
-            .agg(F.collect_list(match).alias("matches"))
+            .agg(F.collect_list("match").alias("matches"))
         )
         return self._passages(matches.mapInArrow(self._chain_chosen, _CHAINS), texts)
 
+    def _in_tiles(self, occurrences: DataFrame, recurring: DataFrame) -> DataFrame:
+        """Deal a frequent seed's occurrences into blocks; each two blocks get a new ``seed``."""
+        n_blocks = F.ceil(2 * F.col("n") / self.tile_size).alias("n_blocks")
+        frequent = recurring.where(F.col("n") > self.tile_size).select("seed", n_blocks)
+        block = F.pmod(F.xxhash64(*_DOCUMENT, "at"), F.col("n_blocks"))
+        others = F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), block)
+        tile = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other"))
+        return (
+            occurrences.join(broadcast_if_small(frequent), "seed", "left")
+            .withColumn("other", F.explode_outer(others))
+            .withColumn("seed", F.when(F.isnull("other"), F.col("seed")).otherwise(tile))
+            .drop("n_blocks", "other")
+        )
+
     def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = split_words(batch["text"])
@@ -342,7 +366,10 @@ class PassageFinder:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows of the documents, with the passages that ``find`` gave cut out of their texts."""
+    """All rows of the documents, with the passages that ``find`` gave cut out of their texts.
+
+    A null text stays null, repeated rows are cut alike, and all other columns are kept unchanged.
+    """
     spans = stored(
         passages.groupBy(F.struct("doc_id", "text_crc32").alias("document")).agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
@@ -377,11 +404,16 @@ def _seed_rows(
     return pa.record_batch({**document, "at": at, "seed": seeds})
 
 
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document, its ``seeds`` that occurred before, and where first; at most two a word."""
+def _recurring(seeds: DataFrame) -> DataFrame:
+    """Each seed that occurs more than once, with the ``first`` of its ``n`` places."""
     place = F.struct(*_DOCUMENT, "at")
     occurrences = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = stored(occurrences.where(F.col("n") > 1).drop("n"))
+    return stored(occurrences.where(F.col("n") > 1))
+
+
+def _shared_seeds(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, its ``seeds`` that occurred before, and where first; at most two a word."""
+    place = F.struct(*_DOCUMENT, "at")
     match = F.struct(
         F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at", "search"
     )

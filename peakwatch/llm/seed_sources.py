@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from peakwatch.llm.arrays import from_binary, run_starts
+from peakwatch.llm.arrays import from_binary, ranges, run_starts
 from peakwatch.llm.chaining import PassageRule
 
 SOURCES = (
@@ -16,6 +16,9 @@ SOURCES = (
 # Sources handled at once, which bounds the working arrays.
 _LOT = 64
 
+# The occurrences of a seed that has this many are indexed by their word pairs.
+_FEWEST_INDEXED = 128
+
 
 def choose_sources(
     rule: PassageRule, batches: Iterator[pa.RecordBatch]
@@ -37,11 +40,18 @@ def choose_sources(
         pairs, previous = _word_pairs(flanks), flanks[:, 0, 0].copy()
         first = _run_firsts(run_starts(seed))
         own_first = _run_firsts(run_starts(seed) | run_starts(doc) | run_starts(crc32))
-        chosen = []
-        for own in np.flatnonzero((n_open > 0) & (own_first > first)).tolist():
-            sources = np.arange(first[own], own_first[own])
+        # Inside a stock line, all earlier occurrences have the same word before them.
+        is_inside = (follows > 0) & (_run_firsts(run_starts(seed) | run_starts(previous)) == first)
+        chosen, index = [], None
+        for own in np.flatnonzero((n_open > 0) & (own_first > first) & ~is_inside).tolist():
+            if own_first[own] - first[own] < _FEWEST_INDEXED:
+                sources = np.arange(first[own], own_first[own])
+            else:
+                if index is None or index.first != first[own]:
+                    index = _PairIndex(pairs, first[own], np.searchsorted(seed, seed[own], "right"))
+                sources = index.sharing(pairs[own], least_pairs, before=own_first[own])
             if follows[own]:
-                sources = sources[previous[first[own] : own_first[own]] != previous[own]]
+                sources = sources[previous[sources] != previous[own]]
             if not len(sources):
                 continue
             known_pairs[pairs[own]] = pairs[own] != 0
@@ -59,6 +69,30 @@ def choose_sources(
             yield pa.record_batch([*places, n_words], names=names)
 
 
+class _PairIndex:
+    """The rows from ``first`` to ``end``, listed under each word pair around them."""
+
+    def __init__(self, pairs: np.ndarray, first: int, end: int):
+        row, column = np.nonzero(pairs[first:end])
+        entries = np.sort(pairs[first + row, column].astype(np.int64) << 32 | row)
+        entries = entries[run_starts(entries)]
+        self.first, self._n_rows, self._rows = first, end - first, entries & 0xFFFFFFFF
+        self._bounds = np.searchsorted(entries, np.arange((1 << 16) + 1) << 32)
+
+    def sharing(self, pairs: np.ndarray, least_pairs: int, before: int) -> np.ndarray:
+        """The earlier rows that may hold so many of the pairs; no row that does is left out.
+
+        Common pairs, such as those of a stock line, are taken as shared instead of being looked up.
+        """
+        pairs = pairs[pairs != 0].astype(np.int64)
+        starts, sizes = self._bounds[pairs], self._bounds[pairs + 1] - self._bounds[pairs]
+        n_common = max(min(np.count_nonzero(16 * sizes > self._n_rows), least_pairs - 2), 0)
+        rare = np.argsort(-sizes)[n_common:]
+        rows = self._rows[ranges(starts[rare], sizes[rare])]
+        counts = np.bincount(rows, minlength=self._n_rows)[: before - self.first]
+        return self.first + np.flatnonzero(counts >= least_pairs - n_common)
+
+
 def _best_source(
     rule: PassageRule, flanks: np.ndarray, own: int, sources: np.ndarray, n_open: int
 ) -> tuple[int, int] | None:

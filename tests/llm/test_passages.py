@@ -20,6 +20,11 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def unshared(label, n_words):
+    """Words that occur nowhere else, so none can lengthen a quotation into a passage by chance."""
+    return " ".join(f"u{label}x{at}" for at in range(n_words))
+
+
 def test_every_exact_repeat_is_found_and_every_find_is_a_repeat(spark, corpus_dir):
     rows = read(corpus_dir, "documents", "doc_id", "text")
     found = jobs.repeated_passages(spark, corpus_dir).collect()
@@ -89,6 +94,54 @@ def test_heavily_edited_passages_are_found_whole(spark):
         assert (texts[row.doc_id][row.start : row.end], row.n_edits) == expected[row.doc_id]
 
 
+def has_passage(words, source, min_words):
+    """Whether any stretch that begins and ends on a matching word is long and alike enough."""
+    for start, source_start in product(range(len(words) - min_words + 1), range(len(source))):
+        theirs = source[source_start:]
+        row = list(range(len(theirs) + 1))
+        for n_words, word in enumerate(words[start:] * (words[start] == theirs[0]), start=1):
+            above, row = row, [n_words]
+            for at, other in enumerate(theirs):
+                row.append(min(above[at] + (word != other), above[at + 1] + 1, row[-1] + 1))
+                if word == other and n_words >= min_words and 5 * above[at] <= n_words:
+                    return True
+    return False
+
+
+def test_edits_anywhere_give_the_passages_of_a_search_by_edit_distance(spark):
+    # The texts and their corruptions are made up for the test. Only neighbours share words.
+    draw, texts = random.Random(0), []
+    for number in range(300):
+        vocabulary = [f"p{number}w{n}" for n in range(draw.choice([12, 500]))]
+        source = draw.choices(vocabulary, k=draw.randint(50, 62))
+        copy = list(source)
+        for at in draw.sample(range(len(copy)), draw.randint(7, 15)):
+            other = draw.choice(vocabulary)
+            copy[at] = draw.choice([other, other, "", f"{copy[at]} {other}"])
+        texts += [" ".join(source), " ".join(copy)]
+    words = [f"w{at}" for at in range(50)]
+    texts += [" ".join(words), " ".join([words[0], "two", "edits", *words[3:]])]
+    pairs = {n: (texts[n].split(), texts[n - 1].split()) for n in range(1, len(texts), 2)}
+    expected = {doc_id for doc_id, pair in pairs.items() if has_passage(*pair, min_words=50)}
+    assert 601 in expected and 100 < len(expected) < 250
+    found = PassageFinder().find(documents(spark, texts)).collect()
+    assert {row.doc_id for row in found} == expected
+    for row in found:
+        own, source = (texts[key][start:end].split() for key, start, end in (row[:3], row[3:6]))
+        assert len(own) == row.n_words and edit_distance(own, source) <= row.n_edits
+
+
+def test_a_footer_in_every_document_is_split_over_tiles_and_hides_nothing(spark):
+    # All seeds of these repeats lie in the footer, so only the search among its tiles finds them.
+    footer = " ".join(f"footer{at}" for at in range(14))
+    bodies = [" ".join(f"d{number}w{at}" for at in range(40)) for number in range(900)]
+    repeated = {900 + n: 101 * n + 50 for n in range(8)}
+    bodies += [edited(bodies[source], 4, f"x{source}") for source in repeated.values()]
+    docs = documents(spark, [f"{body} {footer}" for body in bodies])
+    found = PassageFinder(tile_size=400).find(docs)
+    assert sorted(tally(found, "doc_id", "source_doc_id").elements()) == list(repeated.items())
+
+
 def test_a_source_may_be_shorter_than_a_passage(spark):
     words = prose(1, 40).split()
     texts = [" ".join(words), " ".join([*words[:20], prose(2, 10), *words[20:]])]
@@ -136,7 +189,7 @@ def test_earlier_quotations_do_not_hide_a_repeat(spark):
     for number in range(1, 41):
         words = prose(number, 50 + number % 5).replace(".", "").split()
         passage, opening, close = " ".join(words), " ".join(words[:49]), " ".join(words[-49:])
-        filler = [prose(1000 * number + part, 120) for part in range(5)]
+        filler = [unshared(1000 * number + part, 120) for part in range(5)]
         quotations = f"{close} {filler[0]} {opening} {filler[1]}"
         source = f"{filler[2]} {passage}"
         texts += [quotations, source] if number % 2 else [f"{quotations} {source}"]
@@ -157,7 +210,7 @@ def test_earlier_quotations_do_not_hide_an_edited_repeat(spark):
         copy = edited(passage, (37, 8, 5)[number % 3])
         quotations = [" ".join(words[:45]), " ".join(words[-45:])] * (1 + number % 4)
         for middle in (*quotations, passage, copy):
-            texts.append(f"{prose(1000 + len(texts), 60)} {middle} {prose(2000 + len(texts), 60)}")
+            texts.append(f"{unshared(len(texts), 60)} {middle} {unshared(1000 + len(texts), 60)}")
         expected.append((len(texts) - 1, len(texts) - 2, copy))
     found = PassageFinder().find(documents(spark, texts)).collect()
     quoted = [(row.doc_id, row.source_doc_id, texts[row[0]][row.start : row.end]) for row in found]
