@@ -7,6 +7,7 @@ their places on both sides. Words are compared exactly, and the corpus is never
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions.numeric import quotient
-from peakwatch.llm.arrays import map_slices, ranges, to_lists
-from peakwatch.llm.frames import with_total_before
+from peakwatch.llm.arrays import map_slices, ranges, run_starts, spans_of_size, to_lists
+from peakwatch.llm.frames import text_key, with_total_before
 from peakwatch.llm.suffix_array import SuffixArray
 from peakwatch.llm.words import split_words
-from peakwatch.sources.workspace import materialize, stored
+from peakwatch.sources.workspace import stored
 
 _MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
+_STRETCHES = "array<struct<start: long, length: long>>"
+
+# Occurrences of windows that are turned into matches at once, unless one item has more.
+_OCCURRENCES_PER_LOT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -34,9 +39,10 @@ class Decontaminator:
     at least ``window`` consecutive words of an item, or all of a shorter item. A document is
     contaminated when matches cover ``min_share`` of its words, and at least one.
 
-    Null and wordless texts match nothing. Each row of the documents is judged by itself. Repeated
-    items count once, and an item without an id is matched but not counted. An empty benchmark
-    leaves every document clean.
+    Null and wordless texts match nothing, and texts of any length are searched whole. Each row of
+    the documents is judged by itself, whatever its other columns are called. Repeated items count
+    once, and an item without an id is matched but not counted. An empty benchmark leaves every
+    document clean, and no documents give no rows.
 
     ``shard_bytes`` of text go into one suffix array. The benchmark is broadcast in blocks of
     ``block_bytes``, each of which takes one pass over the documents.
@@ -56,7 +62,8 @@ class Decontaminator:
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: ``n_words``, the ``n_hit`` in matches, the items hit and the verdict.
 
-        Each of ``matches`` has a ``length`` and its ``start`` and ``item_start``, in words from 0.
+        ``matches`` holds the longest with each item, the first of equals: its ``length``, and its
+        ``start`` and ``item_start`` in words from 0.
         """
         item_ids = F.sort_array(F.array_compact(F.array_distinct("matches.item_id")))
         return self._judge(docs.select("doc_id", "text"), benchmark).select(
@@ -68,17 +75,21 @@ class Decontaminator:
         return self._judge(docs, benchmark).where(~F.col("contaminated")).select("row.*")
 
     def _judge(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-        for number, items in enumerate(self._blocks(benchmark)):
-            found = self._search(docs.sparkSession, items, F.col("row.text"))
-            rows = (materialize(rows) if number else rows).select(
-                "row",
-                found["n_words"].alias("n_words"),
-                F.sort_array(F.concat("matches", found["matches"])).alias("matches"),
-            )
+        blocks = self._blocks(benchmark)
+        searches = (self._search(docs.sparkSession, items, F.col("row.text")) for items in blocks)
+        rows = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
+        judged = rows.select("*", next(searches).alias("found")).select("row", "key", "found.*")
+        # Of further blocks only the hits are kept, under the digest of their text.
+        if further := [stored(_hits(rows, search)) for search in searches]:
+            lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("matches", "covered")]
+            merged = reduce(DataFrame.union, further).groupBy("key")
+            judged = judged.join(stored(merged.agg(F.struct(*lists).alias("more"))), "key", "left")
+            for name in ("matches", "covered"):
+                both = F.sort_array(F.concat(name, f"more.{name}"))
+                judged = judged.withColumn(name, F.coalesce(both, name))
         n_hit = F.col("n_hit")
         contaminated = (n_hit > 0) & (F.try_divide(n_hit, "n_words") >= self.min_share)
-        counted = rows.withColumn("n_hit", _covered("matches"))
+        counted = judged.withColumn("n_hit", _n_covered("covered"))
         return counted.withColumn("contaminated", contaminated)
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -96,7 +107,7 @@ class Decontaminator:
         queries = spark.sparkContext.broadcast(_as_queries(items, self.window))
         shard_bytes = self.shard_bytes
 
-        @F.arrow_udf(f"n_words long, matches {_MATCHES}")
+        @F.arrow_udf(f"n_words long, matches {_MATCHES}, covered {_STRETCHES}")
         def search_shards(texts: pa.Array) -> pa.Array:
             return map_slices(lambda shard: _search_shard(shard, queries.value), texts, shard_bytes)
 
@@ -104,12 +115,17 @@ class Decontaminator:
 
 
 def leaked_items(report: DataFrame) -> DataFrame:
-    """From a report, each matched item's number of matches, its longest, and where that lies."""
+    """From a report, each matched item's number of rows, its longest match and where it lies."""
     matches = report.select("doc_id", F.inline("matches"))
     place = F.struct("length", "doc_id", "start", "item_start")
     longest = F.min_by(place, F.struct(-F.col("length"), place)).alias("longest")
-    per_item = matches.groupBy("item_id").agg(F.count("*").alias("n_matches"), longest)
-    return per_item.select("item_id", "n_matches", "longest.*")
+    per_item = matches.groupBy("item_id").agg(F.count("*").alias("n_rows"), longest)
+    return per_item.select("item_id", "n_rows", "longest.*")
+
+
+def _hits(rows: DataFrame, search: Column) -> DataFrame:
+    found = rows.select("key", search.alias("found")).select("key", "found.*")
+    return found.where(F.size("matches") > 0).drop("n_words").distinct()
 
 
 def _as_queries(items: pa.Table, window: int) -> SimpleNamespace:
@@ -121,6 +137,7 @@ def _as_queries(items: pa.Table, window: int) -> SimpleNamespace:
     return SimpleNamespace(
         item_ids=items["item_id"].combine_chunks(),
         item_starts=item_starts,
+        items=np.repeat(np.arange(len(items), dtype=np.int32), n_windows),
         vocabulary=coded.dictionary,
         codes=np.insert(coded.indices.to_numpy(), words.bounds[1:], -1),
         starts=ranges(item_starts, n_windows).astype(np.int32),
@@ -136,33 +153,60 @@ def _search_shard(texts: pa.Array, queries: SimpleNamespace) -> pa.StructArray:
     index = SuffixArray(np.insert(coded.indices.to_numpy(), words.bounds[1:], ends))
     in_shard = pc.index_in(queries.vocabulary, coded.dictionary).fill_null(-1).to_numpy()
     patterns = np.append(in_shard, -1)[queries.codes]
-    found = np.stack(index.longest_matches(patterns, queries.starts, queries.lengths))
-    at, pattern_at, length = found[:, np.argsort(found[0])]
-
     text_starts = words.bounds + np.arange(len(words.bounds))
-    text = np.searchsorted(text_starts, at, side="right") - 1
-    item = np.searchsorted(queries.item_starts, pattern_at, side="right") - 1
-    matches = pa.record_batch(
-        {
-            "start": at - text_starts[text],
-            "length": length,
-            "item_id": queries.item_ids.take(item),
-            "item_start": pattern_at - queries.item_starts[item],
-        }
-    )
-    per_text = to_lists(matches.to_struct_array(), np.searchsorted(at, text_starts))
-    return pa.record_batch({"n_words": words.counts, "matches": per_text}).to_struct_array()
-
 
-def _covered(matches: str) -> Column:
-    """How many words lie in at least one of the matches, which are sorted by their start."""
+    longest, reach = [np.empty((4, 0), np.int64)], np.zeros(len(index.symbols), np.int64)
+    for windows in _occurring_windows(index, patterns, queries):
+        starts, lengths = queries.starts[windows], queries.lengths[windows]
+        at, pattern_at, length = index.longest_matches(patterns, starts, lengths)
+        np.maximum.at(reach, at, at + length)
+        text, item = _owner(text_starts, at), _owner(queries.item_starts, pattern_at)
+        order = np.lexsort((pattern_at, at, -length, item, text))
+        firsts = order[run_starts(text[order]) | run_starts(item[order])]
+        longest.append(np.stack([column[firsts] for column in (at, pattern_at, length, item)]))
+    longest = np.hstack(longest)
+    at, pattern_at, length, item = longest[:, np.argsort(longest[0], kind="stable")]
+    is_covered = np.maximum.accumulate(reach) > np.arange(len(reach))
+    opens, closes = np.flatnonzero(np.diff(is_covered, prepend=False)).reshape(-1, 2).T
+
+    def per_text(at: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+        structs = pa.record_batch({"start": at - text_starts[_owner(text_starts, at)], **fields})
+        return to_lists(structs.to_struct_array(), np.searchsorted(at, text_starts))
+
+    item_id, item_start = queries.item_ids.take(item), pattern_at - queries.item_starts[item]
+    found = {
+        "n_words": words.counts,
+        "matches": per_text(at, length=length, item_id=item_id, item_start=item_start),
+        "covered": per_text(opens, length=closes - opens),
+    }
+    return pa.record_batch(found).to_struct_array()
+
+
+def _occurring_windows(
+    index: SuffixArray, patterns: np.ndarray, queries: SimpleNamespace
+) -> Iterator[np.ndarray]:
+    """The windows that the shard holds, in lots of whole items."""
+    low, high = index.find(patterns, queries.starts, queries.lengths)
+    occurring = np.flatnonzero(low < high)
+    items = queries.items[occurring]
+    per_item = np.bincount(items, (high - low)[occurring]).astype(np.int64)
+    for lot in spans_of_size(per_item, _OCCURRENCES_PER_LOT):
+        yield occurring[slice(*np.searchsorted(items, [lot.start, lot.stop]))]
+
+
+def _owner(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(starts, places, side="right") - 1
+
+
+def _n_covered(stretches: str) -> Column:
+    """How many words lie in at least one of the stretches, which are sorted by their start."""
 
     def tally(covered: Column, reached: Column) -> Column:
         return F.struct(covered, reached).cast("struct<covered: long, reached: long>")
 
-    def add(so_far: Column, match: Column) -> Column:
-        reached = F.greatest(so_far["reached"], match["start"] + match["length"])
-        fresh = reached - F.greatest(so_far["reached"], match["start"])
+    def add(so_far: Column, stretch: Column) -> Column:
+        reached = F.greatest(so_far["reached"], stretch["start"] + stretch["length"])
+        fresh = reached - F.greatest(so_far["reached"], stretch["start"])
         return tally(so_far["covered"] + fresh, reached)
 
-    return F.aggregate(matches, tally(F.lit(0), F.lit(0)), add)["covered"]
+    return F.aggregate(stretches, tally(F.lit(0), F.lit(0)), add)["covered"]

@@ -84,3 +84,11 @@ def test_removal_at_a_twentieth_and_the_longest_match(spark):
     leaks = leaked_items(Decontaminator().report(docs, benchmark))
     assert list(tally(leaks)) == [("0", 3, 30, 2, 2, 5)]
     assert Decontaminator().remove(docs, benchmark.limit(0)).count() == 5
+
+
+def test_a_text_of_one_repeated_word_has_one_match_for_each_item(spark):
+    items = [f"item{number} {'0 ' * (20 + number)}" for number in range(100)]
+    docs = documents(spark, ["start " + "0 " * 20_000])
+    row = Decontaminator().report(docs, benchmark_of(spark, items)).first()
+    assert (row.n_words, row.n_hit) == (20_001, 20_000)
+    assert sorted(map(tuple, row.matches)) == [(1, 20 + n, str(n), 1) for n in range(100)]
