@@ -23,7 +23,8 @@ def sketch(text: ColumnOrName, fraction: float = 1 / 8, shingle_words: int = 5)
     """The distinct kept hashes of a whole text, ascending.
 
     A text shorter than one shingle is a single shingle, and a null or wordless text has the empty
-    sketch. Only sketches made with the same settings can be compared or merged.
+    sketch. Nothing but the text counts, however long it is, so equal texts have equal sketches.
+    Only sketches made with the same settings can be compared or merged.
     """
     require_positive(shingle_words=shingle_words)
     limit = _limit(fraction)
@@ -44,6 +45,16 @@ def sketch(text: ColumnOrName, fraction: float = 1 / 8, shingle_words: int = 5)
     return scaled_sketch(text)
 
 
+def fingerprint(text: ColumnOrName, fraction: float = 1 / 8, shingle_words: int = 5) -> Column:
+    """The ``sketch``, or where that is empty a digest of the text, with null as the empty text.
+
+    The digest is negative, which no kept hash is, so such a text resembles only its copies.
+    """
+    hashes = sketch(text, fraction, shingle_words)
+    digest = F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseOR(-(2**63))
+    return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(digest))
+
+
 def downsample(hashes: ColumnOrName, fraction: float) -> Column:
     """The sketch that the same text has at a smaller fraction."""
     return F.filter(hashes, lambda value: value <= _limit(fraction))
@@ -55,15 +66,9 @@ def as_text(hashes: ColumnOrName) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def resemblance(one: ColumnOrName, other: ColumnOrName, same_text: Column | bool = True) -> Column:
-    """The estimated Jaccard similarity of two texts.
-
-    Two empty sketches say nothing, so they give 1 where ``same_text`` holds and 0 elsewhere. Pass
-    it whenever texts may be short: below a fraction of 1, unrelated ones can both keep no hash.
-    """
-    common, either = F.array_intersect(one, other), F.array_union(one, other)
-    if_empty = F.when(F.lit(same_text), 1.0).otherwise(0.0)
-    return F.coalesce(F.try_divide(F.size(common), F.size(either)), if_empty)
+def resemblance(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The estimated Jaccard similarity of two texts; null for two empty sketches."""
+    return F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:

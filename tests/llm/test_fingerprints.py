@@ -29,11 +29,18 @@ def test_a_chapter_is_found_in_its_book(spark):
     assert alike == pytest.approx(len(own & whole) / len(own | whole), abs=0.005)
 
 
-def test_texts_without_words_are_alike_but_contained_in_nothing(spark):
-    assert tuple(compare(spark, None, "", 1)) == (1.0, None)
+def test_empty_sketches_say_nothing(spark):
+    assert tuple(compare(spark, None, "", 1)) == (None, None)
     assert tuple(compare(spark, "word", "", 1)) == (0.0, 0.0)
 
 
+def test_texts_that_keep_no_hash_resemble_only_their_copies(spark):
+    pairs = [(None, ""), ("red fox", "red fox"), ("red fox", "blue whale"), ("?", prose(0, 200))]
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    likeness = resemblance(*map(fingerprints.fingerprint, rows.columns))
+    assert rows.select(sketch("one"), likeness).collect() == [([], 1), ([], 1), ([], 0), ([], 0)]
+
+
 def test_downsampling_gives_the_coarser_sketch(spark):
     coarse = sketch("text", 1 / 16)
     downsampled = fingerprints.downsample(sketch("text", 1 / 2), 1 / 16)
