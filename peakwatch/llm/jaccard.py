@@ -53,7 +53,8 @@ class JaccardJoin:
     Every link is verified. A pair exactly at the threshold is found with probability ``recall``,
     and more similar pairs more surely. A text shorter than one n-gram is a single shingle. Texts
     without words, null and empty included, link only to equal texts. Repeated rows link to each
-    other like any copies. No rows give an empty result.
+    other like any copies. Texts of any length are compared whole, other columns have no influence
+    whatever their names, and no rows give an empty result.
 
     ``block_texts`` and ``block_shingles`` size the blocks, and so bound a task's memory.
     """

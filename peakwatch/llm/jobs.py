@@ -54,9 +54,11 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(docs, pseudonym_key(spark), count_as="n_pseudonyms")
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The key that the session names, or else a public one, with a warning."""
+def pseudonym_key(spark: SparkSession, required: bool = False) -> str:
+    """The key that the session names. Unless one is ``required``, a public one stands in."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key and required:
+        raise ValueError(f"set {PSEUDONYM_KEY_SETTING} to a secret key, or ask for a trial run")
     if not key:
         logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     return key or _TRIAL_KEY

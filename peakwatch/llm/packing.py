@@ -36,7 +36,8 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one runs through many sequences. Every row
     is packed, repeated or not. Equal points follow ``doc_id`` (null first), then their texts'
-    hashes, so the result does not depend on partitioning. No rows give no pieces.
+    hashes, so the result does not depend on partitioning. Other columns are ignored whatever their
+    names, and no rows give no pieces.
     """
     require_positive(sequence_length=sequence_length)
     require_between(2, 16, dimensions=dimensions)

@@ -41,7 +41,7 @@ def jump_hash(key: Column, n_shards: int) -> Column:
 def assign_shards(
     rows: DataFrame, n_shards: int, key: str = "doc_id", name: str = "shard"
 ) -> DataFrame:
-    """Add each row's shard, without a shuffle.
+    """Add each row's shard, without a shuffle, in place of any column called ``name``.
 
     Whole numbers are keys as they are, with null as 0; other types are hashed first. Rows with
     equal keys share a shard.

@@ -68,7 +68,8 @@ def write_tokens(
 
     There is one shard per shuffle partition. A null or empty text is stored as the end id alone.
     Every row is stored, repeated or not; null ids come first, and rows that share an id follow
-    the order of their texts' hashes. No rows give an empty store.
+    the order of their texts' hashes. Texts of any length are encoded whole, other columns are
+    ignored whatever their names, and no rows give an empty store.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,23 +118,23 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_docs_per_label: int = 20_000,
-    max_cues: int = 5_000,
     max_hits: int = 2_000_000,
     penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     The fit uses a sample drawn by hash: ``max_docs_per_label`` ids of each label, weighted back to
-    the labels' true shares. Spark picks the ``max_cues`` most telling cues from it and finds them
-    in its sentences. Only those hits, of as many documents as fit in ``max_hits``, are gathered to
-    fit the weights, which are not negative. ``penalty`` holds back cues with little support.
+    the labels' true shares. Spark picks every cue that the sample gives enough evidence for, and
+    finds them in its sentences. Only those hits, of as many documents as fit in ``max_hits``, are
+    gathered to fit the weights, which are not negative. ``penalty`` holds back rare cues.
 
     Labels with a null id or value are ignored, an id with both labels is toxic, and equal texts
-    count once. Without any toxic example the model has no cues and finds nothing toxic.
+    count once under each label. Other columns are ignored whatever their names. Empty tables,
+    or examples of only one label, give a model without cues, which finds nothing toxic.
     """
-    require_positive(max_docs_per_label=max_docs_per_label, max_cues=max_cues, max_hits=max_hits)
+    require_positive(max_docs_per_label=max_docs_per_label, max_hits=max_hits)
     examples = _examples(docs, labels, max_docs_per_label)
-    cues = _telling_cues(examples, max_cues)
+    cues = _telling_cues(examples)
     weights, dilution, leak = _fit(_gather_bags(examples, cues, max_hits), len(cues), penalty)
     used = weights > 0
     return ToxicityModel(cues.filter(used).to_pylist(), weights[used].tolist(), dilution, leak)
@@ -200,8 +200,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_docs_per_label: int) -> Da
     )
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The features most surely more common in toxic documents, each word counted once in each."""
+def _telling_cues(examples: DataFrame) -> pa.Array:
+    """The features surely more common in toxic documents, each word counted once in each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _COUNTING_BYTES):
@@ -230,7 +230,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     is_lifted = toxic / all_toxic >= _MIN_LIFT * clean / all_clean
     telling = counts.where(is_lifted & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
+    return telling.select("cue").toArrow()["cue"].combine_chunks().sort()
 
 
 def _gather_bags(examples: DataFrame, cues: pa.Array, max_hits: int) -> pa.Table:

@@ -29,7 +29,8 @@ def judge_urls(
 
     The host is all that follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered.
     A null URL, or one without ``://``, has an empty host and path. URLs that no rule fits get the
-    ``default`` verdict. Every row is returned once, whatever rows or rules are repeated.
+    ``default`` verdict. Every row is returned once, whatever rows or rules are repeated and however
+    long its URL, and no rows give none. The four new columns replace any of the same names.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, got {default!r}")

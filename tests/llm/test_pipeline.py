@@ -1,13 +1,14 @@
 """Each stage of the pipeline takes effect on what the one before it kept."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose, tally
 
 
-def test_each_planted_case_goes_at_its_stage(spark, tmp_path):
+def test_each_planted_case_goes_at_its_stage_even_after_a_stop(spark, tmp_path, monkeypatch):
     # The insult and the address are made up for the test.
     clean = [*(prose(n, 60) for n in range(60)), f"{prose(60, 300)} Write to ann@example.org today"]
     toxic = [f"{prose(100 + n, 60)} You zorp." for n in range(30)]
@@ -18,10 +19,19 @@ def test_each_planted_case_goes_at_its_stage(spark, tmp_path):
         "labels": pa.table({"doc_id": range(85), "toxic": [int(n > 60) for n in range(85)]}),
         "benchmark": pa.table({"item_id": [0], "text": [item]}),
     }
-    pieces = corpus_pipeline.run(spark, corpus.write(tmp_path, tables), output_dir=tmp_path / "out")
+    data_dir, stages = corpus.write(tmp_path, tables), corpus_pipeline.STAGES
+    broken = [(name, lambda *_: 1 / 0) for name, _ in stages]
+    options = {"output_dir": tmp_path / "out", "trial": True}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + broken[3:])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, data_dir, **options)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:3] + stages[3:])
+    pieces = corpus_pipeline.run(spark, data_dir, **options)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+    results = corpus_pipeline.run_stages(spark, data_dir, **options)
 
     def kept(stage):
-        return dict(iter(tally(spark.read.parquet(str(tmp_path / "out" / stage)))))
+        return dict(iter(tally(results[stage])))
 
     assert kept("toxicity").keys() == {*range(61), 91, 92, 93}
     assert kept("near_duplicates").keys() == {*range(61), 93}
@@ -30,10 +40,14 @@ def test_each_planted_case_goes_at_its_stage(spark, tmp_path):
     assert set(tally(pieces, "doc_id")) == {(key,) for key in range(61)}
 
 
-def test_odd_rows_and_extra_columns_pass_through(spark, odd_corpus_dir, tmp_path):
-    pieces = corpus_pipeline.run(spark, odd_corpus_dir, output_dir=tmp_path)
-    *filtering, _ = dict(corpus_pipeline.STAGES)
-    kept = {name: spark.read.parquet(str(tmp_path / name)) for name in filtering}
+def test_kept_results_need_a_secret_key(spark, odd_corpus_dir, tmp_path):
+    with pytest.raises(ValueError, match="pseudonymSecret"):
+        corpus_pipeline.run(spark, odd_corpus_dir, output_dir=tmp_path)
+
+
+def test_odd_rows_and_extra_columns_pass_through(spark, odd_corpus_dir):
+    kept = corpus_pipeline.run_stages(spark, odd_corpus_dir)
+    pieces = kept.pop("packing")
     assert {tuple(docs.columns) for docs in kept.values()} == {("doc_id", "text", *corpus.CLASHING)}
     survivors = sorted(tally(kept["near_duplicates"], "doc_id").elements())
     assert [key for (key,) in survivors] == [-3, 1, 3, 4, 5, 7, 9, 10, 11, 12, 2**62]

@@ -1,14 +1,16 @@
 """The noisy-or classifier on held-out documents. The insults are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from peakwatch.llm import jobs
+from peakwatch.llm import jobs, toxicity
 from peakwatch.llm.toxicity import ToxicityModel, train_toxicity
-from tests.llm.corpus import documents, prose, read, tally
+from tests.llm.corpus import documents, prose, read, tally, words_of
 
 INSULTS = ["zorp", "quux", "snorkish", "snorking", "snorker"]
 
@@ -49,6 +51,25 @@ def test_clean_texts_of_any_length_score_low(spark, model, text):
     assert 0 <= score < 0.05 and sentences == []
 
 
+def test_scores_are_those_of_a_plain_noisy_or(spark):
+    stems = {"zorp": 7.0, "snork": 4.0, "snor": 2.5}
+    cues = [int.from_bytes(stem.encode(), "little") for stem in stems]
+    by_hand = ToxicityModel(cues, list(stems.values()), dilution=0.5, leak=0.1)
+    text = f"{prose(0, 40)} Zorp, zorping snorker! Just snoring?\nazorp zor. {prose(1, 9)} zorp"
+    sentences = [words for part in re.split(r"[.!?\n]", text) if (words := words_of(part))]
+    clean = 1 - by_hand.leak
+    for words in sentences:
+        if weights := [stems[stem] for stem in stems if any(w.startswith(stem) for w in words)]:
+            clean /= 1 + math.exp(sum(weights) - 8 - 0.5 * math.log(len(sentences) / 32))
+    assert assess(spark, by_hand, text).score == pytest.approx(1 - clean)
+
+
+def test_every_cue_with_enough_evidence_is_kept(spark):
+    vocabularies = [" ".join(f"{letter}{n:08}" for n in range(6000)) for letter in "ct"]
+    rows = [(vocabularies[toxic], bool(toxic)) for toxic in (0, 1)] * 12
+    assert len(toxicity._telling_cues(spark.createDataFrame(rows, ["text", "toxic"]))) > 6000
+
+
 def test_a_saved_model_filters_alike(spark, tmp_path, model):
     model.save(spark, str(tmp_path / "model"))
     loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
