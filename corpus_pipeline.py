@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet under
-the shared folder and read back, so a lost executor repeats no more than part of one stage.
+the shared folder and read back, so a lost executor repeats no more than part of one stage, and a
+run that stopped can go on after its last finished stage.
+
+All stages take texts of any length whole, and give no rows for no rows. All but the last keep every
+column of the documents, whatever its name.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +17,40 @@ from peakwatch.llm import jobs
 from peakwatch.llm.decontamination import Decontaminator
 from peakwatch.llm.jaccard import JaccardJoin
 from peakwatch.llm.pseudonyms import pseudonymise
+from peakwatch.sources.journal import Journal
 from peakwatch.sources.workspace import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and keep all that score below the threshold."""
+    """Learn from the labelled documents, and keep all that score below the threshold.
+
+    Null and empty texts stay, and repeated rows share their fate. Without labels all rows stay.
+    """
     model = jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels"))
     return model.keep_clean(docs, jobs.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Of repeated rows one stays. Null and empty texts are one class, and a null id comes last.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which less than a twentieth is quoted from the benchmark."""
+    """Keep the documents of which less than a twentieth is quoted from the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate. Without items all rows stay.
+    """
     return Decontaminator().remove(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with pseudonyms in place of its personal data."""
+    """Keep every document, with pseudonyms in place of its personal data.
+
+    Null and empty texts stay as they are, and repeated rows stay equal.
+    """
     hidden = pseudonymise(docs, jobs.pseudonym_key(spark))
     if "n_chars" not in docs.columns:
         return hidden
@@ -40,7 +59,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids."""
+    """The pieces of the training sequences, with their token ids.
+
+    A null or empty text is its end id alone, and a repeated row is packed again.
+    """
     return jobs.pack(docs)
 
 
@@ -53,11 +75,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the data folder's documents, leaving each result in a new subfolder."""
-    folder = output_folder(spark, output_dir)
-    docs = jobs.read_table(spark, sf_dir, "documents")
+def run(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, trial: bool = False
+) -> DataFrame:
+    """Apply all stages to the data folder's documents; see ``run_stages``."""
+    *_, pieces = run_stages(spark, sf_dir, output_dir=output_dir, trial=trial).values()
+    return pieces
+
+
+def run_stages(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, trial: bool = False
+) -> dict[str, DataFrame]:
+    """Each stage's result by name.
+
+    Run again with the same ``output_dir``, tables and key, it skips the stages that had finished.
+    Results that are kept in a chosen folder need a pseudonym key, unless this is only a ``trial``.
+    """
+    key = jobs.pseudonym_key(spark, required=output_dir is not None and not trial)
+    tables = [jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    journal = Journal(spark, output_folder(spark, output_dir)).given("corpus", *tables, key)
+    results, docs = {}, tables[0]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        results[name] = docs = journal.table(name, partial(stage, spark, docs, sf_dir))
+    return results
