@@ -38,6 +38,9 @@ _PROSE = (
     r"[.,;:!?]?(?!\S)"
 )
 
+# No value starts with a plain word that another follows, so most of a text is passed over at once.
+_PLAIN_WORD = r"\p{L}\p{Ll}{0,30}+[,.]?\s\p{L}"
+
 # Scrambling takes time by the square of the length, so long values go in blocks of 256
 # characters. The last block takes the remainder too, which alone might be too short to hide.
 _BLOCK = r"(?s).{1,511}+\z|.{256}"
@@ -140,7 +143,8 @@ def _rewrite(docs: DataFrame, key: str, kinds: list[_Kind], inverse: bool) -> Da
     cipher = Cipher(F.lit(hashlib.sha256(key.encode()).hexdigest()), inverse)
     any_kind = "|".join(kind.pattern for kind in kinds)
     # A value is a word by itself, or the date of an ISO timestamp.
-    pattern = rf"(?<![A-Za-z\d])(?:{any_kind})(?:(?![A-Za-z\d])|(?<=-\d\d)(?=T\d\d:\d\d))"
+    ending = r"(?![A-Za-z\d])|(?<=-\d\d)(?=T\d\d:\d\d)"
+    pattern = rf"(?<![A-Za-z\d])(?![\s,]|{_PLAIN_WORD})(?:{any_kind})(?:{ending})"
 
     def pseudonym(value: Column) -> Column:
         result = F.lit(None)

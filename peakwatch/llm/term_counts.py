@@ -8,7 +8,8 @@
    exactly if terms collide, and only then is the digest split into numbered variants.
 4. The counts are shuffled under digest and variant. Text is joined back from the ``vocabulary``.
 
-A term leaves a task once per tally, so neither a frequent word nor a huge source makes a hot key.
+Step 3 is the only one that shuffles spellings, and it carries no counts. A term leaves a task once
+per tally, so neither a frequent word nor a huge source makes a hot key.
 """
 
 import itertools
