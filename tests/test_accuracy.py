@@ -91,6 +91,15 @@ def test_stored_models_hold_up_for_a_week_and_serve_requests(run, tmp_path, reco
     assert (origins == answers["pop"].map(hours.groupby("pop")["timestamp"].max())).all()
 
 
+@pytest.mark.slow
+def test_requested_forecasts_of_every_model_resemble_last_week(run, history):
+    answers = run("forecast_by_name").query("step <= 24")
+    per_site = answers.drop_duplicates(["forecaster_name", "pop", "step"])
+    assert per_site["forecaster_name"].nunique() == 3
+    for _, rows in per_site.groupby("forecaster_name"):
+        assert share_beating_the_mean(rows, "forecast", history, slice(-168, -144), 0, 1) > 0.5
+
+
 def test_sarima_explains_the_differenced_series(run, history):
     def mean_square(values):
         return np.mean(np.diff(values[24:] - values[:-24]) ** 2)
