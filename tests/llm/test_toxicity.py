@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,32 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, samples):
     tested = docs.join(labels.where(is_held_out), "doc_id")
     outcomes = tally(tested.select("toxic", trained.assess("text")["score"] >= jobs.TOXIC_SCORE))
     assert outcomes[1, True] > 10 * max(outcomes[1, False], outcomes[0, True])
+
+
+def test_the_fit_ends_where_a_plain_penalised_likelihood_is_flat():
+    draw, rows, penalty = random.Random(0), [], 0.5
+    for _ in range(300):
+        hits = sorted({(draw.randrange(4), draw.randrange(4)) for _ in range(draw.randrange(4))})
+        harmless = 0.99 * math.prod([0.2, 0.4, 0.6, 0.8][cue] for _, cue in hits)
+        bag = {"sentences": [number for number, _ in hits], "cues": [cue for _, cue in hits]}
+        label = {"toxic": draw.random() > harmless, "weight": draw.choice([1.0, 2.0])}
+        rows.append({**bag, **label, "log_length": draw.uniform(-1, 1)})
+
+    def softplus(logit):
+        return math.log1p(math.exp(logit))
+
+    def loss(dilution, *weights):
+        total = (dilution**2 + penalty * sum(softplus(toxicity._BIAS + w) ** 2 for w in weights)) / 2
+        for row in rows:
+            logits = dict.fromkeys(row["sentences"], toxicity._BIAS - dilution * row["log_length"])
+            for number, cue in zip(row["sentences"], row["cues"]):
+                logits[number] += weights[cue]
+            clean = (1 - leak) * math.prod(1 / (1 + math.exp(logit)) for logit in logits.values())
+            total -= row["weight"] * math.log(1 - clean if row["toxic"] else clean)
+        return total
+
+    weights, dilution, leak = toxicity._fit(pa.Table.from_pylist(rows), 4, penalty)
+    fitted = [dilution, *weights]
+    for index, value in enumerate(fitted):
+        for moved in (max(value - 0.05, 0), value + 0.05):
+            assert loss(*fitted[:index], moved, *fitted[index + 1 :]) >= loss(*fitted) - 1e-3
