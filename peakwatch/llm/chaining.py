@@ -50,6 +50,30 @@ class PassageRule:
         lengths = np.arange(self.min_words, self.reach + 1)
         return int((lengths - size + 1 - size * self.max_edits(lengths)).min())
 
+    def may_hold(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a passage can pass through each of the ascending stretches of repeated seeds.
+
+        A seed between them occurs in no source, so an edit must spoil it. Putting each edit as late
+        as it can be gives the furthest that any passage reaches with so many edits.
+        """
+        edits = np.arange(self.max_edits(self.reach) + 1)
+
+        def furthest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            reached = [ends]
+            for _ in edits[1:]:
+                at = reached[-1] + self.seed_words
+                reached.append(np.maximum(at, ends[np.searchsorted(starts, at, "right") - 1]))
+            return np.minimum(np.array(reached) - ends, self.reach).astype(np.int32)
+
+        on, back = furthest(starts, ends), furthest(-ends[::-1], -starts[::-1])[:, ::-1]
+        on += (ends - starts + self.seed_words - 1).astype(np.int32)
+        fits = np.zeros(len(starts), bool)
+        for before in edits:
+            for_identity = np.floor((before + edits) / (1 - self.min_identity) + 1e-6)
+            least = np.maximum(for_identity, self.min_words).astype(np.int32)
+            fits |= (on + back[before] >= least[:, None]).any(axis=0)
+        return fits
+
     def extend(self, own: np.ndarray, sources: np.ndarray, length: int, edits: int) -> np.ndarray:
         """The longest passage around an aligned core of ``length`` words, for each source.
 

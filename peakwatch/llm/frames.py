@@ -1,13 +1,16 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakwatch.operators.skew import fits_broadcast
 from peakwatch.sources.workspace import materialize, stored
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -27,6 +30,25 @@ def stored_with_row_ids(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for steps that store their results.
+
+    Otherwise they fill the executors' disks until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """One side of a join: broadcast if it measures within the session's limit, else shuffled.
 

@@ -27,19 +27,23 @@ from peakwatch.llm.arrays import (
     bounds_of,
     in_slices,
     owners,
+    ranges,
     run_starts,
     spans_of_size,
     to_binary,
 )
 from peakwatch.llm.chaining import Match, PassageRule, align_chain, collinear_chains, outer_chains
-from peakwatch.llm.frames import broadcast_if_small, stored_with_row_ids
+from peakwatch.llm.frames import (
+    broadcast_if_small,
+    short_lived_shuffles,
+    shuffle_tasks,
+    stored_with_row_ids,
+)
+from peakwatch.llm.seed_index import DOCUMENT, shared_runs
 from peakwatch.llm.seed_sources import SOURCES, choose_sources
 from peakwatch.llm.words import Words, split_words
 from peakwatch.sources.workspace import stored
 
-# A document is known by its id, or a hash in place of a null id, and by the checksum of its text.
-_DOCUMENT = ["doc", "text_crc32"]
-
 # A text is cut for at most 2 ** 12 chains at once, which spreads a much-quoted one over tasks.
 _REQUEST_BITS = 12
 
@@ -49,14 +53,12 @@ _MAX_BROADCAST_BYTES = 32 << 20
 # What a row, or a struct, of four short fields takes in memory.
 _ROW_BYTES = 56
 
-# A recurring seed is numbered for the first search and plain for the second; others serve both.
-_BOTH_SEARCHES, _FIRST_SEARCH, _SECOND_SEARCH = range(3)
+# Wanted seeds are listed in cells of 2 ** 6 consecutive ones, which runs of seeds are joined to.
+_CELL_BITS = 6
 
-_PLACES = "doc long, text_crc32 long, at long"
-_SEEDS = f"{_PLACES}, seed long, search byte"
-_OPEN = "n_open long, follows long"
-_OPEN_SEEDS = f"{_PLACES}, own_doc long, own_crc32 long, own_at long, {_OPEN}"
-_FLANKED_SEEDS = f"{_PLACES}, seed long, {_OPEN}, flanks binary"
+_PLACES = "doc long, text_crc32 long, at long, seed long, n_open long, follows long"
+_OPEN_SEEDS = f"{_PLACES}, previous long, source long, source_crc32 long, source_at long"
+_FLANKED_SEEDS = f"{_PLACES}, flanks binary"
 _CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
 _PASSAGE_COLUMNS = (
     "doc_id",
@@ -68,7 +70,7 @@ _PASSAGE_COLUMNS = (
     "n_words",
     "n_edits",
     "first_word",
-    *_DOCUMENT,
+    *DOCUMENT,
 )
 
 
@@ -121,13 +123,14 @@ class PassageFinder:
             F.crc32("text").alias("text_crc32"),
             "text",
         )
-        seeds = texts.mapInArrow(self._seed, _SEEDS)
-        recurring = _recurring(seeds)
-        shared = _shared_seeds(seeds, recurring.drop("n"))
-        numbered, plain = (_for_search(shared, which) for which in (_FIRST_SEARCH, _SECOND_SEARCH))
-        found = stored(self._passages(_borrowed(numbered).mapInArrow(self._chain, _CHAINS), texts))
-        passages = _outermost(found.union(self._hidden_passages(plain, found, texts, recurring)))
-        in_order = passages.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "start")
+        text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        with short_lived_shuffles(docs.sparkSession):
+            shared = stored(shared_runs(texts, self._rule, text_bytes))
+            chains = shared.drop("plain").mapInArrow(self._chain, _CHAINS)
+            found = self._passages(chains, texts)
+            hidden = self._hidden_passages(shared.drop("numbered"), found, texts)
+        passages = _outermost(found.union(hidden))
+        in_order = passages.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "start")
         passages = in_order.mapInArrow(self._absorb_overhangs, passages.schema)
         identity = 1 - F.col("n_edits") / F.col("n_words")
         return passages.drop("doc", "first_word").withColumn("identity", identity)
@@ -135,35 +138,37 @@ class PassageFinder:
     def _passages(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         chains = stored_with_row_ids(chains)
         schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-        return self._with_excerpts(chains, texts).mapInArrow(self._align, schema)
+        return stored(self._with_excerpts(chains, texts).mapInArrow(self._align, schema))
 
-    def _hidden_passages(
-        self, shared: DataFrame, found: DataFrame, texts: DataFrame, recurring: DataFrame
-    ) -> DataFrame:
+    def _hidden_passages(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
         """The passages around the seeds that ``found`` leaves open, from any earlier document."""
         span = F.struct("first_word", "n_words")
-        spans = found.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans"))
-        judged = _borrowed(shared).join(spans, _DOCUMENT, "left")
+        spans = found.groupBy(*DOCUMENT).agg(F.collect_list(span).alias("spans"))
+        judged = shared.join(spans, DOCUMENT, "left")
         places = _occurrences(shared, stored(judged.mapInArrow(self._open_seeds, _OPEN_SEEDS)))
+        # They descend, so a place that is open itself comes before its entry as a mere source.
+        place = F.struct("at", "seed", "n_open", "follows")
+        descending = F.sort_array(F.collect_list(place), asc=False).alias("places")
+        listed = _with_lists(texts, places.groupBy(*DOCUMENT).agg(descending), "places", _ROW_BYTES)
         match = F.struct("source", "source_crc32", "at", "source_at", "n_words")
-        listed = _with_lists(texts, places, "places", _ROW_BYTES)
         matches = (
-            self._in_tiles(listed.mapInArrow(self._flank, _FLANKED_SEEDS), recurring)
+            self._in_tiles(listed.mapInArrow(self._flank, _FLANKED_SEEDS), places)
             .repartition("seed")
-            .sortWithinPartitions("seed", *_DOCUMENT, "at")
+            .sortWithinPartitions("seed", *DOCUMENT, "at")
             .mapInArrow(partial(choose_sources, self._rule), SOURCES)
-            .groupBy(*_DOCUMENT, "at")
+            .groupBy(*DOCUMENT, "at")
             .agg(F.min_by(match, F.struct(-F.col("n_words"), match)).alias("match"))
-            .groupBy(*_DOCUMENT)
+            .groupBy(*DOCUMENT)
             .agg(F.collect_list("match").alias("matches"))
         )
         return self._passages(matches.mapInArrow(self._chain_chosen, _CHAINS), texts)
 
-    def _in_tiles(self, occurrences: DataFrame, recurring: DataFrame) -> DataFrame:
+    def _in_tiles(self, occurrences: DataFrame, places: DataFrame) -> DataFrame:
         """Deal a frequent seed's occurrences into blocks; each two blocks get a new ``seed``."""
         n_blocks = F.ceil(2 * F.col("n") / self.tile_size).alias("n_blocks")
-        frequent = recurring.where(F.col("n") > self.tile_size).select("seed", n_blocks)
-        block = F.pmod(F.xxhash64(*_DOCUMENT, "at"), F.col("n_blocks"))
+        counted = places.groupBy("seed").agg(F.count_distinct(*DOCUMENT, "at").alias("n"))
+        frequent = stored(counted.where(F.col("n") > self.tile_size).select("seed", n_blocks))
+        block = F.pmod(F.xxhash64(*DOCUMENT, "at"), F.col("n_blocks"))
         others = F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), block)
         tile = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other"))
         return (
@@ -173,69 +178,55 @@ class PassageFinder:
             .drop("n_blocks", "other")
         )
 
-    def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            words = split_words(batch["text"])
-            hashes, bounds = words.shingles(self.seed_words)
-            text = owners(bounds)
-            kept = np.flatnonzero(words.counts[text] >= self._rule.least_shared(1))
-            plain = hashes[kept].view(np.int64)
-            numbered = _numbered(plain, kept + text[kept] * self.min_words, self.min_words)
-            recurs = numbered != plain
-            for search, seeds, chosen in (
-                (_BOTH_SEARCHES, plain, ~recurs),
-                (_FIRST_SEARCH, numbered, recurs),
-                (_SECOND_SEARCH, plain, recurs),
-            ):
-                runs = kept[chosen]
-                rows = _seed_rows(batch, text[runs], runs - bounds[text[runs]], seeds[chosen])
-                yield rows.append_column("search", pa.array(np.full(len(runs), search, np.int8)))
-
     def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The seeds that no passage covers, though one could, each after its first occurrence.
+        """The seeds that no passage covers, though one could, each with its first occurrence.
 
         Consecutive ones form runs of up to ``min_words``. ``n_open`` counts the words from a seed
         to the end of its run, and ``follows`` is 0 for the first of a run.
         """
-        least_seeds = self._rule.least_shared(self.seed_words)
         names = [field.split()[0] for field in _OPEN_SEEDS.split(",")]
-        for batch in batches:
-            row, at, *first = _unnested(batch["seeds"])
+        for batch in _in_lots(batches, "plain"):
+            row, at, n_seeds, source, crc32, source_at, seed, _ = _borrowed(batch, "plain")
+            starts = row << 32 | at
+            opens = run_starts(starts - bounds_of(n_seeds)[:-1])
+            ends = np.maximum.reduceat(starts + n_seeds, np.flatnonzero(opens))
+            n_seeds = n_seeds * self._rule.may_hold(starts[opens], ends)[np.cumsum(opens) - 1]
+            run, place = owners(bounds_of(n_seeds)), ranges(starts, n_seeds)
+
             span_row, first_word, n_words = _unnested(batch["spans"])
-            place, starts = row << 32 | at, span_row << 32 | first_word
-            last_starts = starts + n_words - self.seed_words
-            begun = np.searchsorted(np.sort(starts), place, side="right")
-            is_covered = begun > np.searchsorted(np.sort(last_starts), place)
-            kept = np.flatnonzero(_in_company(place, least_seeds, self._rule.reach) & ~is_covered)
-            row, at, place = row[kept], at[kept], place[kept]
-            opens = run_starts(place - np.arange(len(kept))) | run_starts(at // self.min_words)
-            last = np.maximum.reduceat(at, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-            own = [*(batch[name].take(row) for name in _DOCUMENT), at]
-            run = [last - at + self.seed_words, (~opens).astype(np.int64)]
-            yield pa.record_batch([*(column[kept] for column in first), *own, *run], names=names)
+            span_starts = span_row << 32 | first_word
+            begun = np.searchsorted(np.sort(span_starts), place, side="right")
+            ended = np.searchsorted(np.sort(span_starts + n_words - self.seed_words), place)
+            run, place = run[begun == ended], place[begun == ended]
+
+            index, step = np.arange(len(place)), place - starts[run]
+            gaps = run_starts(place - index)
+            opens = (index - np.maximum.accumulate(index * gaps)) % self.min_words == 0
+            last = np.maximum.reduceat(place, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+            own = [*(batch[name].take(row[run]) for name in DOCUMENT), at[run] + step]
+            seeds = seed[run] + step
+            state = [seeds, last - place + self.seed_words, 1 - opens, np.roll(seeds, 1)]
+            first = [source[run], crc32[run], source_at[run] + step]
+            yield pa.record_batch([*own, *state, *first], names=names)
 
     def _flank(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The seed at each of a text's ``places``, with 32-bit hashes of the words around it."""
+        names = [field.split()[0] for field in _FLANKED_SEEDS.split(",")]
         outwards = np.arange(self._rule.reach)
         offsets = np.concatenate([-1 - outwards, self.seed_words + outwards])
         for batch in in_slices(batches):
             words = split_words(batch["text"])
             hashes = np.maximum(words.hashes().astype(np.uint32), 1)
-            seeds, bounds = words.shingles(self.seed_words)
             places = np.array(_unnested(batch["places"]))
             places = places[:, run_starts(places[0]) | run_starts(places[1])]
             for span in spans_of_size(np.full(places.shape[1], len(offsets)), SLICE_BYTES):
-                text, at, n_open, follows = places[:, span]
+                text, at, *state = places[:, span]
                 around = at[:, None] + offsets
                 flanks = hashes.take(words.bounds[text, None] + around, mode="clip")
                 flanks *= (around >= 0) & (around < words.counts[text, None])
                 packed = to_binary(flanks.ravel(), np.arange(len(at) + 1) * len(offsets))
-                yield (
-                    _seed_rows(batch, text, at, seeds[bounds[text] + at].view(np.int64))
-                    .append_column("n_open", pa.array(n_open))
-                    .append_column("follows", pa.array(follows))
-                    .append_column("flanks", packed)
-                )
+                document = [batch[name].take(text) for name in DOCUMENT]
+                yield pa.record_batch([*document, at, *state, packed], names=names)
 
     def _chain_chosen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Chains of the ``matches``. Each lies in a passage, so one inside another adds nothing."""
@@ -245,7 +236,7 @@ class PassageFinder:
             kept = order[run_starts(np.maximum.accumulate((row << 32 | at + n_words)[order]))]
             pairs = np.column_stack([row, source, crc32])[kept]
             spans = np.column_stack([at, at + n_words, source_at, source_at + n_words])[kept]
-            documents = batch.select(_DOCUMENT).to_pylist()
+            documents = batch.select(DOCUMENT).to_pylist()
             chains = [
                 {**documents[row], "source": source, "source_crc32": crc32, "chain": chain}
                 for (row, source, crc32), matches in _by_pair(pairs, spans).items()
@@ -257,12 +248,12 @@ class PassageFinder:
     def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = defaultdict(list)
-            for (row, source, source_crc32), matches in self._matches(batch["seeds"]).items():
+            for (row, source, source_crc32), matches in self._matches(batch).items():
                 for chain in collinear_chains(matches, self.gap_cost):
                     # Most short chains are stock phrases, which the second search tries for less.
                     if 2 * sum(match.end - match.start for match in chain) >= self.min_words:
                         found[row].append((source, source_crc32, chain))
-            documents, kept = batch.select(_DOCUMENT).to_pylist(), []
+            documents, kept = batch.select(DOCUMENT).to_pylist(), []
             for row, candidates in found.items():
                 sources, crc32s, chains = zip(*sorted(candidates))
                 for index in outer_chains(chains, self.min_words - self.seed_words):
@@ -271,16 +262,15 @@ class PassageFinder:
             if kept:
                 yield pa.RecordBatch.from_pylist(kept)
 
-    def _matches(self, seeds: pa.ListArray) -> dict[tuple[int, int, int], list[Match]]:
-        """Neighbouring seeds of one diagonal merged into matches, by row and source."""
-        row, at, source, crc32, source_at = _unnested(seeds)
-        turns = run_starts(source) | run_starts(crc32) | run_starts(at - source_at)
-        first = np.flatnonzero(run_starts(row) | turns | (np.diff(at, prepend=0) > 1))
-        length = np.maximum.reduceat(at, first) - at[first] + self.seed_words
-        starts, source_starts = at[first], source_at[first]
-        pairs = np.column_stack([row[first], source[first], crc32[first]])
-        spans = np.column_stack([starts, starts + length, source_starts, source_starts + length])
-        return _by_pair(pairs, spans)
+    def _matches(self, batch: pa.RecordBatch) -> dict[tuple[int, int, int], list[Match]]:
+        """The matches by row and source, of the sources that have enough for a chain."""
+        row, at, n_seeds, source, crc32, source_at, *_ = _borrowed(batch, "numbered")
+        length, order = n_seeds + self.seed_words - 1, np.lexsort((crc32, source, row))
+        opens = run_starts(row[order]) | run_starts(source[order]) | run_starts(crc32[order])
+        pair = np.cumsum(opens) - 1
+        kept = order[2 * np.bincount(pair, length[order])[pair] >= self.min_words]
+        spans = np.column_stack([at, at + length, source_at, source_at + length])
+        return _by_pair(np.column_stack([row, source, crc32])[kept], spans[kept])
 
     def _with_excerpts(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         """Each chain with the text around it in the document (``own``) and in its ``source``."""
@@ -297,12 +287,12 @@ class PassageFinder:
             return F.struct(*document, request.alias("request"))
 
         sides = F.array(
-            side("own", *_DOCUMENT, head[0], tail[1]),
+            side("own", *DOCUMENT, head[0], tail[1]),
             side("source", "source", "source_crc32", head[2], tail[3]),
         )
         requests = (
             chains.select(F.inline(sides), F.shiftright("row_id", _REQUEST_BITS).alias("lot"))
-            .groupBy(*_DOCUMENT, "lot")
+            .groupBy(*DOCUMENT, "lot")
             .agg(F.collect_list("request").alias("requests"))
         )
         excerpts = _with_lists(texts, requests, "requests", _ROW_BYTES).mapInArrow(
@@ -310,14 +300,16 @@ class PassageFinder:
             "row_id long, side string, first_word long, doc_id long, first_char long, text string",
         )
         excerpt = F.struct("doc_id", "first_word", "first_char", "text")
+        # Excerpts are small but costly to align, so they are spread regardless of their size.
+        excerpts = excerpts.repartition(shuffle_tasks(texts.sparkSession), "row_id")
         both = excerpts.groupBy("row_id").agg(
             *(
                 F.first(F.when(F.col("side") == name, excerpt), ignorenulls=True).alias(name)
                 for name in ("own", "source")
             )
         )
-        return both.join(chains.select("row_id", *_DOCUMENT, "chain"), "row_id").select(
-            *_DOCUMENT,
+        return both.join(chains.select("row_id", *DOCUMENT, "chain"), "row_id").select(
+            *DOCUMENT,
             "chain",
             "own.text",
             F.col("source.text").alias("source_text"),
@@ -327,7 +319,7 @@ class PassageFinder:
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(dict.fromkeys(_PASSAGE_COLUMNS, pa.int64()))
         for batch in in_slices(batches):
-            rows, passages = batch.select(["chain", *_DOCUMENT]).to_pylist(), []
+            rows, passages = batch.select(["chain", *DOCUMENT]).to_pylist(), []
             owns = _Excerpt.each(batch["text"], batch["own"])
             sources = _Excerpt.each(batch["source_text"], batch["source"])
             for row, own, source in zip(rows, owns, sources):
@@ -350,7 +342,7 @@ class PassageFinder:
         kept = []
         for batch in batches:
             for passage in batch.to_pylist():
-                if kept and all(kept[-1][name] == passage[name] for name in _DOCUMENT):
+                if kept and all(kept[-1][name] == passage[name] for name in DOCUMENT):
                     last = kept[-1]
                     n_words = passage["first_word"] + passage["n_words"] - last["first_word"]
                     added = n_words - last["n_words"]
@@ -397,61 +389,62 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.join(spans, "document", "left").select(cleaned.alias("row")).select("row.*")
 
 
-def _seed_rows(
-    batch: pa.RecordBatch, text: np.ndarray, at: np.ndarray, seeds: np.ndarray
-) -> pa.RecordBatch:
-    document = {name: batch[name].take(text) for name in _DOCUMENT}
-    return pa.record_batch({**document, "at": at, "seed": seeds})
-
-
-def _recurring(seeds: DataFrame) -> DataFrame:
-    """Each seed that occurs more than once, with the ``first`` of its ``n`` places."""
-    place = F.struct(*_DOCUMENT, "at")
-    occurrences = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    return stored(occurrences.where(F.col("n") > 1))
-
-
-def _shared_seeds(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document, its ``seeds`` that occurred before, and where first; at most two a word."""
-    place = F.struct(*_DOCUMENT, "at")
-    match = F.struct(
-        F.col("at").alias("own_at"), "first.doc", "first.text_crc32", "first.at", "search"
-    )
-    return stored(
-        seeds.join(firsts, "seed")
-        .where(place != F.col("first"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(match)).alias("seeds"))
-    )
-
-
-def _for_search(shared: DataFrame, search: int) -> DataFrame:
-    """Only the seeds that one of the two searches uses."""
-    seeds = F.filter("seeds", lambda seed: seed["search"].isin(_BOTH_SEARCHES, search))
-    return shared.withColumn("seeds", F.transform(seeds, lambda seed: seed.dropFields("search")))
-
+def _in_lots(batches: Iterator[pa.RecordBatch], runs: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``runs`` hold a bounded number of seeds."""
+    for batch in batches:
+        row, _, n_seeds, *_ = _unnested(batch[runs])
+        sizes = np.bincount(row, n_seeds, len(batch)).astype(np.int64)
+        yield from (batch[span] for span in spans_of_size(sizes, SLICE_BYTES // 4))
 
-def _borrowed(shared: DataFrame) -> DataFrame:
-    """Only the seeds that first occur in another document."""
 
-    def is_borrowed(seed: Column) -> Column:
-        return (seed["doc"] != F.col("doc")) | (seed["text_crc32"] != F.col("text_crc32"))
-
-    return shared.withColumn("seeds", F.filter("seeds", is_borrowed))
+def _borrowed(batch: pa.RecordBatch, runs: str) -> list[np.ndarray]:
+    """The row and fields of those ``runs`` that first occur in another document."""
+    row, _, _, source, source_crc32, *_ = columns = _unnested(batch[runs])
+    doc, crc32 = (batch[name].to_numpy()[row] for name in DOCUMENT)
+    is_borrowed = (source != doc) | (source_crc32 != crc32)
+    return [column[is_borrowed] for column in columns]
 
 
 def _occurrences(shared: DataFrame, open_seeds: DataFrame) -> DataFrame:
-    """Per document, the ``places`` of the seeds that are open anywhere.
+    """The places of the open seeds that have a source to try, and of those sources.
 
-    They descend, so a place that is open itself comes before its entry as a mere source.
+    A seed that follows another open one has no use for a source with the same seed before it. The
+    occurrences of a stock line are thus needed once, and not for each of its words.
     """
-    firsts = stored(open_seeds.select(*_DOCUMENT, "at").distinct())
-    seeds = shared.select(F.struct(*_DOCUMENT).alias("own"), F.inline("seeds"))
-    later = seeds.join(firsts, firsts.columns, "left_semi").select("own.*", "own_at")
-    sources = firsts.union(later).withColumns({"n_open": F.lit(0), "follows": F.lit(0)})
-    places = F.sort_array(F.collect_list(F.struct("at", "n_open", "follows")), asc=False)
-    both = sources.union(open_seeds.drop(*firsts.columns))
-    return both.groupBy(*_DOCUMENT).agg(places.alias("places"))
+    previous, seed = F.col("previous"), F.col("seed")
+    always_follows = (F.min("follows") > 0) & (F.min(previous) == F.max(previous))
+    first = dict(zip([*DOCUMENT, "at"], ["source", "source_crc32", "source_at"]))
+    wanted = stored(
+        open_seeds.groupBy("seed").agg(
+            F.when(always_follows, F.min(previous)).alias("unless_after"),
+            F.max("doc").alias("last_doc"),
+            *(F.min(column).alias(name) for name, column in first.items()),
+        )
+    )
+    cells = wanted.groupBy(F.shiftright(seed, _CELL_BITS).alias("cell")).agg(
+        F.collect_list(F.struct("seed", "unless_after", "last_doc")).alias("wanted")
+    )
+    start, step = F.col("start"), seed - F.col("start")
+    ends = (F.shiftright(end, _CELL_BITS) for end in (start, start + F.col("n_seeds") - 1))
+    later = (
+        shared.select(*DOCUMENT, F.inline("plain"))
+        .withColumnRenamed("seed", "start")
+        .withColumn("cell", F.explode(F.sequence(*ends)))
+        .join(cells, "cell")
+        .select(*DOCUMENT, "at", "start", "n_seeds", "previous", F.inline("wanted"))
+        .where(step.between(0, F.col("n_seeds") - 1))
+        .withColumns({"at": F.col("at") + step, "previous": F.when(step == 0, previous)})
+    )
+    sources = stored(
+        later.unionByName(wanted, allowMissingColumns=True)
+        .where(~F.coalesce(previous, seed - 1).eqNullSafe(F.col("unless_after")))
+        .where(F.col("doc") <= F.col("last_doc"))
+        .select(*DOCUMENT, "at", "seed")
+        .withColumns(dict.fromkeys(["n_open", "follows"], F.lit(0).cast("long")))
+    )
+    earliest = sources.groupBy("seed").agg(F.min("doc").alias("first_doc"))
+    trying = open_seeds.join(earliest, "seed").where(F.col("doc") >= F.col("first_doc"))
+    return sources.union(stored(trying.select(sources.columns)))
 
 
 def _by_pair(pairs: np.ndarray, spans: np.ndarray) -> dict[tuple[int, int, int], list[Match]]:
@@ -466,7 +459,7 @@ def _with_lists(texts: DataFrame, lists: DataFrame, column: str, entry_bytes: in
     lists = stored(lists)
     size = _ROW_BYTES + F.size(column).cast("long") * entry_bytes
     is_small = lists.agg(F.zeroifnull(F.sum(size))).first()[0] <= _MAX_BROADCAST_BYTES
-    return texts.join(F.broadcast(lists) if is_small else lists, _DOCUMENT)
+    return texts.join(F.broadcast(lists) if is_small else lists, DOCUMENT)
 
 
 def _unnested(lists: pa.ListArray) -> list[np.ndarray]:
@@ -475,24 +468,6 @@ def _unnested(lists: pa.ListArray) -> list[np.ndarray]:
     return [row, *(field.to_numpy() for field in lists.flatten().flatten())]
 
 
-def _in_company(places: np.ndarray, count: int, reach: int) -> np.ndarray:
-    """Whether each of the ascending places is one of ``count`` within ``reach`` words."""
-    index, ends = np.arange(len(places)), np.searchsorted(places, places + reach)
-    return np.maximum.accumulate(np.where(ends - index >= count, ends, 0)) > index
-
-
-def _numbered(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
-    """Tell apart the first, second, ... occurrence of a seed that recurs within ``reach`` words.
-
-    Two stretches of "la la la" then match along one diagonal, instead of at every shift.
-    """
-    order = np.argsort(seeds, kind="stable")
-    opens = run_starts(seeds[order]) | (np.diff(places[order], prepend=0) >= reach)
-    rank, numbered = np.arange(len(seeds)), seeds.astype(np.int64)
-    numbered[order] ^= rank - np.maximum.accumulate(np.where(opens, rank, 0))
-    return numbered
-
-
 def _outermost(passages: DataFrame) -> DataFrame:
     """Of passages with the same extent, the one from the earliest source is kept."""
     order = ["start", F.desc("end"), "source_doc_id", "n_edits", "source_start", "source_end"]
