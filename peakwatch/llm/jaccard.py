@@ -9,6 +9,9 @@
 
 Counting the links among ``m`` different texts that are all alike takes ``m * m`` comparisons; they
 are spread evenly over the cluster. Exact copies cost nothing beyond their signature.
+
+Deduplication needs no counts. It first connects each large crowd through two deals into blocks, and
+then leaves out the pairs that this has connected, so its work grows in step with such a crowd.
 """
 
 import math
@@ -17,14 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.llm.arrays import bounds_of, in_slices, mix, owners, run_starts, to_lists
 from peakwatch.llm.components import connected_components
-from peakwatch.llm.frames import stored_with_row_ids, text_key
+from peakwatch.llm.frames import shuffle_tasks, stored_with_row_ids, text_key
 from peakwatch.llm.words import split_words
+from peakwatch.operators.skew import fits_broadcast
 from peakwatch.sources.workspace import materialize, stored
 
 # Shingles whose incidence matrix is multiplied at once.
@@ -33,6 +37,9 @@ _MATRIX_COLUMNS = 2048
 # Blocks are made smaller to give idle tasks work, but not smaller than this.
 _FEWEST_BLOCK_TEXTS = 64
 
+# Up to so many blocks, comparing all of a crowd costs no more than connecting it first.
+_FEW_BLOCKS = 3
+
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The bands, and the rows in each, that catch a pair at the threshold with the given chance.
@@ -80,7 +87,7 @@ class JaccardJoin:
         A class is all that chains of links connect, and is named by its least non-null id.
         """
         signed = self._sign(docs)
-        members = self._members(docs, signed)
+        members = self._members(docs, signed, count_links=True)
         heads = materialize(_heads(members).drop("key").withColumnRenamed("first_id", "class_id"))
         return (
             signed.select("doc_id", "key")
@@ -90,7 +97,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One whole row of each class: that of its least id, and any one if that is repeated."""
-        heads = _heads(self._members(docs, self._sign(docs)))
+        heads = _heads(self._members(docs, self._sign(docs), count_links=False))
         return _first_rows(docs, heads).select("row.*")
 
     def _sign(self, docs: DataFrame) -> DataFrame:
@@ -113,8 +120,8 @@ class JaccardJoin:
         schema = "doc_id long, key binary, n_shingles long, buckets array<long>"
         return stored(keyed.mapInArrow(sign, schema))
 
-    def _members(self, docs: DataFrame, signed: DataFrame) -> DataFrame:
-        """One row per distinct text, with its ``component`` and ``n_links``."""
+    def _members(self, docs: DataFrame, signed: DataFrame, count_links: bool) -> DataFrame:
+        """One row per distinct text, with its ``component``; ``n_links`` is whole if asked for."""
         texts = stored_with_row_ids(
             signed.groupBy("key").agg(
                 F.min("doc_id").alias("first_id"),
@@ -122,9 +129,10 @@ class JaccardJoin:
                 *(F.first(name).alias(name) for name in ("n_shingles", "buckets")),
             )
         ).withColumnRenamed("row_id", "node")
-        tiles = self._tiles(docs, self._blocks(texts))
-        schema = "a long, b long, n_links long"
-        links = materialize(tiles.applyInArrow(lambda tile: self._link_tile(tile), schema))
+        candidates = _candidates(texts)
+        bodies = _bodies(docs, candidates)
+        find_links = self._all_links if count_links else self._connecting_links
+        links = find_links(candidates, bodies)
         counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         return materialize(
             texts.join(counts, "node", "left")
@@ -138,48 +146,48 @@ class JaccardJoin:
             )
         )
 
-    def _blocks(self, texts: DataFrame) -> DataFrame:
-        """The candidates, each with its ``block`` and the ``buckets`` in which it is not alone."""
-        entries = texts.select("node", F.explode("buckets").alias("bucket"))
-        extremes = entries.groupBy("bucket").agg(
-            F.min("node").alias("anchor"), F.max("node").alias("last")
-        )
-        shared = materialize(extremes.where(F.col("anchor") < F.col("last")).drop("last"))
-        candidates = materialize(
-            entries.join(shared, "bucket")
-            .groupBy("node")
-            .agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-            .join(texts.drop("buckets"), "node")
-        )
-        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        load = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_texts))
+    def _all_links(self, candidates: DataFrame, bodies: DataFrame) -> DataFrame:
+        entries = self._entries(candidates).withColumn("is_settled", F.lit(False))
+        return self._link(_visits(entries), bodies)
+
+    def _connecting_links(self, candidates: DataFrame, bodies: DataFrame) -> DataFrame:
+        """Enough of the links to give the same components as all of them."""
+        splits = candidates.groupBy("crowd").agg(F.ceil(F.sum(self._load())).alias("n_blocks"))
+        splits = materialize(splits.where(F.col("n_blocks") > _FEW_BLOCKS))
+        if splits.isEmpty():
+            return self._all_links(candidates, bodies)
+        deals = F.explode(F.array(_block(deal=1), _block(deal=2))).alias("block")
+        dealt = candidates.join(splits, "crowd").select("node", deals)
+        first_links = self._link(dealt.withColumn("other", F.col("block")), bodies)
+        components = connected_components(first_links.select("a", "b"))
+        placed = _with_settled(candidates.join(components, "node", "left"), within="crowd")
+        # The stragglers get blocks of their own, which are all that the others still have to meet.
+        apart = placed.withColumn("crowd", F.xxhash64("crowd", "is_settled"))
+        entries = _with_settled(self._entries(apart), within="bucket")
+        return first_links.union(self._link(_visits(entries), bodies))
+
+    def _load(self) -> Column:
+        """The share of a block that a text takes."""
+        return F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_texts))
+
+    def _entries(self, candidates: DataFrame) -> DataFrame:
+        """A row for each ``bucket`` of each candidate, with the ``block`` that it is dealt into."""
+        n_tasks = shuffle_tasks(candidates.sparkSession)
         for_speed = F.least(F.count("*") / _FEWEST_BLOCK_TEXTS, F.lit(2 * math.sqrt(n_tasks)))
-        n_blocks = F.ceil(F.greatest(F.sum(load), for_speed)).alias("n_blocks")
-        splits = materialize(candidates.groupBy("anchor").agg(n_blocks))
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-        return candidates.join(splits, "anchor").withColumn("block", block)
-
-    @staticmethod
-    def _tiles(docs: DataFrame, candidates: DataFrame) -> GroupedData:
-        """For each pair of blocks, those of their texts that have a bucket mate in the other."""
-        cells = materialize(
-            candidates.select("node", "block", F.explode("buckets").alias("bucket"))
-            .groupBy("bucket", "block")
-            .agg(F.collect_list("node").alias("nodes"))
-        )
-        visits = (
-            cells.join(cells.select("bucket", F.col("block").alias("other")), "bucket")
-            .where((F.col("block") != F.col("other")) | (F.size("nodes") > 1))
-            .groupBy("block", "other")
-            .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-            .select("block", "other", F.explode("nodes").alias("node"))
-        )
-        bodies = _first_rows(docs.select("doc_id", "text"), candidates)
-        return (
-            visits.join(bodies.select("node", "copies", "row.text"), "node")
+        n_blocks = F.ceil(F.greatest(F.sum(self._load()), for_speed)).alias("n_blocks")
+        splits = materialize(candidates.groupBy("crowd").agg(n_blocks))
+        dealt = candidates.join(splits, "crowd").withColumn("block", _block(deal=0))
+        return dealt.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+    def _link(self, visits: DataFrame, bodies: DataFrame) -> DataFrame:
+        """Compare each ``node`` of a ``block`` with those that visit it from the ``other``."""
+        tiles = (
+            visits.join(bodies, "node")
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("low", "high")
         )
+        schema = "a long, b long, n_links long"
+        return materialize(tiles.applyInArrow(lambda tile: self._link_tile(tile), schema))
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         """For each linked text ``a``, the least text ``b`` it reaches and the rows it links to."""
@@ -195,6 +203,70 @@ class JaccardJoin:
         return found.filter(n_links > 0)
 
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts that share ``buckets``, each in the ``crowd`` of the least text that it meets."""
+    entries = texts.select("node", F.explode("buckets").alias("bucket"))
+    extremes = entries.groupBy("bucket").agg(
+        F.min("node").alias("crowd"), F.max("node").alias("last")
+    )
+    shared = materialize(extremes.where(F.col("crowd") < F.col("last")).drop("last"))
+    return materialize(
+        entries.join(shared, "bucket")
+        .groupBy("node")
+        .agg(F.min("crowd").alias("crowd"), F.collect_list("bucket").alias("buckets"))
+        .join(texts.drop("buckets"), "node")
+    )
+
+
+def _bodies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates' texts. If their ids are few enough to broadcast, no other is shuffled."""
+    docs = docs.select("doc_id", "text")
+    ids = candidates.select(F.zeroifnull("first_id").alias("wanted"))
+    if fits_broadcast(ids):
+        is_wanted = F.zeroifnull(F.col("doc_id").cast("long")) == F.col("wanted")
+        docs = docs.join(F.broadcast(ids), is_wanted, "left_semi")
+    return stored(_first_rows(docs, candidates).select("node", "copies", "row.text"))
+
+
+def _block(deal: int) -> Column:
+    """The block of a ``node`` in one of several independent deals of its crowd."""
+    number = F.pmod(F.xxhash64(F.lit(deal), "node"), F.col("n_blocks"))
+    return F.xxhash64(F.lit(deal), "crowd", number)
+
+
+def _with_settled(rows: DataFrame, within: str) -> DataFrame:
+    """Add ``is_settled``: whether a row lies in the largest ``component`` of its group."""
+    rows = stored(rows)
+    sizes = rows.where(F.isnotnull("component")).groupBy(within, "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    is_settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    marked = rows.join(stored(sizes.groupBy(within).agg(largest)), within, "left")
+    return marked.withColumn("is_settled", is_settled).drop("largest")
+
+
+def _visits(entries: DataFrame) -> DataFrame:
+    """For each pair of blocks, those of their texts that have a bucket mate in the other.
+
+    The settled texts of a bucket are connected already, and are not mates of each other.
+    """
+    cells = materialize(
+        entries.groupBy("bucket", "block", "is_settled").agg(F.collect_list("node").alias("nodes"))
+    )
+    loose, settled = cells.where(~F.col("is_settled")), cells.where("is_settled")
+
+    def meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        return guests.join(hosts.select("bucket", F.col("block").alias("other")), "bucket")
+
+    return (
+        meetings(cells, loose)
+        .union(meetings(loose, settled))
+        .where((F.col("block") != F.col("other")) | (F.size("nodes") > 1) | F.col("is_settled"))
+        .groupBy("block", "other")
+        .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+        .select("block", "other", F.explode("nodes").alias("node"))
+    )
+
+
 def _heads(members: DataFrame) -> DataFrame:
     head = F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("head")
     classes = members.groupBy("component").agg(head, F.sum("copies").alias("class_size"))

@@ -49,6 +49,31 @@ def test_a_crowd_split_over_many_tiles_loses_no_link(spark):
     assert tally(found) == all_pairs(list(enumerate(texts)))
 
 
+def test_deduplicating_a_crowd_keeps_the_rows_of_all_pairs_with_few_visits(spark):
+    # The texts are made up: close copies, distant ones, and pairs whose second links by the first.
+    draw, words = random.Random(0), prose(0, 120).split()
+
+    def varied(label, places):
+        return " ".join(f"v{label}" if at in places else word for at, word in enumerate(words))
+
+    texts = [varied(copy, draw.sample(range(120), 1)) for copy in range(400)]
+    texts += [varied(copy, draw.sample(range(120), 4)) for copy in range(400, 408)]
+    texts += [varied(copy, [0, 30, 60, 90][:n]) for copy in range(408, 412) for n in (2, 4)]
+    draw.shuffle(texts)
+    visits = spark.sparkContext.accumulator(0)
+
+    class Counting(JaccardJoin):
+        def _link_tile(self, tile):
+            visits.add(len(tile))
+            return super()._link_tile(tile)
+
+    kept = tally(Counting(block_texts=16).deduplicate(documents(spark, texts)), "doc_id")
+    heads = {(class_id,) for _, class_id, *_ in all_pairs(list(enumerate(texts)))}
+    assert kept == Counter(heads) and len(heads) > 1
+    # Comparing all pairs would send each text to a tile for each of the crowd's 27 blocks.
+    assert 2 * 400 <= visits.value < 6 * len(texts)
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (1, 1)])
 def test_banding_reaches_the_recall_with_no_band_to_spare(threshold, recall):
     bands, rows = choose_banding(threshold, recall, 128)
