@@ -28,7 +28,6 @@ from peakwatch.llm.arrays import bounds_of, in_slices, mix, owners, run_starts,
 from peakwatch.llm.components import connected_components
 from peakwatch.llm.frames import shuffle_tasks, stored_with_row_ids, text_key
 from peakwatch.llm.words import split_words
-from peakwatch.operators.skew import fits_broadcast
 from peakwatch.sources.workspace import materialize, stored
 
 # Shingles whose incidence matrix is multiplied at once.
@@ -40,6 +39,9 @@ _FEWEST_BLOCK_TEXTS = 64
 # Up to so many blocks, comparing all of a crowd costs no more than connecting it first.
 _FEW_BLOCKS = 3
 
+# So many ids make a broadcast of 32 MB, which is cheap beside the shuffle of texts that it saves.
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The bands, and the rows in each, that catch a pair at the threshold with the given chance.
@@ -222,7 +224,7 @@ def _bodies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates' texts. If their ids are few enough to broadcast, no other is shuffled."""
     docs = docs.select("doc_id", "text")
     ids = candidates.select(F.zeroifnull("first_id").alias("wanted"))
-    if fits_broadcast(ids):
+    if ids.count() <= _MAX_BROADCAST_IDS:
         is_wanted = F.zeroifnull(F.col("doc_id").cast("long")) == F.col("wanted")
         docs = docs.join(F.broadcast(ids), is_wanted, "left_semi")
     return stored(_first_rows(docs, candidates).select("node", "copies", "row.text"))
