@@ -1,4 +1,4 @@
-"""First occurrences of seeds against a plain dictionary, and the bound on what a passage reaches."""
+"""First occurrences of seeds against a plain dictionary, and the bound on a passage's reach."""
 
 import random
 

@@ -112,7 +112,8 @@ def test_the_fit_ends_where_a_plain_penalised_likelihood_is_flat():
         return math.log1p(math.exp(logit))
 
     def loss(dilution, *weights):
-        total = (dilution**2 + penalty * sum(softplus(toxicity._BIAS + w) ** 2 for w in weights)) / 2
+        alone = sum(softplus(toxicity._BIAS + weight) ** 2 for weight in weights)
+        total = (dilution**2 + penalty * alone) / 2
         for row in rows:
             logits = dict.fromkeys(row["sentences"], toxicity._BIAS - dilution * row["log_length"])
             for number, cue in zip(row["sentences"], row["cues"]):
