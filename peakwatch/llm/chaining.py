@@ -240,12 +240,16 @@ def align_chain(
     """The passages along a chain, each with its number of word edits.
 
     The words between the chain's corners are aligned, the chain is broken where it has too many
-    edits, and each part is extended at both ends. A match that this leaves out is extended alone.
+    edits, and each part is extended at both ends. A match that this leaves out is extended alone,
+    and then from its first seed: in a run of one line, the edits may have to lie inside the match.
     """
     runs = _aligned_runs(words, source, chain, rule)
     cores = [(Match(head[0], tail[0], head[1], tail[1]), edits) for head, tail, edits in runs]
+    cores += [(match, 0) for match in chain]
+    size = rule.seed_words
+    cores += [(Match(at, at + size, there, there + size), 0) for at, _, there, _ in chain]
     covered = np.zeros(len(words), bool)
-    for (start, end, source_start, source_end), edits in cores + [(match, 0) for match in chain]:
+    for (start, end, source_start, source_end), edits in dict.fromkeys(cores):
         if covered[start:end].all():
             continue
         own = flanks(words, start, end, rule.reach)

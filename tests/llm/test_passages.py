@@ -177,6 +177,12 @@ def test_a_run_longer_than_its_source_is_covered_to_its_end(spark):
         seen.update(runs.values())
 
 
+def test_a_run_of_one_line_is_found_against_a_run_too_short_to_be_a_passage(spark):
+    line = unshared("line", 9) + "\n"
+    found = PassageFinder().find(documents(spark, [line * 5, line * 6]))
+    assert set(tally(found, "doc_id", "source_doc_id")) == {(1, 0)}
+
+
 def test_a_passage_between_two_from_another_source_is_found(spark):
     before, middle, after = (prose(seed, 70) for seed in range(3))
     texts = [f"{before} {prose(3, 70)} {after}", middle, f"{before} {middle} {after}"]
