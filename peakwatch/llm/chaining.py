@@ -4,7 +4,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # The length of an extension that cannot end a passage.
 _NO_END = -(1 << 40)
 
+# Cores extended at once, which bounds the working arrays.
+EXTENSION_LOT = 256
+
 
 class Match(NamedTuple):
     """A stretch of a document and the stretch of its source that it repeats, in words."""
@@ -35,6 +38,11 @@ class PassageRule:
         """A passage of so many words or more has a shorter part that is long and alike enough."""
         return 2 * self.min_words
 
+    @cached_property
+    def band(self) -> int:
+        """The most edits that an extension needs, and so the furthest it strays from its core."""
+        return int(self.max_edits(self.reach))
+
     @cached_property
     def seed_words(self) -> int:
         """The longest unchanged run that a passage is sure to hold, wherever its edits lie."""
@@ -45,6 +53,11 @@ class PassageRule:
         """The edits allowed in so many words; rounding must not cost the last of them."""
         return np.floor(n_words * (1 - self.min_identity) + 1e-9).astype(np.int64)
 
+    def least_words(self, n_edits: np.ndarray) -> np.ndarray:
+        """The length of the shortest passage that may have so many edits."""
+        for_identity = np.ceil((n_edits - 1e-9) / (1 - self.min_identity))
+        return np.maximum(for_identity, self.min_words).astype(np.int32)
+
     def least_shared(self, size: int) -> int:
         """How many runs of ``size`` words are sure to be unchanged; an edit spoils ``size``."""
         lengths = np.arange(self.min_words, self.reach + 1)
@@ -56,7 +69,7 @@ class PassageRule:
         A seed between them occurs in no source, so an edit must spoil it. Putting each edit as late
         as it can be gives the furthest that any passage reaches with so many edits.
         """
-        edits = np.arange(self.max_edits(self.reach) + 1)
+        edits = np.arange(self.band + 1)
 
         def furthest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             reached = [ends]
@@ -69,34 +82,52 @@ class PassageRule:
         on += (ends - starts + self.seed_words - 1).astype(np.int32)
         fits = np.zeros(len(starts), bool)
         for before in edits:
-            for_identity = np.floor((before + edits) / (1 - self.min_identity) + 1e-6)
-            least = np.maximum(for_identity, self.min_words).astype(np.int32)
-            fits |= (on + back[before] >= least[:, None]).any(axis=0)
+            fits |= (on + back[before] >= self.least_words(before + edits)[:, None]).any(axis=0)
         return fits
 
-    def extend(self, own: np.ndarray, sources: np.ndarray, length: int, edits: int) -> np.ndarray:
-        """The longest passage around an aligned core of ``length`` words, for each source.
+    def flank_places(self, start: int, end: int) -> np.ndarray:
+        """The words before and after a core, both read outwards from ``band`` words inside it.
 
-        ``own`` and each of ``sources`` are the core's ``flanks``. A row of the result holds the
-        words added before it in the document and the source, those added after it, and all edits.
-        The edits are -1 where there is no passage.
+        An extension may end on a source word that far inside: against five copies of a line, six
+        are a passage only if the additional one is inserted before the source's last word.
+        """
+        outwards = np.arange(-self.band, self.reach)
+        return np.stack([start - 1 - outwards, end + outwards])
+
+    def holds(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Whether ``extend`` would find a passage around each seed, at a fraction of its cost."""
+        furthest = np.array([matched.max(axis=0) for _, matched in self._fronts(own, sources)])
+        back, on = (furthest[:, side::2].astype(np.int32) for side in range(2))
+        edits = np.arange(self.band + 1)
+        needed = self.least_words(edits[:, None] + edits) - self.seed_words
+        return (back[:, None] + on >= needed[:, :, None]).any(axis=(0, 1))
+
+    def extend(
+        self, own: np.ndarray, sources: np.ndarray, lengths: np.ndarray, edits: np.ndarray
+    ) -> np.ndarray:
+        """The longest passage around each aligned core of the given length and edits.
+
+        ``own`` and ``sources`` hold the word hashes at the cores' ``flank_places``, with 0 beyond
+        the text. A row of the result holds the words added before a core in the document and the
+        source, those added after it, and all edits. The edits are -1 where there is no passage.
 
         A passage ends after a whole seed, or where at most half of any last words are edits, so
         that it does not run on into unrelated text. Where that leaves it too short, it may end on
         any matching word, and takes as few edits as it can.
         """
         firm, loose = self._ends(own, sources)
-        before, after = np.divmod(np.arange(firm[0].shape[2] ** 2), firm[0].shape[2])
-        n_edits, row = edits + before + after, np.arange(len(sources))
+        before, after = np.divmod(np.arange((self.band + 1) ** 2), self.band + 1)
+        n_edits, row = edits[:, None] + before + after, np.arange(len(sources))
+        needed = self.least_words(n_edits)
 
         def best_of(ends: tuple[np.ndarray, np.ndarray], edit_cost: float) -> np.ndarray:
             (back, on), (source_back, source_on) = (side.swapaxes(0, 1) for side in ends)
-            n_words = length + back[:, before] + on[:, after]
-            fits = (n_words >= self.min_words) & (n_edits <= self.max_edits(n_words))
+            n_words = lengths[:, None] + back[:, before] + on[:, after]
+            fits = n_words >= needed
             best = np.where(fits, n_words - edit_cost * n_edits, -np.inf).argmax(axis=1)
             head, tail = (row, before[best]), (row, after[best])
             added = [back[head], source_back[head], on[tail], source_on[tail]]
-            return np.column_stack([*added, np.where(fits[row, best], n_edits[best], -1)])
+            return np.column_stack([*added, np.where(fits[row, best], n_edits[row, best], -1)])
 
         found = best_of(firm, edit_cost=1 / self.reach)
         if (found[:, -1] >= 0).all():
@@ -104,56 +135,61 @@ class PassageRule:
         return np.where(found[:, -1:] >= 0, found, best_of(loose, edit_cost=2 * self.reach))
 
     def _ends(self, own: np.ndarray, sources: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """By source, flank and number of edits, how far a passage can run in each document.
+        """By core, flank and number of edits, how far a passage can run in each document.
 
         That is given first for firm ends, and then for an end on any matching word.
         """
-        band, width, n_flanks = int(self.max_edits(self.reach)), self.reach + 1, 2 * len(sources)
-        small = np.min_scalar_type(-2 * width)
-        padded = np.zeros((width + 2 * band, n_flanks), sources.dtype)
-        padded[band : band + self.reach] = sources.reshape(n_flanks, -1).T
-        words = np.zeros((width, n_flanks), own.dtype)
-        words[:-1] = np.tile(own.T, len(sources))
-
-        # By diagonal, word and flank: the next word at which the two documents differ, and the end
-        # of the last earlier word at which they agree.
-        same = (sliding_window_view(padded, width, axis=0).swapaxes(1, 2) == words) & (words != 0)
-        stops = same * small.type(width)
-        stops += np.arange(width, dtype=small)[:, None]
-        last_ends = np.roll(same, 1, axis=1) * np.arange(width, dtype=small)[:, None]
-        for shift in (1 << power for power in range(self.reach.bit_length())):
-            np.minimum(stops[:, :-shift], stops[:, shift:], out=stops[:, :-shift])
-            np.maximum(last_ends[:, shift:], last_ends[:, :-shift], out=last_ends[:, shift:])
-
-        origins = np.arange(2 * band + 1)[:, None] * width * n_flanks + np.arange(n_flanks)
-        entered = np.zeros((band + 1, 2 * band + 3, n_flanks), small)
-        reached, matched = np.full_like(entered, -1), np.full_like(entered, -1)
-        for edits in range(band + 1):
-            low, high, last = band - edits + 1, band + edits + 2, reached[edits - 1]
-            stepped = np.maximum(last[low:high], last[low + 1 : high + 1]) + 1
-            at = np.minimum(np.maximum(stepped, last[low - 1 : high - 1]), self.reach)
-            stop = stops.take(origins[low - 1 : high - 1] + at * np.int64(n_flanks))
-            end = last_ends.take(origins[low - 1 : high - 1] + stop * np.int64(n_flanks))
-            entered[edits, low:high], reached[edits, low:high] = at, stop
-            matched[edits, low:high] = np.where((end > 0) | (edits == 0), end, -1)
-
-        def furthest_of(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            furthest = ends.max(axis=1).T.reshape(len(sources), 2, -1).astype(np.int64)
-            diagonal = ends.argmax(axis=1).T.reshape(furthest.shape) - band - 1
-            return np.where(furthest < 0, _NO_END, furthest), furthest + diagonal
-
-        scores = reached - 2 * np.arange(band + 1, dtype=small)[:, None, None]
-        best = np.maximum.accumulate(scores.max(axis=1, keepdims=True))
-        firm = np.where((scores == best) | (reached - entered >= self.seed_words), reached, -1)
-        return [furthest_of(firm), furthest_of(matched)]
-
-
-def flanks(words: list, start: int, end: int, reach: int) -> np.ndarray:
-    """The word hashes before and after a stretch, both read outwards, with 0 beyond the text."""
-    sides = np.zeros((2, reach), np.uint64)
-    before, after = words[max(start - reach, 0) : start][::-1], words[end : end + reach]
-    sides[0, : len(before)], sides[1, : len(after)] = before, after
-    return sides
+        n_flanks = 2 * len(sources)
+        ends = np.empty((2, self.band + 1, n_flanks), np.int64)
+        shifts, best_score = np.empty_like(ends), 0
+        for edits, (entered, matched) in enumerate(self._fronts(own, sources)):
+            reached = np.maximum(entered, matched)
+            scores = reached - 2 * edits
+            best_score = np.maximum(scores.max(axis=0), best_score)
+            is_firm = (scores == best_score) | (reached - entered >= self.seed_words)
+            is_loose = (matched > 0) | (edits == 0)
+            both = np.stack([np.where(is_firm, reached, -1), np.where(is_loose, matched, -1)])
+            ends[:, edits], shifts[:, edits] = both.max(axis=1), both.argmax(axis=1) - edits
+        by_core = (2, len(sources), 2, self.band + 1)
+        ends, shifts = (table.swapaxes(1, 2).reshape(by_core) for table in (ends, shifts))
+        return list(zip(np.where(ends < 0, _NO_END, ends), ends + shifts))
+
+    def _fronts(
+        self, own: np.ndarray, sources: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 0 to ``band`` edits, the furthest alignment on each diagonal of each flank.
+
+        It is given as the words passed by its last edit, and by its last matching word.
+        """
+        match_ends = self._match_ends(own, sources)
+        _, n_diagonals, n_flanks = match_ends.shape
+        cells = np.arange(n_diagonals * n_flanks).reshape(n_diagonals, n_flanks)
+        reached = np.full((n_diagonals + 2, n_flanks), -1, match_ends.dtype)
+        for edits in range(self.band + 1):
+            low, high = self.band - edits + 1, self.band + edits + 2
+            stepped = np.maximum(reached[low:high], reached[low + 1 : high + 1]) + 1
+            entered = np.maximum(stepped, reached[low - 1 : high - 1])
+            entered -= entered > self.reach
+            matched = match_ends.take(entered * np.int64(cells.size) + cells[low - 1 : high - 1])
+            np.maximum(entered, matched, out=reached[low:high])
+            yield entered, matched
+
+    def _match_ends(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """By word, diagonal and flank, the end of the last equal run that begins there or before."""
+        band, reach, n_flanks = self.band, self.reach, 2 * len(sources)
+        theirs = np.zeros((reach + 2 * band, n_flanks), sources.dtype)
+        theirs[: band + reach] = sources.reshape(n_flanks, -1).T
+        words = own[..., band:].reshape(n_flanks, -1).T.copy()
+        # What lies beyond both texts must not match.
+        words[words == 0] = np.iinfo(words.dtype).max
+        windows = sliding_window_view(theirs, 2 * band + 1, axis=0).swapaxes(1, 2)
+        same = np.equal(windows, words[:, None], order="C").view(np.int8)
+        ends = np.zeros((reach + 1, *same.shape[1:]), np.min_scalar_type(-reach - 2))
+        for word in range(reach):
+            np.maximum(ends[word], same[word] * ends.dtype.type(word + 1), out=ends[word + 1])
+        for word in reversed(range(reach)):
+            np.maximum(ends[word], same[word] * ends[word + 1], out=ends[word])
+        return ends
 
 
 class _PrefixMaximum:
@@ -234,32 +270,46 @@ def outer_chains(chains: Sequence[Sequence[Match]], max_gap: int) -> list[int]:
     return sorted(kept)
 
 
-def align_chain(
-    words: list, source: list, chain: Sequence[Match], rule: PassageRule
-) -> Iterator[tuple[Match, int]]:
-    """The passages along a chain, each with its number of word edits.
+def align_chains(
+    documents: Sequence[np.ndarray],
+    sources: Sequence[np.ndarray],
+    chains: Sequence[Sequence[Match]],
+    rule: PassageRule,
+) -> Iterator[tuple[int, Match, int]]:
+    """The passages along chains between word hashes, each with its chain's index and its edits.
 
-    The words between the chain's corners are aligned, the chain is broken where it has too many
-    edits, and each part is extended at both ends. A match that this leaves out is extended alone,
-    and then from its first seed: in a run of one line, the edits may have to lie inside the match.
+    The words between a chain's corners are aligned, the chain is broken where it has too many
+    edits, and each part is extended at both ends. A match that this leaves out is extended alone.
     """
-    runs = _aligned_runs(words, source, chain, rule)
-    cores = [(Match(head[0], tail[0], head[1], tail[1]), edits) for head, tail, edits in runs]
-    cores += [(match, 0) for match in chain]
-    size = rule.seed_words
-    cores += [(Match(at, at + size, there, there + size), 0) for at, _, there, _ in chain]
-    covered = np.zeros(len(words), bool)
-    for (start, end, source_start, source_end), edits in dict.fromkeys(cores):
-        if covered[start:end].all():
-            continue
-        own = flanks(words, start, end, rule.reach)
-        theirs = flanks(source, source_start, source_end, rule.reach)
-        (extension,) = rule.extend(own, theirs[None], end - start, edits).tolist()
-        back, source_back, on, source_on, edits = extension
-        if edits >= 0:
-            start, end = start - back, end + on
-            covered[start:end] = True
-            yield Match(start, end, source_start - source_back, source_end + source_on), edits
+    covered = [np.zeros(len(words), bool) for words in documents]
+
+    def is_open(core: tuple[int, Match, int]) -> bool:
+        index, match, _ = core
+        return not covered[index][match.start : match.end].all()
+
+    def flanks(words: np.ndarray, start: int, end: int) -> np.ndarray:
+        places = rule.flank_places(start, end)
+        return words.take(places, mode="clip") * ((places >= 0) & (places < len(words)))
+
+    parts = dict.fromkeys(
+        (index, Match(head[0], tail[0], head[1], tail[1]), edits)
+        for index, (words, source, chain) in enumerate(zip(documents, sources, chains))
+        for head, tail, edits in _aligned_runs(words.tolist(), source.tolist(), chain, rule)
+    )
+    matches = ((index, match, 0) for index, chain in enumerate(chains) for match in chain)
+    for cores in (parts, (core for core in matches if core not in parts)):
+        waiting = filter(is_open, cores)
+        while lot := list(islice(waiting, EXTENSION_LOT)):
+            own = np.array([flanks(documents[index], *match[:2]) for index, match, _ in lot])
+            theirs = np.array([flanks(sources[index], *match[2:]) for index, match, _ in lot])
+            sizes = np.transpose([(match.end - match.start, edits) for _, match, edits in lot])
+            for core, extension in zip(lot, rule.extend(own, theirs, *sizes).tolist()):
+                index, (start, end, source_start, source_end), _ = core
+                back, source_back, on, source_on, edits = extension
+                if edits >= 0 and is_open(core):
+                    covered[index][start - back : end + on] = True
+                    in_source = source_start - source_back, source_end + source_on
+                    yield index, Match(start - back, end + on, *in_source), edits
 
 
 def _aligned_runs(words: list, source: list, chain: Sequence[Match], rule: PassageRule):
@@ -271,7 +321,7 @@ def _aligned_runs(words: list, source: list, chain: Sequence[Match], rule: Passa
     ]
     first, edits = corners[0], 0
     for here, there in pairwise(corners):
-        allowed = min(rule.max_edits(there[0] - first[0]) - edits, rule.max_edits(rule.reach))
+        allowed = min(rule.max_edits(there[0] - first[0]) - edits, rule.band)
         more = _distance(words[here[0] : there[0]], source[here[1] : there[1]], int(allowed))
         if more is None:
             yield first, here, edits

@@ -32,7 +32,7 @@ from peakwatch.llm.arrays import (
     spans_of_size,
     to_binary,
 )
-from peakwatch.llm.chaining import Match, PassageRule, align_chain, collinear_chains, outer_chains
+from peakwatch.llm.chaining import Match, PassageRule, align_chains, collinear_chains, outer_chains
 from peakwatch.llm.frames import (
     broadcast_if_small,
     short_lived_shuffles,
@@ -50,7 +50,7 @@ _REQUEST_BITS = 12
 # Lists that measure no more than this are sent to the texts, which then need no shuffle.
 _MAX_BROADCAST_BYTES = 32 << 20
 
-# What a row, or a struct, of four short fields takes in memory.
+# What a row, or a struct, of up to five short fields takes in memory.
 _ROW_BYTES = 56
 
 # Wanted seeds are listed in cells of 2 ** 6 consecutive ones, which runs of seeds are joined to.
@@ -58,7 +58,7 @@ _CELL_BITS = 6
 
 _PLACES = "doc long, text_crc32 long, at long, seed long, n_open long, follows long"
 _OPEN_SEEDS = f"{_PLACES}, previous long, source long, source_crc32 long, source_at long"
-_FLANKED_SEEDS = f"{_PLACES}, flanks binary"
+_SEEDS_IN_CONTEXT = f"{_PLACES}, inner long, context binary"
 _CHAINS = "doc long, text_crc32 long, source long, source_crc32 long, chain array<array<long>>"
 _PASSAGE_COLUMNS = (
     "doc_id",
@@ -147,12 +147,12 @@ class PassageFinder:
         judged = shared.join(spans, DOCUMENT, "left")
         places = _occurrences(shared, stored(judged.mapInArrow(self._open_seeds, _OPEN_SEEDS)))
         # They descend, so a place that is open itself comes before its entry as a mere source.
-        place = F.struct("at", "seed", "n_open", "follows")
+        place = F.struct("at", "seed", "n_open", "follows", "inner")
         descending = F.sort_array(F.collect_list(place), asc=False).alias("places")
         listed = _with_lists(texts, places.groupBy(*DOCUMENT).agg(descending), "places", _ROW_BYTES)
         match = F.struct("source", "source_crc32", "at", "source_at", "n_words")
         matches = (
-            self._in_tiles(listed.mapInArrow(self._flank, _FLANKED_SEEDS), places)
+            self._in_tiles(listed.mapInArrow(self._in_context, _SEEDS_IN_CONTEXT), places)
             .repartition("seed")
             .sortWithinPartitions("seed", *DOCUMENT, "at")
             .mapInArrow(partial(choose_sources, self._rule), SOURCES)
@@ -164,18 +164,38 @@ class PassageFinder:
         return self._passages(matches.mapInArrow(self._chain_chosen, _CHAINS), texts)
 
     def _in_tiles(self, occurrences: DataFrame, places: DataFrame) -> DataFrame:
-        """Deal a frequent seed's occurrences into blocks; each two blocks get a new ``seed``."""
-        n_blocks = F.ceil(2 * F.col("n") / self.tile_size).alias("n_blocks")
-        counted = places.groupBy("seed").agg(F.count_distinct(*DOCUMENT, "at").alias("n"))
-        frequent = stored(counted.where(F.col("n") > self.tile_size).select("seed", n_blocks))
-        block = F.pmod(F.xxhash64(*DOCUMENT, "at"), F.col("n_blocks"))
-        others = F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), block)
+        """Deal a frequent seed's occurrences into blocks; each two blocks get a new ``seed``.
+
+        The ``inner`` occurrences, which are most of those in a stock line or a run of one word,
+        have no use for each other. They get blocks of their own, which meet only the other blocks.
+        """
+
+        def count_of(inner: int) -> Column:
+            # An open place is mostly listed a second time, as a source.
+            is_kind, is_open = F.col("inner") == inner, F.col("n_open") > 0
+            return F.greatest(F.count_if(is_kind & is_open), F.count_if(is_kind & ~is_open))
+
+        def blocks_for(count: str) -> Column:
+            n_blocks = F.greatest(F.ceil(2 * F.col(count) / self.tile_size), F.lit(1))
+            return n_blocks.alias(f"{count}_blocks")
+
+        frequent = stored(
+            places.groupBy("seed")
+            .agg(count_of(0).alias("outer"), count_of(1).alias("inner"))
+            .where(F.col("outer") + F.col("inner") > self.tile_size)
+            .select("seed", blocks_for("outer"), blocks_for("inner"))
+        )
+        outer, inner, is_inner = F.col("outer_blocks"), F.col("inner_blocks"), F.col("inner") > 0
+        draw = F.xxhash64(*DOCUMENT, "at")
+        block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        n_met = F.when(is_inner, outer).otherwise(outer + inner)
+        others = F.array_remove(F.sequence(F.lit(0), n_met - 1), block)
         tile = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other"))
         return (
             occurrences.join(broadcast_if_small(frequent), "seed", "left")
             .withColumn("other", F.explode_outer(others))
             .withColumn("seed", F.when(F.isnull("other"), F.col("seed")).otherwise(tile))
-            .drop("n_blocks", "other")
+            .drop("outer_blocks", "inner_blocks", "inner", "other")
         )
 
     def _open_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +229,10 @@ class PassageFinder:
             first = [source[run], crc32[run], source_at[run] + step]
             yield pa.record_batch([*own, *state, *first], names=names)
 
-    def _flank(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The seed at each of a text's ``places``, with 32-bit hashes of the words around it."""
-        names = [field.split()[0] for field in _FLANKED_SEEDS.split(",")]
-        outwards = np.arange(self._rule.reach)
-        offsets = np.concatenate([-1 - outwards, self.seed_words + outwards])
+    def _in_context(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The seed at each of a text's ``places``, with 32-bit hashes of the words within reach."""
+        names = [field.split()[0] for field in _SEEDS_IN_CONTEXT.split(",")]
+        offsets = np.arange(-self._rule.reach, self.seed_words + self._rule.reach)
         for batch in in_slices(batches):
             words = split_words(batch["text"])
             hashes = np.maximum(words.hashes().astype(np.uint32), 1)
@@ -320,16 +339,18 @@ class PassageFinder:
         schema = pa.schema(dict.fromkeys(_PASSAGE_COLUMNS, pa.int64()))
         for batch in in_slices(batches):
             rows, passages = batch.select(["chain", *DOCUMENT]).to_pylist(), []
-            owns = _Excerpt.each(batch["text"], batch["own"])
-            sources = _Excerpt.each(batch["source_text"], batch["source"])
+            owns = list(_Excerpt.each(batch["text"], batch["own"]))
+            sources, chains = list(_Excerpt.each(batch["source_text"], batch["source"])), []
             for row, own, source in zip(rows, owns, sources):
                 origin = [own.first_word] * 2 + [source.first_word] * 2
-                chain = [Match(*match) for match in np.subtract(row["chain"], origin).tolist()]
-                for found, edits in align_chain(own.words, source.words, chain, self._rule):
-                    here = own.place(found.start, found.end)
-                    there = source.place(found.source_start, found.source_end)
-                    owner = (own.first_word + found.start, row["doc"], row["text_crc32"])
-                    passages.append((*here, *there, found.end - found.start, edits, *owner))
+                chains.append([Match(*span) for span in np.subtract(row["chain"], origin).tolist()])
+            words = ([excerpt.words for excerpt in side] for side in (owns, sources))
+            for index, found, edits in align_chains(*words, chains, self._rule):
+                row, own = rows[index], owns[index]
+                here = own.place(found.start, found.end)
+                there = sources[index].place(found.source_start, found.source_end)
+                owner = (own.first_word + found.start, row["doc"], row["text_crc32"])
+                passages.append((*here, *there, found.end - found.start, edits, *owner))
             if passages:
                 yield pa.record_batch(list(zip(*passages)), schema=schema)
 
@@ -409,21 +430,23 @@ def _occurrences(shared: DataFrame, open_seeds: DataFrame) -> DataFrame:
     """The places of the open seeds that have a source to try, and of those sources.
 
     A seed that follows another open one has no use for a source with the same seed before it. The
-    occurrences of a stock line are thus needed once, and not for each of its words.
+    occurrences of a stock line are thus needed once, and not for each of its words. A place is
+    ``inner`` if it comes after the seed that its own usually follows, and opens no run.
     """
     previous, seed = F.col("previous"), F.col("seed")
     always_follows = (F.min("follows") > 0) & (F.min(previous) == F.max(previous))
     first = dict(zip([*DOCUMENT, "at"], ["source", "source_crc32", "source_at"]))
     wanted = stored(
         open_seeds.groupBy("seed").agg(
-            F.when(always_follows, F.min(previous)).alias("unless_after"),
+            F.mode(F.when(F.col("follows") > 0, previous), True).alias("usual_previous"),
+            always_follows.alias("always_follows"),
             F.max("doc").alias("last_doc"),
             *(F.min(column).alias(name) for name, column in first.items()),
         )
     )
-    cells = wanted.groupBy(F.shiftright(seed, _CELL_BITS).alias("cell")).agg(
-        F.collect_list(F.struct("seed", "unless_after", "last_doc")).alias("wanted")
-    )
+    want = F.struct("seed", "usual_previous", "always_follows", "last_doc")
+    cell = F.shiftright(seed, _CELL_BITS).alias("cell")
+    cells = wanted.groupBy(cell).agg(F.collect_list(want).alias("wanted"))
     start, step = F.col("start"), seed - F.col("start")
     ends = (F.shiftright(end, _CELL_BITS) for end in (start, start + F.col("n_seeds") - 1))
     later = (
@@ -435,15 +458,19 @@ def _occurrences(shared: DataFrame, open_seeds: DataFrame) -> DataFrame:
         .where(step.between(0, F.col("n_seeds") - 1))
         .withColumns({"at": F.col("at") + step, "previous": F.when(step == 0, previous)})
     )
+    is_usual = F.coalesce(previous, seed - 1).eqNullSafe(F.col("usual_previous"))
     sources = stored(
         later.unionByName(wanted, allowMissingColumns=True)
-        .where(~F.coalesce(previous, seed - 1).eqNullSafe(F.col("unless_after")))
-        .where(F.col("doc") <= F.col("last_doc"))
-        .select(*DOCUMENT, "at", "seed")
+        .where(~(is_usual & F.col("always_follows")) & (F.col("doc") <= F.col("last_doc")))
+        .select(*DOCUMENT, "at", "seed", is_usual.cast("long").alias("inner"))
         .withColumns(dict.fromkeys(["n_open", "follows"], F.lit(0).cast("long")))
     )
     earliest = sources.groupBy("seed").agg(F.min("doc").alias("first_doc"))
-    trying = open_seeds.join(earliest, "seed").where(F.col("doc") >= F.col("first_doc"))
+    trying = (
+        open_seeds.join(earliest.join(wanted.select("seed", "usual_previous"), "seed"), "seed")
+        .where(F.col("doc") >= F.col("first_doc"))
+        .withColumn("inner", is_usual.cast("long") * F.col("follows"))
+    )
     return sources.union(stored(trying.select(sources.columns)))
 
 
@@ -482,7 +509,7 @@ class _Excerpt:
 
     doc_id: int | None
     first_word: int
-    words: list[int]
+    words: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -493,7 +520,7 @@ class _Excerpt:
         starts, ends = (words.code_points(text, at) for at in (words.starts, words.ends))
         for origin, own in zip(origins.to_pylist(), map(slice, words.bounds, words.bounds[1:])):
             places = (at[own] + origin["first_char"] for at in (starts, ends))
-            yield cls(origin["doc_id"], origin["first_word"], hashes[own].tolist(), *places)
+            yield cls(origin["doc_id"], origin["first_word"], hashes[own], *places)
 
     def place(self, start: int, end: int) -> tuple[int | None, int, int]:
         return self.doc_id, int(self.starts[start]), int(self.ends[end - 1])

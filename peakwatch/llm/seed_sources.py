@@ -6,15 +6,18 @@ import numpy as np
 import pyarrow as pa
 
 from peakwatch.llm.arrays import from_binary, ranges, run_starts
-from peakwatch.llm.chaining import PassageRule
+from peakwatch.llm.chaining import EXTENSION_LOT, PassageRule
 
 SOURCES = (
     "doc long, text_crc32 long, at long, "
     "source long, source_crc32 long, source_at long, n_words long"
 )
 
-# Sources handled at once, which bounds the working arrays.
-_LOT = 64
+# Candidate sources held at once, which bounds the working arrays.
+_MAX_CANDIDATES = 1 << 15
+
+# Fewer sources than this cost less to align than to sift by their word pairs.
+_FEWEST_SIFTED = 4
 
 # The occurrences of a seed that has this many are indexed by their word pairs.
 _FEWEST_INDEXED = 128
@@ -25,48 +28,67 @@ def choose_sources(
 ) -> Iterator[pa.RecordBatch]:
     """For each open seed that lies in a passage, the source that repeats most of its ``n_open``.
 
-    Rows are occurrences with their ``flanks``, sorted by ``seed`` and place. Of equally good
+    Rows are occurrences with their ``context``, sorted by ``seed`` and place. Of equally good
     sources the earliest is taken. A seed that ``follows`` another open one leaves to it the sources
     that repeat both. Only sources with fewer shared word pairs than any passage has go unaligned.
     """
-    least_pairs, known_pairs = rule.least_shared(2) - rule.seed_words + 1, np.zeros(1 << 16, bool)
+    names = [field.split()[0] for field in SOURCES.split(",")]
+    around_seed = rule.flank_places(rule.reach, rule.reach + rule.seed_words)
     for rows in _whole_seeds(batches):
-        seed, doc, crc32, at, n_open, follows = (
-            rows[name].to_numpy()
-            for name in ("seed", "doc", "text_crc32", "at", "n_open", "follows")
-        )
-        flanks = np.concatenate([from_binary(chunk)[0] for chunk in rows["flanks"].chunks])
-        flanks = flanks.view(np.uint32).reshape(len(rows), 2, rule.reach)
-        pairs, previous = _word_pairs(flanks), flanks[:, 0, 0].copy()
-        first = _run_firsts(run_starts(seed))
-        own_first = _run_firsts(run_starts(seed) | run_starts(doc) | run_starts(crc32))
-        # Inside a stock line, all earlier occurrences have the same word before them.
-        is_inside = (follows > 0) & (_run_firsts(run_starts(seed) | run_starts(previous)) == first)
-        chosen, index = [], None
-        for own in np.flatnonzero((n_open > 0) & (own_first > first) & ~is_inside).tolist():
-            if own_first[own] - first[own] < _FEWEST_INDEXED:
-                sources = np.arange(first[own], own_first[own])
-            else:
-                if index is None or index.first != first[own]:
-                    index = _PairIndex(pairs, first[own], np.searchsorted(seed, seed[own], "right"))
-                sources = index.sharing(pairs[own], least_pairs, before=own_first[own])
-            if follows[own]:
-                sources = sources[previous[sources] != previous[own]]
-            if not len(sources):
-                continue
+        context = np.concatenate([from_binary(chunk)[0] for chunk in rows["context"].chunks])
+        flanks = context.view(np.uint32).reshape(len(rows), -1).take(around_seed, axis=1)
+        *place, n_open = (rows[name].to_numpy() for name in ("doc", "text_crc32", "at", "n_open"))
+        for own, source in _gathered(_candidates(rule, rows, flanks[..., rule.band :])):
+            *sides, n_words = _best_sources(rule, flanks, own, source, n_open[own])
+            places = [column[side] for side in sides for column in place]
+            yield pa.record_batch([*places, n_words], names=names)
+
+
+def _candidates(
+    rule: PassageRule, rows: pa.Table, flanks: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each open row with the earlier rows that share enough of the word pairs around their seed."""
+    least_pairs, known_pairs = rule.least_shared(2) - rule.seed_words + 1, np.zeros(1 << 16, bool)
+    seed, doc, crc32, n_open, follows = (
+        rows[name].to_numpy() for name in ("seed", "doc", "text_crc32", "n_open", "follows")
+    )
+    pairs, previous, index = _word_pairs(flanks), flanks[:, 0, 0].copy(), None
+    first = _run_firsts(run_starts(seed))
+    own_first = _run_firsts(run_starts(seed) | run_starts(doc) | run_starts(crc32))
+    # Inside a stock line, all earlier occurrences have the same word before them.
+    is_inside = (follows > 0) & (_run_firsts(run_starts(seed) | run_starts(previous)) == first)
+    for own in np.flatnonzero((n_open > 0) & (own_first > first) & ~is_inside).tolist():
+        sources = np.arange(first[own], own_first[own])
+        if follows[own]:
+            sources = sources[previous[first[own] : own_first[own]] != previous[own]]
+        if len(sources) >= _FEWEST_INDEXED:
+            if index is None or index.first != first[own]:
+                index = _PairIndex(pairs, first[own], np.searchsorted(seed, seed[own], "right"))
+            sources = index.sharing(pairs[own], least_pairs, sources)
+        if len(sources) >= _FEWEST_SIFTED:
             known_pairs[pairs[own]] = pairs[own] != 0
             shared = known_pairs.take(pairs[sources])
             known_pairs[pairs[own]] = False
-            if not (enough := shared.sum(axis=1) >= least_pairs).any():
-                continue
-            sources = sources[enough][_pairs_in_reach(rule, shared[enough]) >= least_pairs]
-            if len(sources) and (best := _best_source(rule, flanks, own, sources, n_open[own])):
-                chosen.append((own, *best))
-        if chosen:
-            own, source, n_words = np.transpose(chosen)
-            places = [column[side] for side in (own, source) for column in (doc, crc32, at)]
-            names = [field.split()[0] for field in SOURCES.split(",")]
-            yield pa.record_batch([*places, n_words], names=names)
+            enough = shared.sum(axis=1, dtype=np.int32) >= least_pairs
+            if len(sources := sources[enough]) >= _FEWEST_SIFTED:
+                sources = sources[_pairs_in_reach(rule, shared[enough]) >= least_pairs]
+        if len(sources):
+            yield own, sources
+
+
+def _gathered(
+    candidates: Iterator[tuple[int, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates of many rows at a time, as the row and the source of each."""
+    while True:
+        held, n_held = {}, 0
+        for own, sources in candidates:
+            held[own], n_held = sources, n_held + len(sources)
+            if n_held >= _MAX_CANDIDATES:
+                break
+        if not held:
+            return
+        yield np.repeat(list(held), list(map(len, held.values()))), np.concatenate([*held.values()])
 
 
 class _PairIndex:
@@ -79,8 +101,8 @@ class _PairIndex:
         self.first, self._n_rows, self._rows = first, end - first, entries & 0xFFFFFFFF
         self._bounds = np.searchsorted(entries, np.arange((1 << 16) + 1) << 32)
 
-    def sharing(self, pairs: np.ndarray, least_pairs: int, before: int) -> np.ndarray:
-        """The earlier rows that may hold so many of the pairs; no row that does is left out.
+    def sharing(self, pairs: np.ndarray, least_pairs: int, sources: np.ndarray) -> np.ndarray:
+        """The sources that may hold so many of the pairs; none that does is left out.
 
         Common pairs, such as those of a stock line, are taken as shared instead of being looked up.
         """
@@ -89,24 +111,33 @@ class _PairIndex:
         n_common = max(min(np.count_nonzero(16 * sizes > self._n_rows), least_pairs - 2), 0)
         rare = np.argsort(-sizes)[n_common:]
         rows = self._rows[ranges(starts[rare], sizes[rare])]
-        counts = np.bincount(rows, minlength=self._n_rows)[: before - self.first]
-        return self.first + np.flatnonzero(counts >= least_pairs - n_common)
-
-
-def _best_source(
-    rule: PassageRule, flanks: np.ndarray, own: int, sources: np.ndarray, n_open: int
-) -> tuple[int, int] | None:
-    """Of the sources that give a passage, the best one and the open words it repeats unchanged."""
-    further = slice(n_open - rule.seed_words)
-    agrees = flanks[sources, 1, further] == flanks[own, 1, further]
-    n_words = rule.seed_words + np.logical_and.accumulate(agrees, axis=1).sum(axis=1)
-    order = np.argsort(-n_words, kind="stable")
-    for lot in np.split(order, range(1, len(order), _LOT)):
-        fits = rule.extend(flanks[own], flanks[sources[lot]], rule.seed_words, 0)[:, -1] >= 0
-        if fits.any():
-            best = lot[fits.argmax()]
-            return sources[best], n_words[best]
-    return None
+        counts = np.bincount(rows, minlength=self._n_rows)[sources - self.first]
+        return sources[counts >= least_pairs - n_common]
+
+
+def _best_sources(
+    rule: PassageRule, flanks: np.ndarray, own: np.ndarray, source: np.ndarray, n_open: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that lie in a passage, each with its best source and the open words it repeats.
+
+    All rows try their best candidate first, and those still without a source twice as many more.
+    """
+    further = slice(rule.band, rule.band + rule.min_words)
+    differs = flanks[own, 1, further] != flanks[source, 1, further]
+    differs[:, -1] = True
+    n_words = np.minimum(rule.seed_words + differs.argmax(axis=1), n_open)
+    order = np.lexsort((-n_words, own))
+    rank = np.arange(len(own)) - _run_firsts(run_starts(own))
+    fits, is_served = np.zeros(len(own), bool), np.zeros(len(flanks), bool)
+    for turn in range(int(rank.max() + 1).bit_length()):
+        tried = order[((rank + 1) >> turn == 1) & ~is_served[own]]
+        for start in range(0, len(tried), EXTENSION_LOT):
+            lot = tried[start : start + EXTENSION_LOT]
+            fits[lot] = rule.holds(flanks[own[lot]], flanks[source[lot]])
+        is_served[own[fits]] = True
+    found = order[fits[order]]
+    best = found[run_starts(own[found])]
+    return own[best], source[best], n_words[best]
 
 
 def _pairs_in_reach(rule: PassageRule, shared: np.ndarray) -> np.ndarray:

@@ -183,6 +183,27 @@ def test_a_run_of_one_line_is_found_against_a_run_too_short_to_be_a_passage(spar
     assert set(tally(found, "doc_id", "source_doc_id")) == {(1, 0)}
 
 
+def test_a_longer_run_is_found_whichever_of_its_ends_goes_on_like_the_source(spark):
+    first, second = (unshared(label, 9) + "\n" for label in ("first", "second"))
+    opening, close = unshared("opening", 18), unshared("close", 18)
+    texts = [f"{opening} {first * n}" for n in (3, 4)] + [f"{second * n}{close}" for n in (3, 4)]
+    found = PassageFinder().find(documents(spark, texts))
+    assert set(tally(found, "doc_id", "source_doc_id")) == {(1, 0), (3, 2)}
+
+
+def test_runs_of_one_word_give_the_same_passages_in_tiles_of_any_size(spark):
+    # The texts are made up: each run is too short to be a passage without the words around it.
+    draw = random.Random(0)
+    frames = [(unshared(f"a{n}", 16), "la " * draw.randint(22, 30)) for n in range(90)]
+    repeated = {90 + n: 11 * n + 5 for n in range(8)}
+    frames += [(edited(frames[n][0], 3, f"x{n}"), frames[n][1]) for n in repeated.values()]
+    texts = [f"{side} {run}" if len(run) % 2 else f"{run}{side}" for side, run in frames]
+    docs = documents(spark, texts)
+    whole, tiled = (PassageFinder(38, tile_size=size).find(docs) for size in (12_000, 150))
+    assert set(tally(whole, "doc_id", "source_doc_id")) & set(repeated.items())
+    assert tally(tiled) == tally(whole)
+
+
 def test_a_passage_between_two_from_another_source_is_found(spark):
     before, middle, after = (prose(seed, 70) for seed in range(3))
     texts = [f"{before} {prose(3, 70)} {after}", middle, f"{before} {middle} {after}"]
