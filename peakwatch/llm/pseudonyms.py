@@ -72,7 +72,8 @@ def pseudonymise(
     numbers, IPv4 addresses, calendar dates from 1900 to 2100, e-mail addresses and credentials.
     Look-alikes that fail validation are left alone. ``day_first`` reads 01/02/2000 as February; a
     date that is valid only the other way round is read that way. A credential runs to white space
-    or its closing quote. In a longer row of four-digit groups, the first valid four are the card.
+    or its closing quote. In a longer row of four-digit groups, the first valid four are the card;
+    if another valid four overlap them, their further groups are replaced too.
 
     Rows are independent: all are returned, repeated or not, a null text stays null, and a text of
     any length is handled whole. Other columns are kept whatever their names, but for one named
@@ -197,29 +198,55 @@ def _phone(value: Column, cipher: Cipher) -> Column:
 
 
 def _cards(value: Column, cipher: Cipher) -> Column:
-    """Try every four groups of a row in turn, or the whole of a number written otherwise."""
+    """Try every four groups of a row in turn, or the whole of a number written otherwise.
+
+    One in ten fours is valid by chance, so a valid four that begins inside a card may be the real
+    one. Its groups, up to ``suspect_end``, are not left in clear.
+    """
     is_row = value.rlike(r"^\d{4}[ -]\d{4}[ -]")
-    pieces = F.regexp_extract_all(value, F.when(is_row, r"\d{4}[ -]?").otherwise(".+"), 0)
-
-    def progress(done: Column, waiting: Column) -> Column:
-        return F.struct(done.alias("done"), waiting.alias("waiting"))
-
-    def take(so_far: Column, piece: Column) -> Column:
-        done, number = so_far["done"], F.concat(so_far["waiting"], piece)
-        replaced = let(number, lambda whole: _card(whole, cipher))
-        is_card = (_luhn_sum(number) == 0) & ~(is_row & number.rlike("^(?:19|20)"))
-        passed_over = progress(F.concat(done, F.left(number, F.lit(5))), F.substr(number, F.lit(6)))
-        return (
-            F.when(is_row & (F.length(number) < 19), progress(done, number))
-            .when(is_card, progress(F.concat(done, replaced), F.lit("")))
-            .otherwise(passed_over)
-        )
-
-    def finish(so_far: Column) -> Column:
-        whole = F.concat(so_far["done"], so_far["waiting"])
-        return F.when(whole != value, whole)
-
-    return F.aggregate(pieces, progress(F.lit(""), F.lit("")), take, finish)
+
+    def replaced(groups: Column) -> Column:
+        def take(so_far: Column, at: Column) -> Column:
+            def followed_by(text: Column) -> Column:
+                return so_far.withField("done", F.concat(so_far["done"], text))
+
+            number, end = F.array_join(F.slice(groups, at + 1, 4), ""), at + 4
+            is_valid = (~is_row | (end <= F.size(groups))) & (_luhn_sum(number) == 0)
+            is_card = is_valid & ~(is_row & number.rlike("^(?:19|20)"))
+            card = let(number, lambda whole: _card(whole, cipher))
+            suspect_end = F.when(is_valid, end).otherwise(so_far["suspect_end"])
+            return (
+                F.when(at < so_far["card_end"], so_far.withField("suspect_end", suspect_end))
+                .when(is_card, followed_by(card).withField("card_end", end))
+                .when(at < so_far["suspect_end"], followed_by(_card_group(groups[at], cipher)))
+                .otherwise(followed_by(groups[at]))
+            )
+
+        def finish(so_far: Column) -> Column:
+            return F.when(so_far["card_end"] > 0, so_far["done"])
+
+        ends = (F.lit(0).alias(name) for name in ("card_end", "suspect_end"))
+        start = F.struct(F.lit("").alias("done"), *ends)
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, take, finish)
+
+    pattern = F.when(is_row, r"\d{4}[ -]?").otherwise(".+")
+    return let(F.regexp_extract_all(value, pattern, 0), replaced)
+
+
+def _card_group(group: Column, cipher: Cipher) -> Column:
+    """Four digits keep their Luhn sum, and whether they start like a year, with 19 or 20."""
+    head, third = F.substring(group, 1, 2).cast("int"), F.substring(group, 3, 1).cast("int")
+    is_year = head.between(19, 20)
+    rank = F.when(is_year, head - 19).otherwise(F.pmod(head - 21, F.lit(100)))
+
+    def written(new: Column) -> Column:
+        new_head = F.when(is_year, new[0] + 19).otherwise((new[0] + 21) % 100)
+        three = F.format_string("%02d%d", new_head, new[1])
+        missing = F.pmod(_luhn_sum(group) - _luhn_sum(F.concat(three, F.lit("0"))), F.lit(10))
+        return F.concat(three, missing.cast("string"), F.substr(group, F.lit(5)))
+
+    radices = F.array(F.when(is_year, 2).otherwise(98), F.lit(10))
+    return let(cipher.permute(F.array(rank, third), radices), written)
 
 
 def _card(number: Column, cipher: Cipher) -> Column:
