@@ -106,13 +106,14 @@ class _PairIndex:
 
         Common pairs, such as those of a stock line, are taken as shared instead of being looked up.
         """
-        pairs = pairs[pairs != 0].astype(np.int64)
+        pairs, times = np.unique(pairs[pairs != 0].astype(np.int64), return_counts=True)
         starts, sizes = self._bounds[pairs], self._bounds[pairs + 1] - self._bounds[pairs]
-        n_common = max(min(np.count_nonzero(16 * sizes > self._n_rows), least_pairs - 2), 0)
-        rare = np.argsort(-sizes)[n_common:]
+        order = np.argsort(-sizes)
+        is_common = (16 * sizes[order] > self._n_rows) & (times[order].cumsum() <= least_pairs - 2)
+        rare = order[~is_common]
         rows = self._rows[ranges(starts[rare], sizes[rare])]
-        counts = np.bincount(rows, minlength=self._n_rows)[sources - self.first]
-        return sources[counts >= least_pairs - n_common]
+        counts = np.bincount(rows, np.repeat(times[rare], sizes[rare]), self._n_rows)
+        return sources[counts[sources - self.first] + times[order[is_common]].sum() >= least_pairs]
 
 
 def _best_sources(
@@ -145,11 +146,11 @@ def _pairs_in_reach(rule: PassageRule, shared: np.ndarray) -> np.ndarray:
 
     An edit spoils two pairs, so the identity bounds the pairs missed for each one that is shared.
     """
-    miss_cost = 0.5 / (1 - rule.min_identity) - 1
-    hits = shared.reshape(len(shared), 2, -1).cumsum(axis=2)
-    credit = hits - miss_cost * (np.arange(1, rule.reach + 1) - hits)
+    miss_cost = np.float32(0.5 / (1 - rule.min_identity) - 1)
+    hits = shared.reshape(len(shared), 2, -1).cumsum(axis=2, dtype=np.min_scalar_type(rule.reach))
+    credit = (1 + miss_cost) * hits - miss_cost * np.arange(1, rule.reach + 1, dtype=np.float32)
     other_flank = credit.max(axis=2, keepdims=True, initial=0)[:, ::-1]
-    return (hits * (credit + other_flank + rule.seed_words > -1e-6)).max(axis=2).sum(axis=1)
+    return (hits * (credit > -0.01 - rule.seed_words - other_flank)).max(axis=2).sum(axis=1)
 
 
 def _word_pairs(flanks: np.ndarray) -> np.ndarray:
