@@ -175,7 +175,7 @@ class PassageRule:
             yield entered, matched
 
     def _match_ends(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """By word, diagonal and flank, the end of the last equal run that begins there or before."""
+        """By word, diagonal and flank, the end of the last equal run that has begun by then."""
         band, reach, n_flanks = self.band, self.reach, 2 * len(sources)
         theirs = np.zeros((reach + 2 * band, n_flanks), sources.dtype)
         theirs[: band + reach] = sources.reshape(n_flanks, -1).T
