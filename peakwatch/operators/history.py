@@ -20,7 +20,10 @@ def repair_history(
     An hour keeps its own value, and has no ``source_ts``, if it is clean or no clean one precedes
     it. Incident hours run from ``tolerance`` before a labelled start to twelve hours after.
     """
-    near_fault = F.isnotnull("near_fault")
+    # Joined by site alone, the series stays where it is. The calendar bounds each site's list.
+    by_site = fault_hours(incidents, tolerance).groupBy("pop")
+    faults = by_site.agg(F.collect_list("hour").alias("fault_hours"))
+    near_fault = F.array_contains("fault_hours", utc.period_number("timestamp", utc.HOUR))
     status = F.when(F.col("n_readings") == 0, "gap").when(near_fault, "incident").otherwise("clean")
     is_clean = F.col("status") == "clean"
     like_hours = Window.partitionBy("pop", utc.hour_of_week("timestamp")).orderBy("timestamp")
@@ -30,8 +33,7 @@ def repair_history(
         return F.when(~is_clean, latest)
 
     return (
-        series.withColumn("hour", utc.period_number("timestamp", utc.HOUR))
-        .join(fault_hours(incidents, tolerance), ["pop", "hour"], "left")
+        series.join(faults, "pop", "left")
         .withColumn("status", status)
         .select(
             "pop",
