@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from peakwatch.functions import utc
 from peakwatch.operators.capacity import with_capacity
 from peakwatch.operators.enrichment import with_site_columns
-from peakwatch.operators.series import period_means
-from peakwatch.sources.workspace import materialize, stored
+from peakwatch.operators.readings import usable
+from peakwatch.operators.series import regular_series
+from peakwatch.sources.workspace import materialize
 
 
 def event_capacity_plan(
@@ -19,9 +20,11 @@ def event_capacity_plan(
     event. A kind's ``lift`` is its past events' traffic over their baseline, all sites pooled, or 1
     if there is none. Sites silent for more than ``max_lag_hours`` count as retired.
     """
-    observed = stored(period_means(readings).select("pop", "timestamp", "y"))
     hour = utc.period_number("timestamp", utc.HOUR)
-    span = observed.agg(F.min(hour), F.max(hour)).first()
+    n_readings, *span = usable(readings).agg(F.count("*"), F.min(hour), F.max(hour)).first()
+    # A series table is shuffled in blocks of hours, and lies by site as the baselines need it.
+    series = regular_series(readings, expected_rows=n_readings)
+    observed = series.where(F.col("n_readings") > 0).select("pop", "timestamp", "y")
     oldest, newest = (F.lit(end).cast("long") for end in span)
     events = events.where(F.col("start_ts") < F.col("end_ts"))
     first = utc.period_number("start_ts", utc.HOUR)
