@@ -40,7 +40,8 @@ def full_analysis_run(
         telemetry_store_load(spark, data_dir, output_dir=folder)
 
     def write_series(path: str) -> None:
-        write_parquet(regular_series(written("telemetry.parquet")), path)
+        readings = written("telemetry.parquet")
+        write_parquet(regular_series(readings, expected_rows=readings.count()), path)
 
     def write_busy_hours(path: str) -> None:
         write_parquet(summaries.busy_hours(written("telemetry.parquet")), path)
