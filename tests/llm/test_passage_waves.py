@@ -7,7 +7,8 @@ from peakwatch.llm.passages import PassageFinder
 def test_passages_behind_short_quotations_are_found_in_waves(spark, monkeypatch):
     # Made up for the test: overlapping quotations, each too short, before two whole copies.
     words = [f"w{at}" for at in range(70)]
-    texts = [" ".join(part) for part in (words[:30], words[20:50], words[40:], words, words)]
+    quoting = [words[at : at + 30] + [f"u{at}x{n}" for n in range(30)] for at in (0, 20, 40)]
+    texts = [" ".join(part) for part in (*quoting, words, words)]
     sizes, sources = [], PassageFinder._sources
 
     def counted(finder, places, corpus):
