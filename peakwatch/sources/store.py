@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.sources.folders import Folder, ScratchFolder
+from peakwatch.sources.outputs import COMPACT_FILES
+from peakwatch.sources.slices import Reducer, reduce_in_slices
 
 BatchId = int | str
 
@@ -21,8 +23,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    # Rebalancing merges small partitions into few files and splits a huge one over many tasks.
-    writer = rows.hint("rebalance", *partitions).write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **COMPACT_FILES)
     writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
 
 
@@ -84,11 +85,38 @@ class MergeTable:
 
         ``combine`` must leave at least one row in each of those partitions that had any.
         """
+
+        def contents(stored: DataFrame) -> DataFrame:
+            # Rebalancing merges small partitions into few files and splits a huge one over tasks.
+            placed = combine(stored, changes).withColumn("_partition", self.partitioning.value)
+            return placed.hint("rebalance", "_partition").drop("_partition")
+
+        self._apply(batch_id, changes, contents)
+
+    def merge_by_key(
+        self, batch_id: BatchId, changes: DataFrame, keys: Sequence[str], reduce: Reducer
+    ) -> None:
+        """A ``merge`` that reduces stored and new rows to one per key, shuffling them only once.
+
+        The partition must follow from the keys.
+        """
+
+        def contents(stored: DataFrame) -> DataFrame:
+            rows = stored.unionByName(changes)
+            return reduce_in_slices(rows, self.partitioning.value, keys, reduce)
+
+        self._apply(batch_id, changes, contents)
+
+    def _apply(
+        self, batch_id: BatchId, changes: DataFrame, contents: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Stage and publish the touched partitions' contents, which come laid out for writing."""
         if self.is_applied(batch_id):
             return
         staged = ScratchFolder(self._folder("_staged"), str(batch_id))
         try:
-            combine(self.read(touched_by=changes), changes).write.parquet(staged.path)
+            rows = contents(self.read(touched_by=changes))
+            rows.write.options(**COMPACT_FILES).parquet(staged.path)
             if not staged.is_complete():
                 raise RuntimeError("merging needs an output committer that writes _SUCCESS files")
             self._publish(staged, batch_id)
@@ -137,7 +165,7 @@ class AppendTable:
         seen = self._stored().where(is_touched & (F.col("batch_id") != batch_id))
         fresh = rows.distinct().join(seen.select(self.key), self.key, "left_anti")
         placed = fresh.withColumns({part.name: part.value, "batch_id": F.lit(batch_id)})
-        _replace_partitions(placed, self.path, [part.name, "batch_id"])
+        _replace_partitions(placed.hint("rebalance", part.name), self.path, [part.name, "batch_id"])
 
     def _stored(self) -> DataFrame:
         part = self.partitioning

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
 from peakwatch.operators.issued import CURRENT_FORECAST_COLUMNS, current_forecasts
-from peakwatch.operators.readings import current_readings, unusable, usable
+from peakwatch.operators.readings import SITE_INSTANT, current_readings, unusable, usable
 from peakwatch.sources.outputs import write_parquet
 from peakwatch.sources.store import AppendTable, BatchId, MergeTable
 from peakwatch.sources.tables import declared_schema
@@ -44,9 +44,7 @@ class CurrentReadings:
         self._table = MergeTable(spark, f"{folder}/current_readings", schema, by_day("timestamp"))
 
     def update(self, batch: DataFrame, batch_id: BatchId) -> None:
-        self._table.merge(
-            batch_id, usable(batch), lambda stored, new: current_readings(stored.unionByName(new))
-        )
+        self._table.merge_by_key(batch_id, usable(batch), SITE_INSTANT, current_readings)
 
     def read(self, on_days_of: DataFrame | None = None) -> DataFrame:
         """All current readings, or those of the dates on which the given readings lie."""
