@@ -163,9 +163,13 @@ class AppendTable:
         part = self.partitioning
         is_touched = F.col(part.name).isin(partitions_of(rows, part.value))
         seen = self._stored().where(is_touched & (F.col("batch_id") != batch_id))
-        fresh = rows.distinct().join(seen.select(self.key), self.key, "left_anti")
+        # Rows that open a partition have no stored copies, and so skip the join's shuffle.
+        may_be_stored = part.value.isin(partitions_of(seen, F.col(part.name))).eqNullSafe(True)
+        checked = rows.where(may_be_stored).join(seen.select(self.key), self.key, "left_anti")
+        unseen = rows.where(~may_be_stored).unionByName(checked)
+        fresh = reduce_in_slices(unseen, part.value, [self.key], lambda new, _: new.distinct())
         placed = fresh.withColumns({part.name: part.value, "batch_id": F.lit(batch_id)})
-        _replace_partitions(placed.hint("rebalance", part.name), self.path, [part.name, "batch_id"])
+        _replace_partitions(placed, self.path, [part.name, "batch_id"])
 
     def _stored(self) -> DataFrame:
         part = self.partitioning

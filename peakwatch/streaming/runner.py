@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peakwatch.sources.batches import arrival_batches
 from peakwatch.sources.folders import Folder
-from peakwatch.sources.outputs import write_parquet
+from peakwatch.sources.outputs import COMPACT_FILES, write_parquet
 from peakwatch.sources.tables import declared_schema
 
 
@@ -62,7 +62,7 @@ def replay(view: View, telemetry: DataFrame, work_dir: str, n_batches: int) -> D
     # A half-written delivery is the first one due, so it is redone before the stream can see it.
     due = [name for name in deliveries if not (landing / name).is_complete()]
     for name in due:
-        write_parquet(deliveries[name], (landing / name).path)
+        write_parquet(deliveries[name], (landing / name).path, **COMPACT_FILES)
         catch_up()
     if not due:
         catch_up()
