@@ -1,5 +1,7 @@
 """Hourly and daily traffic tables that follow late readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from peakwatch.streaming.layout import by_day
 HOURLY_TOTALS_SCHEMA = (
     "pop string, hour_start timestamp, n_readings long, total_gbps double, peak_gbps double"
 )
+SITE_HOUR = ("pop", "hour_start")
 
 
 def as_hourly_totals(readings: DataFrame) -> DataFrame:
@@ -28,16 +31,12 @@ def as_hourly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def add_hourly_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Two tables of hourly totals as one."""
-    return (
-        stored.unionByName(new)
-        .groupBy("pop", "hour_start")
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.sum("total_gbps").alias("total_gbps"),
-            F.max("peak_gbps").alias("peak_gbps"),
-        )
+def add_hourly_totals(totals: DataFrame, keys: Sequence[str] = SITE_HOUR) -> DataFrame:
+    """Hourly totals added up to one row per site and hour."""
+    return totals.groupBy(*keys).agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("total_gbps").alias("total_gbps"),
+        F.max("peak_gbps").alias("peak_gbps"),
     )
 
 
@@ -49,11 +48,13 @@ class HourlyRollup:
         self._table = MergeTable(spark, f"{folder}/hourly", schema, by_day("hour_start"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            mean = F.col("total_gbps") / F.col("n_readings")
-            return add_hourly_totals(stored.drop("mean_gbps"), new).withColumn("mean_gbps", mean)
+        mean = F.col("total_gbps") / F.col("n_readings")
+
+        def add(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return add_hourly_totals(totals, keys).withColumn("mean_gbps", mean)
 
-        self._table.merge(batch_id, as_hourly_totals(batch), add)
+        totals = as_hourly_totals(batch).withColumn("mean_gbps", mean)
+        self._table.merge_by_key(batch_id, totals, SITE_HOUR, add)
 
     def read(self) -> DataFrame:
         hours = self._table.read()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from peakwatch.streaming.ingest import LandedReadings
-from tests.support import rows_of, telemetry
+from peakwatch.streaming.rollups import HourlyRollup
+from tests.support import at, rows_of, telemetry
 
 
 @pytest.fixture
@@ -25,6 +26,13 @@ def shuffled(configure, monkeypatch, capsys):
     return found
 
 
+def test_hourly_totals_are_shuffled_once(spark, tmp_path, shuffled):
+    view = HourlyRollup(spark, tmp_path)
+    view.update(telemetry(spark, [("a", 0, 2.0), ("a", 0.5, 4.0)]), 0)
+    assert len(shuffled["hourly"]) == 1
+    assert rows_of(view.read()) == [("a", at(0), 2, 3.0, 4.0)]
+
+
 def test_readings_of_a_new_day_are_landed_in_one_shuffle(spark, tmp_path, shuffled):
     view, batch = LandedReadings(spark, tmp_path), telemetry(spark, [("a", 0, 1.0), ("a", 1, 2.0)])
     view.update(batch.union(batch), 0)
