@@ -15,6 +15,7 @@ from peakwatch.sources.store import MergeTable, partitions_of
 from peakwatch.streaming.layout import SITE_BUCKETS, by_day, by_site
 from peakwatch.streaming.rollups import (
     HOURLY_TOTALS_SCHEMA,
+    SITE_HOUR,
     add_hourly_totals,
     as_hourly_totals,
 )
@@ -63,7 +64,7 @@ class BaselineForecast:
         totals, day = as_hourly_totals(batch), utc.floor_to("hour_start", utc.DAY).alias("day")
         days = totals.groupBy("pop", day).agg(F.max("hour_start").alias("last_hour"))
         days = workspace.materialize(days)
-        self._hours.merge(batch_id, totals, lambda old, new: add_hourly_totals(old.union(new)))
+        self._hours.merge_by_key(batch_id, totals, SITE_HOUR, add_hourly_totals)
         self._days.merge(batch_id, days, _days_of_last_week)
         self._table.merge(batch_id, days, self._refresh)
 

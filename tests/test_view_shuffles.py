@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from peakwatch.streaming.forecasts import BaselineForecast
 from peakwatch.streaming.ingest import LandedReadings
 from peakwatch.streaming.rollups import HourlyRollup
 from tests.support import at, rows_of, telemetry
@@ -33,6 +34,13 @@ def test_hourly_totals_are_shuffled_once(spark, tmp_path, shuffled):
     assert rows_of(view.read()) == [("a", at(0), 2, 3.0, 4.0)]
 
 
+def test_the_hours_behind_a_forecast_are_shuffled_once(spark, tmp_path, shuffled):
+    view = BaselineForecast(spark, tmp_path, horizon=2)
+    view.update(telemetry(spark, [("a", 0, 1.0), ("a", 1, 2.0), ("a", 167, 3.0)]), 0)
+    assert len(shuffled["hours"]) == 1
+    assert rows_of(view.read(), "step", "forecast") == [(1, 1.0), (2, 2.0)]
+
+
 def test_readings_of_a_new_day_are_landed_in_one_shuffle(spark, tmp_path, shuffled):
     view, batch = LandedReadings(spark, tmp_path), telemetry(spark, [("a", 0, 1.0), ("a", 1, 2.0)])
     view.update(batch.union(batch), 0)
