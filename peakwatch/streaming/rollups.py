@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.functions import utc
 from peakwatch.operators.readings import usable
-from peakwatch.operators.skew import lookup_join
+from peakwatch.operators.skew import fits_broadcast
 from peakwatch.operators.summaries import daily_aggregates
 from peakwatch.sources.store import BatchId, MergeTable
 from peakwatch.sources.workspace import materialize
@@ -81,7 +81,12 @@ class DailyAggregates:
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
             readings = self._readings.read(on_days_of=usable(batch)).withColumn("day", day)
-            refreshed = daily_aggregates(lookup_join(readings, touched, site_day, "left_semi"))
+            if fits_broadcast(touched):
+                readings = readings.join(F.broadcast(touched), site_day, "left_semi")
+                refreshed = daily_aggregates(readings)
+            else:
+                # Choosing among the aggregates spares the readings a second shuffle.
+                refreshed = daily_aggregates(readings).join(touched, site_day, "left_semi")
             return stored.join(touched, site_day, "left_anti").unionByName(refreshed)
 
         self._readings.update(batch, batch_id)

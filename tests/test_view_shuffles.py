@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from peakwatch.streaming.forecasts import BaselineForecast
 from peakwatch.streaming.ingest import LandedReadings
-from peakwatch.streaming.rollups import HourlyRollup
+from peakwatch.streaming.rollups import DailyAggregates, HourlyRollup
 from tests.support import at, rows_of, telemetry
 
 
@@ -47,3 +47,13 @@ def test_readings_of_a_new_day_are_landed_in_one_shuffle(spark, tmp_path, shuffl
     assert len(shuffled["readings"]) == 1
     view.update(batch, 1)
     assert rows_of(view.read(), "traffic_gbps") == [(1.0,), (2.0,)]
+
+
+def test_many_touched_days_are_chosen_among_the_aggregates(spark, tmp_path, shuffled):
+    view = DailyAggregates(spark, tmp_path)
+    view.update(telemetry(spark, [("a", 0, 1.0), ("b", 0, 5.0)]), 0)
+    shuffled.clear()
+    view.update(telemetry(spark, [("a", 1, 3.0)]), 1)
+    assert sum(bool(re.search(r"\btraffic_gbps#", each)) for each in shuffled["daily"]) == 1
+    assert len(shuffled["current_readings"]) == 1
+    assert rows_of(view.read(), "pop", "mean_traffic_gbps") == [("a", 2.0), ("b", 5.0)]
