@@ -1,0 +1,19 @@
+"""The model features equal Spark's window functions, without their sliding frames."""
+
+import pytest
+
+from peakwatch.operators import features
+from peakwatch.operators.series import in_series_order
+from tests.support import daily_wave, rows_of, series_of
+
+
+@pytest.mark.parametrize("lags, windows", [((1, 24, 168), (24, 168)), ((3,), (1, 7, 50))])
+def test_arrays_give_the_same_bits_as_windows(spark, capsys, lags, windows):
+    series = series_of(spark, a=daily_wave(400), spike=[1e12, *[0.1] * 200], short=[1.0] * 50)
+    columns = ["pop", "pos", "timestamp", "y", *features.history_feature_names(lags, windows)]
+    lagged = features.with_lags(series, in_series_order(), lags)
+    plain = features.with_full_window_stats(lagged, in_series_order(), windows)
+    matrix = features.model_features(series, lags, windows)
+    assert rows_of(matrix, *columns) == rows_of(plain.where(plain.pos >= max(windows)), *columns)
+    matrix.explain()
+    assert "var_pop" not in capsys.readouterr().out
