@@ -4,20 +4,22 @@ A residual is observed minus expected traffic. The centre is the median and the
 median absolute deviation (MAD), so past faults do not widen the limits for future ones.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.arguments import require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import NOISE, is_finite, middle_of
+from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.readings import usable
-from peakwatch.operators.series import SITE, period_means
-from peakwatch.operators.skew import lookup_join, salted_join
-from peakwatch.sources.workspace import materialize
+from peakwatch.operators.series import ROWS_PER_TASK, SITE, period_means
+from peakwatch.operators.skew import heavy_groups, lookup_join, salted_join
+from peakwatch.sources.workspace import materialize, stored
 
 # Detector constants: the factor that makes the MAD of normal noise its standard deviation, the
 # usual alert threshold, and the fewest residuals that a calibration is trusted on.
@@ -100,10 +102,50 @@ def calibrate_iteratively(residuals: DataFrame, threshold: float = DEFAULT_THRES
 def approx_calibrate(readings: DataFrame) -> DataFrame:
     """Calibrate on every raw reading's distance from its hour's mean a week earlier.
 
-    Medians come from mergeable sketches, so no site's readings are sorted or gathered.
+    Medians come from mergeable sketches, so no site's residuals are sorted or gathered. An ordinary
+    site is done in one task after one shuffle; a heavy site's readings stay spread over many.
     """
+    rows = usable(readings)
+    if heavy := heavy_groups(rows, SITE):
+        sites = F.broadcast(heavy.sizes.select("pop"))
+        ordinary, spread = (rows.join(sites, "pop", how) for how in ("left_anti", "left_semi"))
+        sketched = _sketch_by_site(ordinary, readings.count() - heavy.n_rows)
+        sketched = sketched.unionByName(_sketch_across_tasks(stored(spread)))
+    else:
+        sketched = _sketch_by_site(rows, readings.count())
+    scale = _scale_columns(F.col("mad"), F.col("deviation"))["scale"]
+    return sketched.select("pop", "n_residuals", "median", "mad", scale.alias("scale"))
+
+
+def _sketched_median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, _SKETCH_ACCURACY)
+
+
+def _sketch_by_site(readings: DataFrame, expected_rows: int) -> DataFrame:
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    hour, residual = utc.period_number("timestamp", utc.HOUR).alias("hour"), F.col("residual")
+    in_time = Window.partitionBy("pop").orderBy("hour")
+    week_before = in_time.rangeBetween(-utc.HOURS_PER_WEEK, -utc.HOURS_PER_WEEK)
+    return (
+        readings.select("pop", hour, "traffic_gbps")
+        .repartition(max(math.ceil(expected_rows / ROWS_PER_TASK), cores), "pop")
+        .withColumn("residual", F.col("traffic_gbps") - F.avg("traffic_gbps").over(week_before))
+        .where(F.isnotnull(residual))
+        .withColumn("median", _sketched_median(residual).over(whole_partition(in_time)))
+        .groupBy("pop")
+        .agg(
+            F.count("*").alias("n_residuals"),
+            F.max("median").alias("median"),
+            F.stddev_pop(residual).alias("deviation"),
+            _sketched_median(F.abs(residual - F.col("median"))).alias("mad"),
+        )
+        .where(F.col("n_residuals") >= MIN_RESIDUALS)
+    )
+
+
+def _sketch_across_tasks(readings: DataFrame) -> DataFrame:
     last_week = period_means(readings).withColumn("timestamp", utc.shift("timestamp", 1, utc.WEEK))
-    by_hour = usable(readings).withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
+    by_hour = readings.withColumn("timestamp", utc.floor_to("timestamp", utc.HOUR))
     paired = salted_join(by_hour, last_week, ["pop", "timestamp"])
     residual = F.col("traffic_gbps") - F.col("y")
     residuals = materialize(paired.select("pop", residual.alias("residual")))
@@ -111,7 +153,7 @@ def approx_calibrate(readings: DataFrame) -> DataFrame:
         residuals.groupBy("pop")
         .agg(
             F.count("*").alias("n_residuals"),
-            F.percentile_approx("residual", 0.5, _SKETCH_ACCURACY).alias("median"),
+            _sketched_median(F.col("residual")).alias("median"),
             F.stddev_pop("residual").alias("deviation"),
         )
         .where(F.col("n_residuals") >= MIN_RESIDUALS)
@@ -120,9 +162,6 @@ def approx_calibrate(readings: DataFrame) -> DataFrame:
     spreads = (
         lookup_join(residuals, centres.select("pop", "median"), ["pop"])
         .groupBy("pop")
-        .agg(F.percentile_approx(distance, 0.5, _SKETCH_ACCURACY).alias("mad"))
-    )
-    scale = _scale_columns(F.col("mad"), F.col("deviation"))["scale"]
-    return centres.join(spreads, "pop").select(
-        "pop", "n_residuals", "median", "mad", scale.alias("scale")
+        .agg(_sketched_median(distance).alias("mad"))
     )
+    return centres.join(spreads, "pop")
