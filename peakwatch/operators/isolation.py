@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from peakwatch.arguments import require_between, require_positive
 from peakwatch.functions import utc
 from peakwatch.functions.numeric import NOISE, is_finite
+from peakwatch.models.grids import LeafGrids, in_blocks
 from peakwatch.models.trees import TreeEnsemble
 from peakwatch.operators.ordering import whole_partition
 from peakwatch.operators.series import in_series_order
-from peakwatch.sources.workspace import materialize
+from peakwatch.sources.workspace import stored
 
 HOUR_FEATURES = ("deviation", "jump", "persistence")
 _PERSISTENCE_HOURS = 3
@@ -116,13 +117,12 @@ def _as_ensemble(roots: Sequence[_Cell], sample_size: int) -> tuple[TreeEnsemble
 
 
 def _leaf_counts(points: DataFrame, forest: TreeEnsemble) -> pd.DataFrame:
-    leaves, n_nodes = forest.leaf_finder(), len(forest.nodes)
+    grids, n_nodes = LeafGrids(forest), len(forest.nodes)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(n_nodes, np.int64)
-        for batch in batches:
-            for reached in leaves(batch.to_numpy(float)):
-                np.add.at(counts, reached.ravel(), 1)
+        for block in in_blocks(batches):
+            counts += grids.leaf_counts(block)
         yield pd.DataFrame({"leaf": np.flatnonzero(counts), "n_rows": counts[counts > 0]})
 
     per_task = points.mapInPandas(count, "leaf long, n_rows long")
@@ -157,7 +157,13 @@ def with_isolation_score(
     seed: int = 42,
 ) -> DataFrame:
     """Add ``isolation_score``, between 0 and 1."""
-    # Rows are small but costly to walk through the trees, so they are spread whatever their size.
-    rows = materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
-    forest = grow_forest(rows.select(*features), n_trees, sample_size, seed)
-    return rows.withColumn("isolation_score", F.pow(2.0, -forest.sum_of_leaves(features) / n_trees))
+    rows = stored(rows)
+    grids = LeafGrids(grow_forest(rows.select(*features), n_trees, sample_size, seed))
+
+    @F.pandas_udf("double")
+    def path_lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for block in in_blocks(batches):
+            yield pd.Series(grids.sum_of_leaves(block))
+
+    mean_length = path_lengths(F.struct(*features)) / n_trees
+    return rows.withColumn("isolation_score", F.pow(2.0, -mean_length))
