@@ -23,7 +23,7 @@ from peakwatch.models import Forecaster
 from peakwatch.operators.folds import WalkForward
 from peakwatch.operators.hierarchy import roll_up, with_region
 from peakwatch.operators.readings import as_readings
-from peakwatch.operators.series import at_least, regular_series
+from peakwatch.operators.series import HourlyTraffic, at_least
 from peakwatch.sources.workspace import materialize
 
 # Keeps the covariance invertible when the errors are perfectly correlated.
@@ -41,7 +41,7 @@ def node_forecasts(
     has its ``errors`` in time order and its ``base`` forecast for one horizon.
     """
     active = at_least(series, plan.required_length(model.min_history))
-    nodes = materialize(node_series(with_region(active, sites)))
+    nodes = node_series(with_region(active, sites))
     error = F.col("actual") - F.col("forecast")
     tested = model.backtest(nodes, plan).groupBy("pop")
     ahead = model.fit(nodes).predict(plan.horizon).groupBy("pop")
@@ -79,14 +79,14 @@ def node_series(site_hours: DataFrame) -> DataFrame:
     """Sites and their totals as one series table.
 
     A total spans its oldest site's history. A site carried no traffic before its first hour, so it
-    adds nothing there.
+    adds nothing there. The hours are kept in blocks, from which the table is cheap to read again.
     """
     totals = roll_up(site_hours, "timestamp", F.sum("y").alias("y"))
     sites = site_hours.withColumns({"level": F.lit("site"), "node": F.col("pop")})
     # Models tell series apart by ``pop`` alone, and a region may be named like a site.
     name = F.concat_ws(":", *_NODE)
     readings = as_readings(sites, "y", key=name).unionByName(as_readings(totals, "y", key=name))
-    return regular_series(readings)
+    return HourlyTraffic(readings).series()
 
 
 def _mean_power(vector: Column, power: int) -> Column:

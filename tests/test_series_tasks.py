@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakwatch.operators import series
+from peakwatch.operators.min_trace import node_series
 from peakwatch.plans.inputs import all_series, load_series
-from tests.support import assert_same_rows, hourly_readings
+from tests.support import assert_same_rows, hourly_readings, series_of
 
 
 @pytest.mark.parametrize("is_validated", [False, True])
@@ -17,3 +18,12 @@ def test_more_sites_make_more_tasks(spark, tmp_path, monkeypatch, is_validated):
     rows = table.withColumn("task", F.spark_partition_id()).toArrow()
     assert rows.to_pandas().groupby("task").size().max() <= 240
     assert_same_rows(rows.drop_columns("task"), series.regular_series(readings).toArrow())
+
+
+def test_more_sites_make_more_tasks_for_the_nodes_of_a_hierarchy(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    sites = series_of(spark, **{f"s{number}": range(20) for number in range(100)})
+    nodes = node_series(sites.withColumn("region_name", F.lit("north")))
+    sizes = nodes.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().groupby("task")
+    assert sizes.size().sum() == 102 * 20
+    assert sizes.size().max() <= 240
